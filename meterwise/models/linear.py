@@ -100,11 +100,13 @@ class LinearModel(ColumnModel):
     intercept = param("intercept", "the prediction where all features are 0")
     coefficients = param("coefficients", "one weight per input column")
 
-    def _transform(self, dataset: DataFrame) -> DataFrame:
+    def linear_term(self) -> Column:
         terms = zip(self.getInputCols(), self.getOrDefault("coefficients"))
         start = F.lit(self.getOrDefault("intercept"))
-        prediction = sum((F.col(name) * weight for name, weight in terms), start)
-        return dataset.withColumn(self.getPredictionCol(), prediction)
+        return sum((F.col(name) * weight for name, weight in terms), start)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return dataset.withColumn(self.getPredictionCol(), self.linear_term())
 
 
 class MomentRegressor(ColumnEstimator):

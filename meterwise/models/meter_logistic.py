@@ -1,12 +1,11 @@
 """A logistic model of high consumption for every meter, against that meter's own mean.
 
-All meters are fitted by the same damped Newton iteration. An ordinary meter runs it inside one
-task. For meters too large for that, Spark sums the derivatives over the table, once per iteration
-for all such meters together, and only those sums reach the task that takes the step.
+An ordinary meter is fitted inside one task. For meters too large for that, Spark sums the
+derivatives over the table, once per iteration for all such meters together, and only those sums
+reach the task that takes the step.
 """
 
 from collections.abc import Iterator
-from itertools import combinations_with_replacement
 
 import numpy as np
 import pandas as pd
@@ -15,37 +14,37 @@ from pyspark.sql import functions as F
 
 from meterwise.columns import POWER
 from meterwise.functions.numeric import TOLERANCE, mean
+from meterwise.models.logistic import (
+    MAX_ITERATIONS,
+    Newton,
+    derivative_sums,
+    design_row,
+    fit_arrays,
+)
 from meterwise.operators.features import ENERGY, with_time_features
 from meterwise.operators.ordering import split_group_rows
 from meterwise.session import shuffle_partitions
 from meterwise.sources.storage import broadcast_if_small, checkpoint
 
-_MAX_ITERATIONS = 1000
-_RELATIVE_GAIN = 1e-12
-
-# Weights have the intercept first and apply to features that are centred on the meter's means.
 _WIDTH = 1 + len(ENERGY.features)
-_PENALTY = np.diag([0.0] + [1.0] * (_WIDTH - 1))
-_START = {"weights": [0.0] * _WIDTH, "trial": [0.0] * _WIDTH, "objective": np.inf, "done": False}
 _STATE = "meter_id long, weights array<double>, trial array<double>, objective double, done boolean"
 
 
 def fit_meter_models(readings: DataFrame) -> DataFrame:
     """One row per meter of clean readings, with its model if it has both labels."""
     readings = with_time_features(checkpoint(readings.select("meter_id", "ts", *ENERGY.inputs)))
-    meters = readings.groupBy("meter_id").agg(
-        F.count("*").alias("n_readings"),
-        mean(POWER).alias("threshold"),
-        (F.max(POWER) - mean(POWER) > TOLERANCE).alias("has_both"),
-        F.array(*map(mean, ENERGY.features)).alias("centre"),
+    meters = checkpoint(
+        readings.groupBy("meter_id").agg(
+            F.count("*").alias("n_readings"),
+            mean(POWER).alias("threshold"),
+            (F.max(POWER) - mean(POWER) > TOLERANCE).alias("has_both"),
+            F.array(*map(mean, ENERGY.features)).alias("centre"),
+        )
     )
-    centred = (F.col(name) - F.col("centre")[place] for place, name in enumerate(ENERGY.features))
-    meters = checkpoint(meters)
+    centred = [F.col(name) - F.col("centre")[place] for place, name in enumerate(ENERGY.features)]
+    high = F.col(POWER) - F.col("threshold") > TOLERANCE
     rows = readings.join(broadcast_if_small(meters), "meter_id").withColumns(
-        {
-            "x": F.array(F.lit(1.0), *centred),
-            "y": (F.col(POWER) - F.col("threshold") > TOLERANCE).cast("int"),
-        }
+        {"x": design_row(centred), "y": high.cast("int")}
     )
 
     is_large = F.col("n_readings") > split_group_rows(readings)
@@ -73,75 +72,31 @@ def fit_meter_models(readings: DataFrame) -> DataFrame:
     )
 
 
-def _advance(state: dict, loss: float, gradient: np.ndarray, hessian: np.ndarray) -> dict:
-    """The next state, given the log loss and its derivatives at ``state['trial']``."""
-    weights, trial = np.asarray(state["weights"]), np.asarray(state["trial"])
-    objective = loss + trial @ _PENALTY @ trial / 2
-    if not objective <= state["objective"]:
-        stalled = not np.any(np.abs(trial - weights) > 1e-12 * np.abs(weights))
-        return state | {"trial": (weights + trial) / 2, "done": stalled}
-    gradient = gradient + _PENALTY @ trial
-    step = -np.linalg.solve(hessian + _PENALTY, gradient)
-    done = bool(-gradient @ step <= _RELATIVE_GAIN * objective)
-    reached = trial + step if done else trial
-    return state | {"weights": reached, "trial": trial + step, "objective": objective, "done": done}
-
-
 def _fit_in_tasks(rows: DataFrame) -> DataFrame:
     def fit(key: tuple, meter: pd.DataFrame) -> pd.DataFrame:
-        x, y = np.stack(meter["x"]), meter["y"].to_numpy()
-        state = _START | {"meter_id": key[0]}
-        for _ in range(_MAX_ITERATIONS):
-            z = x @ state["trial"]
-            softplus = np.logaddexp(0, z)
-            p = np.exp(z - softplus)
-            state = _advance(state, np.sum(softplus - y * z), (p - y) @ x, p * (1 - p) * x.T @ x)
-            if state["done"]:
-                break
-        return pd.DataFrame([state])
+        return pd.DataFrame([(*key, *fit_arrays(np.stack(meter["x"]), meter["y"].to_numpy()))])
 
     spread = rows.repartition(shuffle_partitions(rows.sparkSession), "meter_id")
     return spread.groupBy("meter_id").applyInPandas(fit, _STATE)
 
 
 def _fit_across_tasks(rows: DataFrame, meters: DataFrame) -> DataFrame:
+    def advance(row: tuple) -> tuple:
+        state = Newton(row.weights, row.trial, row.objective)
+        return row.meter_id, *state.advance(row.loss, row.gradient, row.hessian)
+
     def step(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for state in batch.to_dict("records"):
-                upper = np.zeros((_WIDTH, _WIDTH))
-                upper[np.triu_indices(_WIDTH)] = state.pop("hessian")
-                loss, gradient = state.pop("loss"), state.pop("gradient")
-                yield pd.DataFrame([_advance(state, loss, gradient, upper + np.triu(upper, 1).T)])
-
-    states = meters.select("meter_id", *(F.lit(value).alias(name) for name, value in _START.items()))
+        return (pd.DataFrame(map(advance, batch.itertuples())) for batch in batches)
+
+    start = Newton([0.0] * _WIDTH, [0.0] * _WIDTH)._asdict()
+    states = meters.select("meter_id", *(F.lit(value).alias(name) for name, value in start.items()))
     finished = states.limit(0)
-    for _ in range(_MAX_ITERATIONS):
+    for _ in range(MAX_ITERATIONS):
         trials = broadcast_if_small(states)
-        sums = _derivative_sums(rows.join(trials, "meter_id"))
+        sums = derivative_sums(rows.join(trials, "meter_id"), ["meter_id"], _WIDTH)
         advanced = checkpoint(sums.join(trials, "meter_id").mapInPandas(step, _STATE))
         finished = finished.unionByName(advanced.where("done"))
         states = advanced.where(~F.col("done"))
         if states.isEmpty():
             break
     return finished.unionByName(states)
-
-
-def _derivative_sums(rows: DataFrame) -> DataFrame:
-    """Per meter: the log loss at ``trial``, its gradient and the upper half of its Hessian."""
-    places = range(_WIDTH)
-    margin = " + ".join(f"x[{i}] * trial[{i}]" for i in places)
-    gradient = ", ".join(f"sum((p - y) * x[{i}])" for i in places)
-    hessian = ", ".join(
-        f"sum(p * (1 - p) * x[{i}] * x[{j}])" for i, j in combinations_with_replacement(places, 2)
-    )
-    return (
-        rows.selectExpr("meter_id", "x", "y", f"{margin} AS z")
-        .selectExpr("*", "greatest(z, 0) + log1p(exp(-abs(z))) AS softplus")
-        .selectExpr("*", "exp(z - softplus) AS p")
-        .groupBy("meter_id")
-        .agg(
-            F.expr("sum(softplus - y * z)").alias("loss"),
-            F.expr(f"array({gradient})").alias("gradient"),
-            F.expr(f"array({hessian})").alias("hessian"),
-        )
-    )

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterwise.models import classifiers
-from meterwise.models.classifiers import ForestClassifier, LogisticClassifier
+from meterwise.models.classifiers import ForestClassifier
+from meterwise.models.logistic import LogisticClassifier
 from meterwise.models.meter_logistic import fit_meter_models
 from meterwise.operators import features, splits
 from meterwise.operators.features import ENERGY, FeatureProfile
@@ -24,8 +25,8 @@ def logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     model = classifiers.fit_classifier(LogisticClassifier(inputCols=ENERGY.features), rows)
     terms = []
     if model is not None:
-        fit = model.stages[-1]
-        terms = zip(["intercept", *ENERGY.features], [fit.intercept, *fit.coefficients.toArray()])
+        values = [model.getOrDefault("intercept"), *model.getOrDefault("coefficients")]
+        terms = zip(["intercept", *ENERGY.features], values)
     table = small_table(spark, terms, "term string, coefficient double")
     return table.withColumn("n_rows", F.lit(rows.count()).cast("long"))
 

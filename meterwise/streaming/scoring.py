@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterwise.columns import POWER
-from meterwise.models.classifiers import LogisticClassifier, fit_classifier, with_probability
+from meterwise.models.classifiers import fit_classifier, with_probability
+from meterwise.models.logistic import LogisticClassifier
 from meterwise.operators import cleaning
 from meterwise.operators.features import ENERGY, overall_mean, with_time_features
 from meterwise.plans import inputs

@@ -6,6 +6,7 @@ import pytest
 from meterwise.operators.ordering import SPLIT_GROUP_ROWS
 from meterwise.session import build_session
 from tests import awkward
+from tests.brute_force import Labelled
 from tests.support import setting
 
 
@@ -36,3 +37,13 @@ def split_groups(spark):
     """Makes small groups count as crowded, so that the code for very large ones runs."""
     with setting(spark, SPLIT_GROUP_ROWS, "3"):
         yield
+
+
+@pytest.fixture(scope="session")
+def small(small_dir) -> Labelled:
+    return Labelled(small_dir)
+
+
+@pytest.fixture(scope="session", params=["small_dir", "awkward_dir"])
+def any_dir(request) -> str:
+    return request.getfixturevalue(request.param)
