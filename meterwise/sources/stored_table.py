@@ -38,6 +38,14 @@ class StoredTable:
         self._time_column = time_column
         self._partition_days = self._latest_commit().get("partition_days", partition_days)
 
+    @classmethod
+    def open(cls, folder: Location) -> "StoredTable":
+        """A table that some job has already written to."""
+        commit = cls(folder, StructType(), None)._latest_commit()
+        if not commit:
+            raise FileNotFoundError(f"no stored table in {folder.path}")
+        return cls(folder, StructType.fromJson(commit["schema"]), commit["time_column"])
+
     def has_batch(self, batch: str) -> bool:
         return batch in self._commit_files()
 
@@ -120,7 +128,13 @@ class StoredTable:
         return {part: [name] for part in _partition_names(target)}
 
     def _commit(self, batch: str, layout: dict, written: dict) -> None:
-        commit = {"partition_days": self._partition_days, "layout": layout, "written": written}
+        commit = {
+            "schema": self._schema.jsonValue(),
+            "time_column": self._time_column,
+            "partition_days": self._partition_days,
+            "layout": layout,
+            "written": written,
+        }
         file_name = f"{len(self._commit_files()):010d}-{batch}.json"
         (self._commits / file_name).write_text(json.dumps(commit))
 
