@@ -1,10 +1,13 @@
-"""Strict conversion of text cells. Whatever does not qualify becomes null; nothing raises."""
+"""Strict conversion of text cells. Whatever does not qualify becomes null; nothing raises.
 
-from pyspark.sql import Column
+Cells are given as SQL text, usually just a column name. Every job applies these rules to every
+measure, and Spark builds one SQL string much faster than the same tree of column operations.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterwise.functions.clock import HOUR, MINUTE, timestamp_on
-from meterwise.functions.numeric import is_finite
+from meterwise.functions.clock import DAY, HOUR, MINUTE
 
 # A bare cast would also take '1d', '0x1p3' and 'NaN', so a pattern decides what is a number.
 _NUMBER = r"^ *[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)? *\z"
@@ -21,57 +24,62 @@ _ISO_DATE = r"^(?!0000)\d{4}-\d\d-\d\d\z"
 MISSING_MARK = "?"
 
 
-def is_number(text: Column) -> Column:
+def is_number(cell: str) -> Column:
     """Whether a cell holds a finite decimal number. Never null."""
-    plain = (F.octet_length(text) <= _PLAIN_LENGTH) & text.rlike(_PLAIN_DECIMAL)
-    general = text.rlike(_NUMBER) & is_finite(text.try_cast("double"))
-    return text.isNotNull() & (plain | general)
+    return F.expr(f"({_is_number(cell)}) IS TRUE")
 
 
-def to_number(text: Column) -> Column:
-    """A cell's number, or null."""
-    return F.when(is_number(text), text.try_cast("double"))
+def count_numbers(cells: str) -> Column:
+    """How many of an array of cells hold a number."""
+    return F.expr(f"array_size(filter({cells}, cell -> {_is_number('cell')}))")
 
 
-def is_blank(text: Column) -> Column:
-    """Whether a cell is null or has no characters."""
-    return text.isNull() | (text == "")
+def to_number(cell: str) -> Column:
+    """A cell's number, or null."""
+    return F.expr(f"CASE WHEN {_is_number(cell)} THEN try_cast({cell} AS double) END")
 
 
-def is_timestamp(date: Column, time: Column) -> Column:
-    """Whether a date cell and a time cell name a moment that exists. Never null."""
-    valid = date.rlike(_DATE) & time.rlike(_TIME) & _day_first_date(date).isNotNull()
-    return date.isNotNull() & time.isNotNull() & valid
+def is_blank(cell: str) -> Column:
+    """Whether a cell is null or has no characters."""
+    return F.expr(f"{cell} IS NULL OR {cell} = ''")
 
 
-def timestamp_of(date: Column, time: Column) -> Column:
-    """The moment named by cells that pass :func:`is_timestamp`."""
-    hour, minute, second = (part.try_cast("long") for part in _three_parts(time, ":"))
-    return timestamp_on(_day_first_date(date), hour * HOUR + minute * MINUTE + second)
+def to_timestamp(date: str, time: str) -> Column:
+    """The moment that a date cell and a time cell name, taken as UTC; null if there is none."""
+    day, month, year = _three_parts(date, "/")
+    hour, minute, second = (f"int({part})" for part in _three_parts(time, ":"))
+    days = f"bigint(unix_date(try_cast(concat_ws('-', {year}, {month}, {day}) AS date)))"
+    return F.expr(
+        f"CASE WHEN {date} RLIKE r'{_DATE}' AND {time} RLIKE r'{_TIME}' THEN "
+        f"timestamp_seconds({days} * {DAY} + {hour} * {HOUR} + {minute} * {MINUTE} + {second}) END"
+    )
 
 
-def to_iso_date(text: Column) -> Column:
-    """The date of a cell written exactly like 2023-01-31, or null."""
-    return F.when(text.rlike(_ISO_DATE), text.try_cast("date"))
+def to_iso_date(cell: Column) -> Column:
+    """The date in a column of cells written exactly like 2023-01-31, or null."""
+    return F.when(cell.rlike(_ISO_DATE), cell.try_cast("date"))
 
 
-def evaluated_once(value: Column) -> Column:
-    """``value``, computed once per row however many later filters read it.
+def with_parsed(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add or replace columns that are computed once per row, whatever filters follow.
 
-    Spark copies a projected expression into every predicate that it pushes down. The output of a
-    generator is left alone, which matters for costly steps such as parsing a whole document.
+    Spark copies a projected expression into every predicate that it pushes down, and would so
+    parse a cell once to test it and again to keep it. The output of a generator is left alone.
     """
-    return F.explode(F.array(value))
+    others = [name for name in rows.columns if name not in columns]
+    return rows.withColumns(columns).select(*others, F.inline(F.array(F.struct(*columns))))
 
 
-def _day_first_date(text: Column) -> Column:
-    day, month, year = _three_parts(text, "/")
-    return F.concat_ws("-", year, month, day).try_cast("date")
+def _is_number(cell: str) -> str:
+    return (
+        f"octet_length({cell}) <= {_PLAIN_LENGTH} AND {cell} RLIKE r'{_PLAIN_DECIMAL}' OR "
+        f"{cell} RLIKE r'{_NUMBER}' AND abs(try_cast({cell} AS double)) < double('inf')"
+    )
 
 
-def _three_parts(text: Column, separator: str) -> tuple[Column, Column, Column]:
+def _three_parts(cell: str, separator: str) -> tuple[str, str, str]:
     return (
-        F.substring_index(text, separator, 1),
-        F.substring_index(F.substring_index(text, separator, 2), separator, -1),
-        F.substring_index(text, separator, -1),
+        f"substring_index({cell}, '{separator}', 1)",
+        f"substring_index(substring_index({cell}, '{separator}', 2), '{separator}', -1)",
+        f"substring_index({cell}, '{separator}', -1)",
     )

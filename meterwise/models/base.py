@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame
 
 from meterwise.operators.splits import N_FOLDS
 
+_TREE_ROWS_PER_TASK = 200_000
+
 
 def param(name: str, doc: str) -> Param:
     """Declare a parameter in the body of an estimator or model class."""
@@ -33,13 +35,16 @@ def assembler(features: Sequence[str]) -> VectorAssembler:
     return VectorAssembler(inputCols=list(features), outputCol="features")
 
 
-def in_stable_layout(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Spread rows over all cores in an order that depends on their content alone.
+def in_stable_layout(rows: DataFrame, features: Sequence[str], n_trees: int) -> DataFrame:
+    """Spread rows over the cores, in an order that depends on their content alone.
 
     Spark draws bootstrap samples by position in a partition, so this makes a seed repeatable, also
-    when a lost partition is recomputed. Neighbouring rows then take similar paths through a tree.
+    when a lost partition is recomputed. Every task ships a histogram per open node, so a small
+    table gets no more tasks than growing ``n_trees`` on it is worth.
     """
-    n_tasks = max(rows.sparkSession.sparkContext.defaultParallelism, rows.rdd.getNumPartitions())
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    worthwhile = 1 + rows.count() * n_trees // _TREE_ROWS_PER_TASK
+    n_tasks = min(worthwhile, max(n_cores, rows.rdd.getNumPartitions()))
     others = [name for name in rows.columns if name not in features]
     return rows.repartition(n_tasks, *rows.columns).sortWithinPartitions(*features, *others)
 

@@ -28,7 +28,7 @@ from meterwise.models.base import (
 )
 from meterwise.operators.splits import fold_sides
 from meterwise.session import SEED, side_by_side
-from meterwise.sources.storage import checkpoint, output_folder
+from meterwise.sources.storage import checkpoint, scratch_path
 
 _NODE_COLUMNS = ["tree", "level", "feature", "threshold", "left", "right", "value"]
 
@@ -96,12 +96,12 @@ class ForestRegressor(ColumnEstimator):
             minInstancesPerNode=settings["minLeafRows"],
             **{name: settings[name] for name in ("numTrees", "maxDepth", "maxBins", "seed")},
         )
-        packed = packing.transform(in_stable_layout(rows, self.getInputCols()))
-        return PipelineModel([packing, forest.fit(packed)])
+        rows = in_stable_layout(rows, self.getInputCols(), settings["numTrees"])
+        return PipelineModel([packing, forest.fit(packing.transform(rows))])
 
     def grow_nodes(self, rows: DataFrame) -> pd.DataFrame:
         """The nodes of :meth:`grow`, each with its mean label, ``n_rows`` and split ``gain``."""
-        path = output_folder(rows.sparkSession, None).path
+        path = scratch_path(rows.sparkSession)
         self.grow(rows).stages[-1].save(path)
         saved = rows.sparkSession.read.parquet(f"{path}/data").select("treeID", "nodeData.*")
         nodes = saved.selectExpr(
@@ -147,9 +147,8 @@ class ForestValidator:
     def __init__(self, data: FoldedData, grid: Mapping[str, Sequence]):
         self._data = data
         self._largest = {name: max(grid[name]) for name in ("numTrees", "maxDepth") if name in grid}
-        self._held_out = checkpoint(
-            in_stable_layout(data.rows, ["fold"]).select("fold", data.label, *data.features)
-        )
+        by_fold = in_stable_layout(data.rows, ["fold"], self._largest.get("numTrees", 1))
+        self._held_out = checkpoint(by_fold.select("fold", data.label, *data.features))
         self._grown = {}
 
     def fold_errors(self, candidates: Sequence[ForestRegressor]) -> list[list[float]]:

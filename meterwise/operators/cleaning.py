@@ -17,9 +17,9 @@ from meterwise.functions.parsing import (
     MISSING_MARK,
     is_blank,
     is_number,
-    is_timestamp,
-    timestamp_of,
     to_number,
+    to_timestamp,
+    with_parsed,
 )
 
 _TIME_CELLS = ("date_text", "time_text")
@@ -27,16 +27,17 @@ _TIME_CELLS = ("date_text", "time_text")
 
 def clean(raw: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
     """The readings with a valid timestamp ``ts`` and a number in every measure."""
-    raw = _validated(raw, measures)
-    numbers = [F.col(name).try_cast("double").alias(name) for name in measures]
-    return raw.where(_is_clean(measures)).select(*_others_and_time(raw, measures), *numbers)
+    numbers = {name: to_number(name) for name in measures}
+    parsed = with_parsed(_validated(raw, measures), ts=to_timestamp(*_TIME_CELLS), **numbers)
+    return parsed.drop(*_TIME_CELLS).dropna(subset=["ts", *measures])
 
 
 def dated(raw: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
     """The readings with a valid timestamp ``ts``; a measure that is no number becomes null."""
     raw = _validated(raw, measures)
-    numbers = [to_number(F.col(name)).alias(name) for name in measures]
-    return raw.where(_has_timestamp()).select(*_others_and_time(raw, measures), *numbers)
+    timed = with_parsed(raw, ts=to_timestamp(*_TIME_CELLS)).dropna(subset="ts")
+    others = [name for name in timed.columns if name not in (*_TIME_CELLS, *measures)]
+    return timed.select(*others, *(to_number(name).alias(name) for name in measures))
 
 
 def with_calendar(readings: DataFrame) -> DataFrame:
@@ -55,14 +56,18 @@ def with_calendar(readings: DataFrame) -> DataFrame:
 def rejected(raw: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
     """The raw rows that :func:`clean` drops, with the ``reason`` and the ``bad_measures``."""
     raw = _validated(raw, measures)
-    missing = [is_blank(F.col(name)) | (F.col(name) == MISSING_MARK) for name in measures]
+    flags = {f"_bad_{name}": ~is_number(name) for name in measures}
+    judged = with_parsed(raw, _bad_time=to_timestamp(*_TIME_CELLS).isNull(), **flags)
+    missing = [is_blank(name) | (F.col(name) == MISSING_MARK) for name in measures]
     reason = (
-        F.when(~_has_timestamp(), "bad_timestamp")
+        F.when(F.col("_bad_time"), "bad_timestamp")
         .when(reduce(operator.or_, missing), "missing_measure")
         .otherwise("not_a_number")
     )
-    bad = F.array_compact(F.array(*(F.when(~is_number(F.col(name)), name) for name in measures)))
-    return raw.where(~_is_clean(measures)).withColumns({"reason": reason, "bad_measures": bad})
+    bad = F.array_compact(F.array(*(F.when(F.col(f"_bad_{name}"), name) for name in measures)))
+    return judged.where(F.greatest("_bad_time", *flags)).select(
+        *raw.columns, reason.alias("reason"), bad.alias("bad_measures")
+    )
 
 
 def cell_profile(
@@ -72,9 +77,9 @@ def cell_profile(
     tallies = [
         F.struct(
             F.lit(name).alias("measure"),
-            F.count_if(is_blank(F.col(name))).alias("n_empty"),
+            F.count_if(is_blank(name)).alias("n_empty"),
             F.count_if(F.col(name) == MISSING_MARK).alias("n_marked"),
-            F.count_if(is_number(F.col(name))).alias("n_numeric"),
+            F.count_if(is_number(name)).alias("n_numeric"),
         )
         for name in measures
     ]
@@ -96,16 +101,3 @@ def _validated(raw: DataFrame, measures: Sequence[str]) -> DataFrame:
     raw = lowercase_columns(raw)
     require_columns(raw, [*_TIME_CELLS, *measures])
     return raw
-
-
-def _has_timestamp() -> Column:
-    return is_timestamp(*map(F.col, _TIME_CELLS))
-
-
-def _is_clean(measures: Sequence[str]) -> Column:
-    return reduce(operator.and_, (is_number(F.col(name)) for name in measures), _has_timestamp())
-
-
-def _others_and_time(raw: DataFrame, measures: Sequence[str]) -> list[Column | str]:
-    others = [name for name in raw.columns if name not in (*_TIME_CELLS, *measures)]
-    return [*others, timestamp_of(*map(F.col, _TIME_CELLS)).alias("ts")]

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from meterwise.columns import METER, POWER, TIME_ORDER
 from meterwise.functions.clock import date_of
 from meterwise.functions.numeric import mean
-from meterwise.operators.features import is_high, with_time_features
+from meterwise.operators.features import overall_mean, with_time_features
 from meterwise.operators.ordering import with_row_number, with_running
 from meterwise.sources.storage import checkpoint
 
@@ -15,8 +15,7 @@ UNKNOWN_REGION = "unknown"
 
 def daily_summary(readings: DataFrame) -> DataFrame:
     """Per meter and day: the number of readings, their mean power and how many were high."""
-    flagged = readings.withColumn("high", is_high(readings))
-    return flagged.groupBy(*METER, date_of("ts").alias("day")).agg(
+    return _flagged(readings, "ts").groupBy(*METER, date_of("ts").alias("day")).agg(
         F.count("*").alias("n_readings"),
         mean(POWER).alias("mean_power"),
         F.count_if("high").alias("n_high"),
@@ -27,7 +26,7 @@ def weekly_profile(readings: DataFrame, meters: DataFrame) -> DataFrame:
     """Per region, weekday and hour: readings, meters, mean power and the share that was high."""
     # Reducing each meter to 168 hours first keeps the join small and counts meters for free.
     per_meter = (
-        with_time_features(readings.withColumn("high", is_high(readings)))
+        with_time_features(_flagged(readings, "ts"))
         .groupBy(*METER, "day_of_week", "hour")
         .agg(F.count("*").alias("n"), F.sum(POWER).alias("power"), F.count_if("high").alias("high"))
     )
@@ -46,12 +45,10 @@ def weekly_profile(readings: DataFrame, meters: DataFrame) -> DataFrame:
 
 def high_episodes(readings: DataFrame) -> DataFrame:
     """Each meter's unbroken runs of high readings, numbered in time order."""
-    readings = checkpoint(readings.select(*METER, *TIME_ORDER, POWER))
-    flagged = readings.withColumn("high", is_high(readings))
     # The readings of one run, and only they, have the same number of low readings before them.
     lows = {"lows_before": (~F.col("high")).cast("int")}
     runs = (
-        with_running(flagged, METER, TIME_ORDER, sum_before=lows)
+        with_running(_flagged(readings, *TIME_ORDER), METER, TIME_ORDER, sum_before=lows)
         .where("high")
         .groupBy(*METER, "lows_before")
         .agg(
@@ -65,3 +62,9 @@ def high_episodes(readings: DataFrame) -> DataFrame:
     return with_row_number(checkpoint(runs), METER, ["lows_before"], "episode").select(
         *METER, "episode", "start_ts", "end_ts", "n_readings", "mean_power", "peak_power"
     )
+
+
+def _flagged(readings: DataFrame, *columns: str) -> DataFrame:
+    """Meter, power and ``columns``, parsed once, with whether the power is above the mean."""
+    narrow = checkpoint(readings.select(*METER, POWER, *columns))
+    return narrow.withColumn("high", F.col(POWER) > overall_mean(narrow).scalar())

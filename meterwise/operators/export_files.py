@@ -1,12 +1,18 @@
 """Checking and loading export files, given as the lines of :mod:`meterwise.sources.exports`."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterwise.columns import MEASURES
-from meterwise.functions.parsing import is_number, is_timestamp, timestamp_of
+from meterwise.functions.parsing import count_numbers, to_number, to_timestamp, with_parsed
+from meterwise.operators.ordering import with_row_number
+from meterwise.sources.storage import checkpoint
 
 _LINE_COLUMNS = ("file_id", "line_no", "meter_id")
+# The heading in a file of each column of raw readings.
+_HEADINGS = {"date_text": "date", "time_text": "time"} | {name: name for name in MEASURES}
 
 
 def validation_report(lines: DataFrame) -> DataFrame:
@@ -18,17 +24,23 @@ def validation_report(lines: DataFrame) -> DataFrame:
     )
 
 
-def raw_cells(lines: DataFrame) -> DataFrame:
-    """The data lines as raw readings: text cells under the library's column names.
+def raw_cells(lines: DataFrame, keep: Sequence[str] = _LINE_COLUMNS) -> DataFrame:
+    """The columns to ``keep`` of every data line, and its text cells under the library's names.
 
     Lines wider than their header are left out. Empty and absent cells are null.
     """
     usable = F.col("status").isin("ok", "duplicate_columns")
-    headings = {"date_text": "date", "time_text": "time", **{name: name for name in MEASURES}}
-    return lines.where(usable & (F.array_size("fields") <= F.array_size("names"))).select(
-        *_LINE_COLUMNS,
-        *(F.nullif(_cell(heading), F.lit("")).alias(name) for name, heading in headings.items()),
-    )
+    fitting = lines.where(usable & (F.array_size("fields") <= F.array_size("names")))
+    cells = (f"nullif({name}, '') AS {name}" for name in _HEADINGS)
+    return _with_cells(fitting).selectExpr(*keep, *cells)
+
+
+def as_raw_readings(lines: DataFrame) -> DataFrame:
+    """The data lines in the shape of the ``meter_readings`` table, numbered as they arrived."""
+    cells = checkpoint(raw_cells(lines, [*_LINE_COLUMNS, "landed_at"]))
+    numbered = with_row_number(cells, [], ["landed_at", "file_id", "line_no"], "reading_id")
+    received_at = F.col("landed_at").alias("received_at")
+    return numbered.select("reading_id", "meter_id", received_at, *_HEADINGS)
 
 
 def clean_lines(lines: DataFrame) -> DataFrame:
@@ -37,17 +49,12 @@ def clean_lines(lines: DataFrame) -> DataFrame:
     A line needs the width of its header, a valid timestamp and a number in every other field,
     also in columns that are not kept. A measure that the file does not have is null.
     """
-    return lines.where(_is_clean()).select(
-        *_LINE_COLUMNS,
-        _timestamp().alias("ts"),
-        *(_cell(name).try_cast("double").alias(name) for name in MEASURES),
-    )
+    return _parsed(lines).dropna(subset="ts").select(*_LINE_COLUMNS, "ts", *MEASURES)
 
 
 def load_ledger(lines: DataFrame) -> DataFrame:
     """One row per file: how many lines :func:`clean_lines` loads and drops, and their time span."""
-    judged = lines.withColumn("ts", F.when(_is_clean(), _timestamp()))
-    return judged.groupBy("file_id", "meter_id", "status").agg(
+    return _parsed(lines).groupBy("file_id", "meter_id", "status").agg(
         F.count("ts").alias("n_loaded"),
         (F.count("fields") - F.count("ts")).alias("n_dropped"),
         F.min("ts").alias("first_ts"),
@@ -55,20 +62,28 @@ def load_ledger(lines: DataFrame) -> DataFrame:
     )
 
 
-def _cell(heading: str) -> Column:
-    return F.get("fields", (F.array_position("names", heading) - 1).cast("int"))
-
-
-def _timestamp() -> Column:
-    return timestamp_of(_cell("date"), _cell("time"))
+def _with_cells(lines: DataFrame) -> DataFrame:
+    cells = (
+        f"get(fields, int(array_position(names, '{heading}')) - 1) AS {name}"
+        for name, heading in _HEADINGS.items()
+    )
+    return lines.selectExpr("*", *cells)
 
 
-def _is_clean() -> Column:
-    width = F.array_size("names")
-    # A valid date or time is never a number, so exactly those two fields fail the test.
-    return (
+def _parsed(lines: DataFrame) -> DataFrame:
+    """Add the measures as numbers, and ``ts`` for exactly the lines that can be loaded."""
+    parsed = with_parsed(
+        _with_cells(lines),
+        ts=to_timestamp("date_text", "time_text"),
+        **{name: to_number(name) for name in MEASURES},
+    )
+    # A valid date or time is never a number, so all other fields are if this many are. The
+    # measures alone usually settle it; only the remaining lines have every field examined.
+    needed = F.array_size("names") - 2
+    n_measured = sum(F.col(name).isNotNull().cast("int") for name in MEASURES)
+    loadable = (
         (F.col("status") == "ok")
-        & (F.array_size("fields") == width)
-        & is_timestamp(_cell("date"), _cell("time"))
-        & (F.array_size(F.filter("fields", is_number)) == width - 2)
+        & (F.array_size("fields") == F.array_size("names"))
+        & ((n_measured == needed) | (count_numbers("fields") == needed))
     )
+    return parsed.withColumn("ts", F.when(loadable, F.col("ts")))

@@ -55,11 +55,6 @@ def overall_mean(rows: DataFrame, column: str = POWER) -> DataFrame:
     return rows.agg(mean(column).alias("threshold"))
 
 
-def is_high(readings: DataFrame) -> Column:
-    """Whether a reading's power is strictly above the mean of all ``readings``."""
-    return F.col(POWER) > overall_mean(readings).scalar()
-
-
 def with_time_features(rows: DataFrame) -> DataFrame:
     """Add ``hour``, ``day_of_week`` (Monday is 0) and ``month``."""
     date = date_of("ts")

@@ -10,7 +10,7 @@ from meterwise.models.logistic import LogisticClassifier
 from meterwise.models.meter_logistic import fit_meter_models
 from meterwise.operators import features, splits
 from meterwise.operators.features import ENERGY, FeatureProfile
-from meterwise.operators.metrics import predicted_class
+from meterwise.operators.metrics import DECISION_THRESHOLD, classification_report, predicted_class
 from meterwise.operators.roc import roc_curve
 from meterwise.operators.splits import N_FOLDS
 from meterwise.plans import inputs
@@ -49,6 +49,19 @@ def random_forest_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("reading_id", "label", "probability", predicted)
 
 
+def threshold_holdout_report(
+    spark: SparkSession,
+    data_dir: str,
+    threshold: float = DECISION_THRESHOLD,
+    classifier: Estimator | None = None,
+) -> DataFrame:
+    """Held-out precision, recall and F1 of a classifier at a decision threshold of one's choice."""
+    classifier = classifier or LogisticClassifier(inputCols=ENERGY.features)
+    split = splits.stratified_split(inputs.training_rows(spark, data_dir))
+    scores = classifiers.holdout_scores({"classifier": classifier}, split)
+    return classification_report(classifiers.as_score_log(scores), [], threshold)
+
+
 def classification_holdout(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -75,7 +88,10 @@ def weather_classification(
 def kfold_auc(
     spark: SparkSession, data_dir: str, n_folds: int = N_FOLDS, seed: int = SEED
 ) -> DataFrame:
-    """The AUC of the scaled logistic model and the forest in each of the same shuffled folds."""
+    """The AUC of the scaled logistic model and the forest in each of the same shuffled folds.
+
+    The folds are dealt from all readings, the hold-out's training and test rows together.
+    """
     return evaluate_folds(inputs.training_rows(spark, data_dir), n_folds, seed)
 
 

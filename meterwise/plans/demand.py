@@ -20,8 +20,15 @@ def demand_feed(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     """
     responses = read_table(spark, data_dir, "demand_responses")
     with publish(spark, output_dir) as run:
-        run.write("feed_problems", feed_problems(responses))
-        return run.write("demand_feed", feed_rows(responses))
+        tables = run.write_all(
+            demand_feed=feed_rows(responses), feed_problems=feed_problems(responses)
+        )
+    return tables["demand_feed"]
+
+
+def demand_feed_problems(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed responses that failed, were malformed or held invalid periods."""
+    return feed_problems(read_table(spark, data_dir, "demand_responses"))
 
 
 def demand_feed_filter(

@@ -2,7 +2,7 @@
 
 from meterwise.columns import WEATHER_MEASURES
 from meterwise.plans.incremental_sql import DEMAND_FEED_UPSERT
-from meterwise.plans.inputs_sql import DAILY_SERIES, DATED, FEED, each
+from meterwise.plans.inputs_sql import DAILY_SERIES, DATED, FEED, FEED_ARRAYS, each
 
 _REQUESTED = "respondent = 'NYIS' AND period BETWEEN '2023-01-01' AND '2023-12-31'"
 
@@ -16,6 +16,22 @@ THEN corr(mean_power, value) END AS r
 
 DEMAND_FEED = FEED
 
+DEMAND_FEED_PROBLEMS = f"""
+WITH kept AS (SELECT response_id, count(*) AS n_kept FROM ({FEED}) GROUP BY response_id),
+judged AS (
+    SELECT *, CASE WHEN status_code = 200 AND json_type(data) = 'ARRAY'
+        THEN json_array_length(data) - coalesce(n_kept, 0) END AS n_dropped
+    FROM ({FEED_ARRAYS}) LEFT JOIN kept USING (response_id)
+)
+SELECT response_id, fetched_at, status_code,
+    CASE WHEN status_code IS DISTINCT FROM 200 THEN 'failed_request'
+        WHEN n_dropped IS NULL THEN 'malformed_payload'
+        WHEN n_dropped > 0 THEN 'invalid_periods' END AS problem,
+    coalesce(n_dropped, 0)::INT AS n_invalid_periods
+FROM judged
+WHERE problem IS NOT NULL
+"""
+
 DEMAND_FEED_FILTER = f"""
 SELECT response_id, item_no, period, demand
 FROM ({FEED})

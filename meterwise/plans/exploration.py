@@ -23,6 +23,13 @@ PREVIEW_ROWS = range(5, 51)
 _READING = ("reading_id", "meter_id", "ts")
 
 
+def readings_preview(spark: SparkSession, data_dir: str, n_rows: int = 10) -> DataFrame:
+    """The first dated readings to have arrived, for a look at the table."""
+    if n_rows not in PREVIEW_ROWS:
+        raise ValueError(f"a preview has {PREVIEW_ROWS[0]} to {PREVIEW_ROWS[-1]} rows")
+    return inputs.dated_with_calendar(spark, data_dir).orderBy("reading_id").limit(n_rows)
+
+
 def dataset_overview(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, preview_rows: int = 10
 ) -> DataFrame:
@@ -30,8 +37,7 @@ def dataset_overview(
 
     Writes this as ``summary``, and the first readings to have arrived as ``preview``.
     """
-    if preview_rows not in PREVIEW_ROWS:
-        raise ValueError(f"a preview has {PREVIEW_ROWS[0]} to {PREVIEW_ROWS[-1]} rows")
+    preview = readings_preview(spark, data_dir, preview_rows)
     readings = inputs.dated_with_calendar(spark, data_dir)
     timed = readings.withColumn("ts", F.unix_seconds("ts"))
     summary = (
@@ -40,8 +46,7 @@ def dataset_overview(
         .select("variable", "n_rows", F.lit(len(readings.columns)).alias("n_columns"), *STATISTICS)
     )
     with publish(spark, output_dir) as run:
-        run.write("preview", readings.orderBy("reading_id").limit(preview_rows))
-        return run.write("summary", summary)
+        return run.write_all(summary=summary, preview=preview)["summary"]
 
 
 def meter_describe(spark: SparkSession, data_dir: str) -> DataFrame:

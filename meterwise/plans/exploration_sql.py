@@ -34,6 +34,8 @@ SELECT *, CASE WHEN q1 - 1.5 * (q3 - q1) - value > 1e-9 THEN 'low'
 FROM ({_VALUES}) JOIN ({_FIGURES}) USING (variable)
 """
 
+READINGS_PREVIEW = f"SELECT * FROM ({DATED}) ORDER BY reading_id LIMIT 10"
+
 DATASET_OVERVIEW = f"""
 SELECT * REPLACE (CASE WHEN variable <> 'ts' THEN std END AS std)
 FROM (

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterwise.operators import cleaning, features, series
 from meterwise.sources.feed import feed_rows
-from meterwise.sources.tables import read_table
+from meterwise.sources.tables import over_idle_cores, read_table
 
 
 def raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,12 +14,12 @@ def raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings with a valid timestamp and all seven measures."""
-    return cleaning.clean(raw(spark, data_dir).drop("received_at"))
+    return cleaning.clean(_to_parse(spark, data_dir))
 
 
 def dated(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings with a valid timestamp, null where a measure is missing."""
-    return cleaning.dated(raw(spark, data_dir).drop("received_at"))
+    return cleaning.dated(_to_parse(spark, data_dir))
 
 
 def dated_with_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,3 +40,7 @@ def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flattened demand feed, with all its revisions."""
     return feed_rows(read_table(spark, data_dir, "demand_responses"))
+
+
+def _to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    return over_idle_cores(raw(spark, data_dir).drop("received_at"), "reading_id")

@@ -1,4 +1,7 @@
-"""Jobs that load, check and clean readings."""
+"""Jobs that load, check and clean readings.
+
+For the jobs on export files, ``data_dir`` may also be a plain folder of such files.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,25 +12,18 @@ from meterwise.plans import inputs
 from meterwise.session import SEED
 from meterwise.sources.exports import lines_of_folder, lines_of_uploads
 from meterwise.sources.outputs import publish
-from meterwise.sources.storage import Location
+from meterwise.sources.storage import Location, checkpoint
 from meterwise.sources.tables import read_table, table_path
 
 
-def export_lines(spark: SparkSession, data_dir: str, delimiter: str | None = None) -> DataFrame:
-    """The lines of the ``reading_files`` table in a folder, or else of the folder's own files."""
-    if Location(spark, table_path(data_dir, "reading_files")).exists():
-        return lines_of_uploads(read_table(spark, data_dir, "reading_files"), delimiter)
-    return lines_of_folder(spark, data_dir, delimiter)
-
-
 def csv_scan(spark: SparkSession, data_dir: str, delimiter: str = ";") -> DataFrame:
     """The raw text cells of all export files that use one known delimiter."""
-    return export_files.raw_cells(export_lines(spark, data_dir, delimiter))
+    return export_files.raw_cells(_export_lines(spark, data_dir, delimiter))
 
 
 def file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each export file's delimiter, and whether its header allows it to be loaded."""
-    return export_files.validation_report(export_lines(spark, data_dir))
+    return export_files.validation_report(_export_lines(spark, data_dir))
 
 
 def load_clean_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -35,12 +31,21 @@ def load_clean_files(spark: SparkSession, data_dir: str, output_dir: str | None
 
     Writes ``clean_readings`` in time order, and ``refused_files`` for those that cannot be loaded.
     """
-    lines = export_lines(spark, data_dir)
+    lines = _export_lines(spark, data_dir)
     refused = export_files.validation_report(lines.where(F.col("status") != "ok"))
-    readings = export_files.clean_lines(lines).orderBy("ts", "file_id", "line_no")
+    readings = checkpoint(export_files.clean_lines(lines)).orderBy("ts", "file_id", "line_no")
     with publish(spark, output_dir) as run:
-        run.write("refused_files", refused)
-        return run.write("clean_readings", readings)
+        return run.write_all(clean_readings=readings, refused_files=refused)["clean_readings"]
+
+
+def import_exports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Turn export files of any delimiter into a ``meter_readings`` table, cells still as text.
+
+    The run's folder can then be given as the ``data_dir`` of any job on readings.
+    """
+    readings = export_files.as_raw_readings(_export_lines(spark, data_dir))
+    with publish(spark, output_dir) as run:
+        return run.write("meter_readings.parquet", readings)
 
 
 def clean_readings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -86,3 +91,10 @@ def cap_random(
     """A small working set that spans all the data: a random draw, put back in time order."""
     capped = splits.cap_random(inputs.clean(spark, data_dir), n_rows, seed)
     return capped.withColumn("seq", F.col("seq").cast("int"))
+
+
+def _export_lines(spark: SparkSession, data_dir: str, delimiter: str | None = None) -> DataFrame:
+    """The lines of the ``reading_files`` table in a folder, or else of the folder's own files."""
+    if Location(spark, table_path(data_dir, "reading_files")).exists():
+        return lines_of_uploads(read_table(spark, data_dir, "reading_files"), delimiter)
+    return lines_of_folder(spark, data_dir, delimiter)

@@ -36,11 +36,14 @@ WHERE place > 1
 
 _CELL = "fields[list_position(names, '@')]"
 
+_RAW_CELLS = f"""
+{each(f"nullif({_CELL}, '') AS @_text", ["date", "time"])}, {each(f"nullif({_CELL}, '') AS @")}
+"""
+
 CSV_SCAN = f"""
 WITH lines AS (SELECT *, string_split(line, ';') AS fields FROM ({_LINES})),
 headers AS (SELECT file_id, string_split(lower(line), ';') AS names FROM lines WHERE place = 1)
-SELECT file_id, line_no, meter_id, {each(f"nullif({_CELL}, '') AS @_text", ["date", "time"])},
-    {each(f"nullif({_CELL}, '') AS @")}
+SELECT file_id, line_no, meter_id, {_RAW_CELLS}
 FROM lines JOIN headers USING (file_id) JOIN reading_files USING (file_id)
 WHERE place > 1 AND list_has_all(names, ['date', 'time']) AND len(fields) <= len(names)
 """
@@ -75,6 +78,13 @@ FROM whole ANTI JOIN spoiled USING (file_id, line_no) JOIN ({FILE_VALIDATION}) U
 WHERE status = 'ok' AND ts IS NOT NULL
 """
 
+IMPORT_EXPORTS = f"""
+SELECT row_number() OVER (ORDER BY landed_at, file_id, line_no) AS reading_id, meter_id,
+    landed_at AS received_at, {_RAW_CELLS}
+FROM ({_FIELDS}) JOIN reading_files USING (file_id)
+WHERE list_has_all(names, ['date', 'time']) AND len(fields) <= len(names)
+"""
+
 CLEAN_READINGS = CLEAN
 
 DATED_READINGS = DATED

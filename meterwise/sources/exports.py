@@ -3,7 +3,7 @@
 Both readers return a row for the header of every file (also of a file that has none) and a row for
 each non-empty line after it:
 
-- ``file_id``, ``meter_id``: the file.
+- ``file_id``, ``meter_id``, ``landed_at``: the file.
 - ``delimiter``, ``names``, ``status``: what its header says, with the names lower-cased.
 - ``line_no``: the place of the line in its file, from 1, empty lines counted.
 - ``fields``: the cells of a data line; null in the header's row.
@@ -15,7 +15,7 @@ out a single CSV reader for the lot.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meterwise.functions.parsing import evaluated_once
+from meterwise.functions.parsing import with_parsed
 from meterwise.sources.storage import checkpoint
 
 # The delimiters that exports use, in order of preference when a header leaves it open.
@@ -29,7 +29,7 @@ LARGE_FILE_BYTES = 256 * 1024
 _CHUNK_LINES = 1_000
 
 _BYTE_ORDER_MARK = r"^\uFEFF"
-_FILE_COLUMNS = ("file_id", "meter_id", "delimiter", "names", "status")
+_FILE_COLUMNS = ("file_id", "meter_id", "landed_at", "delimiter", "names", "status")
 
 
 def lines_of_uploads(
@@ -59,13 +59,15 @@ def lines_of_folder(
 ) -> DataFrame:
     """The lines of all files in a folder. Files of any size are read in parallel pieces.
 
-    ``file_id`` is a hash of the file's address, and ``meter_id`` is taken from its name.
+    ``file_id`` is a hash of the file's address, and ``meter_id`` is taken from its name; it is 0
+    if the name has none, as with the export of a single household.
     """
     text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
     # A task reads each piece of a file in order, so the running id counts the lines in a piece.
     lines = checkpoint(
         text.select(
             _file_id(F.col("_metadata.file_path")).alias("file_id"),
+            F.col("_metadata.file_modification_time").alias("modified_at"),
             F.col("_metadata.file_block_start").alias("piece"),
             F.monotonically_increasing_id().alias("position"),
             F.regexp_replace("value", r"\r\z", "").alias("line"),
@@ -74,6 +76,7 @@ def lines_of_folder(
     filled = F.when(F.col("line") != "", F.col("position"))
     pieces = lines.groupBy("file_id", "piece").agg(
         F.count("*").alias("n_lines"),
+        F.max("modified_at").alias("piece_time"),
         F.max("position").alias("last_position"),
         F.min(filled).alias("first_filled"),
         F.min_by("line", filled).alias("first_line"),
@@ -83,14 +86,17 @@ def lines_of_folder(
 
     first_filled = F.col("first_filled") + F.col("shift")
     headers = pieces.groupBy("file_id").agg(
-        F.min(first_filled).alias("header_no"), F.min_by("first_line", first_filled).alias("header")
+        F.max("piece_time").alias("landed_at"),
+        F.min(first_filled).alias("header_no"),
+        F.min_by("first_line", first_filled).alias("header"),
     )
     # Only the listing knows about files without a single byte.
     listing = spark.createDataFrame([(path,) for path in text.inputFiles()], "path string")
     name = F.url_decode(F.substring_index("path", "/", -1))
+    meter = F.regexp_extract(name, meter_pattern, 1).try_cast("long")
     files = listing.select(
         _file_id(F.col("path")).alias("file_id"),
-        F.regexp_extract(name, meter_pattern, 1).try_cast("long").alias("meter_id"),
+        F.coalesce(meter, F.lit(0)).alias("meter_id"),
     ).join(headers, "file_id", "left")
     files = checkpoint(_describe_header(files.fillna({"header": "", "header_no": 1}), delimiter))
 
@@ -110,9 +116,8 @@ def _file_id(address: Column) -> Column:
 def _split_lines(uploads: DataFrame, text: Column, delimiter: str | None) -> DataFrame:
     """One row per upload, with its described header and the array of all its lines."""
     plain = F.replace(F.regexp_replace(text, _BYTE_ORDER_MARK, ""), F.lit("\r\n"), F.lit("\n"))
-    files = uploads.select("file_id", "meter_id", evaluated_once(plain).alias("text")).select(
-        "*", evaluated_once(F.regexp_extract("text", r"^\n*([^\n]*)", 1)).alias("header")
-    )
+    files = with_parsed(uploads, text=plain)
+    files = with_parsed(files, header=F.regexp_extract("text", r"^\n*([^\n]*)", 1))
     return _describe_header(files, delimiter).select(
         *_FILE_COLUMNS,
         (F.length(F.regexp_extract("text", r"^\n*", 0)) + 1).alias("header_no"),
@@ -138,11 +143,8 @@ def _describe_header(files: DataFrame, delimiter: str | None) -> DataFrame:
         .when(F.size(F.array_distinct(names)) < F.size(names), "duplicate_columns")
         .otherwise("ok")
     )
-    return (
-        files.withColumn("delimiter", F.when(header != "", chosen))
-        .withColumn("names", evaluated_once(_split(F.lower(header))))
-        .withColumn("status", status)
-    )
+    files = files.withColumn("delimiter", F.when(header != "", chosen))
+    return with_parsed(files, names=_split(F.lower(header))).withColumn("status", status)
 
 
 def _most_frequent_delimiter(header: Column) -> Column:
@@ -163,8 +165,6 @@ def _split(line: Column) -> Column:
 
 def _split_fields(lines: DataFrame) -> DataFrame:
     is_header = F.col("line_no") == F.col("header_no")
-    return lines.where(is_header | (F.col("line") != "")).select(
-        *_FILE_COLUMNS,
-        F.col("line_no").cast("int"),
-        evaluated_once(F.when(~is_header, _split(F.col("line")))).alias("fields"),
-    )
+    filled = lines.where(is_header | (F.col("line") != ""))
+    split = with_parsed(filled, fields=F.when(~is_header, _split(F.col("line"))))
+    return split.select(*_FILE_COLUMNS, F.col("line_no").cast("int"), "fields")

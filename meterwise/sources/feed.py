@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterwise.functions.clock import timestamp_on
-from meterwise.functions.parsing import evaluated_once, to_iso_date, to_number
+from meterwise.functions.parsing import to_iso_date, to_number, with_parsed
 
 HTTP_OK = 200
 
@@ -35,7 +35,7 @@ def feed_rows(responses: DataFrame) -> DataFrame:
         "fetched_at",
         "item.respondent",
         timestamp_on(to_iso_date(F.col("item.period"))).alias("period"),
-        to_number(F.col("item.value")).alias("demand"),
+        to_number("item.value").alias("demand"),
     )
 
 
@@ -77,8 +77,7 @@ def _with_items(responses: DataFrame) -> DataFrame:
         & F.col("envelope.corrupt").isNull()
         & F.forall(items, lambda item: item.isNotNull())
     )
-    parsed = responses.withColumn("envelope", evaluated_once(envelope))
-    return parsed.withColumn("items", F.when(sound, items))
+    return with_parsed(responses, envelope=envelope).withColumn("items", F.when(sound, items))
 
 
 def _has_period(item: Column) -> Column:

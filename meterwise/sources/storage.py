@@ -38,6 +38,13 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
+    def make_scratch(self) -> "Location":
+        """Create a new folder in this one, which is removed again when the application ends."""
+        scratch = self / f"scratch-{uuid.uuid4().hex}"
+        self._fs.mkdirs(scratch._path)
+        self._fs.deleteOnExit(scratch._path)
+        return scratch
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:
@@ -75,12 +82,24 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> Location:
     return Location(spark, output_dir or f"{shared_folder(spark)}/meterwise-{uuid.uuid4().hex}")
 
 
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path in the shared folder, for data that this application alone needs."""
+    return (Location(spark, shared_folder(spark)).make_scratch() / "data").path
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Like :func:`checkpoint`, as Parquet: slower to write, but later passes prune columns."""
+    path = scratch_path(rows.sparkSession)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of a block that reads them repeatedly."""

@@ -43,3 +43,14 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     schema = StructType.fromDDL(SCHEMAS[table])
     require_columns(lowercase_columns(spark.read.parquet(path)), schema.names)
     return spark.read.schema(schema).parquet(path)
+
+
+def over_idle_cores(rows: DataFrame, id_column: str) -> DataFrame:
+    """Deal out a table that is read in too few splits to keep the cores busy parsing it.
+
+    Large tables have splits to spare and tiny ones are not worth a shuffle; both pass unchanged.
+    """
+    n_splits, n_cores = rows.rdd.getNumPartitions(), rows.sparkSession.sparkContext.defaultParallelism
+    if 1 < n_splits <= n_cores // 2:
+        return rows.repartition(min(n_cores, 4 * n_splits), id_column)
+    return rows

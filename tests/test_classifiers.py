@@ -6,7 +6,7 @@ from pyspark.ml.classification import DecisionTreeClassifier
 from meterwise.models.base import assembler
 from meterwise.operators.features import ENERGY
 from meterwise.operators.ordering import SPLIT_GROUP_ROWS
-from meterwise.plans import classification
+from meterwise.plans import classification, labelling
 from meterwise.plans.labelling_sql import (
     HIGH_CONSUMPTION,
     STRATIFIED_FOLDS_ORDERED,
@@ -75,6 +75,17 @@ def test_holdout_report_describes_the_stored_scores(spark, small_dir, small, bas
         assert row.accuracy == pytest.approx(((baseline > 0.5) == small.y).mean(), abs=0.04)
 
 
+def test_a_custom_threshold_is_judged_on_the_held_out_rows(spark, awkward_dir):
+    data = Labelled(awkward_dir)
+    test = (data.align(frame(labelling.stratified_split(spark, awkward_dir))).split == "test").values
+    high = probability(logistic(data.x[~test], data.y[~test]), data.x[test]) > 0.2
+    report = classification.threshold_holdout_report(spark, awkward_dir, threshold=0.2)
+    entry = report.where("entry = '1'").first()
+    assert entry.precision == pytest.approx(data.y[test][high].mean())
+    assert entry.recall == pytest.approx(high[data.y[test] == 1].mean())
+    assert entry.accuracy == pytest.approx((high == data.y[test]).mean())
+
+
 def test_weather_is_split_by_row_even_where_rows_repeat(spark, any_dir):
     n = len(sql_frame(WEATHER_FEATURES, any_dir, "ts"))
     report = classification.weather_classification(spark, any_dir).collect()

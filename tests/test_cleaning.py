@@ -1,9 +1,8 @@
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from meterwise.columns import lowercase_columns, numeric_columns
-from meterwise.functions.parsing import is_timestamp, to_number
+from meterwise.functions.parsing import to_number, to_timestamp
 from meterwise.operators import cleaning
 from meterwise.operators.features import with_high_consumption
 from meterwise.plans import inputs, loading
@@ -16,7 +15,7 @@ from tests.support import as_table, day, frame, raw_reading, setting
 def test_only_finite_decimals_are_numbers(spark, ansi):
     cells = spark.createDataFrame([(text,) for text in (*NUMBERS, *NOT_NUMBERS)], "text string")
     with setting(spark, "spark.sql.ansi.enabled", ansi):
-        parsed = dict(cells.select("text", to_number(F.col("text"))).collect())
+        parsed = dict(cells.select("text", to_number("text")).collect())
     assert parsed == NUMBERS | dict.fromkeys(NOT_NUMBERS)
 
 
@@ -24,7 +23,7 @@ def test_only_existing_moments_are_timestamps(spark):
     good = [("29/2/2024", "23:59:59"), ("1/1/0001", "0:0:0"), ("10/10/1582", "7:5:0")]
     bad = [(date, "10:00:00") for date in BAD_DATES] + [("1/1/2023", time) for time in BAD_TIMES]
     cells = spark.createDataFrame(good + bad, "date string, time string")
-    verdicts = cells.select(is_timestamp(F.col("date"), F.col("time"))).collect()
+    verdicts = cells.select(to_timestamp("date", "time").isNotNull()).collect()
     assert [verdict for (verdict,) in verdicts] == [True] * len(good) + [False] * len(bad)
 
 

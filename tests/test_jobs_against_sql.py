@@ -25,12 +25,14 @@ JOBS = {
     loading.csv_scan: loading_sql.CSV_SCAN,
     loading.file_validation: loading_sql.FILE_VALIDATION,
     loading.load_clean_files: loading_sql.LOAD_CLEAN_FILES,
+    loading.import_exports: loading_sql.IMPORT_EXPORTS,
     loading.clean_readings: loading_sql.CLEAN_READINGS,
     loading.dated_readings: loading_sql.DATED_READINGS,
     loading.rejected_readings: loading_sql.REJECTED_READINGS,
     loading.missing_value_profile: loading_sql.MISSING_VALUE_PROFILE,
     loading.cap_earliest: loading_sql.CAP_EARLIEST,
     demand.demand_feed: demand_sql.DEMAND_FEED,
+    demand.demand_feed_problems: demand_sql.DEMAND_FEED_PROBLEMS,
     demand.demand_feed_filter: demand_sql.DEMAND_FEED_FILTER,
     demand.demand_left_join: demand_sql.DEMAND_LEFT_JOIN,
     demand.demand_enrich: demand_sql.DEMAND_ENRICH,
@@ -47,6 +49,7 @@ JOBS = {
     time_series.resample_fixed_width: time_series_sql.RESAMPLE_FIXED_WIDTH,
     time_series.chronological_split: time_series_sql.CHRONOLOGICAL_SPLIT,
     time_series.series_gaps: time_series_sql.SERIES_GAPS,
+    exploration.readings_preview: exploration_sql.READINGS_PREVIEW,
     exploration.dataset_overview: exploration_sql.DATASET_OVERVIEW,
     exploration.meter_describe: exploration_sql.METER_DESCRIBE,
     exploration.histogram: exploration_sql.HISTOGRAM,
