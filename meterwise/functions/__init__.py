@@ -1 +1 @@
-"""Column expressions built from Spark's own functions."""
+"""Small helpers on columns: parsing, calendar and numeric expressions."""

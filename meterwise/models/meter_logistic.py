@@ -7,12 +7,13 @@ reach the task that takes the step.
 
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterwise.columns import POWER
+from meterwise.functions.arrays import as_matrix
 from meterwise.functions.numeric import TOLERANCE, mean
 from meterwise.models.logistic import (
     MAX_ITERATIONS,
@@ -23,8 +24,8 @@ from meterwise.models.logistic import (
 )
 from meterwise.operators.features import ENERGY, with_time_features
 from meterwise.operators.ordering import split_group_rows
-from meterwise.session import shuffle_partitions
-from meterwise.sources.storage import broadcast_if_small, checkpoint
+from meterwise.session import SEED, shuffle_partitions
+from meterwise.sources.storage import as_lookup, checkpoint, scratch_table
 
 _WIDTH = 1 + len(ENERGY.features)
 _STATE = "meter_id long, weights array<double>, trial array<double>, objective double, done boolean"
@@ -32,7 +33,7 @@ _STATE = "meter_id long, weights array<double>, trial array<double>, objective d
 
 def fit_meter_models(readings: DataFrame) -> DataFrame:
     """One row per meter of clean readings, with its model if it has both labels."""
-    readings = with_time_features(checkpoint(readings.select("meter_id", "ts", *ENERGY.inputs)))
+    readings = scratch_table(with_time_features(readings).select("meter_id", POWER, *ENERGY.features))
     meters = checkpoint(
         readings.groupBy("meter_id").agg(
             F.count("*").alias("n_readings"),
@@ -43,15 +44,18 @@ def fit_meter_models(readings: DataFrame) -> DataFrame:
     )
     centred = [F.col(name) - F.col("centre")[place] for place, name in enumerate(ENERGY.features)]
     high = F.col(POWER) - F.col("threshold") > TOLERANCE
-    rows = readings.join(broadcast_if_small(meters), "meter_id").withColumns(
+    rows = readings.join(as_lookup(meters, meters.count()), "meter_id").withColumns(
         {"x": design_row(centred), "y": high.cast("int")}
     )
 
-    is_large = F.col("n_readings") > split_group_rows(readings)
-    fits = _fit_in_tasks(rows.where(F.col("has_both") & ~is_large).select("meter_id", "x", "y"))
-    large = meters.where(F.col("has_both") & is_large)
-    if not large.isEmpty():
-        fits = fits.unionByName(_fit_across_tasks(rows.where(is_large), large))
+    task_rows = split_group_rows(readings)
+    is_large = F.col("has_both") & (F.col("n_readings") > task_rows)
+    fits = _fit_in_tasks(rows.where(F.col("has_both") & ~is_large))
+    if not meters.where(is_large).isEmpty():
+        large_rows = rows.where(is_large)
+        sample = large_rows.where(F.rand(SEED) * F.col("n_readings") < task_rows)
+        starts = meters.where(is_large).join(_fit_in_tasks(sample), "meter_id", "left")
+        fits = fits.unionByName(_fit_across_tasks(large_rows, starts))
 
     coefficients = F.slice("weights", 2, _WIDTH - 1)
     shift = sum(coefficients[place] * F.col("centre")[place] for place in range(_WIDTH - 1))
@@ -73,14 +77,19 @@ def fit_meter_models(readings: DataFrame) -> DataFrame:
 
 
 def _fit_in_tasks(rows: DataFrame) -> DataFrame:
-    def fit(key: tuple, meter: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame([(*key, *fit_arrays(np.stack(meter["x"]), meter["y"].to_numpy()))])
+    def fit(key: tuple, meter: pa.Table) -> pa.Table:
+        state = fit_arrays(as_matrix(meter["x"], _WIDTH), meter["y"].to_numpy())
+        return pa.Table.from_pylist([{"meter_id": key[0].as_py(), **state._asdict()}])
+
+    spread = rows.select("meter_id", "x", "y").repartition(
+        shuffle_partitions(rows.sparkSession), "meter_id"
+    )
+    return spread.groupBy("meter_id").applyInArrow(fit, _STATE)
 
-    spread = rows.repartition(shuffle_partitions(rows.sparkSession), "meter_id")
-    return spread.groupBy("meter_id").applyInPandas(fit, _STATE)
 
+def _fit_across_tasks(rows: DataFrame, starts: DataFrame) -> DataFrame:
+    """Iterate on all ``rows`` of each meter, from the ``weights`` that a sample of them gave."""
 
-def _fit_across_tasks(rows: DataFrame, meters: DataFrame) -> DataFrame:
     def advance(row: tuple) -> tuple:
         state = Newton(row.weights, row.trial, row.objective)
         return row.meter_id, *state.advance(row.loss, row.gradient, row.hessian)
@@ -88,15 +97,17 @@ def _fit_across_tasks(rows: DataFrame, meters: DataFrame) -> DataFrame:
     def step(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         return (pd.DataFrame(map(advance, batch.itertuples())) for batch in batches)
 
-    start = Newton([0.0] * _WIDTH, [0.0] * _WIDTH)._asdict()
-    states = meters.select("meter_id", *(F.lit(value).alias(name) for name, value in start.items()))
+    weights = F.coalesce("weights", F.lit([0.0] * _WIDTH))
+    start = (F.lit(value).alias(name) for name, value in Newton(weights, weights)._asdict().items())
+    states = checkpoint(starts.select("meter_id", *start))
     finished = states.limit(0)
     for _ in range(MAX_ITERATIONS):
-        trials = broadcast_if_small(states)
+        n_open = states.count()
+        if not n_open:
+            break
+        trials = as_lookup(states, n_open)
         sums = derivative_sums(rows.join(trials, "meter_id"), ["meter_id"], _WIDTH)
         advanced = checkpoint(sums.join(trials, "meter_id").mapInPandas(step, _STATE))
         finished = finished.unionByName(advanced.where("done"))
         states = advanced.where(~F.col("done"))
-        if states.isEmpty():
-            break
     return finished.unionByName(states)

@@ -30,6 +30,10 @@ def value_counts(rows: DataFrame, columns: Sequence[str], keys: Sequence[str] =
     """The ``weight`` (number of rows) of each ``value`` of each ``variable``, null included."""
     cells = rows.select(*keys, F.posexplode(_as_doubles(columns)).alias("place", "value"))
     counted = cells.groupBy(*keys, "place", "value").agg(F.count("*").alias("weight"))
+    if not keys:
+        # Even an empty table has its variables.
+        listed = rows.sparkSession.range(len(columns), numPartitions=1)
+        counted = counted.union(listed.selectExpr("int(id)", "NULL", "0"))
     variable = F.lit(list(columns))[F.col("place")].alias("variable")
     return checkpoint(counted.select(*keys, variable, "value", "weight"))
 

@@ -59,7 +59,7 @@ def carry_demand(
     """
     # One row per day of the request.
     daily = latest_demand(request.rows_of(feed)).select(F.col("period").alias("ts"), "demand")
-    matched = readings.join(F.broadcast(daily), "ts", "left")
+    matched = readings.join(F.broadcast(checkpoint(daily)), "ts", "left")
     return forward_fill(matched, ["demand"], keys).select(*readings.columns, "demand")
 
 

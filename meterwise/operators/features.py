@@ -17,7 +17,7 @@ from meterwise.columns import (
 from meterwise.functions.clock import date_of, hour_of
 from meterwise.functions.numeric import is_finite, mean
 from meterwise.operators.ordering import with_row_number
-from meterwise.sources.storage import checkpoint
+from meterwise.sources.storage import checkpoint, scratch_table
 
 TIME_FEATURES = ("hour", "day_of_week", "month")
 
@@ -88,7 +88,7 @@ def labelled_features(
 def training_table(rows: DataFrame, profile: FeatureProfile | None = None) -> DataFrame:
     """:func:`labelled_features`, computed once for the many passes that training makes."""
     profile = profile or profile_for(rows)
-    complete = checkpoint(_complete_rows(rows, profile))
+    complete = scratch_table(_complete_rows(rows, profile))
     return _labelled(complete, profile, overall_mean(complete, profile.target).first().threshold)
 
 
@@ -104,12 +104,12 @@ def _complete_rows(rows: DataFrame, profile: FeatureProfile) -> DataFrame:
         rows = rows.withColumnRenamed("period", "ts")
     require_columns(rows, ["ts", *profile.inputs])
     complete = reduce(operator.and_, map(is_finite, profile.inputs), F.col("ts").isNotNull())
-    return rows.where(complete).select(*_ids(rows), "ts", *profile.inputs)
+    return with_time_features(rows.where(complete).select(*_ids(rows), "ts", *profile.inputs))
 
 
 def _labelled(rows: DataFrame, profile: FeatureProfile, limit: Column | float | None) -> DataFrame:
     label = (F.col(profile.target) > F.lit(limit)).cast("int").alias("label")
-    return with_time_features(rows).select(*_ids(rows), "ts", *profile.features, label)
+    return rows.select(*_ids(rows), "ts", *profile.features, label)
 
 
 def _ids(rows: DataFrame) -> list[str]:

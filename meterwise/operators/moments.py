@@ -59,6 +59,9 @@ def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     pattern = F.concat(*(F.when(F.col(name).isNull(), "0").otherwise("1") for name in columns))
     patterns = cross_products(rows, columns, typical_values(rows, columns), pattern)
+    # A blank pattern keeps all entries of the matrix present even without rows.
+    blank = rows.sparkSession.range(1, numPartitions=1).select()
+    patterns = patterns.unionByName(blank, allowMissingColumns=True)
     variables = F.lit(list(columns))
     entries = patterns.select("*", F.posexplode(variables).alias("a", "variable_a")).select(
         "*", F.posexplode(variables).alias("b", "variable_b")

@@ -5,62 +5,60 @@ Give the same ``output_dir`` again to resume after a stop, or to merge in what h
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterwise.columns import MEASURES
+from meterwise.columns import MEASURES, POWER
 from meterwise.operators import cleaning, revisions, series
 from meterwise.plans import inputs
 from meterwise.sources.feed import feed_rows
 from meterwise.sources.storage import output_folder
-from meterwise.sources.stored_table import PARTITION_DAYS, StoredTable
-from meterwise.sources.tables import read_table
+from meterwise.sources.stored_table import StoredTable, partition_days_for
+from meterwise.sources.tables import over_idle_cores, read_table
 
 N_BATCHES = 3
 
+# The demand table has a row per region and day, however often those are fetched.
+_DEMAND_PARTITION_DAYS = 366
+
 
 def readings_upsert(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    n_batches: int = N_BATCHES,
-    partition_days: int = PARTITION_DAYS,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, n_batches: int = N_BATCHES
 ) -> DataFrame:
     """Keep ``current_readings``: one per meter and time, after resends and corrections."""
     raw, folder = inputs.raw(spark, data_dir), output_folder(spark, output_dir)
     schema = cleaning.clean(raw).schema
-    table = StoredTable(folder / "current_readings", schema, "ts", partition_days)
+    table = StoredTable(folder / "current_readings", schema, "ts", partition_days_for(raw))
     for name, batch in revisions.arrival_batches(raw, "received_at", n_batches):
-        revisions.upsert_readings(table, name, cleaning.clean(batch))
+        revisions.upsert_readings(table, name, _cleaned(batch))
     return table.read().select("meter_id", "ts", "reading_id", "received_at", *MEASURES)
 
 
 def demand_feed_upsert(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    n_batches: int = N_BATCHES,
-    partition_days: int = 366,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, n_batches: int = N_BATCHES
 ) -> DataFrame:
     """Keep ``current_demand``: one value per region and day, after all revisions."""
     responses = read_table(spark, data_dir, "demand_responses")
     folder, schema = output_folder(spark, output_dir), feed_rows(responses).schema
-    table = StoredTable(folder / "current_demand", schema, "period", partition_days)
+    table = StoredTable(folder / "current_demand", schema, "period", _DEMAND_PARTITION_DAYS)
     for name, batch in revisions.arrival_batches(responses, "fetched_at", n_batches):
         revisions.upsert_demand(table, name, feed_rows(batch))
     return table.read().select("respondent", "period", "demand", "response_id", "fetched_at")
 
 
 def daily_means_refresh(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    n_batches: int = N_BATCHES,
-    partition_days: int = PARTITION_DAYS,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, n_batches: int = N_BATCHES
 ) -> DataFrame:
-    """Keep ``daily_means`` of the current readings right as late rows and corrections arrive."""
+    """Keep ``daily_means`` right as late rows and corrections arrive.
+
+    The table ``current_power`` beside it remembers which value counts for each meter and time.
+    """
     raw, folder = inputs.raw(spark, data_dir), output_folder(spark, output_dir)
-    readings = cleaning.clean(raw)
-    days = series.daily_means(readings)
-    current = StoredTable(folder / "current_readings", readings.schema, "ts", partition_days)
-    means = StoredTable(folder / "daily_means", days.schema, "day", partition_days)
+    columns, width = ("meter_id", "ts", *revisions.READING_VERSION, POWER), partition_days_for(raw)
+    power = cleaning.clean(raw).select(*columns)
+    current = StoredTable(folder / "current_power", power.schema, "ts", width)
+    means = StoredTable(folder / "daily_means", series.daily_means(power).schema, "day", width)
     for name, batch in revisions.arrival_batches(raw, "received_at", n_batches):
-        revisions.refresh_daily_means(means, current, name, cleaning.clean(batch))
+        revisions.refresh_daily_means(means, current, name, _cleaned(batch).select(*columns))
     return means.read()
+
+
+def _cleaned(batch: DataFrame) -> DataFrame:
+    return cleaning.clean(over_idle_cores(batch, "reading_id"))

@@ -109,10 +109,15 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def broadcast_if_small(lookup: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Compute a join's lookup side and mark it for broadcast only if it proves small.
+def as_lookup(rows: DataFrame, n_rows: int, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Mark the lookup side of a join for broadcast only if its counted ``n_rows`` are few.
 
     A larger one is joined by shuffle, where adaptive execution splits the crowded keys.
     """
-    lookup = checkpoint(lookup)
-    return F.broadcast(lookup) if lookup.count() <= max_rows else lookup.hint("merge")
+    return F.broadcast(rows) if n_rows <= max_rows else rows.hint("merge")
+
+
+def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Compute and count ``rows``, and hand them to :func:`as_lookup`."""
+    rows = checkpoint(rows)
+    return as_lookup(rows, rows.count(), max_rows)

@@ -11,10 +11,18 @@ from pyspark.sql.types import DateType, StructType
 from meterwise.functions.clock import day_number
 from meterwise.sources.storage import Location, cached
 
-# Days per partition. A merge rewrites the partitions it touches, so large fleets should use 1.
-PARTITION_DAYS = 32
-
 _PARTITION = "first_day"
+_WIDEST_PARTITION_DAYS = 64
+_SMALL_SPLITS = 8
+
+
+def partition_days_for(source: DataFrame) -> int:
+    """Days per partition for a table fed from ``source``.
+
+    A merge rewrites the partitions that it touches, so a large table gets one per day. For a small
+    one that would only mean many tiny files.
+    """
+    return max(1, _WIDEST_PARTITION_DAYS // (1 + source.rdd.getNumPartitions() // _SMALL_SPLITS))
 
 
 class StoredTable:
@@ -30,7 +38,7 @@ class StoredTable:
         folder: Location,
         schema: StructType,
         time_column: str | None,
-        partition_days: int = PARTITION_DAYS,
+        partition_days: int = 1,
     ):
         self._folder = folder
         self._commits = folder / "commits"

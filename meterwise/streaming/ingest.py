@@ -5,17 +5,17 @@ from pyspark.sql import DataFrame, SparkSession
 from meterwise.columns import MEASURES
 from meterwise.operators import cleaning, export_files
 from meterwise.sources.exports import lines_of_uploads
-from meterwise.streaming.runner import StreamingJob
+from meterwise.streaming.runner import N_BATCHES, StreamingJob
 
 
 def stream_file_ingest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, **options: int
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, n_batches: int = N_BATCHES
 ) -> DataFrame:
     """Load export files as they land, and return the ledger of what each one gave.
 
     Keeps the tables ``clean_readings`` and ``ledger``. A refused file only gets its ledger row.
     """
-    job = StreamingJob.open(spark, data_dir, output_dir, **options)
+    job = StreamingJob(spark, data_dir, output_dir, n_batches)
     uploads = job.source("reading_files")
     all_lines = lines_of_uploads(uploads)
     readings = job.table("clean_readings", export_files.clean_lines(all_lines), "ts")
@@ -33,14 +33,14 @@ def stream_file_ingest(
 
 
 def stream_clean_readings(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, **options: int
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, n_batches: int = N_BATCHES
 ) -> DataFrame:
     """Keep ``clean_readings`` free of resends, and set bad rows aside in ``quarantine``.
 
     A resend may come any time later. It is recognised by looking in the stored partition of its
     timestamp, so the stream itself carries no state that grows.
     """
-    job = StreamingJob.open(spark, data_dir, output_dir, **options)
+    job = StreamingJob(spark, data_dir, output_dir, n_batches)
     raw = job.source("meter_readings")
     readings = cleaning.clean(raw).select("meter_id", "ts", *MEASURES)
     table = job.table("clean_readings", readings, "ts")

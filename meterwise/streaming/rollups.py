@@ -4,9 +4,9 @@ Each micro-batch is reduced to partial totals, which are added to the stored one
 totals live in a table and not in the stream's state, so no watermark has to drop or hold back rows.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterwise.columns import POWER
@@ -14,23 +14,24 @@ from meterwise.functions.clock import HOUR, date_of, floor_time
 from meterwise.operators import cleaning, metrics
 from meterwise.operators.revisions import DEMAND_VERSION
 from meterwise.sources.feed import feed_rows
+from meterwise.sources.stored_table import StoredTable
 from meterwise.sources.tables import read_table
-from meterwise.streaming.runner import StreamingJob
+from meterwise.streaming.runner import N_BATCHES, StreamingJob
 
 
 def stream_hourly_means(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
+    n_batches: int = N_BATCHES,
     lateness_hours: int = 24,
-    **options: int,
 ) -> DataFrame:
     """Keep each meter's ``hourly_means``, setting aside in ``late_readings`` what came too late.
 
     Lateness is the time from a reading's ``ts`` to its ``received_at``, so it does not depend on
     the order in which the stream happens to meet the rows.
     """
-    job = StreamingJob.open(spark, data_dir, output_dir, **options)
+    job = StreamingJob(spark, data_dir, output_dir, n_batches)
     readings = cleaning.clean(job.source("meter_readings"))
     delay = F.unix_micros("received_at") - F.unix_micros("ts")
     is_late = delay > lateness_hours * HOUR * 1_000_000
@@ -44,23 +45,27 @@ def stream_hourly_means(
     def totals(rows: DataFrame) -> DataFrame:
         return rows.groupBy("meter_id", "hour_start").agg(*_power_totals())
 
-    hours = _keep_totals(job, "hourly_means", on_time, totals, "hour_start")
+    def add(batch: str, rows: DataFrame) -> None:
+        _add_totals(hours, batch, rows, totals)
+
+    hours = job.table("hourly_means", totals(on_time), "hour_start")
+    job.on_batch("hourly_means", on_time, add)
     job.append("late_readings", readings.where(is_late))
     job.run()
-    return hours().drop("total_power")
+    return hours.read().drop("total_power")
 
 
 def stream_demand_join(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, **options: int
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, n_batches: int = N_BATCHES
 ) -> DataFrame:
     """Keep ``region_days``: each region's daily consumption beside its current demand.
 
     Readings and feed responses flow into the same rows, so either may run ahead of the other.
     """
-    job = StreamingJob.open(spark, data_dir, output_dir, **options)
-    regions = read_table(spark, data_dir, "meters").select("meter_id", "respondent")
-    consumption = cleaning.clean(job.source("meter_readings")).join(regions, "meter_id").select(
-        "respondent",
+    job = StreamingJob(spark, data_dir, output_dir, n_batches)
+    regions = read_table(spark, data_dir, "meters").selectExpr("meter_id", "respondent AS region")
+    consumption = cleaning.clean(job.source("meter_readings")).select(
+        "meter_id",
         date_of("ts").alias("day"),
         F.lit(1).alias("n_readings"),
         F.col(POWER).alias("total_power"),
@@ -72,27 +77,31 @@ def stream_demand_join(
     )
     events = consumption.unionByName(demand, allowMissingColumns=True)
 
-    def totals(rows: DataFrame) -> DataFrame:
-        return (
-            rows.where(F.col("respondent").isNotNull())
-            .groupBy("respondent", "day")
-            .agg(*_power_totals(), F.max("revision").alias("revision"))
-        )
+    def totals(rows: DataFrame, *finer: str) -> DataFrame:
+        newest = F.max("revision").alias("revision")
+        return rows.groupBy("respondent", "day", *finer).agg(*_power_totals(), newest)
 
-    region_days = _keep_totals(job, "region_days", events, totals, "day")
+    def add(batch: str, rows: DataFrame) -> None:
+        # Readings are reduced to meter-days before the join, so a busy meter cannot skew it.
+        located = totals(rows, "meter_id").join(regions, "meter_id", "left")
+        named = located.withColumn("respondent", F.coalesce("respondent", "region"))
+        _add_totals(region_days, batch, named.dropna(subset="respondent"), totals)
+
+    region_days = job.table("region_days", totals(events), "day")
+    job.on_batch("region_days", events, add)
     job.run()
-    consumed = region_days().where(F.col("n_readings") > 0)
+    consumed = region_days.read().where(F.col("n_readings") > 0)
     return consumed.select("respondent", "day", "n_readings", "mean_power", "revision.demand")
 
 
 def stream_accuracy_monitor(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, **options: int
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, n_batches: int = N_BATCHES
 ) -> DataFrame:
     """Keep each classifier's ``daily_counts`` of right and wrong, and return its daily accuracy.
 
     Redelivered scores are told apart by the ``seen_scores`` table and counted once.
     """
-    job = StreamingJob.open(spark, data_dir, output_dir, **options)
+    job = StreamingJob(spark, data_dir, output_dir, n_batches)
     scores = metrics.usable_scores(job.source("classifier_scores")).select(
         "score_id", "model_name", date_of("scored_at").alias("day"), "actual", "score"
     )
@@ -100,19 +109,20 @@ def stream_accuracy_monitor(
     seen = job.table("seen_scores", scores, "day")
     daily = job.table("daily_counts", metrics.confusion_counts(scores, model_day), "day")
 
-    def add(stored: DataFrame, new: DataFrame) -> DataFrame:
+    def totals(counts: DataFrame) -> DataFrame:
         cells = (F.sum(name).alias(name) for name in metrics.CONFUSION_CELLS)
-        return stored.unionByName(new).groupBy(*model_day).agg(*cells)
+        return counts.groupBy(*model_day).agg(*cells)
 
-    def count(batch: str, rows: DataFrame) -> None:
-        daily.merge(batch, metrics.confusion_counts(seen.append_new(batch, rows), model_day), add)
+    def add(batch: str, rows: DataFrame) -> None:
+        unseen = seen.append_new(batch, rows)
+        _add_totals(daily, batch, metrics.confusion_counts(unseen, model_day), totals)
 
-    job.on_batch("daily_counts", scores, count)
+    job.on_batch("daily_counts", scores, add)
     job.run()
     return metrics.with_accuracy(daily.read())
 
 
-def _power_totals() -> Sequence:
+def _power_totals() -> tuple[Column, ...]:
     return (
         F.sum("n_readings").alias("n_readings"),
         (F.sum("total_power") / F.sum("n_readings")).alias("mean_power"),
@@ -120,18 +130,8 @@ def _power_totals() -> Sequence:
     )
 
 
-def _keep_totals(
-    job: StreamingJob,
-    name: str,
-    stream: DataFrame,
-    totals: Callable[[DataFrame], DataFrame],
-    time_column: str,
-) -> Callable[[], DataFrame]:
-    """Keep a table of ``totals``, an aggregation that can also be applied to its own results."""
-    table = job.table(name, totals(stream), time_column)
-
-    def add(batch: str, rows: DataFrame) -> None:
-        table.merge(batch, totals(rows), lambda stored, new: totals(stored.unionByName(new)))
-
-    job.on_batch(name, stream, add)
-    return table.read
+def _add_totals(
+    table: StoredTable, batch: str, rows: DataFrame, totals: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Add rows to a table of ``totals``, an aggregation that also applies to its own results."""
+    table.merge(batch, totals(rows), lambda stored, new: totals(stored.unionByName(new)))

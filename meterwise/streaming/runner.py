@@ -7,43 +7,35 @@ picks up at the batch it was working on.
 
 import math
 from collections.abc import Callable
-from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from meterwise.session import shuffle_partitions
 from meterwise.sources.outputs import Run, current_run, publish
 from meterwise.sources.storage import Location, output_folder
-from meterwise.sources.stored_table import PARTITION_DAYS, StoredTable
+from meterwise.sources.stored_table import StoredTable, partition_days_for
 from meterwise.sources.tables import read_table, table_path
 
 N_BATCHES = 3
+_MAX_FILES_PER_BATCH = 2_000
 
-# The column that tells when a table's rows arrived.
+# The columns that put a table's rows in order of arrival.
 _ARRIVAL = {
-    "meter_readings": "received_at",
-    "reading_files": "landed_at",
-    "demand_responses": "fetched_at",
-    "classifier_scores": "scored_at",
+    "meter_readings": ("received_at", "reading_id"),
+    "reading_files": ("landed_at", "file_id"),
+    "demand_responses": ("fetched_at", "response_id"),
+    "classifier_scores": ("scored_at", "score_id"),
 }
 
 
-@dataclass
 class StreamingJob:
     """The sources, stored tables and sinks of one job."""
 
-    folder: Location
-    data_dir: str
-    n_batches: int = N_BATCHES
-    partition_days: int = PARTITION_DAYS
-    _writers: list[DataStreamWriter] = field(default_factory=list, init=False)
-
-    @classmethod
-    def open(
-        cls, spark: SparkSession, data_dir: str, output_dir: str | None, **options: int
-    ) -> "StreamingJob":
-        return cls(output_folder(spark, output_dir), data_dir, **options)
+    def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None, n_batches: int):
+        self._spark, self._data_dir, self._n_batches = spark, data_dir, n_batches
+        self._folder = output_folder(spark, output_dir)
+        self._partition_widths: list[int] = []
+        self._writers: list[DataStreamWriter] = []
 
     def source(self, table: str) -> DataFrame:
         """A table as a stream with its declared schema, its present files making ``n_batches``.
@@ -51,39 +43,48 @@ class StreamingJob:
         A folder is followed in place. A table that is one single file cannot be taken in parts,
         so its rows are first laid out as several files, in order of arrival.
         """
-        spark = self.folder.spark
-        rows, path = read_table(spark, self.data_dir, table), table_path(self.data_dir, table)
-        if not Location(spark, path).is_folder():
-            n_files = self.n_batches * min(rows.rdd.getNumPartitions(), shuffle_partitions(spark))
-            parts = rows.repartitionByRange(max(n_files, 1), _ARRIVAL[table], rows.columns[0])
+        rows = read_table(self._spark, self._data_dir, table)
+        path = table_path(self._data_dir, table)
+        self._partition_widths.append(partition_days_for(rows))
+        if not Location(self._spark, path).is_folder():
+            n_parts = self._n_batches * max(rows.rdd.getNumPartitions(), 1)
+            parts = rows.repartitionByRange(n_parts, *_ARRIVAL[table])
             landed = self.prepared(f"{table}_parts", lambda run: run.write(table, parts))
             path = (landed.folder / table).path
-        n_files = len(spark.read.schema(rows.schema).parquet(path).inputFiles())
-        per_batch = max(1, math.ceil(n_files / self.n_batches))
-        return spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", per_batch).parquet(path)
+        n_files = len(self._spark.read.schema(rows.schema).parquet(path).inputFiles())
+        per_batch = min(math.ceil(n_files / self._n_batches), _MAX_FILES_PER_BATCH)
+        reader = self._spark.readStream.schema(rows.schema)
+        return reader.option("maxFilesPerTrigger", per_batch).parquet(path)
 
     def prepared(self, name: str, prepare: Callable[[Run], object]) -> Run:
         """What ``prepare`` stores before the first start; every later start reuses it."""
-        spark, path = self.folder.spark, (self.folder / name).path
-        run = current_run(spark, path)
+        path = (self._folder / name).path
+        run = current_run(self._spark, path)
         if run is None:
-            with publish(spark, path) as run:
+            with publish(self._spark, path) as run:
                 prepare(run)
         return run
 
     def table(self, name: str, like: DataFrame, time_column: str | None) -> StoredTable:
         """The job's stored table of this name, with the columns of ``like``."""
-        return StoredTable(self.folder / name, like.schema, time_column, self.partition_days)
+        width = min(self._partition_widths)
+        return StoredTable(self._folder / name, like.schema, time_column, width)
 
     def append(self, name: str, stream: DataFrame) -> Callable[[], DataFrame]:
         """Append a stream to a Parquet table, exactly once. Returns a reader for that table."""
-        path = (self.folder / name).path
+        path = (self._folder / name).path
         self._add(name, stream.writeStream.format("parquet").option("path", path))
-        return lambda: self.folder.spark.read.schema(stream.schema).parquet(path)
+        return lambda: self._spark.read.schema(stream.schema).parquet(path)
 
-    def on_batch(self, name: str, stream: DataFrame, apply: Callable[[str, DataFrame], None]) -> None:
+    def on_batch(
+        self, name: str, stream: DataFrame, apply: Callable[[str, DataFrame], object]
+    ) -> None:
         """Call ``apply`` with each micro-batch and its name, which stays the same on a retry."""
-        self._add(name, stream.writeStream.foreachBatch(lambda rows, number: apply(str(number), rows)))
+
+        def apply_batch(rows: DataFrame, number: int) -> None:
+            apply(str(number), rows)
+
+        self._add(name, stream.writeStream.foreachBatch(apply_batch))
 
     def run(self) -> None:
         """Run all sinks side by side until they have caught up with their sources."""
@@ -98,5 +99,5 @@ class StreamingJob:
                 query.stop()
 
     def _add(self, name: str, writer: DataStreamWriter) -> None:
-        progress = self.folder / "checkpoints" / name
+        progress = self._folder / "checkpoints" / name
         self._writers.append(writer.option("checkpointLocation", progress.path))

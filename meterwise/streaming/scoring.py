@@ -10,17 +10,17 @@ from meterwise.operators import cleaning
 from meterwise.operators.features import ENERGY, overall_mean, with_time_features
 from meterwise.plans import inputs
 from meterwise.sources.outputs import Run
-from meterwise.streaming.runner import StreamingJob
+from meterwise.streaming.runner import N_BATCHES, StreamingJob
 
 
 def stream_high_consumption(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, **options: int
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, n_batches: int = N_BATCHES
 ) -> DataFrame:
     """Append an entry to ``alerts`` for every reading above the high-consumption threshold.
 
     The threshold is the mean power of the readings present at the first start, and then stays.
     """
-    job = StreamingJob.open(spark, data_dir, output_dir, **options)
+    job = StreamingJob(spark, data_dir, output_dir, n_batches)
     fixed = job.prepared(
         "threshold", lambda run: run.write("mean", overall_mean(inputs.clean(spark, data_dir)))
     )
@@ -35,7 +35,7 @@ def stream_high_consumption(
 
 
 def stream_scoring(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, **options: int
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, n_batches: int = N_BATCHES
 ) -> DataFrame:
     """Append each reading's probability of high consumption to ``scores``.
 
@@ -48,7 +48,7 @@ def stream_scoring(
         if model := fit_classifier(classifier, inputs.training_rows(spark, data_dir)):
             run.save_model("model", model)
 
-    job = StreamingJob.open(spark, data_dir, output_dir, **options)
+    job = StreamingJob(spark, data_dir, output_dir, n_batches)
     trained = job.prepared("classifier", train)
     model = trained.load_model("model") if trained.has("model") else None
     readings = with_time_features(cleaning.clean(job.source("meter_readings")))
