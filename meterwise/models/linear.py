@@ -88,10 +88,8 @@ def fold_moments(data: FoldedData) -> list[tuple[Moments, Moments]]:
     folds = moments_by(data.rows, data.features, data.label, F.col("fold"))
     if len(folds) < data.n_folds:
         return []
-    return [
-        (reduce(operator.add, (folds[other] for other in sorted(folds) if other != own)), folds[own])
-        for own in sorted(folds)
-    ]
+    parts = [folds[fold] for fold in sorted(folds)]
+    return [(reduce(operator.add, parts[:i] + parts[i + 1 :]), own) for i, own in enumerate(parts)]
 
 
 class LinearModel(ColumnModel):

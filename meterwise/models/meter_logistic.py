@@ -33,7 +33,8 @@ _STATE = "meter_id long, weights array<double>, trial array<double>, objective d
 
 def fit_meter_models(readings: DataFrame) -> DataFrame:
     """One row per meter of clean readings, with its model if it has both labels."""
-    readings = scratch_table(with_time_features(readings).select("meter_id", POWER, *ENERGY.features))
+    needed = ("meter_id", POWER, *ENERGY.features)
+    readings = scratch_table(with_time_features(readings).select(*needed))
     meters = checkpoint(
         readings.groupBy("meter_id").agg(
             F.count("*").alias("n_readings"),

@@ -24,7 +24,8 @@ class FeedRequest:
     end: date = date(2023, 12, 31)
 
     def rows_of(self, feed: DataFrame) -> DataFrame:
-        in_range = F.col("period").between(*(timestamp_on(F.lit(d)) for d in (self.start, self.end)))
+        first, last = timestamp_on(F.lit(self.start)), timestamp_on(F.lit(self.end))
+        in_range = F.col("period").between(first, last)
         return feed.where((F.col("respondent") == self.respondent) & in_range)
 
 

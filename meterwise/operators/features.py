@@ -93,7 +93,7 @@ def training_table(rows: DataFrame, profile: FeatureProfile | None = None) -> Da
 
 
 def with_copy_number(rows: DataFrame, id_column: str) -> DataFrame:
-    """Number the identical rows that share an id in ``copy``, so that splits can tell them apart."""
+    """Number identical rows with one id in ``copy``, so that splits can tell them apart."""
     distinguished = checkpoint(rows.withColumn("_row", F.monotonically_increasing_id()))
     return checkpoint(with_row_number(distinguished, [id_column], ["_row"], "copy").drop("_row"))
 

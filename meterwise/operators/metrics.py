@@ -64,21 +64,21 @@ def classification_report(
 ) -> DataFrame:
     """Precision, recall, F1 and support of each class that occurs, and their two averages."""
     tp, fp, fn, tn = map(F.col, CONFUSION_CELLS)
-    n = tp + fp + fn + tn
+    n_low, n_high, n = tn + fp, tp + fn, tp + fp + fn + tn
     low, high = _class_figures(tn, fn, fp), _class_figures(tp, fp, fn)
     has_low, has_high = tp < n, tn < n
     n_classes = has_low.cast("int") + has_high.cast("int")
     # An absent class scores 0 throughout, so it drops out of both sums by itself.
     macro = {name: F.try_divide(low[name] + high[name], n_classes) for name in low}
-    weighted = {name: F.try_divide(low[name] * (tn + fp) + high[name] * (tp + fn), n) for name in low}
+    weighted = {name: F.try_divide(low[name] * n_low + high[name] * n_high, n) for name in low}
 
     def entry(name: str, figures: dict[str, Column], support: Column, present: Column) -> Column:
-        named = (value.alias(figure) for figure, value in figures.items())
-        return F.when(present, F.struct(F.lit(name).alias("entry"), *named, support.alias("support")))
+        fields = {"entry": F.lit(name), **figures, "support": support}
+        return F.when(present, F.struct(*(value.alias(field) for field, value in fields.items())))
 
     entries = F.array(
-        entry("0", low, tn + fp, has_low),
-        entry("1", high, tp + fn, has_high),
+        entry("0", low, n_low, has_low),
+        entry("1", high, n_high, has_high),
         entry("macro avg", macro, n, n > 0),
         entry("weighted avg", weighted, n, n > 0),
     )
@@ -101,11 +101,13 @@ def threshold_sweep(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
     every_percent = turns.select(*keys).distinct().select(*keys, percents)
     steps = (
         turns.unionByName(every_percent, allowMissingColumns=True)
+        .fillna(0, ["positives", "negatives"])
         .groupBy(*keys, "threshold_pct")
-        .agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("positives", "negatives")))
+        .agg(F.sum("positives").alias("positives"), F.sum("negatives").alias("negatives"))
     )
     whole = Window.partitionBy(*keys)
-    fn, tn = (F.sum(name).over(whole.orderBy("threshold_pct")) for name in ("positives", "negatives"))
+    so_far = whole.orderBy("threshold_pct")
+    fn, tn = F.sum("positives").over(so_far), F.sum("negatives").over(so_far)
     counts = steps.select(
         *keys,
         "threshold_pct",

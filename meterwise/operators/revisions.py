@@ -52,7 +52,7 @@ def upsert_demand(table: StoredTable, batch: str, feed: DataFrame) -> None:
 def refresh_daily_means(
     means: StoredTable, current: StoredTable, batch: str, readings: DataFrame
 ) -> None:
-    """Merge readings into ``current``, and recompute in ``means`` just the meter-days they touch."""
+    """Merge readings into ``current``, and recompute in ``means`` the meter-days they touch."""
     if means.has_batch(batch):
         return
     meter_day = [*METER, "day"]
@@ -66,7 +66,9 @@ def refresh_daily_means(
         )
 
 
-def arrival_batches(rows: DataFrame, arrival: str, n_batches: int) -> Iterator[tuple[str, DataFrame]]:
+def arrival_batches(
+    rows: DataFrame, arrival: str, n_batches: int
+) -> Iterator[tuple[str, DataFrame]]:
     """Cut a table into named batches that cover equal spans of its ``arrival`` time.
 
     The names depend on the table's extent and size. A rerun on the same table therefore repeats

@@ -4,7 +4,9 @@ from meterwise.columns import WEATHER_MEASURES
 from meterwise.operators.features import ENERGY
 from meterwise.plans.inputs_sql import CLEAN, each
 
-_TIME_FEATURES = "hour(ts)::INT AS hour, (isodow(ts) - 1)::INT AS day_of_week, month(ts)::INT AS month"
+_TIME_FEATURES = """
+hour(ts)::INT AS hour, (isodow(ts) - 1)::INT AS day_of_week, month(ts)::INT AS month
+"""
 
 HIGH_CONSUMPTION = f"""
 SELECT *, avg(global_active_power) OVER () AS threshold,

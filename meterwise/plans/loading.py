@@ -26,7 +26,9 @@ def file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_files.validation_report(_export_lines(spark, data_dir))
 
 
-def load_clean_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_clean_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Load export files of any delimiter into typed readings.
 
     Writes ``clean_readings`` in time order, and ``refused_files`` for those that cannot be loaded.

@@ -110,8 +110,9 @@ def select_features(spark: SparkSession, data_dir: str, output_dir: str | None =
     kept = path.selected if path else ENERGY.features
     with publish(spark, output_dir) as run:
         run.write("selected_rows", rows.select("reading_id", "meter_id", "ts", *kept, "label"))
+    alpha = path.alphas[path.chosen] if path else None
     report = [
-        (name, place, path and path.alphas[path.chosen], path and path.coefficients[place], name in kept)
+        (name, place, alpha, path.coefficients[place] if path else None, name in kept)
         for place, name in enumerate(ENERGY.features)
     ]
     schema = "feature string, feature_no int, alpha double, coefficient double, selected boolean"

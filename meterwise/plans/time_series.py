@@ -18,7 +18,9 @@ def forward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trace_of(readings: DataFrame) -> DataFrame:
     """The active power of dated readings, numbered along each meter."""
-    numbered = ordering.with_row_number(readings.select(*METER, *TIME_ORDER, POWER), METER, TIME_ORDER)
+    numbered = ordering.with_row_number(
+        readings.select(*METER, *TIME_ORDER, POWER), METER, TIME_ORDER
+    )
     return numbered.select(*METER, "seq", "reading_id", "ts", POWER)
 
 

@@ -32,9 +32,12 @@ WITH readings AS (
     SELECT *, date_trunc('day', min(ts) OVER (PARTITION BY meter_id))::TIMESTAMP AS origin
     FROM ({CLEAN})
 )
-SELECT meter_id, freq, origin + to_minutes(date_sub('minute', origin, ts) // width * width) AS bucket,
+SELECT meter_id, freq,
+    origin + to_minutes(date_sub('minute', origin, ts) // width * width) AS bucket,
     count(*) AS n_readings, avg(global_active_power) AS mean_power
-FROM (SELECT *, unnest(['15min', '7h', '2D']) AS freq, unnest([15, 420, 2880]) AS width FROM readings)
+FROM (
+    SELECT *, unnest(['15min', '7h', '2D']) AS freq, unnest([15, 420, 2880]) AS width FROM readings
+)
 GROUP BY ALL
 """
 

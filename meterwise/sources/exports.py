@@ -126,11 +126,11 @@ def _split_lines(uploads: DataFrame, text: Column, delimiter: str | None) -> Dat
 
 
 def _chunks(lines: Column) -> Column:
-    offsets = F.sequence(F.lit(0), F.size(lines) - 1, F.lit(_CHUNK_LINES))
-    return F.transform(
-        offsets,
-        lambda at: F.struct(at.alias("offset"), F.slice(lines, at + 1, _CHUNK_LINES).alias("lines")),
-    )
+    def chunk(offset: Column) -> Column:
+        own = F.slice(lines, offset + 1, _CHUNK_LINES)
+        return F.struct(offset.alias("offset"), own.alias("lines"))
+
+    return F.transform(F.sequence(F.lit(0), F.size(lines) - 1, F.lit(_CHUNK_LINES)), chunk)
 
 
 def _describe_header(files: DataFrame, delimiter: str | None) -> DataFrame:

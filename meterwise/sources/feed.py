@@ -9,7 +9,8 @@ from meterwise.functions.parsing import to_iso_date, to_number, with_parsed
 HTTP_OK = 200
 
 # The fields of a payload that matter. A value may be a JSON number or a string; both read as text.
-_PAYLOAD = "struct<response:struct<data:array<struct<period:string,respondent:string,value:string>>>>"
+_ITEM = "struct<period: string, respondent: string, value: string>"
+_PAYLOAD = f"struct<response: struct<data: array<{_ITEM}>>>"
 # Spark stops reading at the end of the first JSON value. Placing the payload in an envelope whose
 # last field must be reached also catches text that trails a well-formed document.
 _ENVELOPE = f"payload {_PAYLOAD}, complete boolean, corrupt string"

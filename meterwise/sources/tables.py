@@ -50,7 +50,8 @@ def over_idle_cores(rows: DataFrame, id_column: str) -> DataFrame:
 
     Large tables have splits to spare and tiny ones are not worth a shuffle; both pass unchanged.
     """
-    n_splits, n_cores = rows.rdd.getNumPartitions(), rows.sparkSession.sparkContext.defaultParallelism
+    n_splits = rows.rdd.getNumPartitions()
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
     if 1 < n_splits <= n_cores // 2:
         return rows.repartition(min(n_cores, 4 * n_splits), id_column)
     return rows

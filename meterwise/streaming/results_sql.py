@@ -6,8 +6,8 @@ from meterwise.plans.inputs_sql import CLEAN, RECEIVED
 from meterwise.plans.loading_sql import FILE_VALIDATION, LOAD_CLEAN_FILES
 
 FILE_LEDGER = f"""
-SELECT file_id, files.meter_id, status, count(ts) AS n_loaded, n_data_lines - count(ts) AS n_dropped,
-    min(ts) AS first_ts, max(ts) AS last_ts
+SELECT file_id, files.meter_id, status, count(ts) AS n_loaded,
+    n_data_lines - count(ts) AS n_dropped, min(ts) AS first_ts, max(ts) AS last_ts
 FROM ({FILE_VALIDATION}) AS files LEFT JOIN ({LOAD_CLEAN_FILES}) USING (file_id)
 GROUP BY file_id, files.meter_id, status, n_data_lines
 """

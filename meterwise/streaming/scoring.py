@@ -26,10 +26,8 @@ def stream_high_consumption(
     )
     threshold = F.lit(fixed.read("mean").first().threshold).cast("double")
     high = cleaning.clean(job.source("meter_readings")).where(F.col(POWER) > threshold)
-    alerts = job.append(
-        "alerts",
-        high.select("reading_id", "meter_id", "ts", "received_at", POWER, threshold.alias("threshold")),
-    )
+    alert = ("reading_id", "meter_id", "ts", "received_at", POWER, threshold.alias("threshold"))
+    alerts = job.append("alerts", high.select(*alert))
     job.run()
     return alerts()
 

@@ -43,7 +43,7 @@ def write_all(folder) -> str:
             (number, 100 + number, day(number), f"export_{100 + number}.csv", text)
             for number, text in enumerate(file_texts())
         ],
-        meters=[(1, "NYIS", 1), (2, "QARN", 2), (3, None, None), (4, "NOFEED", 9), (6, "unknown", 1)],
+        meters=[(1, "NYIS", 1), (2, "QARN", 2), (3, None, None), (4, "XANU", 9), (6, "unknown", 1)],
         demand_responses=demand_responses(chance),
         weather_readings=weather_readings(chance),
         classifier_scores=classifier_scores(chance),
@@ -112,7 +112,8 @@ def file_texts() -> list[str | None]:
         plain.replace(";", "\t"),
         plain.replace(";", "|"),
         "\ufeff" + plain,
-        f"\ufeff\r\n\n{HEADER}\n\n{LINE}\r\n\r\n \n{LINE}\n{HEADER}\n{LINE};9\n{LINE[:20]}\n;;;;;;;;",
+        f"﻿\r\n\n{HEADER}\n\n{LINE}\r\n\r\n \n{LINE}\n{HEADER}\n",
+        f"{HEADER}\n{LINE};9\n{LINE[:20]}\n;;;;;;;;",
         f"{HEADER}\n{LINE.replace('3.0', '?')}\n{LINE.replace('2/1', '31/2')}\n{LINE[:-2]}\n",
         "voltage;TIME;date\n240.5;00:00:00;01/01/2023\n",
         f"{HEADER};Frequency\n{LINE};50.0\n{LINE};n/a\n",
@@ -126,7 +127,7 @@ def file_texts() -> list[str | None]:
         "\ufeff",
         "",
         None,
-        HEADER + "".join(f"\n{day(n / 1440):%d/%m/%Y;%H:%M:%S};{n};0;240;4;0;1;17" for n in range(7000)),
+        "\n".join([HEADER, *(f"{day(n / 1440):%d/%m/%Y;%T};{n};0;9;4;0;1;1" for n in range(9000))]),
     ]
 
 
@@ -143,14 +144,20 @@ def demand_responses(chance: random.Random) -> list[tuple]:
         return [item(f"{day(n):%Y-%m-%d}", chance.randrange(100, 900), respondent) for n in numbers]
 
     sound = payload(*days("NYIS", [n for n in range(-3, 30) if n % 6]))
+    others = payload(*days("QARN", range(20, 5, -2)), *days("nyis", [1]), *days(None, [2]))
+    revised = payload(item("2023-01-02", "1"), item("2023-01-02", 2.5), item("2023-01-03", None))
+    tied = payload(item("2023-01-04", "n/a"), item("2023-01-02", " 3e2 "), item("2023-01-02", 7))
+    older = payload(item("2023-01-05", "1"), {"period": "2023-12-31", "respondent": "NYIS"})
+    odd_periods = payload(*(item(p, 1) for p in (None, "", "2023-02-30", "2023-1-9", "2023-01-09")))
+    odd_values = payload(item("2023-01-10T0", 1), item("2023-01-10", True), item("2023-01-11", [1]))
     answers = [
         (day(31), 200, sound),
-        (day(32), 200, payload(*days("QARN", range(20, 5, -2)), *days("nyis", [1]), *days(None, [2]))),
-        (day(40), 200, payload(item("2023-01-02", "1"), item("2023-01-02", 2.5), item("2023-01-03", None))),
-        (day(40), 200, payload(item("2023-01-04", "n/a"), item("2023-01-02", " 3e2 "), item("2023-01-02", 7))),
-        (day(20), 200, payload(item("2023-01-05", "1"), {"period": "2023-12-31", "respondent": "NYIS"})),
-        (day(50), 200, payload(*(item(p, 1) for p in (None, "", "2023-02-30", "2023-1-9", "2023-01-09")))),
-        (day(50), 200, payload(item("2023-01-10T00", 1), item("2023-01-10", True), item("2023-01-11", [1]))),
+        (day(32), 200, others),
+        (day(40), 200, revised),
+        (day(40), 200, tied),
+        (day(20), 200, older),
+        (day(50), 200, odd_periods),
+        (day(50), 200, odd_values),
         (day(60), 503, sound),
         (day(60), None, sound),
         (day(60), 200, sound[:-1]),

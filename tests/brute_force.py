@@ -83,7 +83,8 @@ def blocks(n, n_folds=5):
 
 def cross_validated(fit, x, y) -> float:
     """The mean held-out squared error of a linear ``fit`` over consecutive folds."""
-    return np.mean([mse(with_ones(x[own]) @ fit(x[~own], y[~own]), y[own]) for own in blocks(len(y))])
+    errors = [mse(with_ones(x[own]) @ fit(x[~own], y[~own]), y[own]) for own in blocks(len(y))]
+    return np.mean(errors)
 
 
 def lasso_path(x, y):
@@ -93,7 +94,7 @@ def lasso_path(x, y):
 
 
 def greedy_tree(x, y, queries, depth=5, min_leaf=4, min_split=2, leaf_penalty=0.0):
-    """What the tree that takes the best of all thresholds at every node predicts for ``queries``."""
+    """The predictions of the tree that takes the best of all thresholds at every node."""
     best_gain, best_split = 1e-12, None
     for feature in range(x.shape[1] if depth and len(y) >= min_split else 0):
         order = np.argsort(x[:, feature])
@@ -127,14 +128,14 @@ def neighbors(x, ids, queries, k):
 
 
 def weighted_label(labels, squared):
-    return labels[squared == 0].mean() if 0 in squared else np.average(labels, weights=squared**-0.5)
+    return np.average(labels, weights=(squared == 0) if 0 in squared else squared**-0.5)
 
 
 def arma_covariances(ar, ma, n):
     """The covariance matrix of ``n`` consecutive values of an ARMA(2, 2) with unit innovations."""
     transition = np.array([[ar[0], 1, 0], [ar[1], 0, 1], [0, 0, 0]])
-    noise = np.outer([1, *ma], [1, *ma])
-    state = np.linalg.solve(np.eye(9) - np.kron(transition, transition), noise.ravel()).reshape(3, 3)
+    noise = np.outer([1, *ma], [1, *ma]).ravel()
+    state = np.linalg.solve(np.eye(9) - np.kron(transition, transition), noise).reshape(3, 3)
     lags = []
     for _ in range(n):
         lags.append(state[0, 0])
@@ -166,7 +167,8 @@ def holt_winters(values, alpha, beta, gamma, horizon, period=7):
             level, before = alpha * (value - offset) + (1 - alpha) * (level + trend), level
             trend = beta * (level - before) + (1 - beta) * trend
             season.append(gamma * (value - level) + (1 - gamma) * offset)
-        return np.array(errors), [level + trend * (h + 1) + season[h % period] for h in range(horizon)]
+        forecast = [level + trend * (h + 1) + season[h % period] for h in range(horizon)]
+        return np.array(errors), forecast
 
     effects = np.column_stack([run(unit, values * 0)[0] for unit in np.eye(period + 2)])
     start = np.linalg.lstsq(effects, -run(np.zeros(period + 2), values)[0], rcond=1e-12)[0]

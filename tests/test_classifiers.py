@@ -52,7 +52,8 @@ def test_streamed_scores_equal_the_batch_model(spark, small_dir, small, baseline
 
 
 def test_forest_rivals_the_logistic_model_on_held_out_rows(spark, small_dir, small):
-    result = small.align(frame(classification.random_forest_classifier(spark, small_dir)), small.test)
+    scored = classification.random_forest_classifier(spark, small_dir)
+    result = small.align(frame(scored), small.test)
     y, rival = small.y[small.test], scaled_probabilities(small)[small.test]
     assert auc_by_pairs(y, result["probability"]) >= auc_by_pairs(y, rival) - 0.02
     assert mse(result["probability"], y) <= 1.25 * mse(rival, y)
@@ -77,7 +78,7 @@ def test_holdout_report_describes_the_stored_scores(spark, small_dir, small, bas
 
 def test_a_custom_threshold_is_judged_on_the_held_out_rows(spark, awkward_dir):
     data = Labelled(awkward_dir)
-    test = (data.align(frame(labelling.stratified_split(spark, awkward_dir))).split == "test").values
+    test = data.align(frame(labelling.stratified_split(spark, awkward_dir))).split.values == "test"
     high = probability(logistic(data.x[~test], data.y[~test]), data.x[test]) > 0.2
     report = classification.threshold_holdout_report(spark, awkward_dir, threshold=0.2)
     entry = report.where("entry = '1'").first()
@@ -138,14 +139,17 @@ def test_every_meter_gets_its_own_optimum(spark, any_dir, largest_in_one_task):
         if y.any():
             best = logistic(x, y)
             assert model.status == "ok"
-            assert model.objective == pytest.approx(brute_force.logistic_objective(best, x, y), 1e-9)
+            least = brute_force.logistic_objective(best, x, y)
+            assert model.objective == pytest.approx(least, rel=1e-9)
             assert [model.intercept, *model.coefficients] == pytest.approx(best, abs=1e-6)
         else:
             assert model[1:2] + model[-3:] == ("one_class", None, None, None)
 
 
 def test_a_single_label_gives_no_model(spark, tmp_path):
-    folder = write_tables(tmp_path, meter_readings=[raw_reading(n, 1, day(n), 0.1) for n in range(7)])
+    flat = [raw_reading(n, 1, day(n), 0.1) for n in range(7)]
+    folder = write_tables(tmp_path, meter_readings=flat)
+    assert classification.random_forest_classifier(spark, folder).collect() == [(6, 0, 0, 0)]
     assert classification.logistic_regression(spark, folder).isEmpty()
     for job in (classification.predict_probability, stream_scoring):
         assert [row.probability for row in job(spark, folder).collect()] == [None] * 7

@@ -62,7 +62,8 @@ def test_clean_readings_are_stored_in_time_order(spark, small_dir, tmp_path):
 
 def test_the_quarantine_keeps_every_raw_cell_of_the_rest(spark, awkward_dir, tmp_path):
     loading.rejected_readings(spark, awkward_dir, str(tmp_path))
-    raw, quarantine = inputs.raw(spark, awkward_dir), current_run(spark, str(tmp_path)).read("quarantine")
+    raw = inputs.raw(spark, awkward_dir)
+    quarantine = current_run(spark, str(tmp_path)).read("quarantine")
     rest = raw.join(inputs.clean(spark, awkward_dir), "reading_id", "left_anti")
     assert sorted(quarantine.select(raw.columns).collect()) == sorted(rest.collect())
 

@@ -2,7 +2,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from meterwise.models.forecasters import Arima, HoltWinters
+from meterwise.models.forecasters import Arima
 from meterwise.operators.forecasting import Backtest
 from meterwise.plans import forecasts
 from meterwise.plans.time_series_sql import CHRONOLOGICAL_SPLIT
@@ -37,7 +37,8 @@ def fitted_meters(result: pd.DataFrame, data_dir):
 
 
 def test_arima_maximises_the_likelihood_and_forecasts_the_expected_value(spark, any_dir):
-    for train, rows in fitted_meters(frame(forecasts.arima_forecast(spark, any_dir), "step"), any_dir):
+    result = frame(forecasts.arima_forecast(spark, any_dir), "step")
+    for train, rows in fitted_meters(result, any_dir):
         changes, found = np.diff(train), rows[COEFFICIENTS].to_numpy()[0]
         assert brute_force.largest_root(found) < 1
         n = len(changes)
@@ -82,7 +83,8 @@ def test_backtest_winner_and_outlook_agree_with_the_single_models(spark, any_dir
         np.testing.assert_allclose(days[model].dropna(), alone.forecast)
         misses = (alone.forecast - alone.actual).abs()
         np.testing.assert_allclose(ok[f"{model}_mae"], misses.groupby(alone.meter_id).mean())
-        np.testing.assert_allclose(ok[f"{model}_rmse"] ** 2, (misses**2).groupby(alone.meter_id).mean())
+        squares = (misses**2).groupby(alone.meter_id).mean()
+        np.testing.assert_allclose(ok[f"{model}_rmse"] ** 2, squares)
         np.testing.assert_allclose(stored.rmse[stored.model == model], ok[f"{model}_rmse"])
     assert list(ok.winner == "arima") == list(ok.arima_rmse < ok.holt_winters_rmse)
 

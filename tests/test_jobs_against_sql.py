@@ -93,6 +93,6 @@ def test_sample_tables(spark, small_dir, job):
 
 
 @every_job
-def test_awkward_tables_with_split_groups_in_another_time_zone(spark, awkward_dir, split_groups, job):
+def test_awkward_tables_with_split_groups_in_another_zone(spark, awkward_dir, split_groups, job):
     with setting(spark, "spark.sql.session.timeZone", "America/St_Johns"):
         assert_matches_sql(job(spark, awkward_dir), JOBS[job], awkward_dir)

@@ -45,7 +45,7 @@ def test_a_score_on_the_threshold_predicts_low(scores):
 
 
 def test_a_straight_stretch_of_the_curve_keeps_only_its_ends(spark):
-    rows = spark.createDataFrame([(int(n > 3), n / 10) for n in range(8)], "actual int, score double")
+    rows = spark.createDataFrame([(int(n > 3), n / 10) for n in range(8)], ["actual", "score"])
     curve = roc.roc_curve(rows, []).orderBy("point").select("threshold", "fp", "tp")
     assert curve.collect() == [(None, 0, 0), (0.7, 0, 1), (0.4, 0, 4), (0.0, 4, 4)]
 

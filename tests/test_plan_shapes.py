@@ -50,4 +50,5 @@ def test_each_cell_is_parsed_in_one_place(plan_of):
 
 
 def test_filters_reach_the_scan(plan_of):
-    assert "PushedFilters: [IsNotNull(score), In(actual, [0,1])]" in plan_of(evaluation.confusion_matrix)
+    plan = plan_of(evaluation.confusion_matrix)
+    assert "PushedFilters: [IsNotNull(score), In(actual, [0,1])]" in plan

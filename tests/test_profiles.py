@@ -98,7 +98,8 @@ def test_resampling_one_series_matches_pandas(spark):
     )
     flow = pd.Series(random.normal(size=400), times.rename("ts"), name="flow")
     freqs = ["min", "50min", "h", "7h", "D", "3D", "W", "ME"]
-    means = frame(series.resample(spark.createDataFrame(flow.reset_index()), freqs, [], "flow"), "bucket")
+    readings = spark.createDataFrame(flow.reset_index())
+    means = frame(series.resample(readings, freqs, [], "flow"), "bucket")
     for freq in freqs:
         expected, found = flow.resample(freq).mean().dropna(), means[means.freq == freq]
         assert list(found.bucket) == list(expected.index.tz_localize(None))

@@ -83,7 +83,8 @@ def test_the_classifier_outlives_a_restart(spark, awkward_dir, deliver, tmp_path
     output_dir = tmp_path / "out"
     scoring.stream_scoring(spark, deliver(0), str(output_dir))
     scores = scoring.stream_scoring(spark, deliver(1), str(output_dir))
-    assert_matches_sql(scores.select("reading_id"), f"SELECT reading_id FROM ({RECEIVED})", awkward_dir)
+    expected = f"SELECT reading_id FROM ({RECEIVED})"
+    assert_matches_sql(scores.select("reading_id"), expected, awkward_dir)
     assert len(list(output_dir.glob("classifier/run-*"))) == 1
 
 

@@ -98,7 +98,10 @@ def test_a_constant_label_is_predicted(spark, steps, kind):
 @pytest.mark.parametrize(
     ("validator", "candidates"),
     [
-        (ForestValidator, [(TreeRegressor, {"maxDepth": 2}), (TreeRegressor, {"minSplitRows": 50})]),
+        (
+            ForestValidator,
+            [(TreeRegressor, {"maxDepth": 2}), (TreeRegressor, {"minSplitRows": 50})],
+        ),
         (BoostingValidator, [(BoostedRegressor, {"numTrees": 9, "maxDepth": 2, "rowShare": 1.0})]),
     ],
 )
