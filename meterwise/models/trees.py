@@ -93,6 +93,7 @@ class ForestRegressor(ColumnEstimator):
             labelCol=self.getLabelCol(),
             featureSubsetStrategy="all",
             bootstrap=settings["numTrees"] > 1,
+            cacheNodeIds=settings["numTrees"] > 1,
             minInstancesPerNode=settings["minLeafRows"],
             **{name: settings[name] for name in ("numTrees", "maxDepth", "maxBins", "seed")},
         )

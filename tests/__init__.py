@@ -1,0 +1,4 @@
+import os
+
+# The brute-force checks factorise large matrices, on which OpenBLAS's threads can deadlock.
+os.environ["OPENBLAS_NUM_THREADS"] = "1"

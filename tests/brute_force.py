@@ -145,9 +145,23 @@ def arma_covariances(ar, ma, n):
 
 def arma_deviance(changes, coefficients) -> float:
     """Minus twice the Gaussian log likelihood, up to a constant."""
-    covariances = arma_covariances(coefficients[:2], coefficients[2:], len(changes))
-    squares = changes @ np.linalg.solve(covariances, changes)
-    return len(changes) * np.log(squares) + np.linalg.slogdet(covariances)[1]
+    root, shocks = _whiten(changes, coefficients, horizon=0)
+    return len(changes) * np.log(shocks @ shocks) + 2 * np.log(np.diag(root)).sum()
+
+
+def arma_expectation(changes, coefficients, horizon):
+    """The expected next values, given the ones so far."""
+    root, shocks = _whiten(changes, coefficients, horizon)
+    return root[len(changes) :, : len(changes)] @ shocks
+
+
+def _whiten(changes, coefficients, horizon):
+    n = len(changes)
+    root = np.linalg.cholesky(arma_covariances(coefficients[:2], coefficients[2:], n + horizon))
+    shocks = np.zeros(n)
+    for t in range(n):
+        shocks[t] = (changes[t] - root[t, :t] @ shocks[:t]) / root[t, t]
+    return root, shocks
 
 
 def largest_root(coefficients) -> float:

@@ -103,7 +103,8 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
 def auc_by_pairs(labels, scores) -> float:
     """The share of positive and negative pairs in the right order, ties counting half."""
     labels, scores = np.asarray(labels), np.asarray(scores)
-    return (np.sign(np.subtract.outer(scores[labels == 1], scores[labels == 0])).mean() + 1) / 2
+    negatives = scores[labels == 0]
+    return np.mean([np.sign(score - negatives).mean() + 1 for score in scores[labels == 1]]) / 2
 
 
 def _kind(field: pa.Field) -> tuple:

@@ -41,9 +41,7 @@ def test_arima_maximises_the_likelihood_and_forecasts_the_expected_value(spark,
     for train, rows in fitted_meters(result, any_dir):
         changes, found = np.diff(train), rows[COEFFICIENTS].to_numpy()[0]
         assert brute_force.largest_root(found) < 1
-        n = len(changes)
-        joint = brute_force.arma_covariances(found[:2], found[2:], n + len(rows))
-        expected = joint[n:, :n] @ np.linalg.solve(joint[:n, :n], changes)
+        expected = brute_force.arma_expectation(changes, found, len(rows))
         np.testing.assert_allclose(rows.forecast, train[-1] + expected.cumsum(), atol=1e-6)
         if np.ptp(train) > 1e-9:
             nudges = np.random.default_rng(0).normal(size=(20, 4)) * 1e-3
