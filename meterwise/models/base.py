@@ -4,6 +4,7 @@ Such a model picks its own ``inputCols`` from a table of any width, so a feature
 stage of its own and cannot get out of step with the model.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any, ClassVar
@@ -35,14 +36,17 @@ def assembler(features: Sequence[str]) -> VectorAssembler:
     return VectorAssembler(inputCols=list(features), outputCol="features")
 
 
-def in_stable_layout(rows: DataFrame, features: Sequence[str], n_trees: int) -> DataFrame:
+def in_stable_layout(
+    rows: DataFrame, features: Sequence[str], n_trees: int, n_fits: int = 1
+) -> DataFrame:
     """Spread rows over the cores, in an order that depends on their content alone.
 
     Spark draws bootstrap samples by position in a partition, so this makes a seed repeatable, also
     when a lost partition is recomputed. Every task ships a histogram per open node, so a small
-    table gets no more tasks than growing ``n_trees`` on it is worth.
+    table gets no more tasks than growing ``n_trees`` on it is worth, and ``n_fits`` that run side
+    by side share the cores.
     """
-    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    n_cores = math.ceil(rows.sparkSession.sparkContext.defaultParallelism / n_fits)
     worthwhile = 1 + rows.count() * n_trees // _TREE_ROWS_PER_TASK
     n_tasks = min(worthwhile, max(n_cores, rows.rdd.getNumPartitions()))
     others = [name for name in rows.columns if name not in features]

@@ -27,6 +27,8 @@ from meterwise.operators.ordering import split_group_rows
 from meterwise.session import SEED, shuffle_partitions
 from meterwise.sources.storage import as_lookup, checkpoint, scratch_table
 
+# About 150 MB of features; a meter of one-minute readings takes nearly four years to get there.
+_MAX_TASK_ROWS = 2_000_000
 _WIDTH = 1 + len(ENERGY.features)
 _STATE = "meter_id long, weights array<double>, trial array<double>, objective double, done boolean"
 
@@ -45,16 +47,18 @@ def fit_meter_models(readings: DataFrame) -> DataFrame:
     )
     centred = [F.col(name) - F.col("centre")[place] for place, name in enumerate(ENERGY.features)]
     high = F.col(POWER) - F.col("threshold") > TOLERANCE
-    rows = readings.join(as_lookup(meters, meters.count()), "meter_id").withColumns(
+    n_meters, n_rows = meters.agg(F.count("*"), F.coalesce(F.sum("n_readings"), F.lit(0))).first()
+    rows = readings.join(as_lookup(meters, n_meters), "meter_id").withColumns(
         {"x": design_row(centred), "y": high.cast("int")}
     )
 
-    task_rows = split_group_rows(readings)
+    even_share = n_rows // shuffle_partitions(readings.sparkSession)
+    task_rows = max(split_group_rows(readings), min(even_share, _MAX_TASK_ROWS))
     is_large = F.col("has_both") & (F.col("n_readings") > task_rows)
     fits = _fit_in_tasks(rows.where(F.col("has_both") & ~is_large))
     if not meters.where(is_large).isEmpty():
         large_rows = rows.where(is_large)
-        sample = large_rows.where(F.rand(SEED) * F.col("n_readings") < task_rows)
+        sample = large_rows.where(F.rand(SEED) * F.col("n_readings") < split_group_rows(readings))
         starts = meters.where(is_large).join(_fit_in_tasks(sample), "meter_id", "left")
         fits = fits.unionByName(_fit_across_tasks(large_rows, starts))
 

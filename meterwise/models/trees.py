@@ -13,6 +13,7 @@ from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
@@ -54,8 +55,8 @@ class TreeEnsembleModel(TableModel):
 
     @classmethod
     def of(cls, spark: SparkSession, nodes: pd.DataFrame, features: list[str]) -> TableModel:
-        table = spark.createDataFrame(nodes[_NODE_COLUMNS].reset_index(names="node"))
-        return cls(table, inputCols=features)
+        table = pa.Table.from_pandas(nodes[_NODE_COLUMNS].reset_index(names="node"))
+        return cls(spark.createDataFrame(table), inputCols=features)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         nodes = self.table.toArrow().sort_by("node").to_pandas()
@@ -86,8 +87,11 @@ class ForestRegressor(ColumnEstimator):
         "seed": SEED,
     }
 
-    def grow(self, rows: DataFrame) -> PipelineModel:
-        """Spark's own model for these settings, ``minSplitRows`` aside."""
+    def grow(self, rows: DataFrame, laid_out: bool = False) -> PipelineModel:
+        """Spark's own model for these settings, ``minSplitRows`` aside.
+
+        Rows that are already ``laid_out`` in a stable order are not shuffled again.
+        """
         settings, packing = self.settings(), assembler(self.getInputCols())
         forest = RandomForestRegressor(
             labelCol=self.getLabelCol(),
@@ -97,13 +101,14 @@ class ForestRegressor(ColumnEstimator):
             minInstancesPerNode=settings["minLeafRows"],
             **{name: settings[name] for name in ("numTrees", "maxDepth", "maxBins", "seed")},
         )
-        rows = in_stable_layout(rows, self.getInputCols(), settings["numTrees"])
+        if not laid_out:
+            rows = in_stable_layout(rows, self.getInputCols(), settings["numTrees"])
         return PipelineModel([packing, forest.fit(packing.transform(rows))])
 
-    def grow_nodes(self, rows: DataFrame) -> pd.DataFrame:
+    def grow_nodes(self, rows: DataFrame, laid_out: bool = False) -> pd.DataFrame:
         """The nodes of :meth:`grow`, each with its mean label, ``n_rows`` and split ``gain``."""
         path = scratch_path(rows.sparkSession)
-        self.grow(rows).stages[-1].save(path)
+        self.grow(rows, laid_out).stages[-1].save(path)
         saved = rows.sparkSession.read.parquet(f"{path}/data").select("treeID", "nodeData.*")
         nodes = saved.selectExpr(
             "treeID AS tree",
@@ -148,8 +153,9 @@ class ForestValidator:
     def __init__(self, data: FoldedData, grid: Mapping[str, Sequence]):
         self._data = data
         self._largest = {name: max(grid[name]) for name in ("numTrees", "maxDepth") if name in grid}
-        by_fold = in_stable_layout(data.rows, ["fold"], self._largest.get("numTrees", 1))
-        self._held_out = checkpoint(by_fold.select("fold", data.label, *data.features))
+        n_trees = self._largest.get("numTrees", 1)
+        by_fold = in_stable_layout(data.rows, ["fold", *data.features], n_trees, data.n_folds)
+        self._rows = checkpoint(by_fold.select("fold", data.label, *data.features))
         self._grown = {}
 
     def fold_errors(self, candidates: Sequence[ForestRegressor]) -> list[list[float]]:
@@ -171,7 +177,7 @@ class ForestValidator:
                     )
 
         errors = (
-            self._held_out.mapInPandas(squared_errors, "trial int, fold int, n long, sse double")
+            self._rows.mapInPandas(squared_errors, "trial int, fold int, n long, sse double")
             .groupBy("trial", "fold")
             .agg(F.sum("sse") / F.sum("n"))
             .collect()
@@ -180,15 +186,15 @@ class ForestValidator:
 
     def _grow_missing(self, candidates: Sequence[ForestRegressor]) -> None:
         """Only the least rows per leaf changes which splits are chosen, so only it costs a fit."""
-        spark = self._data.rows.sparkSession
+        spark = self._rows.sparkSession
         by_leaf = {candidate.getOrDefault("minLeafRows"): candidate for candidate in candidates}
         folds = range(self._data.n_folds)
         missing = [(leaf, f) for leaf in by_leaf for f in folds if (leaf, f) not in self._grown]
 
         def grow(key: tuple[int, int]):
-            candidate, (train, _) = by_leaf[key[0]], fold_sides(self._data.rows, key[1])
+            candidate, (train, _) = by_leaf[key[0]], fold_sides(self._rows, key[1])
             largest = candidate.copy({candidate.getParam(k): v for k, v in self._largest.items()})
-            return spark.sparkContext.broadcast(largest.grow_nodes(train))
+            return spark.sparkContext.broadcast(largest.grow_nodes(train, laid_out=True))
 
         self._grown.update(zip(missing, side_by_side(spark, grow, missing)))
 

@@ -2,8 +2,10 @@
 
 import math
 import statistics
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,13 @@ from meterwise.functions.numeric import clamp, is_finite
 
 _ORIGIN_ROWS = 101
 
+# What the correlation of columns a and b is made of, over the rows that have both.
+_PAIR_FIGURES = (
+    *("n", "sum_ab"),
+    *("sum_a", "sum_aa", "least_a", "greatest_a"),
+    *("sum_b", "sum_bb", "least_b", "greatest_b"),
+)
+
 
 def typical_values(rows: DataFrame, columns: Sequence[str]) -> list[float]:
     """A value from the midst of each column, to measure deviations from.
@@ -52,36 +61,75 @@ def cross_products(
 
 
 def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Pearson's ``r`` for every two columns, over the ``n`` rows in which both are present.
+    """Pearson's ``r`` for every two columns, over the ``n`` rows in which both are finite.
 
-    Rows are summed once per pattern of missing columns, and each entry of the matrix then adds up
-    the patterns that have both of its columns. ``r`` is null if either is constant in those rows.
+    ``r`` is null if either column is constant in those rows.
     """
-    pattern = F.concat(*(F.when(F.col(name).isNull(), "0").otherwise("1") for name in columns))
-    patterns = cross_products(rows, columns, typical_values(rows, columns), pattern)
-    # A blank pattern keeps all entries of the matrix present even without rows.
-    blank = rows.sparkSession.range(1, numPartitions=1).select()
-    patterns = patterns.unionByName(blank, allowMissingColumns=True)
-    variables = F.lit(list(columns))
-    entries = patterns.select("*", F.posexplode(variables).alias("a", "variable_a")).select(
-        "*", F.posexplode(variables).alias("b", "variable_b")
+    width = len(columns)
+    # Listing the pairs keeps all entries of the matrix present even without rows.
+    every_pair = rows.sparkSession.range(width * width, numPartitions=1).toDF("pair")
+    partial = _pairwise_sums(rows, columns).unionByName(every_pair, allowMissingColumns=True)
+    n = F.sum("n")
+
+    def scatter(first: str, second: str) -> Column:
+        correction = F.try_divide(F.sum(f"sum_{first}") * F.sum(f"sum_{second}"), n)
+        return F.sum(f"sum_{first}{second}") - correction
+
+    def varies(side: str) -> Column:
+        return F.min(f"least_{side}") < F.max(f"greatest_{side}")
+
+    r = F.try_divide(scatter("a", "b"), F.sqrt(scatter("a", "a") * scatter("b", "b")))
+    entries = partial.groupBy("pair").agg(
+        F.coalesce(n, F.lit(0)).cast("long").alias("n"),
+        F.when(varies("a") & varies("b") & is_finite(r), clamp(r, -1.0, 1.0)).alias("r"),
+    )
+    names, pair = F.lit(list(columns)), F.col("pair")
+    return entries.select(
+        names[F.floor(pair / width)].alias("variable_a"),
+        names[pair % width].alias("variable_b"),
+        "n",
+        "r",
     )
-    a, b, products = F.col("a"), F.col("b"), F.col("products")
 
-    def shared(value: Column) -> Column:
-        return F.when(products[a][b].isNotNull(), value)
 
-    n = F.sum(shared(F.col("n")))
+def _pairwise_sums(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Partial :data:`_PAIR_FIGURES` of each ``pair`` of columns, a row per pair and Arrow batch.
 
-    def scatter(i: Column, j: Column) -> Column:
-        sum_i, sum_j = (F.sum(shared(F.col("sums")[k])) for k in (i, j))
-        return F.sum(shared(products[i][j])) - sum_i * sum_j / n
+    Their number grows with the square of the columns. As SQL aggregates, those of eleven columns
+    are already too many for code generation; as matrix products they cost next to nothing.
+    """
+    origin, width = np.array(typical_values(rows, columns)), len(columns)
 
-    def varies(i: Column) -> Column:
-        return F.min(shared(F.col("least")[i])) < F.max(shared(F.col("greatest")[i]))
+    def reduce_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = np.stack([column.to_numpy(zero_copy_only=False) for column in batch.columns])
+            figures = [matrix.ravel() for matrix in _pair_figures(values - origin[:, None])]
+            yield pa.record_batch([np.arange(width * width), *figures], ["pair", *_PAIR_FIGURES])
 
-    r = F.try_divide(scatter(a, b), F.sqrt(scatter(a, a) * scatter(b, b)))
-    return entries.groupBy("variable_a", "variable_b").agg(
-        F.coalesce(n, F.lit(0)).alias("n"),
-        F.when(varies(a) & varies(b) & is_finite(r), clamp(r, -1.0, 1.0)).alias("r"),
-    )
+    schema = ", ".join(["pair long", *(f"{name} double" for name in _PAIR_FIGURES)])
+    doubles = rows.select(*(F.col(name).cast("double") for name in columns))
+    return doubles.mapInArrow(reduce_batches, schema)
+
+
+def _pair_figures(deviations: np.ndarray) -> list[np.ndarray]:
+    """A square matrix for each of :data:`_PAIR_FIGURES`, from one row of values per column."""
+    present = np.isfinite(deviations)
+    filled, ones = np.where(present, deviations, 0.0), present.astype(float)
+    gapped = np.where(present, deviations, np.nan)
+
+    def products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return np.einsum("an,bn->ab", left, right)
+
+    def extremes(pick: np.ufunc, start: float) -> np.ndarray:
+        return np.stack([pick.reduce(gapped, 1, initial=start, where=b) for b in present], axis=1)
+
+    of_a = [
+        products(filled, ones),
+        products(filled * filled, ones),
+        extremes(np.fmin, np.inf),
+        extremes(np.fmax, -np.inf),
+    ]
+    cross = products(filled, filled)
+    # The very same sums above and below the line make a column's own correlation exactly 1.
+    np.fill_diagonal(cross, of_a[1].diagonal())
+    return [products(ones, ones), cross, *of_a, *(matrix.T for matrix in of_a)]

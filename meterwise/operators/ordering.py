@@ -33,18 +33,21 @@ def with_running(
     sum_before: Mapping[str, Column] | None = None,
     last_before: Mapping[str, Column] | None = None,
     total: Mapping[str, Column] | None = None,
+    largest_group: int | None = None,
 ) -> DataFrame:
     """Add columns that look along each group of ``keys`` in ascending ``order``.
 
     Each mapping goes from a new column's name to the value it is made of: ``sum_before`` adds up
     the earlier rows (0 for the first), ``last_before`` is the nearest earlier non-null value, and
     ``total`` adds up the whole group. ``order`` must be unique within a group. The input is read
-    more than once, so checkpoint it if it is costly.
+    more than once, so checkpoint it if it is costly. A caller that has already counted the
+    ``largest_group`` can spare small groups the pass that looks for crowded ones.
     """
     figures = (dict(sum_before or {}), dict(last_before or {}), dict(total or {}))
     grouped = rows.withColumn("_group", F.struct(F.lit(0), *keys))
     fingerprint = F.xxhash64("_group")
-    crowded = _crowded_values(grouped, fingerprint)
+    all_small = largest_group is not None and largest_group <= split_group_rows(rows)
+    crowded = [] if all_small else _crowded_values(grouped, fingerprint)
     partition = list(keys) or ["_group"]
     if not crowded:
         return _in_one_window(grouped, partition, order, *figures).drop("_group")
@@ -55,10 +58,15 @@ def with_running(
 
 
 def with_row_number(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str = "seq"
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    name: str = "seq",
+    largest_group: int | None = None,
 ) -> DataFrame:
     """Number the rows of each group from 1, as a long."""
-    counted = with_running(rows, keys, order, sum_before={name: F.lit(1)})
+    ones = {name: F.lit(1)}
+    counted = with_running(rows, keys, order, sum_before=ones, largest_group=largest_group)
     return counted.withColumn(name, F.col(name) + 1)
 
 

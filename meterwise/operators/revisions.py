@@ -6,6 +6,7 @@ nothing, so stored tables can be fed from overlapping or repeated batches.
 
 from collections.abc import Iterator, Sequence
 from itertools import pairwise
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,8 @@ from meterwise.sources.stored_table import StoredTable
 READING_VERSION = ("received_at", "reading_id")
 DEMAND_VERSION = ("fetched_at", "response_id", "item_no")
 
+_EARLIEST = -(2**63)
+
 
 def latest(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
     """The newest row of each key. Each task reduces its own rows before the shuffle."""
@@ -66,20 +69,48 @@ def refresh_daily_means(
         )
 
 
+class _Progress(NamedTuple):
+    """How far a table has been merged; its three numbers name the batch that got it there.
+
+    All rows that arrived before ``merged_until`` are in. At the time the table had ``n_rows``,
+    all of which arrived before ``horizon``. Times are in epoch microseconds.
+    """
+
+    merged_until: int
+    horizon: int
+    n_rows: int
+
+    @property
+    def batch(self) -> str:
+        return "_".join(map(str, self))
+
+    @classmethod
+    def after(cls, batch: str | None) -> "_Progress":
+        return cls(*map(int, batch.split("_"))) if batch else cls(_EARLIEST, _EARLIEST, 0)
+
+
 def arrival_batches(
-    rows: DataFrame, arrival: str, n_batches: int
+    rows: DataFrame, arrival: str, n_batches: int, after: str | None = None
 ) -> Iterator[tuple[str, DataFrame]]:
-    """Cut a table into named batches that cover equal spans of its ``arrival`` time.
+    """Cut what has arrived since the batch named ``after`` into equal spans of ``arrival`` time.
 
-    The names depend on the table's extent and size. A rerun on the same table therefore repeats
-    them, and its finished batches are skipped, while a table that has grown is merged afresh.
+    Of the older rows only that one column is read, to count them. If their number has changed,
+    rows were delivered with an arrival time in the past, and the whole table is offered again.
     """
-    micros = F.unix_micros(arrival)
-    first, last, n_rows = rows.agg(F.min(micros), F.max(micros), F.count("*")).first()
+    done, micros = _Progress.after(after), F.unix_micros(arrival)
+    extent = rows.agg(
+        F.min(micros).alias("first"),
+        F.min(F.when(micros >= done.merged_until, micros)).alias("first_new"),
+        (F.max(micros) + 1).alias("horizon"),
+        F.count_if(micros < done.horizon).alias("n_old"),
+        F.count(micros).alias("n_rows"),
+    ).first()
+    first = extent.first_new if extent.n_old == done.n_rows else extent.first
     if first is None:
         return
-    edges = {first + (last + 1 - first) * part // n_batches for part in range(n_batches + 1)}
+    span = extent.horizon - first
+    edges = {first + span * part // n_batches for part in range(n_batches + 1)}
     for start, end in pairwise(sorted(edges)):
         since, before = (F.timestamp_micros(F.lit(edge)) for edge in (start, end))
         batch = rows.where((F.col(arrival) >= since) & (F.col(arrival) < before))
-        yield f"{start}_{end}_{n_rows}", batch
+        yield _Progress(end, extent.horizon, extent.n_rows).batch, batch

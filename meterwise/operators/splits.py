@@ -142,7 +142,8 @@ def cap_random(
 ) -> DataFrame:
     """Exactly ``n`` rows drawn without replacement, numbered in time order by ``seq``."""
     drawn = _first_rows(rows, _shuffled(ids, seed, "cap"), n).drop("seq")
-    return with_row_number(checkpoint(drawn), [], ["ts", *ids]).select("seq", *rows.columns)
+    numbered = with_row_number(checkpoint(drawn), [], ["ts", *ids], largest_group=n)
+    return numbered.select("seq", *rows.columns)
 
 
 def exact(share: float) -> Fraction:
@@ -206,12 +207,15 @@ def _part_number(
         for position in accumulate(parts[:-1])
         if position < sum(parts)
     ]
-    keys = _keys_at(rows, stratum, order, cuts) if cuts else {}
+    largest = max((max(counts.values()) for counts in buckets.values()), default=0)
+    keys = _keys_at(rows, stratum, order, cuts, largest) if cuts else {}
     passed = ((stratum == cut[0]) & _at_or_after(order.key, keys[cut]) for cut in cuts)
     return sum((flag.cast("int") for flag in passed), F.lit(0))
 
 
-def _keys_at(rows: DataFrame, stratum: Column, order: _Order, places: list[tuple]) -> dict:
+def _keys_at(
+    rows: DataFrame, stratum: Column, order: _Order, places: list[tuple], largest_bucket: int
+) -> dict:
     """The sort key of the row at each place, a place being (stratum, bucket, number in bucket)."""
     key = order.key_columns()
     keyed = rows.select(
@@ -223,7 +227,7 @@ def _keys_at(rows: DataFrame, stratum: Column, order: _Order, places: list[tuple
         (F.col("stratum") == name) & (F.col("bucket") == bucket) & (F.col("seq") == number)
         for name, bucket, number in places
     )
-    ranked = with_row_number(keyed, ["stratum", "bucket"], list(key))
+    ranked = with_row_number(keyed, ["stratum", "bucket"], list(key), largest_group=largest_bucket)
     return {
         (row.stratum, row.bucket, row.seq): [row[name] for name in key]
         for row in ranked.where(reduce(operator.or_, wanted)).collect()

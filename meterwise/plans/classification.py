@@ -8,9 +8,9 @@ from meterwise.models import classifiers
 from meterwise.models.classifiers import ForestClassifier
 from meterwise.models.logistic import LogisticClassifier
 from meterwise.models.meter_logistic import fit_meter_models
-from meterwise.operators import features, splits
+from meterwise.operators import features, metrics, splits
 from meterwise.operators.features import ENERGY, FeatureProfile
-from meterwise.operators.metrics import DECISION_THRESHOLD, classification_report, predicted_class
+from meterwise.operators.metrics import DECISION_THRESHOLD, predicted_class
 from meterwise.operators.roc import roc_curve
 from meterwise.operators.splits import N_FOLDS
 from meterwise.plans import inputs
@@ -43,7 +43,7 @@ def predict_probability(spark: SparkSession, data_dir: str) -> DataFrame:
 def random_forest_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest readings, scored by a random forest that was trained on the earlier ones."""
     train, test = splits.sides(splits.time_holdout(inputs.training_rows(spark, data_dir)))
-    forest = ForestClassifier(inputCols=ENERGY.features).fit(train)
+    forest = None if train.isEmpty() else ForestClassifier(inputCols=ENERGY.features).fit(train)
     predicted = predicted_class(F.col("probability")).alias("predicted")
     scored = classifiers.with_probability(forest, test)
     return scored.select("reading_id", "label", "probability", predicted)
@@ -52,14 +52,25 @@ def random_forest_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def threshold_holdout_report(
     spark: SparkSession,
     data_dir: str,
+    output_dir: str | None = None,
     threshold: float = DECISION_THRESHOLD,
     classifier: Estimator | None = None,
 ) -> DataFrame:
-    """Held-out precision, recall and F1 of a classifier at a decision threshold of one's choice."""
+    """Held-out precision, recall and F1 of a classifier at a decision threshold of one's choice.
+
+    Writes this as ``report``, with the test rows' ``predictions`` and the ``confusion_matrix``.
+    """
     classifier = classifier or LogisticClassifier(inputCols=ENERGY.features)
     split = splits.stratified_split(inputs.training_rows(spark, data_dir))
-    scores = classifiers.holdout_scores({"classifier": classifier}, split)
-    return classification_report(classifiers.as_score_log(scores), [], threshold)
+    scores = classifiers.as_score_log(classifiers.holdout_scores({"classifier": classifier}, split))
+    predicted = predicted_class(F.col("score"), threshold).alias("predicted")
+    with publish(spark, output_dir) as run:
+        scores = run.write("predictions", scores.select("reading_id", "actual", "score", predicted))
+        tables = run.write_all(
+            confusion_matrix=metrics.confusion_matrix(scores, [], threshold),
+            report=metrics.classification_report(scores, [], threshold),
+        )
+    return tables["report"]
 
 
 def classification_holdout(

@@ -6,7 +6,7 @@ from meterwise.columns import POWER
 from meterwise.operators import enrichment
 from meterwise.operators.enrichment import FeedRequest
 from meterwise.plans import inputs
-from meterwise.sources.feed import feed_problems, feed_rows, require_successful_response
+from meterwise.sources.feed import feed_problems, feed_rows
 from meterwise.sources.outputs import publish
 from meterwise.sources.tables import read_table
 
@@ -56,10 +56,7 @@ def demand_enrich(
 
     Fails if the feed never answered. Writes ``enriched_readings``.
     """
-    responses = read_table(spark, data_dir, "demand_responses")
-    require_successful_response(responses)
-    readings = inputs.dated_with_calendar(spark, data_dir)
-    enriched = enrichment.carry_demand(readings, feed_rows(responses), request)
+    enriched = inputs.enriched(spark, data_dir, request)
     with publish(spark, output_dir) as run:
         return run.write("enriched_readings", enriched)
 

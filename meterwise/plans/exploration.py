@@ -14,6 +14,7 @@ from meterwise.operators.distributions import (
     summarize_approx,
     value_counts,
 )
+from meterwise.operators.enrichment import FeedRequest
 from meterwise.plans import inputs
 from meterwise.plans.time_series import trace_of
 from meterwise.sources.outputs import publish
@@ -27,7 +28,11 @@ def readings_preview(spark: SparkSession, data_dir: str, n_rows: int = 10) -> Da
     """The first dated readings to have arrived, for a look at the table."""
     if n_rows not in PREVIEW_ROWS:
         raise ValueError(f"a preview has {PREVIEW_ROWS[0]} to {PREVIEW_ROWS[-1]} rows")
-    return inputs.dated_with_calendar(spark, data_dir).orderBy("reading_id").limit(n_rows)
+    # Finding the ids first spares reading and parsing the measures of all the other rows.
+    readings = inputs.dated_with_calendar(spark, data_dir)
+    first = readings.select("reading_id").orderBy("reading_id").take(n_rows)
+    chosen = readings.where(F.col("reading_id").isin([row.reading_id for row in first]))
+    return chosen.orderBy("reading_id").limit(n_rows)
 
 
 def dataset_overview(
@@ -38,17 +43,18 @@ def dataset_overview(
     Writes this as ``summary``, and the first readings to have arrived as ``preview``.
     """
     preview = readings_preview(spark, data_dir, preview_rows)
-    readings = inputs.dated_with_calendar(spark, data_dir)
-    timed = readings.withColumn("ts", F.unix_seconds("ts"))
-    summary = (
-        summarize(value_counts(timed, numeric_columns(timed)))
-        .withColumn("std", F.when(F.col("variable") != "ts", F.col("std")))
-        .select("variable", "n_rows", F.lit(len(readings.columns)).alias("n_columns"), *STATISTICS)
-    )
+    summary = _overview(inputs.dated_with_calendar(spark, data_dir))
     with publish(spark, output_dir) as run:
         return run.write_all(summary=summary, preview=preview)["summary"]
 
 
+def enriched_overview(
+    spark: SparkSession, data_dir: str, request: FeedRequest = FeedRequest()
+) -> DataFrame:
+    """The overview of the readings with their regional demand, which shows how many have one."""
+    return _overview(inputs.enriched(spark, data_dir, request))
+
+
 def meter_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact statistics of every measure for each meter on its own."""
     summary = summarize(value_counts(inputs.dated(spark, data_dir), MEASURES, METER), METER)
@@ -87,14 +93,24 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return moments.correlation_matrix(readings, numeric_columns(readings))
 
 
+def enriched_correlation_matrix(
+    spark: SparkSession, data_dir: str, request: FeedRequest = FeedRequest()
+) -> DataFrame:
+    """The correlation matrix with the regional demand as one more variable, reading by reading."""
+    readings = checkpoint(inputs.enriched(spark, data_dir, request))
+    return moments.correlation_matrix(readings, numeric_columns(readings))
+
+
 def exploration_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, with_demand: bool = False
 ) -> DataFrame:
     """All chart tables from one reading of the input, returned as one value per chart item.
 
     Writes ``histogram``, ``kde``, ``box``, ``correlation``, ``outliers`` and ``trace``.
+    ``with_demand`` adds the regional demand to the variables.
     """
-    readings = checkpoint(inputs.dated_with_calendar(spark, data_dir))
+    load = inputs.enriched if with_demand else inputs.dated_with_calendar
+    readings = checkpoint(load(spark, data_dir))
     distributions = _distributions(readings)
     with publish(spark, output_dir) as run:
         tables = run.write_all(
@@ -115,6 +131,15 @@ def exploration_report(
     return reduce(DataFrame.unionByName, charts)
 
 
+def _overview(readings: DataFrame) -> DataFrame:
+    timed = readings.withColumn("ts", F.unix_seconds("ts"))
+    return (
+        summarize(value_counts(timed, numeric_columns(timed)))
+        .withColumn("std", F.when(F.col("variable") != "ts", F.col("std")))
+        .select("variable", "n_rows", F.lit(len(readings.columns)).alias("n_columns"), *STATISTICS)
+    )
+
+
 def _distributions(readings: DataFrame) -> Distributions:
     return Distributions(readings, numeric_columns(readings))
 

@@ -1,6 +1,7 @@
 """The results of the exploration jobs in SQL."""
 
 from meterwise.columns import MEASURES
+from meterwise.plans.demand_sql import DEMAND_ENRICH
 from meterwise.plans.inputs_sql import DATED, each
 
 _VARIABLES = [*MEASURES, "hour", "day", "month", "weekday"]
@@ -34,16 +35,41 @@ SELECT *, CASE WHEN q1 - 1.5 * (q3 - q1) - value > 1e-9 THEN 'low'
 FROM ({_VALUES}) JOIN ({_FIGURES}) USING (variable)
 """
 
+
+def _overview(readings: str, variables: list[str]) -> str:
+    return f"""
+    WITH cells AS (
+        SELECT unnest({[*variables, "ts"]}) AS variable,
+            unnest([{each("@", variables)}, epoch(ts)]) AS value
+        FROM ({readings})
+    )
+    SELECT * REPLACE (CASE WHEN variable <> 'ts' THEN std END AS std)
+    FROM (
+        SELECT variable, count(*) AS n_rows, {len(variables) + 3} AS n_columns, {_STATISTICS}
+        FROM cells
+        GROUP BY variable
+    )
+    """
+
+
+def _correlations(readings: str, variables: list[str]) -> str:
+    return f"""
+    WITH firsts AS (
+        SELECT cells, unnest({variables}) AS variable_a, unnest(cells) AS a
+        FROM (SELECT [{each("@", variables)}] AS cells FROM ({readings}))
+    )
+    SELECT variable_a, variable_b, count(a + b) AS n,
+        CASE WHEN regr_sxx(a, b) > 0 AND regr_syy(a, b) > 0 THEN corr(a, b) END AS r
+    FROM (SELECT variable_a, a, unnest({variables}) AS variable_b, unnest(cells) AS b FROM firsts)
+    GROUP BY variable_a, variable_b
+    """
+
+
 READINGS_PREVIEW = f"SELECT * FROM ({DATED}) ORDER BY reading_id LIMIT 10"
 
-DATASET_OVERVIEW = f"""
-SELECT * REPLACE (CASE WHEN variable <> 'ts' THEN std END AS std)
-FROM (
-    SELECT variable, count(*) AS n_rows, 14 AS n_columns, {_STATISTICS}
-    FROM (SELECT variable, value FROM ({_VALUES}) UNION ALL SELECT 'ts', epoch(ts) FROM ({DATED}))
-    GROUP BY variable
-)
-"""
+DATASET_OVERVIEW = _overview(DATED, _VARIABLES)
+
+ENRICHED_OVERVIEW = _overview(DEMAND_ENRICH, [*_VARIABLES, "demand"])
 
 METER_DESCRIBE = f"""
 SELECT meter_id, variable AS measure, {_STATISTICS}
@@ -94,16 +120,9 @@ BOX_OUTLIERS = f"""
 SELECT reading_id, variable, meter_id, ts, value, side FROM ({_SIDES}) WHERE side IS NOT NULL
 """
 
-CORRELATION_MATRIX = f"""
-WITH firsts AS (
-    SELECT cells, unnest({_VARIABLES}) AS variable_a, unnest(cells) AS a
-    FROM (SELECT [{each("@", _VARIABLES)}] AS cells FROM ({DATED}))
-)
-SELECT variable_a, variable_b, count(a + b) AS n,
-    CASE WHEN regr_sxx(a, b) > 0 AND regr_syy(a, b) > 0 THEN corr(a, b) END AS r
-FROM (SELECT variable_a, a, unnest({_VARIABLES}) AS variable_b, unnest(cells) AS b FROM firsts)
-GROUP BY variable_a, variable_b
-"""
+CORRELATION_MATRIX = _correlations(DATED, _VARIABLES)
+
+ENRICHED_CORRELATION_MATRIX = _correlations(DEMAND_ENRICH, [*_VARIABLES, "demand"])
 
 EXPLORATION_REPORT = f"""
 SELECT 'histogram' AS chart, variable, bin::TEXT AS item, bin_count::DOUBLE AS value

@@ -1,9 +1,14 @@
 """Jobs that backtest and forecast every meter's daily mean power."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from meterwise.columns import POWER
 from meterwise.models.forecasters import Arima, HoltWinters
+from meterwise.operators import series
 from meterwise.operators.forecasting import Backtest
+from meterwise.operators.splits import TEST_SHARE
 from meterwise.plans import inputs
 from meterwise.sources.outputs import publish
 
@@ -29,10 +34,28 @@ def forecast_backtest(
 
     Writes this as ``backtest``, and RMSE and MAE per meter and model as ``forecast_errors``.
     """
-    backtest = Backtest.run(inputs.daily_series(spark, data_dir))
-    with publish(spark, output_dir) as run:
-        tables = run.write_all(backtest=backtest.days(), forecast_errors=backtest.errors())
-    return tables["backtest"]
+    return _published(spark, output_dir, Backtest.run(inputs.daily_series(spark, data_dir)))
+
+
+def overall_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    column: str = POWER,
+    freq: str = "D",
+    keys: Sequence[str] = (),
+    order: tuple[int, int, int] = (2, 1, 2),
+    period: int = 7,
+    test_share: float = TEST_SHARE,
+) -> DataFrame:
+    """Like :func:`forecast_backtest`, with all readings averaged into one series.
+
+    Any measure can be forecast at any ``freq``, with a season of ``period`` buckets. With
+    ``keys=["meter_id"]`` there is one such series per meter.
+    """
+    means = series.resample(inputs.clean(spark, data_dir), [freq], keys, column)
+    models = [Arima(*order), HoltWinters(period)]
+    return _published(spark, output_dir, Backtest.run(means, models, test_share, keys, "bucket"))
 
 
 def forecast_winner(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,3 +73,9 @@ def forecast_ahead(
     ahead = Backtest.run(inputs.daily_series(spark, data_dir)).ahead(horizon)
     with publish(spark, output_dir) as run:
         return run.write("forecasts", ahead).drop("parameters", "final_state")
+
+
+def _published(spark: SparkSession, output_dir: str | None, backtest: Backtest) -> DataFrame:
+    with publish(spark, output_dir) as run:
+        tables = run.write_all(backtest=backtest.days(), forecast_errors=backtest.errors())
+    return tables["backtest"]

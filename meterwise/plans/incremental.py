@@ -26,7 +26,7 @@ def readings_upsert(
     raw, folder = inputs.raw(spark, data_dir), output_folder(spark, output_dir)
     schema = cleaning.clean(raw).schema
     table = StoredTable(folder / "current_readings", schema, "ts", partition_days_for(raw))
-    for name, batch in revisions.arrival_batches(raw, "received_at", n_batches):
+    for name, batch in revisions.arrival_batches(raw, "received_at", n_batches, table.last_batch):
         revisions.upsert_readings(table, name, _cleaned(batch))
     return table.read().select("meter_id", "ts", "reading_id", "received_at", *MEASURES)
 
@@ -38,7 +38,8 @@ def demand_feed_upsert(
     responses = read_table(spark, data_dir, "demand_responses")
     folder, schema = output_folder(spark, output_dir), feed_rows(responses).schema
     table = StoredTable(folder / "current_demand", schema, "period", _DEMAND_PARTITION_DAYS)
-    for name, batch in revisions.arrival_batches(responses, "fetched_at", n_batches):
+    batches = revisions.arrival_batches(responses, "fetched_at", n_batches, table.last_batch)
+    for name, batch in batches:
         revisions.upsert_demand(table, name, feed_rows(batch))
     return table.read().select("respondent", "period", "demand", "response_id", "fetched_at")
 
@@ -55,7 +56,7 @@ def daily_means_refresh(
     power = cleaning.clean(raw).select(*columns)
     current = StoredTable(folder / "current_power", power.schema, "ts", width)
     means = StoredTable(folder / "daily_means", series.daily_means(power).schema, "day", width)
-    for name, batch in revisions.arrival_batches(raw, "received_at", n_batches):
+    for name, batch in revisions.arrival_batches(raw, "received_at", n_batches, means.last_batch):
         revisions.refresh_daily_means(means, current, name, _cleaned(batch).select(*columns))
     return means.read()
 

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from meterwise.operators import cleaning, features, series
-from meterwise.sources.feed import feed_rows
+from meterwise.operators.enrichment import FeedRequest, carry_demand
+from meterwise.sources.feed import feed_rows, require_successful_response
 from meterwise.sources.tables import over_idle_cores, read_table
 
 
@@ -27,6 +28,13 @@ def dated_with_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.with_calendar(dated(spark, data_dir))
 
 
+def enriched(spark: SparkSession, data_dir: str, request: FeedRequest = FeedRequest()) -> DataFrame:
+    """The dated readings with calendar and carried ``demand``; fails if the feed never answered."""
+    responses = read_table(spark, data_dir, "demand_responses")
+    require_successful_response(responses)
+    return carry_demand(dated_with_calendar(spark, data_dir), feed_rows(responses), request)
+
+
 def daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each meter's mean power per day."""
     return series.daily_means(clean(spark, data_dir))

@@ -1,6 +1,7 @@
 """Jobs that label high consumption, summarise it, and prepare features, splits and folds."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterwise.columns import POWER
 from meterwise.models.scaling import Standardizer
@@ -52,6 +53,23 @@ def stratified_split(
     return split.select("reading_id", "label", "split")
 
 
+def split_balance(spark: SparkSession, data_dir: str, test_share: float = TEST_SHARE) -> DataFrame:
+    """The size and share of high readings of each side of the stratified split, and of both.
+
+    Run it before training: a class that is rare or absent makes accuracy and AUC meaningless.
+    """
+    return (
+        stratified_split(spark, data_dir, test_share)
+        .rollup("split")
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.sum("label").alias("n_high"),
+            F.avg("label").alias("high_share"),
+        )
+        .fillna({"split": "all"})
+    )
+
+
 def stratified_folds(
     spark: SparkSession, data_dir: str, n_folds: int = N_FOLDS, seed: int = SEED
 ) -> DataFrame:

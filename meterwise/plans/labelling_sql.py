@@ -58,6 +58,31 @@ WHERE high_consumption = 1
 GROUP BY meter_id, episode
 """
 
+SPLIT_BALANCE = f"""
+WITH labels AS (
+    SELECT label, count(*) AS size, sum(count(*)) OVER () AS n
+    FROM ({ENERGY_FEATURES})
+    GROUP BY label
+), quotas AS (
+    SELECT *, (n + 4) // 5 AS n_test, n_test * size // n AS quota, n_test * size % n AS remainder
+    FROM labels
+), held_out AS (
+    SELECT label, size, quota + (
+        row_number() OVER (ORDER BY remainder DESC, label) <= n_test - sum(quota) OVER ()
+    )::INT AS n_test
+    FROM quotas
+), sides AS (
+    SELECT label, unnest(['train', 'test', 'all']) AS split,
+        unnest([size - n_test, n_test, size]) AS n
+    FROM held_out
+)
+SELECT split, sum(n)::BIGINT AS n_rows, sum(n * label)::BIGINT AS n_high,
+    n_high / n_rows AS high_share
+FROM sides
+WHERE n > 0
+GROUP BY split
+"""
+
 STRATIFIED_FOLDS_ORDERED = f"""
 SELECT reading_id, ts, label,
     (ntile(5) OVER (PARTITION BY label ORDER BY ts, reading_id) - 1)::INT AS fold

@@ -15,29 +15,45 @@ from meterwise.sources.outputs import publish
 from meterwise.sources.storage import Location, checkpoint
 from meterwise.sources.tables import read_table, table_path
 
+_LINE = ("file_id", "line_no")
+
 
 def csv_scan(spark: SparkSession, data_dir: str, delimiter: str = ";") -> DataFrame:
     """The raw text cells of all export files that use one known delimiter."""
     return export_files.raw_cells(_export_lines(spark, data_dir, delimiter))
 
 
+def csv_scan_auto(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw text cells of all export files, each split at the delimiter that its header uses."""
+    return export_files.raw_cells(_export_lines(spark, data_dir))
+
+
 def file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each export file's delimiter, and whether its header allows it to be loaded."""
     return export_files.validation_report(_export_lines(spark, data_dir))
 
 
 def load_clean_files(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    max_rows: int | None = None,
+    at_random: bool = False,
 ) -> DataFrame:
     """Load export files of any delimiter into typed readings.
 
     Writes ``clean_readings`` in time order, and ``refused_files`` for those that cannot be loaded.
+    With ``max_rows`` only so many readings are kept: the earliest, or a draw ``at_random``.
     """
     lines = _export_lines(spark, data_dir)
     refused = export_files.validation_report(lines.where(F.col("status") != "ok"))
-    readings = checkpoint(export_files.clean_lines(lines)).orderBy("ts", "file_id", "line_no")
+    readings = checkpoint(export_files.clean_lines(lines))
+    if max_rows is not None:
+        cap = splits.cap_random if at_random else splits.cap_earliest
+        readings = cap(readings, max_rows, ids=_LINE).drop("seq")
     with publish(spark, output_dir) as run:
-        return run.write_all(clean_readings=readings, refused_files=refused)["clean_readings"]
+        tables = run.write_all(clean_readings=readings.orderBy("ts", *_LINE), refused_files=refused)
+    return tables["clean_readings"]
 
 
 def import_exports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -48,6 +48,12 @@ FROM lines JOIN headers USING (file_id) JOIN reading_files USING (file_id)
 WHERE place > 1 AND list_has_all(names, ['date', 'time']) AND len(fields) <= len(names)
 """
 
+CSV_SCAN_AUTO = f"""
+SELECT file_id, line_no, meter_id, {_RAW_CELLS}
+FROM ({_FIELDS}) JOIN reading_files USING (file_id)
+WHERE list_has_all(names, ['date', 'time']) AND len(fields) <= len(names)
+"""
+
 FILE_VALIDATION = f"""
 WITH tallies AS (
     SELECT file_id, count(*) AS n_data_lines, count_if(len(fields) <> len(names)) AS n_ragged

@@ -1,10 +1,11 @@
 """Jobs that fit one regressor to the high-consumption label, and that select its features.
 
-Where rows are held out, they are the latest fifth.
+Where rows are held out, they are the latest fifth. Without clean readings the results are empty.
 """
 
 from collections.abc import Callable
 
+from pyspark.ml import Transformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +22,6 @@ from meterwise.plans import inputs
 from meterwise.session import small_table
 from meterwise.sources.outputs import publish
 
-_PREDICTIONS = ("reading_id", "label", "prediction")
-
 
 def linear_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ordinary least-squares coefficients, with and without an intercept."""
@@ -48,6 +47,8 @@ def decision_tree_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading's leaf and prediction in a tree of depth 5, grown on the training rows."""
     split = _holdout(spark, data_dir)
     train, _ = splits.sides(split)
+    if train.isEmpty():
+        return _no_predictions(spark, "reading_id long, split string, label int, leaf int")
     tree = TreeRegressor(inputCols=ENERGY.features, maxDepth=5, minLeafRows=4).grow(train)
     tree.stages[-1].setLeafCol("leaves")
     leaf = vector_to_array("leaves")[0].cast("int").alias("leaf")
@@ -56,16 +57,12 @@ def decision_tree_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def random_forest_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out readings as predicted by a forest of 50 trees of depth 10."""
-    train, test = splits.sides(_holdout(spark, data_dir))
-    forest = ForestRegressor(inputCols=ENERGY.features).grow(train)
-    return forest.transform(test).select(*_PREDICTIONS)
+    return _held_out(spark, data_dir, ForestRegressor(inputCols=ENERGY.features).grow)
 
 
 def boosted_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out readings as predicted by 100 boosted trees of depth 3."""
-    train, test = splits.sides(_holdout(spark, data_dir))
-    ensemble = BoostedRegressor(inputCols=ENERGY.features).fit(train)
-    return ensemble.transform(test).select(*_PREDICTIONS)
+    return _held_out(spark, data_dir, BoostedRegressor(inputCols=ENERGY.features).fit)
 
 
 def knn_regression(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
@@ -122,6 +119,8 @@ def select_features(spark: SparkSession, data_dir: str, output_dir: str | None =
 def predict_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out readings as predicted by ridge on the features that the lasso selects."""
     train, test = splits.sides(_holdout(spark, data_dir))
+    if train.isEmpty():
+        return _no_predictions(spark, "reading_id long, label int, n_features int")
     kept = selected_features(FoldedData(splits.time_folds(train), ENERGY.features))
     scored = Ridge(inputCols=kept).fit(train).transform(test)
     return scored.select("reading_id", "label", F.lit(len(kept)).alias("n_features"), "prediction")
@@ -131,6 +130,19 @@ def _holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     return splits.time_holdout(inputs.training_rows(spark, data_dir))
 
 
+def _held_out(
+    spark: SparkSession, data_dir: str, fit: Callable[[DataFrame], Transformer]
+) -> DataFrame:
+    train, test = splits.sides(_holdout(spark, data_dir))
+    if train.isEmpty():
+        return _no_predictions(spark, "reading_id long, label int")
+    return fit(train).transform(test).select("reading_id", "label", "prediction")
+
+
+def _no_predictions(spark: SparkSession, other_columns: str) -> DataFrame:
+    return small_table(spark, [], f"{other_columns}, prediction double")
+
+
 def _neighbors(spark: SparkSession, data_dir: str, **params: float) -> DataFrame:
     train, test = splits.sides(_holdout(spark, data_dir))
     return KnnRegressor(inputCols=ENERGY.features, **params).fit(train).with_neighbors(test)

@@ -14,6 +14,11 @@ from meterwise.sources.storage import Location, cached
 _PARTITION = "first_day"
 _WIDEST_PARTITION_DAYS = 64
 _SMALL_SPLITS = 8
+# Appends leave a partition in at most this many folders.
+MAX_PIECES = 32
+
+# The folders that make up each partition.
+Layout = dict[str, list[str]]
 
 
 def partition_days_for(source: DataFrame) -> int:
@@ -30,7 +35,8 @@ class StoredTable:
 
     A batch writes the partitions that it touches to a new folder, then a small commit file naming
     the folders that now make up each partition. A batch that stops halfway leaves the table as it
-    was, and a batch that is offered again is skipped. One job writes to a table at a time.
+    was, and a batch that is offered again is skipped. One job writes to a table at a time; any
+    other sees it as it was when opened.
     """
 
     def __init__(
@@ -44,22 +50,31 @@ class StoredTable:
         self._commits = folder / "commits"
         self._schema = schema
         self._time_column = time_column
-        self._partition_days = self._latest_commit().get("partition_days", partition_days)
+        self._commit_files = _commit_files(self._commits)
+        latest = self._read_commit(self.last_batch) if self._commit_files else {}
+        self._partition_days = latest.get("partition_days", partition_days)
+        self._layout: Layout = latest.get("layout", {})
 
     @classmethod
     def open(cls, folder: Location) -> "StoredTable":
         """A table that some job has already written to."""
-        commit = cls(folder, StructType(), None)._latest_commit()
-        if not commit:
+        files = list(_commit_files(folder / "commits").values())
+        if not files:
             raise FileNotFoundError(f"no stored table in {folder.path}")
+        commit = json.loads((folder / "commits" / files[-1]).read_text())
         return cls(folder, StructType.fromJson(commit["schema"]), commit["time_column"])
 
+    @property
+    def last_batch(self) -> str | None:
+        """The name of the batch that was applied last, if any was."""
+        return next(reversed(self._commit_files), None)
+
     def has_batch(self, batch: str) -> bool:
-        return batch in self._commit_files()
+        return batch in self._commit_files
 
     def read(self) -> DataFrame:
         """All current rows."""
-        return self._read(self._layout())
+        return self._read(self._layout)
 
     def read_around(self, rows: DataFrame) -> DataFrame:
         """The current rows of just the partitions that ``rows`` fall into."""
@@ -68,10 +83,10 @@ class StoredTable:
     def append(self, batch: str, rows: DataFrame) -> DataFrame:
         """Add ``rows``. Returns what this batch added, now or when it was first applied."""
         if not self.has_batch(batch):
-            layout, written = self._layout(), self._write(rows)
+            layout, written = self._compacted(), self._write(rows)
             grown = {part: layout.get(part, []) + folders for part, folders in written.items()}
             self._commit(batch, layout | grown, written)
-        return self._read(self._read_commit(self._commit_files()[batch])["written"])
+        return self._read(self._read_commit(batch)["written"])
 
     def append_new(self, batch: str, rows: DataFrame) -> DataFrame:
         """Like :meth:`append` for null-free rows, leaving out repeats and rows already stored."""
@@ -89,7 +104,7 @@ class StoredTable:
         with cached(updates):
             touched = self._partitions_of(updates)
             written = self._write(combine(self._read_partitions(touched), updates))
-        kept = {part: folders for part, folders in self._layout().items() if part not in touched}
+        kept = {part: folders for part, folders in self._layout.items() if part not in touched}
         self._commit(batch, kept | written, written)
 
     def superseded_paths(self) -> list[str]:
@@ -100,7 +115,7 @@ class StoredTable:
             for folder in data.names()
             for part in _partition_names(data / folder)
         }
-        return sorted(present - set(self._paths(self._layout())))
+        return sorted(present - set(self._paths(self._layout)))
 
     def _partition(self) -> Column:
         if self._time_column is None:
@@ -113,11 +128,11 @@ class StoredTable:
         days = rows.select(self._partition()).distinct().collect()
         return {f"{_PARTITION}={day}" for (day,) in days}
 
-    def _paths(self, layout: dict[str, list[str]]) -> list[str]:
+    def _paths(self, layout: Layout) -> list[str]:
         data = (self._folder / "data").path
         return [f"{data}/{folder}/{part}" for part, folders in layout.items() for folder in folders]
 
-    def _read(self, layout: dict[str, list[str]]) -> DataFrame:
+    def _read(self, layout: Layout) -> DataFrame:
         spark = self._folder.spark
         if not layout:
             return spark.createDataFrame([], self._schema).limit(0)
@@ -125,17 +140,22 @@ class StoredTable:
         return reader.parquet(*self._paths(layout))
 
     def _read_partitions(self, parts: set[str]) -> DataFrame:
-        layout = self._layout()
-        return self._read({part: layout[part] for part in sorted(parts & layout.keys())})
+        stored = sorted(parts & self._layout.keys())
+        return self._read({part: self._layout[part] for part in stored})
 
-    def _write(self, rows: DataFrame) -> dict[str, list[str]]:
+    def _write(self, rows: DataFrame) -> Layout:
         name = uuid.uuid4().hex
         target = self._folder / "data" / name
         partitioned = rows.select(*self._schema.names, self._partition().alias(_PARTITION))
         partitioned.hint("rebalance", _PARTITION).write.partitionBy(_PARTITION).parquet(target.path)
         return {part: [name] for part in _partition_names(target)}
 
-    def _commit(self, batch: str, layout: dict, written: dict) -> None:
+    def _compacted(self) -> Layout:
+        """The layout after rewriting the partitions that appends have left in many pieces."""
+        scattered = {part for part, folders in self._layout.items() if len(folders) >= MAX_PIECES}
+        return self._layout | (self._write(self._read_partitions(scattered)) if scattered else {})
+
+    def _commit(self, batch: str, layout: Layout, written: Layout) -> None:
         commit = {
             "schema": self._schema.jsonValue(),
             "time_column": self._time_column,
@@ -143,23 +163,18 @@ class StoredTable:
             "layout": layout,
             "written": written,
         }
-        file_name = f"{len(self._commit_files()):010d}-{batch}.json"
+        file_name = f"{len(self._commit_files):010d}-{batch}.json"
         (self._commits / file_name).write_text(json.dumps(commit))
+        self._commit_files[batch], self._layout = file_name, layout
 
-    def _commit_files(self) -> dict[str, str]:
-        """The commit file of each applied batch, oldest first."""
-        names = [name for name in self._commits.names() if name.endswith(".json")]
-        return {name.removesuffix(".json").partition("-")[2]: name for name in names}
-
-    def _read_commit(self, file_name: str) -> dict:
-        return json.loads((self._commits / file_name).read_text())
+    def _read_commit(self, batch: str) -> dict:
+        return json.loads((self._commits / self._commit_files[batch]).read_text())
 
-    def _latest_commit(self) -> dict:
-        files = list(self._commit_files().values())
-        return self._read_commit(files[-1]) if files else {}
 
-    def _layout(self) -> dict[str, list[str]]:
-        return self._latest_commit().get("layout", {})
+def _commit_files(commits: Location) -> dict[str, str]:
+    """The commit file of each applied batch, oldest first."""
+    names = [name for name in commits.names() if name.endswith(".json")]
+    return {name.removesuffix(".json").partition("-")[2]: name for name in names}
 
 
 def _partition_names(folder: Location) -> list[str]:

@@ -9,7 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterwise.columns import POWER
+from meterwise.columns import MEASURES, POWER
 from meterwise.functions.clock import HOUR, date_of, floor_time
 from meterwise.operators import cleaning, metrics
 from meterwise.operators.revisions import DEMAND_VERSION
@@ -32,10 +32,10 @@ def stream_hourly_means(
     the order in which the stream happens to meet the rows.
     """
     job = StreamingJob(spark, data_dir, output_dir, n_batches)
-    readings = cleaning.clean(job.source("meter_readings"))
+    raw = job.source("meter_readings")
     delay = F.unix_micros("received_at") - F.unix_micros("ts")
     is_late = delay > lateness_hours * HOUR * 1_000_000
-    on_time = readings.where(~is_late).select(
+    on_time = cleaning.clean(raw).where(~is_late).select(
         "meter_id",
         floor_time("ts", HOUR).alias("hour_start"),
         F.lit(1).alias("n_readings"),
@@ -50,7 +50,8 @@ def stream_hourly_means(
 
     hours = job.table("hourly_means", totals(on_time), "hour_start")
     job.on_batch("hourly_means", on_time, add)
-    job.append("late_readings", readings.where(is_late))
+    # In this order only the few late rows have their measures parsed a second time.
+    job.append("late_readings", cleaning.dated(raw).where(is_late).dropna(subset=list(MEASURES)))
     job.run()
     return hours.read().drop("total_power")
 

@@ -76,15 +76,19 @@ def test_holdout_report_describes_the_stored_scores(spark, small_dir, small, bas
         assert row.accuracy == pytest.approx(((baseline > 0.5) == small.y).mean(), abs=0.04)
 
 
-def test_a_custom_threshold_is_judged_on_the_held_out_rows(spark, awkward_dir):
+def test_a_custom_threshold_is_judged_on_the_held_out_rows(spark, awkward_dir, tmp_path):
     data = Labelled(awkward_dir)
     test = data.align(frame(labelling.stratified_split(spark, awkward_dir))).split.values == "test"
     high = probability(logistic(data.x[~test], data.y[~test]), data.x[test]) > 0.2
-    report = classification.threshold_holdout_report(spark, awkward_dir, threshold=0.2)
+    report = classification.threshold_holdout_report(spark, awkward_dir, str(tmp_path), 0.2)
     entry = report.where("entry = '1'").first()
     assert entry.precision == pytest.approx(data.y[test][high].mean())
     assert entry.recall == pytest.approx(high[data.y[test] == 1].mean())
     assert entry.accuracy == pytest.approx((high == data.y[test]).mean())
+    run = current_run(spark, str(tmp_path))
+    assert list(data.align(frame(run.read("predictions")), test).predicted) == list(high)
+    matrix = frame(run.read("confusion_matrix"), "actual", "predicted")
+    assert list(matrix.n) == list(np.bincount(2 * data.y[test].astype(int) + high, minlength=4))
 
 
 def test_weather_is_split_by_row_even_where_rows_repeat(spark, any_dir):

@@ -1,3 +1,5 @@
+from datetime import timedelta
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -5,10 +7,11 @@ import pytest
 from meterwise.models.forecasters import Arima
 from meterwise.operators.forecasting import Backtest
 from meterwise.plans import forecasts
+from meterwise.plans.inputs_sql import CLEAN
 from meterwise.plans.time_series_sql import CHRONOLOGICAL_SPLIT
 from meterwise.sources.outputs import current_run
 from tests import brute_force
-from tests.support import day, frame, sql_frame
+from tests.support import day, frame, raw_reading, sql_frame, write_tables
 
 WEEK = np.array([3, 1, 0, -1, -2, -2, 1])
 COEFFICIENTS = ["ar1", "ar2", "ma1", "ma2"]
@@ -94,6 +97,30 @@ def test_backtest_winner_and_outlook_agree_with_the_single_models(spark, any_dir
     assert np.isfinite(ahead.forecast).all()
 
 
+def test_the_overall_series_is_backtested_like_a_single_meter(spark, any_dir):
+    readings = sql_frame(CLEAN, any_dir, "ts").set_index("ts")
+    means = readings.global_active_power.resample("D").mean().dropna()
+    result = frame(forecasts.overall_backtest(spark, any_dir), "seq")
+    expected = frame(backtest(spark, {"all": means}).days(), "seq")
+    assert list(result.pop("bucket")) == list(means.index)
+    pd.testing.assert_frame_equal(result, expected[result.columns], rtol=1e-5)
+
+
+def test_any_measure_can_be_backtested_by_the_hour(spark, tmp_path):
+    rows = [
+        raw_reading(hour, 1, day(0) + timedelta(hours=hour), voltage=str(230 + hour % 24 // 3))
+        for hour in range(96)
+    ]
+    odd = [raw_reading(100, 1, day(1), voltage="?"), raw_reading(101, 2, day(1))]
+    folder = write_tables(tmp_path, meter_readings=rows + odd)
+    options = {"column": "voltage", "freq": "h", "period": 24, "test_share": 0.25}
+    result = frame(forecasts.overall_backtest(spark, folder, keys=["meter_id"], **options), "seq")
+    held_out = result.dropna()
+    assert list(held_out.seq) == list(range(73, 97))
+    np.testing.assert_allclose(held_out.holt_winters, held_out.actual)
+    assert list(result.status[result.meter_id == 2]) == ["too_short"]
+
+
 def test_a_clean_trend_and_season_are_continued(spark):
     values = 10 + 0.1 * np.arange(77) + np.resize(WEEK, 77)
     ahead = frame(backtest(spark, {"weekly": values[:70]}).ahead(7), "step")

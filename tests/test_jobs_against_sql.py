@@ -23,6 +23,7 @@ from tests.support import assert_matches_sql, setting
 
 JOBS = {
     loading.csv_scan: loading_sql.CSV_SCAN,
+    loading.csv_scan_auto: loading_sql.CSV_SCAN_AUTO,
     loading.file_validation: loading_sql.FILE_VALIDATION,
     loading.load_clean_files: loading_sql.LOAD_CLEAN_FILES,
     loading.import_exports: loading_sql.IMPORT_EXPORTS,
@@ -57,6 +58,8 @@ JOBS = {
     exploration.box_stats: exploration_sql.BOX_STATS,
     exploration.box_outliers: exploration_sql.BOX_OUTLIERS,
     exploration.correlation_matrix: exploration_sql.CORRELATION_MATRIX,
+    exploration.enriched_overview: exploration_sql.ENRICHED_OVERVIEW,
+    exploration.enriched_correlation_matrix: exploration_sql.ENRICHED_CORRELATION_MATRIX,
     exploration.exploration_report: exploration_sql.EXPLORATION_REPORT,
     labelling.high_consumption: labelling_sql.HIGH_CONSUMPTION,
     labelling.energy_features: labelling_sql.ENERGY_FEATURES,
@@ -64,6 +67,7 @@ JOBS = {
     labelling.meter_daily_summary: labelling_sql.METER_DAILY_SUMMARY,
     labelling.weekly_load_profile: labelling_sql.WEEKLY_LOAD_PROFILE,
     labelling.high_consumption_episodes: labelling_sql.HIGH_CONSUMPTION_EPISODES,
+    labelling.split_balance: labelling_sql.SPLIT_BALANCE,
     labelling.stratified_folds_ordered: labelling_sql.STRATIFIED_FOLDS_ORDERED,
     labelling.contiguous_folds: labelling_sql.CONTIGUOUS_FOLDS,
     labelling.standard_scale: labelling_sql.STANDARD_SCALE,

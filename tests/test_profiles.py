@@ -8,6 +8,7 @@ from meterwise.operators import series
 from meterwise.operators.distributions import STATISTICS, Distributions, summarize, value_counts
 from meterwise.operators.moments import correlation_matrix
 from meterwise.plans import exploration
+from meterwise.plans.demand_sql import DEMAND_ENRICH
 from meterwise.plans.loading_sql import DATED_READINGS
 from meterwise.sources.outputs import current_run
 from tests.support import frame, sql_frame
@@ -70,6 +71,24 @@ def test_correlations_use_the_rows_that_each_pair_shares(spark):
     assert np.isnan(matrix.a.flat_where_a)
 
 
+def test_correlations_skip_nan_and_keep_every_entry_without_rows(spark):
+    rows = spark.createDataFrame([(1.0, 6), (nan, 0), (2.0, 4), (3.0, 2)], "x double, y int")
+    assert sorted(correlation_matrix(rows, ["x", "y"]).collect()) == [
+        ("x", "x", 3, 1),
+        ("x", "y", 3, pytest.approx(-1)),
+        ("y", "x", 3, pytest.approx(-1)),
+        ("y", "y", 4, 1),
+    ]
+    empty = correlation_matrix(rows.where("y < 0"), ["x", "y"])
+    assert empty.select("n", "r").collect() == [(0, None)] * 4
+
+
+def test_the_report_can_chart_the_regional_demand_too(spark, awkward_dir):
+    report = frame(exploration.exploration_report(spark, awkward_dir, with_demand=True))
+    bars = report.query("chart == 'histogram' and variable == 'demand'")
+    assert bars.value.sum() == sql_frame(DEMAND_ENRICH, awkward_dir, "ts").demand.count() > 0
+
+
 def test_approximate_quartiles_are_within_a_thousandth_in_rank(spark, any_dir):
     readings = sql_frame(DATED_READINGS, any_dir, "ts")
     summary = exploration.describe_approx(spark, any_dir).collect()

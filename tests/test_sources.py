@@ -4,9 +4,19 @@ import pytest
 
 from meterwise.operators.enrichment import FeedRequest
 from meterwise.plans import demand, loading
+from meterwise.plans.loading_sql import LOAD_CLEAN_FILES
 from meterwise.sources.outputs import current_run
 from tests import awkward
-from tests.support import assert_same_rows, day, raw_reading, setting, write_tables
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    day,
+    frame,
+    raw_reading,
+    setting,
+    sql_frame,
+    write_tables,
+)
 
 
 @pytest.fixture(scope="module")
@@ -26,6 +36,17 @@ def test_a_folder_read_in_pieces_gives_what_the_table_gives(spark, awkward_dir,
         assert_same_rows(from_folder.drop("file_id"), job(spark, awkward_dir).drop("file_id"))
 
 
+def test_the_loader_can_keep_the_earliest_readings_or_a_random_draw(spark, awkward_dir):
+    earliest = f"SELECT * FROM ({LOAD_CLEAN_FILES}) ORDER BY ts, file_id, line_no LIMIT 9"
+    assert_matches_sql(
+        loading.load_clean_files(spark, awkward_dir, max_rows=9), earliest, awkward_dir
+    )
+    drawn = frame(loading.load_clean_files(spark, awkward_dir, max_rows=9, at_random=True))
+    everything = sql_frame(LOAD_CLEAN_FILES, awkward_dir, "ts", "file_id", "line_no")
+    assert len(drawn) == len(drawn.drop_duplicates().merge(everything)) == 9
+    assert len(drawn.merge(everything[:9])) < 9
+
+
 def test_refused_files_are_reported(spark, awkward_dir, tmp_path):
     loading.load_clean_files(spark, awkward_dir, str(tmp_path))
     refused = current_run(spark, str(tmp_path)).read("refused_files")

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterwise.models.base import FoldedData
-from meterwise.models.boosting import BoostedRegressor, BoostingValidator
+from meterwise.models.boosting import BoostedRegressor, BoostingValidator, HistogramBooster
 from meterwise.models.families import RefitValidator
 from meterwise.models.trees import ForestRegressor, ForestValidator, TreeRegressor
 from meterwise.plans import regression
@@ -63,23 +63,32 @@ def test_tree_limits_are_those_of_the_greedy_tree(spark, steps, depth, min_split
     np.testing.assert_allclose(predictions(spark, steps, tree), expected)
 
 
+def test_boosting_adds_the_learning_rate_times_a_tree_of_the_residuals(spark, steps):
+    x, y = steps[FEATURES].to_numpy(), steps.label.to_numpy()
+    expected = greedy_tree(x, y, x, depth=3, min_leaf=1)
+    for _ in range(5):
+        expected += 0.1 * greedy_tree(x, y - expected, x, depth=3, min_leaf=1)
+    booster = BoostedRegressor(inputCols=FEATURES, numTrees=6, rowShare=1.0, featureShare=1)
+    np.testing.assert_allclose(predictions(spark, steps, booster), expected)
+
+
 def test_boosting_on_the_histogram_equals_boosting_on_the_rows(spark, steps):
     x, y = steps[FEATURES].to_numpy(), steps.label.to_numpy()
     expected = np.full(len(y), y.mean())
     for _ in range(20):
         expected += 0.1 * greedy_tree(x, y - expected, x, depth=3, min_leaf=1, leaf_penalty=1)
-    booster = BoostedRegressor(inputCols=FEATURES, numTrees=20, rowShare=1.0, featureShare=1.0)
+    booster = HistogramBooster(inputCols=FEATURES, numTrees=20, rowShare=1.0, featureShare=1.0)
     np.testing.assert_allclose(predictions(spark, steps, booster), expected)
 
 
 def test_the_boosting_histogram_counts_every_row_within_its_budget(spark, steps):
-    booster = BoostedRegressor(inputCols=FEATURES, maxCells=20)
+    booster = HistogramBooster(inputCols=FEATURES, maxCells=20)
     edges, cells = booster.histogram(spark.createDataFrame(steps), F.lit("all"))
     assert 10 < math.prod(len(cuts) + 1 for cuts in edges) <= 20
     assert cells.n.sum() == len(steps)
 
 
-@pytest.mark.parametrize("kind", [ForestRegressor, BoostedRegressor])
+@pytest.mark.parametrize("kind", [ForestRegressor, BoostedRegressor, HistogramBooster])
 def test_a_seed_gives_the_same_model_however_the_rows_are_stored(spark, steps, kind):
     first, again, other = (
         predictions(spark, steps, kind(inputCols=FEATURES, numTrees=5, seed=seed), n_partitions)
@@ -89,7 +98,7 @@ def test_a_seed_gives_the_same_model_however_the_rows_are_stored(spark, steps, k
     assert not np.allclose(first, other)
 
 
-@pytest.mark.parametrize("kind", [TreeRegressor, ForestRegressor, BoostedRegressor])
+@pytest.mark.parametrize("kind", [TreeRegressor, ForestRegressor, HistogramBooster])
 def test_a_constant_label_is_predicted(spark, steps, kind):
     found = predictions(spark, steps.assign(label=2.5), kind(inputCols=FEATURES))
     np.testing.assert_allclose(found, 2.5)
@@ -102,7 +111,7 @@ def test_a_constant_label_is_predicted(spark, steps, kind):
             ForestValidator,
             [(TreeRegressor, {"maxDepth": 2}), (TreeRegressor, {"minSplitRows": 50})],
         ),
-        (BoostingValidator, [(BoostedRegressor, {"numTrees": 9, "maxDepth": 2, "rowShare": 1.0})]),
+        (BoostingValidator, [(HistogramBooster, {"numTrees": 9, "maxDepth": 2, "rowShare": 1.0})]),
     ],
 )
 def test_shared_validation_equals_a_fit_per_candidate_and_fold(spark, steps, validator, candidates):
