@@ -77,10 +77,10 @@ def knn_regression(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
 
 
 def knn_regression_approx(
-    spark: SparkSession, data_dir: str, k: int = 5, slack: float = 1.0
+    spark: SparkSession, data_dir: str, k: int = 5, recall: float = 0.98
 ) -> DataFrame:
-    """:func:`knn_regression` with a cheaper search that may miss an occasional neighbour."""
-    return _neighbors(spark, data_dir, k=k, slack=slack).select(
+    """:func:`knn_regression` with a search that finds about ``recall`` of the true neighbours."""
+    return _neighbors(spark, data_dir, k=k, recall=recall).select(
         "reading_id",
         "label",
         F.col("neighbors.id").alias("neighbor_ids"),

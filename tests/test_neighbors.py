@@ -48,6 +48,18 @@ def test_approximate_neighbours_are_nearly_all_true_ones(spark, any_dir):
     assert np.mean(hits) >= 0.95
 
 
+@pytest.mark.parametrize("recall", [0.9, 0.97])
+def test_the_approximate_search_tunes_itself_to_the_recall_asked_for(spark, recall):
+    points, queries = np.random.default_rng(7).normal(size=(2, 4000, 3))
+    queries[:400] = queries[0]
+    stored = neighbors.as_points(as_rows(spark, points), AXES, "index", "label", 5)
+    found = neighbors.with_neighbors(as_rows(spark, queries), stored, AXES, 5, recall, cell_rows=60)
+    listed = frame(found.select("index", "neighbors.id"), "index")["id"]
+    expected = brute_force.neighbors(points, np.arange(len(points)), queries, 5)
+    hits = np.stack([np.isin(ids, nearest) for ids, (nearest, _) in zip(listed, expected)])
+    assert hits.mean() == pytest.approx(recall, abs=0.015)
+
+
 def test_ties_copies_and_far_queries_across_many_cells(spark):
     random = np.random.default_rng(5)
     lattice = random.integers(0, 9, (1500, 3)) / 10
