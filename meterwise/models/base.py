@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any, ClassVar
 
-from pyspark.ml import Estimator, Model
+from pyspark.ml import Estimator, Model, PipelineModel, Predictor
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.param import Param, Params
 from pyspark.ml.param.shared import HasInputCols, HasLabelCol, HasPredictionCol
@@ -20,6 +20,7 @@ from pyspark.ml.util import (
     DefaultParamsWriter,
 )
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from meterwise.operators.splits import N_FOLDS
 
@@ -37,20 +38,28 @@ def assembler(features: Sequence[str]) -> VectorAssembler:
 
 
 def in_stable_layout(
-    rows: DataFrame, features: Sequence[str], n_trees: int, n_fits: int = 1
+    rows: DataFrame, features: Sequence[str], label: str, n_trees: int, n_folds: int = 1
 ) -> DataFrame:
-    """Spread rows over the cores, in an order that depends on their content alone.
+    """Spread rows over the cores for growing trees, in an order that depends on content alone.
 
     Spark draws bootstrap samples by position in a partition, so this makes a seed repeatable, also
-    when a lost partition is recomputed. Every task ships a histogram per open node, so a small
-    table gets no more tasks than growing ``n_trees`` on it is worth, and ``n_fits`` that run side
-    by side share the cores.
+    when a lost partition is recomputed. The features that follow the label most closely lead the
+    order: neighbouring rows then take the same paths, which spares the processor's cache.
+
+    Every task ships a histogram per open node, so a small table gets no more tasks than growing
+    ``n_trees`` on it is worth. With ``n_folds``, whose fits run side by side and share the cores,
+    each partition holds one ``fold`` after the other.
     """
-    n_cores = math.ceil(rows.sparkSession.sparkContext.defaultParallelism / n_fits)
-    worthwhile = 1 + rows.count() * n_trees // _TREE_ROWS_PER_TASK
+    pulls = (F.try_divide(F.covar_pop(name, label), F.stddev_pop(name)) for name in features)
+    n_rows, *strengths = rows.agg(F.count("*"), *(F.round(F.abs(p), 6) for p in pulls)).first()
+    strength = {name: value or 0.0 for name, value in zip(features, strengths)}
+    leading = (["fold"] if n_folds > 1 else []) + sorted(features, key=strength.get, reverse=True)
+    order = list(dict.fromkeys([*leading, *rows.columns]))
+
+    n_cores = math.ceil(rows.sparkSession.sparkContext.defaultParallelism / n_folds)
+    worthwhile = 1 + n_rows * n_trees // _TREE_ROWS_PER_TASK
     n_tasks = min(worthwhile, max(n_cores, rows.rdd.getNumPartitions()))
-    others = [name for name in rows.columns if name not in features]
-    return rows.repartition(n_tasks, *rows.columns).sortWithinPartitions(*features, *others)
+    return rows.repartition(n_tasks, *rows.columns).sortWithinPartitions(*order)
 
 
 @dataclass(frozen=True)
@@ -80,6 +89,24 @@ class ColumnEstimator(
         return {name: self.getOrDefault(name) for name in self.defaults}
 
 
+class TreeEstimator(ColumnEstimator):
+    """An estimator of one or more trees."""
+
+    numTrees = param("numTrees", "the number of trees")
+    maxDepth = param("maxDepth", "the greatest depth of a tree")
+    seed = param("seed", "the random seed")
+
+    def _fit_with(
+        self, learner: Predictor, rows: DataFrame, laid_out: bool = False
+    ) -> PipelineModel:
+        """Fit one of Spark's own tree learners, behind a stage that packs its feature vector."""
+        features, label = self.getInputCols(), self.getLabelCol()
+        if not laid_out:
+            rows = in_stable_layout(rows, features, label, self.getOrDefault("numTrees"))
+        packing = assembler(features)
+        return PipelineModel([packing, learner.setLabelCol(label).fit(packing.transform(rows))])
+
+
 class ColumnModel(
     Model, HasInputCols, HasPredictionCol, DefaultParamsReadable, DefaultParamsWritable
 ):

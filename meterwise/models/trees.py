@@ -19,14 +19,7 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterwise.models.base import (
-    ColumnEstimator,
-    FoldedData,
-    TableModel,
-    assembler,
-    in_stable_layout,
-    param,
-)
+from meterwise.models.base import FoldedData, TableModel, TreeEstimator, in_stable_layout, param
 from meterwise.operators.splits import fold_sides
 from meterwise.session import SEED, side_by_side
 from meterwise.sources.storage import checkpoint, scratch_path
@@ -69,15 +62,12 @@ class TreeEnsembleModel(TableModel):
         return dataset.withColumn(self.getPredictionCol(), prediction(features))
 
 
-class ForestRegressor(ColumnEstimator):
+class ForestRegressor(TreeEstimator):
     """The mean of bootstrapped squared-error trees, with every feature open to every split."""
 
-    numTrees = param("numTrees", "the number of trees; a single one is not bootstrapped")
-    maxDepth = param("maxDepth", "the greatest depth of a tree")
     minSplitRows = param("minSplitRows", "the least rows that a node needs to be split")
     minLeafRows = param("minLeafRows", "the least rows in a leaf")
     maxBins = param("maxBins", "the most thresholds tried per feature, plus one")
-    seed = param("seed", "the random seed")
     defaults = {
         "numTrees": 50,
         "maxDepth": 10,
@@ -90,20 +80,17 @@ class ForestRegressor(ColumnEstimator):
     def grow(self, rows: DataFrame, laid_out: bool = False) -> PipelineModel:
         """Spark's own model for these settings, ``minSplitRows`` aside.
 
-        Rows that are already ``laid_out`` in a stable order are not shuffled again.
+        A single tree is not bootstrapped. Rows already ``laid_out`` are not shuffled again.
         """
-        settings, packing = self.settings(), assembler(self.getInputCols())
+        settings = self.settings()
         forest = RandomForestRegressor(
-            labelCol=self.getLabelCol(),
             featureSubsetStrategy="all",
             bootstrap=settings["numTrees"] > 1,
             cacheNodeIds=settings["numTrees"] > 1,
             minInstancesPerNode=settings["minLeafRows"],
             **{name: settings[name] for name in ("numTrees", "maxDepth", "maxBins", "seed")},
         )
-        if not laid_out:
-            rows = in_stable_layout(rows, self.getInputCols(), settings["numTrees"])
-        return PipelineModel([packing, forest.fit(packing.transform(rows))])
+        return self._fit_with(forest, rows, laid_out)
 
     def grow_nodes(self, rows: DataFrame, laid_out: bool = False) -> pd.DataFrame:
         """The nodes of :meth:`grow`, each with its mean label, ``n_rows`` and split ``gain``."""
@@ -154,7 +141,7 @@ class ForestValidator:
         self._data = data
         self._largest = {name: max(grid[name]) for name in ("numTrees", "maxDepth") if name in grid}
         n_trees = self._largest.get("numTrees", 1)
-        by_fold = in_stable_layout(data.rows, ["fold", *data.features], n_trees, data.n_folds)
+        by_fold = in_stable_layout(data.rows, data.features, data.label, n_trees, data.n_folds)
         self._rows = checkpoint(by_fold.select("fold", data.label, *data.features))
         self._grown = {}
 
