@@ -124,12 +124,10 @@ def _in_blocks(
     lasts: dict[str, Column],
     totals: dict[str, Column],
 ) -> DataFrame:
+    n_blocks = shuffle_partitions(rows.sparkSession)
     # Range bounds come from a sample. The checkpoint fixes them for both readers and for retries.
-    blocks = checkpoint(
-        rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *order).withColumn(
-            "_block", F.spark_partition_id()
-        )
-    )
+    ranges = rows.repartitionByRange(n_blocks, *keys, *order)
+    blocks = checkpoint(ranges.withColumn("_block", F.spark_partition_id()))
     place = F.struct(*order)
     summaries = blocks.groupBy("_group", "_block").agg(
         *(F.sum(value).alias(name) for name, value in (sums | totals).items()),
@@ -144,8 +142,10 @@ def _in_blocks(
         "_group", "_block", F.struct(*sums, *lasts, *totals).alias("_carried")
     )
     outside = F.col("_carried")
+    # The window's own hash partitioning would give some tasks several blocks and others none.
+    one_per_task = blocks.repartitionById(n_blocks, "_block")
     return (
-        _in_one_window(blocks, ["_block", *keys], order, sums, lasts, {})
+        _in_one_window(one_per_task, ["_block", *keys], order, sums, lasts, {})
         .join(F.broadcast(carried), ["_group", "_block"])
         .withColumns(
             {name: F.col(name) + outside[name] for name in sums}

@@ -13,14 +13,19 @@ def raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "meter_readings")
 
 
+def to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw readings without their arrival time, in enough tasks to keep the cores busy."""
+    return over_idle_cores(raw(spark, data_dir).drop("received_at"), "reading_id")
+
+
 def clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings with a valid timestamp and all seven measures."""
-    return cleaning.clean(_to_parse(spark, data_dir))
+    return cleaning.clean(to_parse(spark, data_dir))
 
 
 def dated(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings with a valid timestamp, null where a measure is missing."""
-    return cleaning.dated(_to_parse(spark, data_dir))
+    return cleaning.dated(to_parse(spark, data_dir))
 
 
 def dated_with_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +53,3 @@ def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flattened demand feed, with all its revisions."""
     return feed_rows(read_table(spark, data_dir, "demand_responses"))
-
-
-def _to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    return over_idle_cores(raw(spark, data_dir).drop("received_at"), "reading_id")

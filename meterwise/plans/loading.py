@@ -94,7 +94,7 @@ def rejected_readings(
 
 def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per meter and measure, how many cells are empty, marked missing or unreadable."""
-    return cleaning.cell_profile(inputs.raw(spark, data_dir))
+    return cleaning.cell_profile(inputs.to_parse(spark, data_dir))
 
 
 def cap_earliest(spark: SparkSession, data_dir: str, n_rows: int = splits.ROW_CAP) -> DataFrame:

@@ -45,13 +45,17 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def over_idle_cores(rows: DataFrame, id_column: str) -> DataFrame:
-    """Deal out a table that is read in too few splits to keep the cores busy parsing it.
+def parsing_tasks(rows: DataFrame) -> int:
+    """How many tasks should parse a table: one per split, or more if that leaves most cores idle.
 
-    Large tables have splits to spare and tiny ones are not worth a shuffle; both pass unchanged.
+    Large tables have splits to spare, and a table of one split is not worth spreading.
     """
     n_splits = rows.rdd.getNumPartitions()
     n_cores = rows.sparkSession.sparkContext.defaultParallelism
-    if 1 < n_splits <= n_cores // 2:
-        return rows.repartition(min(n_cores, 4 * n_splits), id_column)
-    return rows
+    return min(n_cores, 4 * n_splits) if 1 < n_splits <= n_cores // 2 else n_splits
+
+
+def over_idle_cores(rows: DataFrame, id_column: str) -> DataFrame:
+    """Deal a table out to its :func:`parsing_tasks`, if those are more than its splits."""
+    n_tasks = parsing_tasks(rows)
+    return rows.repartition(n_tasks, id_column) if n_tasks > rows.rdd.getNumPartitions() else rows

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from meterwise.sources.outputs import Run, current_run, publish
 from meterwise.sources.storage import Location, output_folder
 from meterwise.sources.stored_table import StoredTable, partition_days_for
-from meterwise.sources.tables import read_table, table_path
+from meterwise.sources.tables import parsing_tasks, read_table, table_path
 
 N_BATCHES = 3
 _MAX_FILES_PER_BATCH = 2_000
@@ -47,7 +47,7 @@ class StreamingJob:
         path = table_path(self._data_dir, table)
         self._partition_widths.append(partition_days_for(rows))
         if not Location(self._spark, path).is_folder():
-            n_parts = self._n_batches * max(rows.rdd.getNumPartitions(), 1)
+            n_parts = self._n_batches * max(parsing_tasks(rows), 1)
             parts = rows.repartitionByRange(n_parts, *_ARRIVAL[table])
             landed = self.prepared(f"{table}_parts", lambda run: run.write(table, parts))
             path = (landed.folder / table).path

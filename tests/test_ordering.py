@@ -53,7 +53,7 @@ def test_a_crowded_group_with_one_timestamp_is_spread_over_tasks(spark, split_gr
     assert numbered.where(F.col("seq") != F.col("id") + 1).isEmpty()
     with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
         per_task = numbered.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("seq") > 0))
-        assert max(count for _, count in per_task.collect()) < 3000
+        assert max(count for _, count in per_task.collect()) < 1200
 
 
 def test_filling_twice_changes_nothing(spark, skewed, split_groups):
