@@ -1,13 +1,33 @@
 """Each corpus operator applied to the whole ``documents`` table, with a compact report per row."""
 
+import zlib
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterwise.llm.corpus import read_corpus_table, whole_text
+from meterwise.llm.corpus import in_fold, read_corpus_table, whole_text
+from meterwise.llm.decontamination import find_contamination
 from meterwise.llm.exact_dedup import find_exact_duplicates
-from meterwise.llm.line_dedup import drop_repeated_lines
+from meterwise.llm.line_dedup import find_repeated_lines
+from meterwise.llm.lm_scoring import score_language
+from meterwise.llm.packing import pack_sequences
 from meterwise.llm.secret_scan import BASE_RULES, scan_secrets
 from meterwise.llm.sharding import shuffle_into_shards
+from meterwise.llm.simhash import find_near_duplicates
+from meterwise.llm.subwords import SubwordEncoder, tokenizer_file
+from meterwise.llm.token_files import read_token_files, write_token_files
+from meterwise.llm.toxicity import fit_toxicity, score_toxicity
+from meterwise.sources.storage import scratch_path
+
+# Tokenizer files, looked up in the folder that a job is given or that TOKENIZER_DIR names.
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+WORD_TOKENIZER = "word_bpe_49k.json"
+
+# The fifths of the documents that the two models do not learn from.
+TOXICITY_TEST_FOLD = 0
+LANGUAGE_TEST_FOLD = 1
 
 
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,5 +74,83 @@ def exact_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the lines that nearly repeat earlier ones, and their places."""
-    docs = read_corpus_table(spark, data_dir).select("doc_id", "text")
-    return drop_repeated_lines(docs).withColumn("n_removed", F.size("removed_lines"))
+    docs = read_corpus_table(spark, data_dir)
+    return find_repeated_lines(docs).withColumn("n_removed", F.size("removed_lines"))
+
+
+def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's words lie in ten-word windows of ``benchmark``, and of which."""
+    docs = read_corpus_table(spark, data_dir)
+    return find_contamination(docs, read_corpus_table(spark, data_dir, "benchmark")).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def packing_report(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Where each piece of a document lies in sequences of 4,096 ids, with a checksum of its ids."""
+    encoder = SubwordEncoder(tokenizer_file(WORD_TOKENIZER, tokenizer_dir))
+    pieces = pack_sequences(read_corpus_table(spark, data_dir), encoder)
+    return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``labels`` that the toxicity model may learn from."""
+    return read_corpus_table(spark, data_dir, "labels").where(~in_fold(TOXICITY_TEST_FOLD))
+
+
+def toxicity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that never saw the labels of the ``held_out`` fifth."""
+    docs = read_corpus_table(spark, data_dir)
+    return score_toxicity(docs, fit_toxicity(docs, training_labels(spark, data_dir))).select(
+        "doc_id",
+        in_fold(TOXICITY_TEST_FOLD).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
+def language_report(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Each document's log probability, by models that never saw the ``held_out`` fifth."""
+    encoder = SubwordEncoder(tokenizer_file(WORD_TOKENIZER, tokenizer_dir))
+    return score_language(read_corpus_table(spark, data_dir), encoder, in_fold(LANGUAGE_TEST_FOLD))
+
+
+def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash in hex, and the least id that it reaches in steps of two bits."""
+    return find_near_duplicates(read_corpus_table(spark, data_dir)).select(
+        "doc_id",
+        F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
+        "component_id",
+    )
+
+
+def token_file_report(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    tokenizer_dir: str | None = None,
+) -> DataFrame:
+    """Write all token ids as ORC, and read back each document's place and checksum.
+
+    Without an ``output_dir``, the files last as long as the application.
+    """
+    path = output_dir or scratch_path(spark)
+    encoder = SubwordEncoder(tokenizer_file(BYTE_TOKENIZER, tokenizer_dir))
+    write_token_files(read_corpus_table(spark, data_dir), path, encoder)
+
+    def with_checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sums = [zlib.crc32(ids.values.to_numpy().astype("<u4")) for ids in batch["ids"]]
+            yield batch.drop_columns("ids").append_column("ids_crc32", pa.array(sums, pa.int64()))
+
+    schema = "doc_id long, start long, n_tokens long, ids_crc32 long"
+    return read_token_files(spark, path).mapInArrow(with_checksums, schema)

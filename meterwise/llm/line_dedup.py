@@ -21,41 +21,45 @@ _WORDS_PER_EXTRA = 64
 _LINE = ["doc_id", "line_no"]
 
 
-def drop_repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """``docs`` without the lines that match an earlier line anywhere in the corpus.
+def find_repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """Which lines match an earlier line anywhere in the corpus, and the texts without them.
 
     Lines end at line feeds and are ordered by ``doc_id``, then position. Two match if their sets of
     lower-cased, space-separated words have a Jaccard similarity of ``threshold`` or more. The
     earlier line counts even if it is itself removed. Lines without words always stay.
 
-    Every row is returned, with its remaining ``text``, ``n_lines`` (before) and ``removed_lines``
-    (positions from 0); input columns of these names are replaced. A null text stays null and has no
-    lines. A row with a null id has no place in the order and is left alone. Rows that share an id
-    are one document: they do not remove each other's lines, and a position that one keeps all keep.
+    Returns one row per input row: ``doc_id``, the remaining ``text``, ``n_lines`` (before) and
+    ``removed_lines`` (positions from 0). A null text stays null and has no lines. A row with a null
+    id has no place in the order and is left alone. Rows that share an id are one document: equal
+    rows get equal results, and a position that one of them keeps all keep.
     """
-    kept = (
-        first_lines(docs, threshold)
-        .groupBy("doc_id")
-        .agg(F.collect_list("line_no").alias("kept"))
-        .hint("shuffle_hash")
-    )
-    rows = docs.drop("n_lines", "removed_lines").select(
-        F.struct("*").alias("row"), F.col("doc_id").cast("long")
+    return _shortened(docs.select("doc_id", "text"), threshold).select(
+        "row.*", F.size("lines").alias("n_lines"), F.col("removed").alias("removed_lines")
     )
+
+
+def drop_repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """All rows and columns of ``docs``, with the texts that :func:`find_repeated_lines` leaves."""
+    return _shortened(docs, threshold).select("row.*")
+
+
+def _shortened(docs: DataFrame, threshold: float) -> DataFrame:
+    """Each ``row`` with its new text, beside its former ``lines`` and the places ``removed``."""
+    kept = first_lines(docs, threshold).groupBy("doc_id").agg(F.collect_list("line_no").alias("kept"))
     lines = F.coalesce(F.split(F.col("row.text").cast("string"), "\n"), F.array())
     judged = F.transform(
         "lines", lambda line, at: F.when(_has_words(line) & F.col("doc_id").isNotNull(), at)
     )
     removed = F.array_except(F.array_compact(judged), F.coalesce("kept", F.array()))
     left = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed")
-    shortened = F.array_join(F.transform(left, lambda at: F.get("lines", at)), "\n")
-    text = F.when(F.size("removed") > 0, shortened).otherwise(F.col("row.text"))
+    rest = F.array_join(F.transform(left, lambda at: F.get("lines", at)), "\n")
+    text = F.when(F.size("removed") > 0, rest).otherwise(F.col("row.text"))
     return (
-        rows.join(kept, "doc_id", "left")
+        docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long"))
+        .join(kept.hint("shuffle_hash"), "doc_id", "left")
         .withColumn("lines", lines)
         .withColumn("removed", removed)
         .withColumn("row", F.col("row").withField("text", text))
-        .select("row.*", F.size("lines").alias("n_lines"), F.col("removed").alias("removed_lines"))
     )
 
 

@@ -5,17 +5,16 @@ import json
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterwise.llm.batches import ROW_BYTES
 from meterwise.llm.corpus import row_hash
 
 # Sampled keys per range. The weights of the ranges then vary by about a fifth.
 _OVERSAMPLING = 24
-# What a row weighs beside its text, in bytes, so that empty texts are spread too.
-_ROW_BYTES = 64
 _DRAWS = 2**40
 
 
 def row_bytes() -> Column:
-    return F.octet_length("text").cast("long") + _ROW_BYTES
+    return F.octet_length("text").cast("long") + ROW_BYTES
 
 
 def total_bytes(docs: DataFrame) -> int:
