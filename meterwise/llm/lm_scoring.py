@@ -35,6 +35,7 @@ def score_language(
     held_out: Column | None = None,
     architecture: Architecture = Architecture(),
     shard_words: int = 500_000,
+    max_common_words: int = 2**19,
     seed: int = SEED,
 ) -> DataFrame:
     """Learn from all documents that are not ``held_out``, and score all documents.
@@ -54,7 +55,7 @@ def score_language(
     """
     is_held_out = F.lit(False) if held_out is None else held_out.eqNullSafe(True)
     rows = id_and_text(docs, is_held_out.alias("held_out"), row_hash().alias("row_hash"))
-    words = WordModel(rows.where(~F.col("held_out")))
+    words = WordModel(rows.where(~F.col("held_out")), max_common_words)
     n_shards = max(1, -(-words.n_tokens // shard_words))
     round_starts = [0]
     while (following := _GROWTH * round_starts[-1] + 1) < n_shards:

@@ -55,7 +55,7 @@ class WordModel:
     frequent words never crowd a shuffle, and every count is exact.
     """
 
-    def __init__(self, texts: DataFrame, max_common: int = 2**19):
+    def __init__(self, texts: DataFrame, max_common: int):
         counted = texts.select("text").mapInArrow(_count_words, "word binary, n long")
         self._counts = store(counted.groupBy("word").agg(F.sum("n").alias("n")))
         self._n_texts = texts.count()
