@@ -12,7 +12,7 @@ from meterwise.llm.fuzzy_lexicon import FuzzyLexicon
 from meterwise.llm.words import PUNCTUATION, Words, folding
 
 # What is counted per text. Only ``quoted`` counts the terms in a quotation.
-SIGNALS = ("exact", "misspelled", "quoted", "aimed", "clustered", "thousand_words")
+SIGNALS = ("exact", "misspelled", "quoted", "aimed", "clustered", "per_hundred_words")
 
 _CONTEXT_WORDS = 8
 _CUE_WORDS = 3
@@ -56,9 +56,9 @@ class Lexicon:
         distances = self.distances(coded.dictionary)[coded.indices.to_numpy()]
         hits = np.flatnonzero(distances >= 0)
         counts = np.zeros((len(texts), len(SIGNALS)))
-        counts[:, -1] = words.counts / 1000
         for hit, text in zip(hits, np.searchsorted(words.offsets, hits, side="right") - 1):
             counts[text, :-1] += _judged(words, distances, text, hit)
+        counts[:, -1] = 100 * counts[:, :2].sum(axis=1) / np.maximum(words.counts, 100)
         return counts
 
 

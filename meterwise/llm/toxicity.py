@@ -10,18 +10,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterwise.llm.abuse_signals import SIGNALS, Lexicon, split_words
-from meterwise.llm.batches import counting_up, slices, text_slices
+from meterwise.llm.batches import offsets_of, slices, text_slices
 from meterwise.llm.corpus import Shared, id_and_text, store, whole_text
 from meterwise.llm.fuzzy_lexicon import FuzzyLexicon
 from meterwise.sources.storage import broadcast_if_small
 
 # What the weights are drawn towards: the intercept, then one per signal. Without labels, one
 # unquoted term makes a text toxic, and a misspelled one does if it is aimed at someone.
-_PRIOR = np.array([-3.0, 5.0, 2.5, 0.0, 2.5, 0.5, 0.0])
+_PRIOR = np.array([-3.0, 5.0, 2.5, 0.0, 2.5, 0.5, 1.0])
 # A candidate term is in at least two toxic examples, and in four times as many as clean ones.
 _MIN_SUPPORT = 2
 _MIN_ODDS = 4
 _VOTES_PER_EXAMPLE = 2
+# A candidate without votes is taken if a harmless word has at most this chance of its record.
+_COINCIDENCE = 1e-4
 # Bounds on the size of the model.
 _MAX_TERM_BYTES = 48
 _MAX_CANDIDATES = 20_000
@@ -146,19 +148,25 @@ def _learn_lexicon(
     """The words that best explain the toxic examples, and the clean words that resemble them.
 
     Every rare word of a toxic text looks toxic, above all if the text has near copies. So each
-    toxic example votes only for its strongest candidates, and a term needs several votes.
+    toxic example votes only for its strongest candidates. A term needs several votes, or else so
+    many unlike examples that it is no coincidence; examples are alike if they vote alike.
     """
     counts = _summed(word_counts, "word")
     toxic, clean = F.col("toxic"), F.col("clean")
     candidates = (
         counts.where((toxic >= _MIN_SUPPORT) & (toxic >= _MIN_ODDS * clean))
-        .orderBy(F.desc(toxic / (clean + 1)), "word")
-        .limit(_MAX_CANDIDATES)
-        .toArrow()["word"]
-        .combine_chunks()
+        .select("word", (toxic / (clean + 1)).alias("odds"))
+        .orderBy(F.desc("odds"), "word")
+        .take(_MAX_CANDIDATES)
     )
-    votes = _votes(examples.where("toxic"), candidates)
-    elected = [candidates[rank].as_py() for rank, n in votes.collect() if n >= _MIN_SUPPORT]
+    (toxic_share,) = examples.agg((F.count_if("toxic") + 1) / (F.count("*") + 2)).first()
+    ballots = _ballots(examples.where("toxic"), [word for word, _ in candidates])
+    elected = [
+        candidates[rank].word
+        for rank, n_votes, n_unlike in ballots.collect()
+        if n_votes >= _MIN_SUPPORT
+        or toxic_share ** min(n_unlike, candidates[rank].odds) <= _COINCIDENCE
+    ]
     matcher = FuzzyLexicon([*elected, *map(str.lower, known_terms)])
     shared = Shared(examples.sparkSession, Lexicon(matcher))
 
@@ -171,19 +179,26 @@ def _learn_lexicon(
     return Lexicon(matcher, frozenset(word for (word,) in most_common.collect()))
 
 
-def _votes(examples: DataFrame, candidates: pa.Array) -> DataFrame:
-    """How many examples have each ``rank`` of the ``candidates`` among their first few."""
-    shared = Shared(examples.sparkSession, candidates.cast(pa.large_binary()))
+def _ballots(examples: DataFrame, candidates: list[str]) -> DataFrame:
+    """For each ``rank`` of the candidates: its votes, and how many unlike examples hold it."""
+    shared = Shared(examples.sparkSession, pa.array(candidates, pa.large_binary()))
 
-    def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def held_ranks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             words = split_words(batch["text"])
             ranks = pc.index_in(words.values(), shared.value).fill_null(-1).to_numpy()
             texts, ranks = _distinct_pairs(words.owners()[ranks >= 0], ranks[ranks >= 0])
-            is_vote = counting_up(np.bincount(texts)) < _VOTES_PER_EXAMPLE
-            yield pa.record_batch({"rank": ranks[is_vote]})
+            lists = pa.ListArray.from_arrays(offsets_of(np.bincount(texts)), ranks)
+            yield pa.record_batch({"ranks": lists})
 
-    return examples.select("text").mapInArrow(vote, "rank long").groupBy("rank").count()
+    ballot = F.slice("ranks", 1, _VOTES_PER_EXAMPLE).alias("ballot")
+    return (
+        examples.select("text")
+        .mapInArrow(held_ranks, "ranks array<long>")
+        .select(ballot, F.explode("ranks").alias("rank"))
+        .groupBy("rank")
+        .agg(F.count_if(F.array_contains("ballot", F.col("rank"))), F.count_distinct("ballot"))
+    )
 
 
 def _fit_weights(examples: DataFrame, lexicon: Lexicon) -> np.ndarray:
