@@ -25,6 +25,9 @@ from pyspark.sql import functions as F
 from meterwise.operators.splits import N_FOLDS
 
 _TREE_ROWS_PER_TASK = 200_000
+# A table gets more than this many tasks only once each of them would be full.
+_FIRST_TASKS = 8
+_FULL_TASK_ROWS = 500_000
 
 
 def param(name: str, doc: str) -> Param:
@@ -40,11 +43,12 @@ def assembler(features: Sequence[str]) -> VectorAssembler:
 def in_stable_layout(
     rows: DataFrame, features: Sequence[str], label: str, n_trees: int, n_folds: int = 1
 ) -> DataFrame:
-    """Spread rows over the cores for growing trees, in an order that depends on content alone.
+    """Spread rows over tasks for growing trees, in a layout that depends on content alone.
 
-    Spark draws bootstrap samples by position in a partition, so this makes a seed repeatable, also
-    when a lost partition is recomputed. The features that follow the label most closely lead the
-    order: neighbouring rows then take the same paths, which spares the processor's cache.
+    Spark draws bootstrap samples by position in a partition, so this makes a seed repeatable on
+    any cluster, from any files, and when a lost partition is recomputed. The features that follow
+    the label most closely lead the order: neighbouring rows then take the same paths, which spares
+    the processor's cache.
 
     Every task ships a histogram per open node, so a small table gets no more tasks than growing
     ``n_trees`` on it is worth. With ``n_folds``, whose fits run side by side and share the cores,
@@ -56,9 +60,8 @@ def in_stable_layout(
     leading = (["fold"] if n_folds > 1 else []) + sorted(features, key=strength.get, reverse=True)
     order = list(dict.fromkeys([*leading, *rows.columns]))
 
-    n_cores = math.ceil(rows.sparkSession.sparkContext.defaultParallelism / n_folds)
-    worthwhile = 1 + n_rows * n_trees // _TREE_ROWS_PER_TASK
-    n_tasks = min(worthwhile, max(n_cores, rows.rdd.getNumPartitions()))
+    worthwhile = min(1 + n_rows * n_trees // _TREE_ROWS_PER_TASK, math.ceil(_FIRST_TASKS / n_folds))
+    n_tasks = max(worthwhile, math.ceil(n_rows / _FULL_TASK_ROWS))
     return rows.repartition(n_tasks, *rows.columns).sortWithinPartitions(*order)
 
 

@@ -9,7 +9,8 @@ A node table is a pandas frame whose size is set by depth and tree count, never
 ``threshold``, and a prediction is the sum over the trees of the reached leaf's ``value``.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import replace
 
 import numpy as np
 import pandas as pd
@@ -43,6 +44,31 @@ def predict(nodes: pd.DataFrame, x: np.ndarray) -> np.ndarray:
     return total
 
 
+def held_out_errors(
+    data: FoldedData, n_trials: int, nodes_of: Callable[[int, int], pd.DataFrame]
+) -> list[list[float]]:
+    """For each trial and fold, the mean squared error of its node table there; all in one pass."""
+    features, label = data.features, data.label
+
+    def squared_errors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for fold, rows in batch.groupby("fold"):
+                x, y = rows[features].to_numpy(dtype=float), rows[label].to_numpy()
+                sums = [np.sum((predict(nodes_of(n, fold), x) - y) ** 2) for n in range(n_trials)]
+                yield pd.DataFrame(
+                    {"trial": range(n_trials), "fold": fold, "n": len(y), "sse": sums}
+                )
+
+    errors = (
+        data.rows.select("fold", label, *features)
+        .mapInPandas(squared_errors, "trial int, fold int, n long, sse double")
+        .groupBy("trial", "fold")
+        .agg(F.sum("sse") / F.sum("n"))
+        .collect()
+    )
+    return np.reshape([mse for *_, mse in sorted(errors)], (n_trials, -1)).tolist()
+
+
 class TreeEnsembleModel(TableModel):
     """Predicts with a table of tree nodes."""
 
@@ -147,29 +173,13 @@ class ForestValidator:
 
     def fold_errors(self, candidates: Sequence[ForestRegressor]) -> list[list[float]]:
         self._grow_missing(candidates)
-        features, label = self._data.features, self._data.label
         grown = self._grown
-        trials = [(c.getOrDefault("minLeafRows"), c) for c in candidates]
-
-        def squared_errors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for batch in batches:
-                for fold, rows in batch.groupby("fold"):
-                    x, y = rows[features].to_numpy(dtype=float), rows[label].to_numpy()
-                    sums = [
-                        np.sum((predict(candidate.cut_back(grown[leaf, fold].value), x) - y) ** 2)
-                        for leaf, candidate in trials
-                    ]
-                    yield pd.DataFrame(
-                        {"trial": range(len(sums)), "fold": fold, "n": len(y), "sse": sums}
-                    )
-
-        errors = (
-            self._rows.mapInPandas(squared_errors, "trial int, fold int, n long, sse double")
-            .groupBy("trial", "fold")
-            .agg(F.sum("sse") / F.sum("n"))
-            .collect()
-        )
-        return np.reshape([mse for *_, mse in sorted(errors)], (len(candidates), -1)).tolist()
+
+        def nodes_of(trial: int, fold: int) -> pd.DataFrame:
+            candidate = candidates[trial]
+            return candidate.cut_back(grown[candidate.getOrDefault("minLeafRows"), fold].value)
+
+        return held_out_errors(replace(self._data, rows=self._rows), len(candidates), nodes_of)
 
     def _grow_missing(self, candidates: Sequence[ForestRegressor]) -> None:
         """Only the least rows per leaf changes which splits are chosen, so only it costs a fit."""

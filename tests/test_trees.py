@@ -1,14 +1,13 @@
-import math
-
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
-from meterwise.models.base import FoldedData
-from meterwise.models.boosting import BoostedRegressor, BoostingValidator, HistogramBooster
+from meterwise.models import boosting
+from meterwise.models.base import FoldedData, in_stable_layout
+from meterwise.models.boosting import BoostedRegressor, Booster, BoostingValidator
 from meterwise.models.families import RefitValidator
 from meterwise.models.trees import ForestRegressor, ForestValidator, TreeRegressor
+from meterwise.operators.features import ENERGY
 from meterwise.plans import regression
 from tests.brute_force import greedy_tree, mse
 from tests.support import frame
@@ -63,32 +62,64 @@ def test_tree_limits_are_those_of_the_greedy_tree(spark, steps, depth, min_split
     np.testing.assert_allclose(predictions(spark, steps, tree), expected)
 
 
-def test_boosting_adds_the_learning_rate_times_a_tree_of_the_residuals(spark, steps):
-    x, y = steps[FEATURES].to_numpy(), steps.label.to_numpy()
-    expected = greedy_tree(x, y, x, depth=3, min_leaf=1)
-    for _ in range(5):
-        expected += 0.1 * greedy_tree(x, y - expected, x, depth=3, min_leaf=1)
-    booster = BoostedRegressor(inputCols=FEATURES, numTrees=6, rowShare=1.0, featureShare=1)
-    np.testing.assert_allclose(predictions(spark, steps, booster), expected)
+@pytest.fixture(scope="module")
+def readings(small) -> pd.DataFrame:
+    """The sample readings with their eight real features, in five folds."""
+    return small.rows.drop(columns="ts").assign(fold=np.arange(small.n) * 5 // small.n)
 
 
-def test_boosting_on_the_histogram_equals_boosting_on_the_rows(spark, steps):
+def test_boosting_adds_the_learning_rate_times_a_tree_of_the_residuals(spark, steps):
     x, y = steps[FEATURES].to_numpy(), steps.label.to_numpy()
     expected = np.full(len(y), y.mean())
     for _ in range(20):
         expected += 0.1 * greedy_tree(x, y - expected, x, depth=3, min_leaf=1, leaf_penalty=1)
-    booster = HistogramBooster(inputCols=FEATURES, numTrees=20, rowShare=1.0, featureShare=1.0)
-    np.testing.assert_allclose(predictions(spark, steps, booster), expected)
+    booster = BoostedRegressor(inputCols=FEATURES, numTrees=20, rowShare=1.0, featureShare=1.0)
+    np.testing.assert_allclose(predictions(spark, steps, booster), expected, atol=1e-7)
+
+
+def test_histograms_summed_over_blocks_give_the_trees_of_one_block(spark, readings, monkeypatch):
+    def grown(rows: pd.DataFrame) -> pd.DataFrame:
+        settings = BoostedRegressor(numTrees=4).settings()
+        booster = Booster(FoldedData(spark.createDataFrame(rows), ENERGY.features))
+        return pd.concat(booster.grow([(settings, 0), (settings | {"maxDepth": 2}, 1)]))
+
+    in_one_block = grown(readings)
+    monkeypatch.setattr(boosting, "BLOCK_ROWS", 1000)
+    pd.testing.assert_frame_equal(grown(readings[::-1]), in_one_block, check_exact=True)
+
+
+def test_a_held_out_fold_does_not_shape_its_trees(spark, readings):
+    def grown(rows: pd.DataFrame) -> list[pd.DataFrame]:
+        booster = Booster(FoldedData(spark.createDataFrame(rows), ENERGY.features))
+        return booster.grow([(BoostedRegressor().settings(), fold) for fold in (0, 1)])
+
+    changed = readings.copy()
+    changed.loc[changed.fold == 0, ["label", *ENERGY.features]] *= -3
+    before, after = grown(readings), grown(changed)
+    assert before[0].equals(after[0]) and not before[1].equals(after[1])
+    splits = before[0].query("left != right and threshold < inf")
+    assert splits.feature.nunique() == len(ENERGY.features)
+
+
+def test_boosted_fold_errors_equal_a_refit_per_fold_on_real_features(spark, readings):
+    data = FoldedData(spark.createDataFrame(readings), ENERGY.features)
+    short, long = (BoostedRegressor(inputCols=ENERGY.features, numTrees=n) for n in (7, 30))
+    validator = BoostingValidator(data, {})
+    shared = validator.fold_errors([short]) + validator.fold_errors([long, short])
+    refitted = RefitValidator(data, {}).fold_errors([short, long])
+    np.testing.assert_allclose(shared, [*refitted, refitted[0]], rtol=1e-9)
 
 
-def test_the_boosting_histogram_counts_every_row_within_its_budget(spark, steps):
-    booster = HistogramBooster(inputCols=FEATURES, maxCells=20)
-    edges, cells = booster.histogram(spark.createDataFrame(steps), F.lit("all"))
-    assert 10 < math.prod(len(cuts) + 1 for cuts in edges) <= 20
-    assert cells.n.sum() == len(steps)
+def test_a_forest_over_several_tasks_does_not_depend_on_the_input_splits(spark, readings):
+    rows = readings.rename(columns={"reading_id": "id"})
+    forest = ForestRegressor(inputCols=ENERGY.features, numTrees=400, maxDepth=2)
+    for n_splits in (2, 30):
+        split = spark.createDataFrame(rows).repartition(n_splits)
+        assert in_stable_layout(split, ENERGY.features, "label", 400).rdd.getNumPartitions() == 8
+    np.testing.assert_allclose(*(predictions(spark, rows, forest, n) for n in (2, 30)))
 
 
-@pytest.mark.parametrize("kind", [ForestRegressor, BoostedRegressor, HistogramBooster])
+@pytest.mark.parametrize("kind", [ForestRegressor, BoostedRegressor])
 def test_a_seed_gives_the_same_model_however_the_rows_are_stored(spark, steps, kind):
     first, again, other = (
         predictions(spark, steps, kind(inputCols=FEATURES, numTrees=5, seed=seed), n_partitions)
@@ -98,7 +129,7 @@ def test_a_seed_gives_the_same_model_however_the_rows_are_stored(spark, steps, k
     assert not np.allclose(first, other)
 
 
-@pytest.mark.parametrize("kind", [TreeRegressor, ForestRegressor, HistogramBooster])
+@pytest.mark.parametrize("kind", [TreeRegressor, ForestRegressor, BoostedRegressor])
 def test_a_constant_label_is_predicted(spark, steps, kind):
     found = predictions(spark, steps.assign(label=2.5), kind(inputCols=FEATURES))
     np.testing.assert_allclose(found, 2.5)
@@ -111,7 +142,7 @@ def test_a_constant_label_is_predicted(spark, steps, kind):
             ForestValidator,
             [(TreeRegressor, {"maxDepth": 2}), (TreeRegressor, {"minSplitRows": 50})],
         ),
-        (BoostingValidator, [(HistogramBooster, {"numTrees": 9, "maxDepth": 2, "rowShare": 1.0})]),
+        (BoostingValidator, [(BoostedRegressor, {"numTrees": 9, "maxDepth": 2, "rowShare": 1.0})]),
     ],
 )
 def test_shared_validation_equals_a_fit_per_candidate_and_fold(spark, steps, validator, candidates):
