@@ -1,19 +1,17 @@
 """Jobs that merge a table into a stored one, batch by batch in order of arrival.
 
 Give the same ``output_dir`` again to resume after a stop, or to merge in what has arrived since.
+Progress is kept by file, so a new file is all that is read, however old its rows are.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from meterwise.columns import MEASURES, POWER
 from meterwise.operators import cleaning, revisions, series
-from meterwise.plans import inputs
 from meterwise.sources.feed import feed_rows
-from meterwise.sources.storage import output_folder
-from meterwise.sources.stored_table import StoredTable, partition_days_for
-from meterwise.sources.tables import over_idle_cores, read_table
-
-N_BATCHES = 3
+from meterwise.streaming.runner import N_BATCHES, StreamingJob
 
 # The demand table has a row per region and day, however often those are fetched.
 _DEMAND_PARTITION_DAYS = 366
@@ -23,11 +21,11 @@ def readings_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, n_batches: int = N_BATCHES
 ) -> DataFrame:
     """Keep ``current_readings``: one per meter and time, after resends and corrections."""
-    raw, folder = inputs.raw(spark, data_dir), output_folder(spark, output_dir)
-    schema = cleaning.clean(raw).schema
-    table = StoredTable(folder / "current_readings", schema, "ts", partition_days_for(raw))
-    for name, batch in revisions.arrival_batches(raw, "received_at", n_batches, table.last_batch):
-        revisions.upsert_readings(table, name, _cleaned(batch))
+    job = StreamingJob(spark, data_dir, output_dir, n_batches)
+    readings = cleaning.clean(job.source("meter_readings"))
+    table = job.table("current_readings", readings, "ts")
+    job.on_batch("current_readings", readings, partial(revisions.upsert_readings, table))
+    job.run()
     return table.read().select("meter_id", "ts", "reading_id", "received_at", *MEASURES)
 
 
@@ -35,12 +33,11 @@ def demand_feed_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, n_batches: int = N_BATCHES
 ) -> DataFrame:
     """Keep ``current_demand``: one value per region and day, after all revisions."""
-    responses = read_table(spark, data_dir, "demand_responses")
-    folder, schema = output_folder(spark, output_dir), feed_rows(responses).schema
-    table = StoredTable(folder / "current_demand", schema, "period", _DEMAND_PARTITION_DAYS)
-    batches = revisions.arrival_batches(responses, "fetched_at", n_batches, table.last_batch)
-    for name, batch in batches:
-        revisions.upsert_demand(table, name, feed_rows(batch))
+    job = StreamingJob(spark, data_dir, output_dir, n_batches)
+    feed = feed_rows(job.source("demand_responses"))
+    table = job.table("current_demand", feed, "period", _DEMAND_PARTITION_DAYS)
+    job.on_batch("current_demand", feed, partial(revisions.upsert_demand, table))
+    job.run()
     return table.read().select("respondent", "period", "demand", "response_id", "fetched_at")
 
 
@@ -51,15 +48,11 @@ def daily_means_refresh(
 
     The table ``current_power`` beside it remembers which value counts for each meter and time.
     """
-    raw, folder = inputs.raw(spark, data_dir), output_folder(spark, output_dir)
-    columns, width = ("meter_id", "ts", *revisions.READING_VERSION, POWER), partition_days_for(raw)
-    power = cleaning.clean(raw).select(*columns)
-    current = StoredTable(folder / "current_power", power.schema, "ts", width)
-    means = StoredTable(folder / "daily_means", series.daily_means(power).schema, "day", width)
-    for name, batch in revisions.arrival_batches(raw, "received_at", n_batches, means.last_batch):
-        revisions.refresh_daily_means(means, current, name, _cleaned(batch).select(*columns))
+    job = StreamingJob(spark, data_dir, output_dir, n_batches)
+    readings = cleaning.clean(job.source("meter_readings"))
+    power = readings.select("meter_id", "ts", *revisions.READING_VERSION, POWER)
+    current = job.table("current_power", power, "ts")
+    means = job.table("daily_means", series.daily_means(power), "day")
+    job.on_batch("daily_means", power, partial(revisions.refresh_daily_means, means, current))
+    job.run()
     return means.read()
-
-
-def _cleaned(batch: DataFrame) -> DataFrame:
-    return cleaning.clean(over_idle_cores(batch, "reading_id"))

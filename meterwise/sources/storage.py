@@ -38,6 +38,17 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
+    def version(self) -> str:
+        """A file's modification time and size, one of which changes when it is rewritten."""
+        status = self._fs.getFileStatus(self._path)
+        return f"{status.getModificationTime()}-{status.getLen()}"
+
+    def rename_to(self, target: "Location") -> None:
+        """Give this file or folder a path that is not taken yet."""
+        self._fs.mkdirs(target._path.getParent())
+        if target.exists() or not self._fs.rename(self._path, target._path):
+            raise FileExistsError(target.path)
+
     def make_scratch(self) -> "Location":
         """Create a new folder in this one, which is removed again when the application ends."""
         scratch = self / f"scratch-{uuid.uuid4().hex}"

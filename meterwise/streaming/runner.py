@@ -6,6 +6,7 @@ picks up at the batch it was working on.
 """
 
 import math
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,17 +41,13 @@ class StreamingJob:
     def source(self, table: str) -> DataFrame:
         """A table as a stream with its declared schema, its present files making ``n_batches``.
 
-        A folder is followed in place. A table that is one single file cannot be taken in parts,
-        so its rows are first laid out as several files, in order of arrival.
+        A folder is followed in place, and only files that no earlier start has seen are read, so
+        old ones may be removed. A table that is one single file is first laid out as several.
         """
         rows = read_table(self._spark, self._data_dir, table)
-        path = table_path(self._data_dir, table)
+        source = Location(self._spark, table_path(self._data_dir, table))
+        path = source.path if source.is_folder() else self._landed(table, rows, source.version())
         self._partition_widths.append(partition_days_for(rows))
-        if not Location(self._spark, path).is_folder():
-            n_parts = self._n_batches * max(parsing_tasks(rows), 1)
-            parts = rows.repartitionByRange(n_parts, *_ARRIVAL[table])
-            landed = self.prepared(f"{table}_parts", lambda run: run.write(table, parts))
-            path = (landed.folder / table).path
         n_files = len(self._spark.read.schema(rows.schema).parquet(path).inputFiles())
         per_batch = min(math.ceil(n_files / self._n_batches), _MAX_FILES_PER_BATCH)
         reader = self._spark.readStream.schema(rows.schema)
@@ -65,9 +62,11 @@ class StreamingJob:
                 prepare(run)
         return run
 
-    def table(self, name: str, like: DataFrame, time_column: str | None) -> StoredTable:
+    def table(
+        self, name: str, like: DataFrame, time_column: str | None, partition_days: int | None = None
+    ) -> StoredTable:
         """The job's stored table of this name, with the columns of ``like``."""
-        width = min(self._partition_widths)
+        width = partition_days or min(self._partition_widths)
         return StoredTable(self._folder / name, like.schema, time_column, width)
 
     def append(self, name: str, stream: DataFrame) -> Callable[[], DataFrame]:
@@ -98,6 +97,22 @@ class StreamingJob:
             for query in queries:
                 query.stop()
 
+    def _landed(self, table: str, rows: DataFrame, version: str) -> str:
+        """A pattern for files that hold the rows of a single-file table, in order of arrival.
+
+        Each new ``version`` of the file adds the rows that the earlier ones did not have.
+        """
+        parts = self._folder / f"{table}_parts"
+        pattern = (parts / "*").path
+        if not (parts / version).exists():
+            n_parts = self._n_batches * max(parsing_tasks(rows), 1)
+            if parts.names():
+                rows = rows.exceptAll(self._spark.read.schema(rows.schema).parquet(pattern))
+            draft = self._folder / f"{table}_draft-{uuid.uuid4().hex}"
+            rows.repartitionByRange(n_parts, *_ARRIVAL[table]).write.parquet(draft.path)
+            draft.rename_to(parts / version)
+        return pattern
+
     def _add(self, name: str, writer: DataStreamWriter) -> None:
         progress = self._folder / "checkpoints" / name
         self._writers.append(writer.option("checkpointLocation", progress.path))

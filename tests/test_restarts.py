@@ -8,13 +8,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from meterwise.operators import revisions
 from meterwise.plans import incremental, incremental_sql, loading_sql
 from meterwise.plans.inputs_sql import RECEIVED
 from meterwise.sources.storage import Location
 from meterwise.sources.stored_table import StoredTable
 from meterwise.sources.tables import table_path
 from meterwise.streaming import ingest, results_sql, rollups, scoring
-from tests.support import assert_matches_sql, frame, run_sql
+from tests.support import as_table, assert_matches_sql, day, frame, raw_reading, run_sql
 
 JOBS = {
     incremental.readings_upsert: incremental_sql.READINGS_UPSERT,
@@ -70,6 +71,52 @@ def test_a_stop_before_the_last_commit_loses_and_doubles_nothing(
     assert next(commits) == fatal + 2
 
 
+@pytest.mark.parametrize(
+    "job",
+    [*JOBS, scoring.stream_scoring, scoring.stream_high_consumption],
+    ids=lambda job: job.__name__,
+)
+def test_a_single_file_that_grows_between_starts_gives_its_new_rows(
+    spark, awkward_dir, tmp_path, job
+):
+    shutil.copy(table_path(awkward_dir, "meters"), tmp_path)
+    for step in (2, 1):
+        for table in ARRIVING:
+            rows = pq.read_table(table_path(awkward_dir, table))
+            pq.write_table(rows[::step], table_path(tmp_path, table))
+        result = job(spark, str(tmp_path), str(tmp_path / "out"), n_batches=1)
+    if job in JOBS:
+        assert_matches_sql(result, JOBS[job], awkward_dir)
+    else:
+        least = result.first().asDict().get("threshold", "-inf")
+        expected = f"SELECT reading_id FROM ({RECEIVED}) WHERE global_active_power > '{least}'"
+        assert_matches_sql(result.select("reading_id"), expected, awkward_dir)
+
+
+def test_only_a_new_file_is_read_also_if_it_is_backdated_and_an_old_one_expires(
+    spark, tmp_path, monkeypatch
+):
+    source, upsert, offered = tmp_path / "meter_readings.parquet", revisions.upsert_readings, []
+    source.mkdir()
+
+    def land(number: int, days: int) -> None:
+        rows = as_table("meter_readings", [raw_reading(number, 1, day(days))])
+        pq.write_table(rows, source / f"{number}.parquet")
+
+    def recording_upsert(table, batch, readings):
+        offered.extend(row.reading_id for row in readings.collect())
+        upsert(table, batch, readings)
+
+    land(1, 5)
+    land(2, 9)
+    incremental.readings_upsert(spark, str(tmp_path), str(tmp_path / "out"))
+    (source / "1.parquet").unlink()
+    land(3, 0)
+    monkeypatch.setattr(revisions, "upsert_readings", recording_upsert)
+    current = incremental.readings_upsert(spark, str(tmp_path), str(tmp_path / "out"))
+    assert offered == [3] and list(frame(current, "ts").reading_id) == [3, 1, 2]
+
+
 def test_the_threshold_outlives_a_restart(spark, awkward_dir, deliver, tmp_path):
     output_dir = str(tmp_path / "out")
     threshold = scoring.stream_high_consumption(spark, deliver(0), output_dir).first().threshold
