@@ -70,10 +70,26 @@ def test_ties_copies_and_far_queries_across_many_cells(spark):
 
 
 def test_leaves_are_divided_when_there_are_too_few(spark, monkeypatch):
-    monkeypatch.setattr(neighbors, "_MAX_CELLS", 3)
+    monkeypatch.setattr(neighbors, "_MAX_LEAVES", 3)
     points, queries = np.random.default_rng(6).normal(size=(2, 900, 3))
     assert_exact(spark, points, queries, k=3, cell_rows=100)
 
 
+def test_visits_per_query_do_not_grow_with_the_table(spark, monkeypatch):
+    monkeypatch.setattr(neighbors, "_MAX_LEAVES", 2)
+    visits, counted = neighbors._Cells.visits, []
+
+    def counting_visits(cells, at_home):
+        found = visits(cells, at_home)
+        counted.append(found.count())
+        return found
+
+    monkeypatch.setattr(neighbors._Cells, "visits", counting_visits)
+    random = np.random.default_rng(9)
+    for n_points in (1000, 8000):
+        assert_exact(spark, random.random((n_points, 3)), random.random((200, 3)), 3, cell_rows=100)
+    assert counted[1] < 2.5 * counted[0]
+
+
 def test_fewer_points_than_k_are_all_listed(spark):
     assert_exact(spark, np.eye(3), np.array([[0.0, 0.0, 1.0], [-0.0, 0.0, 0.0]]), k=5)
