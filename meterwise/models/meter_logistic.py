@@ -25,7 +25,7 @@ from meterwise.models.logistic import (
 from meterwise.operators.features import ENERGY, with_time_features
 from meterwise.operators.ordering import split_group_rows
 from meterwise.session import SEED, shuffle_partitions
-from meterwise.sources.storage import as_lookup, checkpoint, scratch_table
+from meterwise.sources.storage import BROADCAST_ROWS, as_lookup, checkpoint, scratch_table
 
 # About 150 MB of features; a meter of one-minute readings takes nearly four years to get there.
 _MAX_TASK_ROWS = 2_000_000
@@ -33,8 +33,11 @@ _WIDTH = 1 + len(ENERGY.features)
 _STATE = "meter_id long, weights array<double>, trial array<double>, objective double, done boolean"
 
 
-def fit_meter_models(readings: DataFrame) -> DataFrame:
-    """One row per meter of clean readings, with its model if it has both labels."""
+def fit_meter_models(readings: DataFrame, max_lookup_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """One row per meter of clean readings, with its model if it has both labels.
+
+    ``status`` is 'ok', 'one_class', or 'not_converged' for a fit that ran out of iterations.
+    """
     needed = ("meter_id", POWER, *ENERGY.features)
     readings = scratch_table(with_time_features(readings).select(*needed))
     meters = checkpoint(
@@ -48,31 +51,39 @@ def fit_meter_models(readings: DataFrame) -> DataFrame:
     centred = [F.col(name) - F.col("centre")[place] for place, name in enumerate(ENERGY.features)]
     high = F.col(POWER) - F.col("threshold") > TOLERANCE
     n_meters, n_rows = meters.agg(F.count("*"), F.coalesce(F.sum("n_readings"), F.lit(0))).first()
-    rows = readings.join(as_lookup(meters, n_meters), "meter_id").withColumns(
-        {"x": design_row(centred), "y": high.cast("int")}
-    )
-
     even_share = n_rows // shuffle_partitions(readings.sparkSession)
     task_rows = max(split_group_rows(readings), min(even_share, _MAX_TASK_ROWS))
-    is_large = F.col("has_both") & (F.col("n_readings") > task_rows)
-    fits = _fit_in_tasks(rows.where(F.col("has_both") & ~is_large))
-    if not meters.where(is_large).isEmpty():
-        large_rows = rows.where(is_large)
+
+    def labelled(some: DataFrame, lookup: DataFrame) -> DataFrame:
+        joined = some.join(lookup, "meter_id").where("has_both")
+        return joined.withColumns({"x": design_row(centred), "y": high.cast("int")})
+
+    # Each large meter outweighs a task, so they are few enough to broadcast. Their rows then stay
+    # out of the shuffle that the join takes when there are very many meters.
+    large = meters.where(F.col("n_readings") > task_rows)
+    ordinary = readings.join(F.broadcast(large), "meter_id", "left_anti")
+    rows = labelled(ordinary, as_lookup(meters, n_meters, max_lookup_rows))
+    fits = _fit_in_tasks(rows)
+    if not large.where("has_both").isEmpty():
+        large_rows = labelled(readings, F.broadcast(large))
         sample = large_rows.where(F.rand(SEED) * F.col("n_readings") < split_group_rows(readings))
-        starts = meters.where(is_large).join(_fit_in_tasks(sample), "meter_id", "left")
+        starts = large.where("has_both").join(_fit_in_tasks(sample), "meter_id", "left")
         fits = fits.unionByName(_fit_across_tasks(large_rows, starts))
+        rows = rows.unionByName(large_rows)
 
     coefficients = F.slice("weights", 2, _WIDTH - 1)
     shift = sum(coefficients[place] * F.col("centre")[place] for place in range(_WIDTH - 1))
     n_high = rows.groupBy("meter_id").agg(F.sum("y").alias("n_high"))
+    status = F.when(F.col("done"), "ok").when(F.col("has_both"), "not_converged")
+    status = status.otherwise("one_class")
     return (
-        meters.join(n_high, "meter_id")
+        meters.join(n_high, "meter_id", "left")
         .join(fits, "meter_id", "left")
         .select(
             "meter_id",
-            F.when(F.col("has_both"), "ok").otherwise("one_class").alias("status"),
+            status.alias("status"),
             "n_readings",
-            "n_high",
+            F.coalesce("n_high", F.lit(0)).alias("n_high"),
             "threshold",
             "objective",
             (F.col("weights")[0] - shift).alias("intercept"),
@@ -107,10 +118,9 @@ def _fit_across_tasks(rows: DataFrame, starts: DataFrame) -> DataFrame:
     states = checkpoint(starts.select("meter_id", *start))
     finished = states.limit(0)
     for _ in range(MAX_ITERATIONS):
-        n_open = states.count()
-        if not n_open:
+        if states.isEmpty():
             break
-        trials = as_lookup(states, n_open)
+        trials = F.broadcast(states)
         sums = derivative_sums(rows.join(trials, "meter_id"), ["meter_id"], _WIDTH)
         advanced = checkpoint(sums.join(trials, "meter_id").mapInPandas(step, _STATE))
         finished = finished.unionByName(advanced.where("done"))
