@@ -11,9 +11,10 @@ HTTP_OK = 200
 # The fields of a payload that matter. A value may be a JSON number or a string; both read as text.
 _ITEM = "struct<period: string, respondent: string, value: string>"
 _PAYLOAD = f"struct<response: struct<data: array<{_ITEM}>>>"
-# Spark stops reading at the end of the first JSON value. Placing the payload in an envelope whose
-# last field must be reached also catches text that trails a well-formed document.
-_ENVELOPE = f"payload {_PAYLOAD}, complete boolean, corrupt string"
+# Spark stops reading at the end of the first JSON value. So the payload is placed in an envelope,
+# before a field that is named by its own digest. Any text that trails the document then breaks the
+# envelope, adds a field to it, or ends it without that name.
+_ENVELOPE = f"fields map<string, {_PAYLOAD}>, corrupt string"
 _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "allowSingleQuotes": "false",
@@ -70,11 +71,12 @@ def require_successful_response(responses: DataFrame) -> None:
 
 def _with_items(responses: DataFrame) -> DataFrame:
     """Add ``items``: the payload's array of objects, or null unless the payload is sound."""
-    wrapped = F.concat(F.lit('{"payload":'), "payload", F.lit(',"complete":true}'))
+    seal = F.md5("payload")
+    wrapped = F.format_string('{"fields":{"payload":%s,"%s":null}}', "payload", seal)
     envelope = F.from_json(wrapped, _ENVELOPE, _STRICT_JSON)
-    items = F.col("envelope.payload.response.data")
+    items = F.col("envelope.fields")["payload"]["response"]["data"]
     sound = (
-        F.col("envelope.complete")
+        (F.map_keys("envelope.fields") == F.array(F.lit("payload"), seal))
         & F.col("envelope.corrupt").isNull()
         & F.forall(items, lambda item: item.isNotNull())
     )
