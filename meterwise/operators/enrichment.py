@@ -52,6 +52,7 @@ def carry_demand(
     feed: DataFrame,
     request: FeedRequest = FeedRequest(),
     keys: Sequence[str] = METER,
+    counted_on: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``demand``: matched by exact timestamp, then carried forward along each meter.
 
@@ -61,7 +62,8 @@ def carry_demand(
     # One row per day of the request.
     daily = latest_demand(request.rows_of(feed)).select(F.col("period").alias("ts"), "demand")
     matched = readings.join(F.broadcast(checkpoint(daily)), "ts", "left")
-    return forward_fill(matched, ["demand"], keys).select(*readings.columns, "demand")
+    filled = forward_fill(matched, ["demand"], keys, counted_on=counted_on)
+    return filled.select(*readings.columns, "demand")
 
 
 def demand_as_of(readings: DataFrame, meters: DataFrame, feed: DataFrame) -> DataFrame:

@@ -24,6 +24,18 @@ def validation_report(lines: DataFrame) -> DataFrame:
     )
 
 
+def refused(lines: DataFrame) -> DataFrame:
+    """The :func:`validation_report` of the files that cannot be loaded."""
+    return validation_report(lines.where(F.col("status") != "ok"))
+
+
+def lacking(lines: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
+    """The files that can be loaded but lack some of ``measures``, with those in ``absent``."""
+    absent = F.array_except(F.lit(list(measures)), "names").alias("absent")
+    headers = lines.where(F.col("fields").isNull() & (F.col("status") == "ok"))
+    return headers.select("file_id", "meter_id", absent).where(F.size("absent") > 0)
+
+
 def raw_cells(lines: DataFrame, keep: Sequence[str] = _LINE_COLUMNS) -> DataFrame:
     """The columns to ``keep`` of every data line, and its text cells under the library's names.
 
@@ -36,8 +48,9 @@ def raw_cells(lines: DataFrame, keep: Sequence[str] = _LINE_COLUMNS) -> DataFram
 
 
 def as_raw_readings(lines: DataFrame) -> DataFrame:
-    """The data lines in the shape of the ``meter_readings`` table, numbered as they arrived."""
-    cells = checkpoint(raw_cells(lines, [*_LINE_COLUMNS, "landed_at"]))
+    """The lines of loadable files as a ``meter_readings`` table, numbered as they arrived."""
+    loadable = lines.where(F.col("status") == "ok")
+    cells = checkpoint(raw_cells(loadable, [*_LINE_COLUMNS, "landed_at"]))
     numbered = with_row_number(cells, [], ["landed_at", "file_id", "line_no"], "reading_id")
     received_at = F.col("landed_at").alias("received_at")
     return numbered.select("reading_id", "meter_id", received_at, *_HEADINGS)
@@ -52,6 +65,19 @@ def clean_lines(lines: DataFrame) -> DataFrame:
     return _parsed(lines).dropna(subset="ts").select(*_LINE_COLUMNS, "ts", *MEASURES)
 
 
+def measure_values(lines: DataFrame, measures: Sequence[str] | None = None) -> DataFrame:
+    """One ``measure`` and ``value`` per number in the lines of :func:`clean_lines`.
+
+    Every column but date and time is a measure, unless only some ``measures`` are asked for.
+    """
+    cells = F.arrays_zip(F.col("names").alias("measure"), F.col("fields").alias("cell"))
+    values = _parsed(lines).dropna(subset="ts").select("meter_id", "ts", F.inline(cells))
+    wanted = ~F.col("measure").isin("date", "time")
+    if measures is not None:
+        wanted &= F.col("measure").isin([name.lower() for name in measures])
+    return values.where(wanted).withColumn("value", F.col("cell").try_cast("double")).drop("cell")
+
+
 def load_ledger(lines: DataFrame) -> DataFrame:
     """One row per file: how many lines :func:`clean_lines` loads and drops, and their time span."""
     return _parsed(lines).groupBy("file_id", "meter_id", "status").agg(

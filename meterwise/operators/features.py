@@ -1,6 +1,7 @@
 """The high-consumption label and the features that models learn it from."""
 
 import operator
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -92,6 +93,15 @@ def training_table(rows: DataFrame, profile: FeatureProfile | None = None) -> Da
     return _labelled(complete, profile, overall_mean(complete, profile.target).first().threshold)
 
 
+def regression_table(readings: DataFrame, target: str, features: Sequence[str]) -> DataFrame:
+    """The ``features`` of clean readings, with ``target`` itself as ``label``, computed once."""
+    if target in features:
+        raise ValueError(f"the target {target} cannot be one of its own features")
+    rows = with_time_features(readings)
+    require_columns(rows, [target, *features])
+    return scratch_table(rows.select("reading_id", "ts", *features, F.col(target).alias("label")))
+
+
 def with_copy_number(rows: DataFrame, id_column: str) -> DataFrame:
     """Number identical rows with one id in ``copy``, so that splits can tell them apart."""
     distinguished = checkpoint(rows.withColumn("_row", F.monotonically_increasing_id()))

@@ -10,10 +10,11 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from meterwise.columns import METER, TIME_ORDER
 from meterwise.session import shuffle_partitions
-from meterwise.sources.storage import checkpoint
+from meterwise.sources.storage import checkpoint, scratch_table
 
 # Session setting: a group with no more rows than this is never worth splitting.
 SPLIT_GROUP_ROWS = "spark.meterwise.splitGroupRows"
@@ -34,26 +35,28 @@ def with_running(
     last_before: Mapping[str, Column] | None = None,
     total: Mapping[str, Column] | None = None,
     largest_group: int | None = None,
+    counted_on: DataFrame | None = None,
 ) -> DataFrame:
     """Add columns that look along each group of ``keys`` in ascending ``order``.
 
     Each mapping goes from a new column's name to the value it is made of: ``sum_before`` adds up
     the earlier rows (0 for the first), ``last_before`` is the nearest earlier non-null value, and
-    ``total`` adds up the whole group. ``order`` must be unique within a group. The input is read
-    more than once, so checkpoint it if it is costly. A caller that has already counted the
-    ``largest_group`` can spare small groups the pass that looks for crowded ones.
+    ``total`` adds up the whole group. ``order`` must be unique within a group.
+
+    A first pass counts the groups to find the crowded ones. It can be ``counted_on`` a cheaper
+    table with about the same groups, such as the unparsed source, and a caller that already knows
+    the ``largest_group`` can spare small groups that pass.
     """
     figures = (dict(sum_before or {}), dict(last_before or {}), dict(total or {}))
     grouped = rows.withColumn("_group", F.struct(F.lit(0), *keys))
-    fingerprint = F.xxhash64("_group")
     all_small = largest_group is not None and largest_group <= split_group_rows(rows)
-    crowded = [] if all_small else _crowded_values(grouped, fingerprint)
+    is_crowded = None if all_small else _crowded(rows if counted_on is None else counted_on, keys)
     partition = list(keys) or ["_group"]
-    if not crowded:
+    if is_crowded is None:
         return _in_one_window(grouped, partition, order, *figures).drop("_group")
-    is_crowded = fingerprint.isin(crowded)
     ordinary = _in_one_window(grouped.where(~is_crowded), partition, order, *figures)
-    split = _in_blocks(grouped.where(is_crowded), keys, order, *figures)
+    # Stored first, or the sample that finds the blocks' bounds would compute them all again.
+    split = _in_blocks(scratch_table(grouped.where(is_crowded)), keys, order, *figures)
     return ordinary.unionByName(split).drop("_group")
 
 
@@ -63,10 +66,13 @@ def with_row_number(
     order: Sequence[str],
     name: str = "seq",
     largest_group: int | None = None,
+    counted_on: DataFrame | None = None,
 ) -> DataFrame:
     """Number the rows of each group from 1, as a long."""
     ones = {name: F.lit(1)}
-    counted = with_running(rows, keys, order, sum_before=ones, largest_group=largest_group)
+    counted = with_running(
+        rows, keys, order, sum_before=ones, largest_group=largest_group, counted_on=counted_on
+    )
     return counted.withColumn(name, F.col(name) + 1)
 
 
@@ -75,19 +81,34 @@ def forward_fill(
     columns: Sequence[str],
     keys: Sequence[str] = METER,
     order: Sequence[str] = TIME_ORDER,
+    counted_on: DataFrame | None = None,
 ) -> DataFrame:
     """Replace nulls by the group's last known value, and count a row's repairs in ``n_filled``."""
     known = {f"_known_{name}": F.col(name) for name in columns}
     repaired = [F.col(name).isNull() & F.col(f"_known_{name}").isNotNull() for name in columns]
     return (
-        with_running(rows, keys, order, last_before=known)
+        with_running(rows, keys, order, last_before=known, counted_on=counted_on)
         .withColumn("n_filled", sum(flag.cast("int") for flag in repaired))
         .withColumns({name: F.coalesce(name, f"_known_{name}") for name in columns})
         .drop(*known)
     )
 
 
-def _crowded_values(rows: DataFrame, value: Column) -> list[int]:
+def _crowded(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """The condition that a row's group is crowded, or ``None`` if no group is.
+
+    A single whole-number key is tested as it is, so that the condition reaches the file scan.
+    """
+    is_plain = len(keys) == 1 and isinstance(rows.schema[keys[0]].dataType, IntegralType)
+    value = F.col(keys[0]) if is_plain else F.xxhash64(F.lit(0), *keys)
+    crowded = _crowded_values(rows, value)
+    if not crowded:
+        return None
+    is_listed = value.isNotNull() & value.isin([one for one in crowded if one is not None])
+    return is_listed | value.isNull() if None in crowded else is_listed
+
+
+def _crowded_values(rows: DataFrame, value: Column) -> list[int | None]:
     """The values that alone outweigh an average shuffle task, so fewer than there are tasks."""
     sizes = rows.groupBy(value.alias("value")).count()
     fair_share = sizes.agg(F.sum("count") / shuffle_partitions(rows.sparkSession)).scalar()

@@ -24,19 +24,24 @@ _CLOSING_DAY = {
 }
 
 
+def mean_name(column: str) -> str:
+    """The name of a column's mean in a series: ``mean_power``, ``mean_voltage`` and so on."""
+    return "mean_power" if column == POWER else f"mean_{column}"
+
+
 def daily_means(readings: DataFrame, keys: Sequence[str] = METER, column: str = POWER) -> DataFrame:
-    """``n_readings`` and ``mean_power`` per key and calendar ``day``; empty days have no row."""
+    """``n_readings`` and the mean per key and calendar ``day``; empty days have no row."""
     return (
         readings.where(F.col(column).isNotNull())
         .groupBy(*keys, date_of("ts").alias("day"))
-        .agg(F.count("*").alias("n_readings"), mean(column).alias("mean_power"))
+        .agg(F.count("*").alias("n_readings"), mean(column).alias(mean_name(column)))
     )
 
 
 def resample(
     readings: DataFrame, freqs: Sequence[str], keys: Sequence[str] = METER, column: str = POWER
 ) -> DataFrame:
-    """``n_readings`` and ``mean_power`` per key, ``freq`` and ``bucket``, all in one scan.
+    """``n_readings`` and the mean per key, ``freq`` and ``bucket``, all in one scan.
 
     A fixed width such as '15min', '7h' or '2D' counts from midnight of the key's first day and is
     labelled by its start. 'W' is labelled by the closing Sunday, 'ME' by the month's last day.
@@ -62,7 +67,7 @@ def resample(
     return (
         slots.select("*", F.inline(F.array(buckets)))
         .groupBy(*keys, "freq", "bucket")
-        .agg(F.sum("n").alias("n_readings"), average.alias("mean_power"))
+        .agg(F.sum("n").alias("n_readings"), average.alias(mean_name(column)))
     )
 
 
@@ -107,6 +112,11 @@ def gaps(days: DataFrame, keys: Sequence[str] = METER) -> DataFrame:
     )
 
 
+def has_whole_days(freq: str) -> bool:
+    """Whether the buckets of a frequency all start at a midnight."""
+    return _width(freq) % DAY == 0
+
+
 def _width(freq: str) -> int:
     """The seconds in a bucket; weeks and months count as the whole days they are made of."""
     if freq in _CLOSING_DAY:

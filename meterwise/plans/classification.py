@@ -4,19 +4,21 @@ from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterwise.columns import MEASURES, POWER
 from meterwise.models import classifiers
 from meterwise.models.classifiers import ForestClassifier
 from meterwise.models.logistic import LogisticClassifier
 from meterwise.models.meter_logistic import fit_meter_models
-from meterwise.operators import features, metrics, splits
+from meterwise.operators import export_files, features, metrics, splits
 from meterwise.operators.features import ENERGY, FeatureProfile
 from meterwise.operators.metrics import DECISION_THRESHOLD, predicted_class
 from meterwise.operators.roc import roc_curve
 from meterwise.operators.splits import N_FOLDS
 from meterwise.plans import inputs
 from meterwise.session import SEED, small_table
-from meterwise.sources.outputs import Run, publish
-from meterwise.sources.tables import read_table
+from meterwise.sources.exports import METER_IN_FILE_NAME
+from meterwise.sources.outputs import Run, current_run, publish
+from meterwise.sources.storage import output_folder, scratch_table
 
 
 def logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,11 +91,10 @@ def weather_classification(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """:func:`classification_holdout` on weather observations, with their own label and features."""
-    observations = read_table(spark, data_dir, "weather_readings")
-    rows = features.with_copy_number(features.training_table(observations), "observation_id")
+    rows, profile = inputs.weather_rows(spark, data_dir)
     split = splits.stratified_split(rows, ids=("observation_id", "copy"))
     with publish(spark, output_dir) as run:
-        return evaluate_holdout(run, split, features.profile_for(observations))
+        return evaluate_holdout(run, split, profile)
 
 
 def kfold_auc(
@@ -120,6 +121,80 @@ def meter_logistic_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_meter_models(inputs.clean(spark, data_dir))
 
 
+def saved_classifier_scoring(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Train and save both classifiers, then score the uploaded export files with them as loaded.
+
+    The steps are :func:`save_classifiers` and :func:`score_exports`, which can also run apart.
+    They write to ``classifiers`` and ``scores`` in ``output_dir``.
+    """
+    folder = output_folder(spark, output_dir)
+    save_classifiers(inputs.clean(spark, data_dir), (folder / "classifiers").path)
+    return score_exports(spark, (folder / "classifiers").path, data_dir, (folder / "scores").path)
+
+
+def save_classifiers(readings: DataFrame, model_dir: str) -> None:
+    """Fit both classifiers on all clean ``readings``; they replace earlier ones in ``model_dir``.
+
+    A ``description`` beside them holds the features and the label's threshold. If the readings have
+    only one label, no model is saved.
+    """
+    spark = readings.sparkSession
+    rows = scratch_table(readings.select("reading_id", "ts", *ENERGY.inputs))
+    (threshold,) = features.overall_mean(rows).first()
+    rows = features.labelled_features(rows, ENERGY, threshold)
+    estimators = classifiers.standard_classifiers(ENERGY.features)
+    description = [(list(estimators), ENERGY.features, threshold)]
+    schema = "models array<string>, features array<string>, threshold double"
+    with publish(spark, model_dir) as run:
+        run.write("description", small_table(spark, description, schema))
+        for name, estimator in estimators.items():
+            if model := classifiers.fit_classifier(estimator, rows):
+                run.save_model(name, model)
+
+
+def score_exports(
+    spark: SparkSession,
+    model_dir: str,
+    data_dir: str,
+    output_dir: str | None = None,
+    meter_pattern: str = METER_IN_FILE_NAME,
+) -> DataFrame:
+    """Each loadable line of the export files, with its label and each saved model's probability.
+
+    Writes this as ``scores``, with ``refused_files`` and ``incomplete_files``. The latter lack a
+    feature, so their probabilities are null.
+    """
+    saved = current_run(spark, model_dir)
+    if saved is None:
+        raise FileNotFoundError(f"no saved classifiers in {model_dir}")
+    description = saved.read("description").first()
+    needed = [name for name in description.features if name in MEASURES]
+    lines = inputs.export_lines(spark, data_dir, None, meter_pattern)
+    rows = features.with_time_features(export_files.clean_lines(lines)).withColumns(
+        {
+            "label": (F.col(POWER) > F.lit(description.threshold)).cast("int"),
+            "is_complete": F.size(F.array_compact(F.array(*needed))) == len(needed),
+        }
+    )
+    # Incomplete rows pass the models with zeros and lose the result, so files are read only once.
+    rows = rows.fillna(0.0, needed)
+    for name in description.models:
+        model = saved.load_model(name) if saved.has(name) else None
+        scored = classifiers.with_probability(model, rows)
+        known = F.when(F.col("is_complete"), F.col("probability"))
+        rows = scored.withColumn(name, known).drop("probability")
+    scores = rows.select("file_id", "line_no", "meter_id", "ts", "label", *description.models)
+    with publish(spark, output_dir) as run:
+        tables = run.write_all(
+            scores=scores,
+            refused_files=export_files.refused(lines),
+            incomplete_files=export_files.lacking(lines, needed),
+        )
+    return tables["scores"]
+
+
 def evaluate_holdout(run: Run, split: DataFrame, profile: FeatureProfile) -> DataFrame:
     """Train both classifiers on a split table, store their scores and curves, and report."""
     models = classifiers.standard_classifiers(profile.features)
@@ -132,8 +207,10 @@ def evaluate_holdout(run: Run, split: DataFrame, profile: FeatureProfile) -> Dat
     return tables["holdout_report"]
 
 
-def evaluate_folds(rows: DataFrame, n_folds: int = N_FOLDS, seed: int = SEED) -> DataFrame:
+def evaluate_folds(
+    rows: DataFrame, n_folds: int = N_FOLDS, seed: int = SEED, profile: FeatureProfile = ENERGY
+) -> DataFrame:
     """Cross-validate both classifiers on shuffled, stratified folds of labelled readings."""
     folded = splits.random_folds(rows, n_folds, seed, label="label")
-    models = classifiers.standard_classifiers(ENERGY.features, scaled=True)
+    models = classifiers.standard_classifiers(profile.features, scaled=True)
     return classifiers.cross_validate(models, folded, n_folds).drop("n_train")

@@ -18,7 +18,7 @@ from meterwise.operators.enrichment import FeedRequest
 from meterwise.plans import inputs
 from meterwise.plans.time_series import trace_of
 from meterwise.sources.outputs import publish
-from meterwise.sources.storage import checkpoint
+from meterwise.sources.storage import scratch_table
 
 PREVIEW_ROWS = range(5, 51)
 _READING = ("reading_id", "meter_id", "ts")
@@ -97,7 +97,7 @@ def enriched_correlation_matrix(
     spark: SparkSession, data_dir: str, request: FeedRequest = FeedRequest()
 ) -> DataFrame:
     """The correlation matrix with the regional demand as one more variable, reading by reading."""
-    readings = checkpoint(inputs.enriched(spark, data_dir, request))
+    readings = scratch_table(inputs.enriched(spark, data_dir, request))
     return moments.correlation_matrix(readings, numeric_columns(readings))
 
 
@@ -110,7 +110,7 @@ def exploration_report(
     ``with_demand`` adds the regional demand to the variables.
     """
     load = inputs.enriched if with_demand else inputs.dated_with_calendar
-    readings = checkpoint(load(spark, data_dir))
+    readings = scratch_table(load(spark, data_dir))
     distributions = _distributions(readings)
     with publish(spark, output_dir) as run:
         tables = run.write_all(

@@ -11,6 +11,8 @@ from meterwise.operators.forecasting import Backtest
 from meterwise.operators.splits import TEST_SHARE
 from meterwise.plans import inputs
 from meterwise.sources.outputs import publish
+from meterwise.sources.storage import broadcast_if_small
+from meterwise.sources.tables import read_table
 
 
 def arima_forecast(
@@ -43,19 +45,26 @@ def overall_backtest(
     output_dir: str | None = None,
     column: str = POWER,
     freq: str = "D",
-    keys: Sequence[str] = (),
+    keys: Sequence[str] = ("respondent",),
     order: tuple[int, int, int] = (2, 1, 2),
     period: int = 7,
     test_share: float = TEST_SHARE,
 ) -> DataFrame:
-    """Like :func:`forecast_backtest`, with all readings averaged into one series.
+    """Like :func:`forecast_backtest`, with all readings of a grid region averaged into a series.
 
-    Any measure can be forecast at any ``freq``, with a season of ``period`` buckets. With
-    ``keys=["meter_id"]`` there is one such series per meter.
+    Any measure can be forecast at any ``freq``, with a season of ``period`` buckets. ``keys`` may
+    be any columns of the meter register; meters that are not in it share the null key.
     """
-    means = series.resample(inputs.clean(spark, data_dir), [freq], keys, column)
-    models = [Arima(*order), HoltWinters(period)]
-    return _published(spark, output_dir, Backtest.run(means, models, test_share, keys, "bucket"))
+    if not keys:
+        raise ValueError("keys must name what tells the series apart, such as ['meter_id']")
+    readings = inputs.clean(spark, data_dir)
+    if registered := [key for key in keys if key not in readings.columns]:
+        register = read_table(spark, data_dir, "meters").select("meter_id", *registered)
+        readings = readings.join(broadcast_if_small(register), "meter_id", "left")
+    means = series.resample(readings, [freq], keys, column)
+    models, value = [Arima(*order), HoltWinters(period)], series.mean_name(column)
+    backtest = Backtest.run(means, models, test_share, keys, "bucket", value)
+    return _published(spark, output_dir, backtest)
 
 
 def forecast_winner(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,17 @@
 """The prepared inputs that several jobs start from."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from meterwise.columns import MEASURES
 from meterwise.operators import cleaning, features, series
 from meterwise.operators.enrichment import FeedRequest, carry_demand
+from meterwise.operators.features import FeatureProfile
+from meterwise.sources.exports import METER_IN_FILE_NAME, lines_of_folder, lines_of_uploads
 from meterwise.sources.feed import feed_rows, require_successful_response
-from meterwise.sources.tables import over_idle_cores, read_table
+from meterwise.sources.storage import Location
+from meterwise.sources.tables import over_idle_cores, read_table, table_path
 
 
 def raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,9 +24,10 @@ def to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return over_idle_cores(raw(spark, data_dir).drop("received_at"), "reading_id")
 
 
-def clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The readings with a valid timestamp and all seven measures."""
-    return cleaning.clean(to_parse(spark, data_dir))
+def clean(spark: SparkSession, data_dir: str, measures: Sequence[str] = MEASURES) -> DataFrame:
+    """The readings with a valid timestamp and a number in all ``measures``; no others are read."""
+    unused = [name for name in MEASURES if name not in measures]
+    return cleaning.clean(to_parse(spark, data_dir).drop(*unused), measures)
 
 
 def dated(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +44,8 @@ def enriched(spark: SparkSession, data_dir: str, request: FeedRequest = FeedRequ
     """The dated readings with calendar and carried ``demand``; fails if the feed never answered."""
     responses = read_table(spark, data_dir, "demand_responses")
     require_successful_response(responses)
-    return carry_demand(dated_with_calendar(spark, data_dir), feed_rows(responses), request)
+    readings = dated_with_calendar(spark, data_dir)
+    return carry_demand(readings, feed_rows(responses), request, counted_on=raw(spark, data_dir))
 
 
 def daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,6 +58,25 @@ def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.training_table(clean(spark, data_dir).drop("meter_id"))
 
 
+def weather_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, FeatureProfile]:
+    """The labelled weather observations, each ``copy`` numbered, and the profile they call for."""
+    observations = read_table(spark, data_dir, "weather_readings")
+    rows = features.with_copy_number(features.training_table(observations), "observation_id")
+    return rows, features.profile_for(observations)
+
+
 def feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flattened demand feed, with all its revisions."""
     return feed_rows(read_table(spark, data_dir, "demand_responses"))
+
+
+def export_lines(
+    spark: SparkSession,
+    data_dir: str,
+    delimiter: str | None = None,
+    meter_pattern: str = METER_IN_FILE_NAME,
+) -> DataFrame:
+    """The lines of the ``reading_files`` table in a folder, or else of the folder's own files."""
+    if Location(spark, table_path(data_dir, "reading_files")).exists():
+        return lines_of_uploads(read_table(spark, data_dir, "reading_files"), delimiter)
+    return lines_of_folder(spark, data_dir, delimiter, meter_pattern)

@@ -1,36 +1,49 @@
 """Jobs that load, check and clean readings.
 
-For the jobs on export files, ``data_dir`` may also be a plain folder of such files.
+For the jobs on export files, ``data_dir`` may also be a plain folder of such files. The first group
+of ``meter_pattern`` in a file's name is then its meter.
 """
 
+import warnings
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterwise.columns import TIME_ORDER
-from meterwise.operators import cleaning, export_files, splits
+from meterwise.columns import METER, TIME_ORDER
+from meterwise.functions.clock import date_of
+from meterwise.operators import cleaning, export_files, series, splits
 from meterwise.plans import inputs
 from meterwise.session import SEED
-from meterwise.sources.exports import lines_of_folder, lines_of_uploads
+from meterwise.sources.exports import METER_IN_FILE_NAME
 from meterwise.sources.outputs import publish
-from meterwise.sources.storage import Location, checkpoint
-from meterwise.sources.tables import read_table, table_path
+from meterwise.sources.storage import checkpoint, scratch_table
 
 _LINE = ("file_id", "line_no")
 
 
-def csv_scan(spark: SparkSession, data_dir: str, delimiter: str = ";") -> DataFrame:
+def csv_scan(
+    spark: SparkSession,
+    data_dir: str,
+    delimiter: str = ";",
+    meter_pattern: str = METER_IN_FILE_NAME,
+) -> DataFrame:
     """The raw text cells of all export files that use one known delimiter."""
-    return export_files.raw_cells(_export_lines(spark, data_dir, delimiter))
+    return export_files.raw_cells(inputs.export_lines(spark, data_dir, delimiter, meter_pattern))
 
 
-def csv_scan_auto(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_scan_auto(
+    spark: SparkSession, data_dir: str, meter_pattern: str = METER_IN_FILE_NAME
+) -> DataFrame:
     """The raw text cells of all export files, each split at the delimiter that its header uses."""
-    return export_files.raw_cells(_export_lines(spark, data_dir))
+    return export_files.raw_cells(inputs.export_lines(spark, data_dir, None, meter_pattern))
 
 
-def file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def file_validation(
+    spark: SparkSession, data_dir: str, meter_pattern: str = METER_IN_FILE_NAME
+) -> DataFrame:
     """Each export file's delimiter, and whether its header allows it to be loaded."""
-    return export_files.validation_report(_export_lines(spark, data_dir))
+    return export_files.validation_report(inputs.export_lines(spark, data_dir, None, meter_pattern))
 
 
 def load_clean_files(
@@ -39,14 +52,15 @@ def load_clean_files(
     output_dir: str | None = None,
     max_rows: int | None = None,
     at_random: bool = False,
+    meter_pattern: str = METER_IN_FILE_NAME,
 ) -> DataFrame:
     """Load export files of any delimiter into typed readings.
 
     Writes ``clean_readings`` in time order, and ``refused_files`` for those that cannot be loaded.
     With ``max_rows`` only so many readings are kept: the earliest, or a draw ``at_random``.
     """
-    lines = _export_lines(spark, data_dir)
-    refused = export_files.validation_report(lines.where(F.col("status") != "ok"))
+    lines = inputs.export_lines(spark, data_dir, None, meter_pattern)
+    refused = export_files.refused(lines)
     readings = checkpoint(export_files.clean_lines(lines))
     if max_rows is not None:
         cap = splits.cap_random if at_random else splits.cap_earliest
@@ -56,14 +70,49 @@ def load_clean_files(
     return tables["clean_readings"]
 
 
-def import_exports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def import_exports(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    meter_pattern: str = METER_IN_FILE_NAME,
+) -> DataFrame:
     """Turn export files of any delimiter into a ``meter_readings`` table, cells still as text.
 
-    The run's folder can then be given as the ``data_dir`` of any job on readings.
+    The run's folder can then be given as the ``data_dir`` of any job on readings. Also writes
+    ``refused_files``, and ``incomplete_files`` for those that lack a measure. Cleaning drops the
+    rows of the latter unless a job is given fewer ``measures``, so there is a warning.
     """
-    readings = export_files.as_raw_readings(_export_lines(spark, data_dir))
+    lines = inputs.export_lines(spark, data_dir, None, meter_pattern)
     with publish(spark, output_dir) as run:
-        return run.write("meter_readings.parquet", readings)
+        reports = run.write_all(
+            refused_files=export_files.refused(lines), incomplete_files=export_files.lacking(lines)
+        )
+        if n_files := reports["incomplete_files"].count():
+            warnings.warn(f"{n_files} file(s) lack a measure; see the table incomplete_files")
+        return run.write("meter_readings.parquet", export_files.as_raw_readings(lines))
+
+
+def export_measure_series(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    measures: Sequence[str] | None = None,
+    freq: str = "D",
+    meter_pattern: str = METER_IN_FILE_NAME,
+) -> DataFrame:
+    """A series per meter of every measure that export files hold, known or not.
+
+    ``measures`` narrows that down. Buckets of whole days are named in ``day``, shorter ones in
+    ``bucket``. Writes ``measure_series``, and ``refused_files`` for those that cannot be loaded.
+    """
+    lines = inputs.export_lines(spark, data_dir, None, meter_pattern)
+    values = export_files.measure_values(lines, measures)
+    means = series.resample(values, [freq], [*METER, "measure"], "value").drop("freq")
+    if series.has_whole_days(freq):
+        means = means.withColumn("bucket", date_of("bucket")).withColumnRenamed("bucket", "day")
+    with publish(spark, output_dir) as run:
+        tables = run.write_all(measure_series=means, refused_files=export_files.refused(lines))
+    return tables["measure_series"]
 
 
 def clean_readings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -71,7 +120,8 @@ def clean_readings(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     Writes ``clean_readings`` in time order.
     """
-    readings = inputs.clean(spark, data_dir).orderBy(*TIME_ORDER)
+    # Stored first, or the sample that the sort takes would parse every cell a second time.
+    readings = scratch_table(inputs.clean(spark, data_dir)).orderBy(*TIME_ORDER)
     with publish(spark, output_dir) as run:
         return run.write("clean_readings", readings)
 
@@ -109,10 +159,3 @@ def cap_random(
     """A small working set that spans all the data: a random draw, put back in time order."""
     capped = splits.cap_random(inputs.clean(spark, data_dir), n_rows, seed)
     return capped.withColumn("seq", F.col("seq").cast("int"))
-
-
-def _export_lines(spark: SparkSession, data_dir: str, delimiter: str | None = None) -> DataFrame:
-    """The lines of the ``reading_files`` table in a folder, or else of the folder's own files."""
-    if Location(spark, table_path(data_dir, "reading_files")).exists():
-        return lines_of_uploads(read_table(spark, data_dir, "reading_files"), delimiter)
-    return lines_of_folder(spark, data_dir, delimiter)

@@ -84,11 +84,21 @@ FROM whole ANTI JOIN spoiled USING (file_id, line_no) JOIN ({FILE_VALIDATION}) U
 WHERE status = 'ok' AND ts IS NOT NULL
 """
 
+EXPORT_MEASURE_SERIES = f"""
+SELECT meter_id, measure, ts::DATE AS day, count(*) AS n_readings,
+    avg({number("cell")}) AS mean_value
+FROM (SELECT file_id, line_no, unnest(names) AS measure, unnest(fields) AS cell FROM ({_FIELDS}))
+JOIN ({LOAD_CLEAN_FILES}) USING (file_id, line_no)
+WHERE measure NOT IN ('date', 'time')
+GROUP BY ALL
+"""
+
 IMPORT_EXPORTS = f"""
 SELECT row_number() OVER (ORDER BY landed_at, file_id, line_no) AS reading_id, meter_id,
     landed_at AS received_at, {_RAW_CELLS}
 FROM ({_FIELDS}) JOIN reading_files USING (file_id)
 WHERE list_has_all(names, ['date', 'time']) AND len(fields) <= len(names)
+    AND list_unique(names) = len(names)
 """
 
 CLEAN_READINGS = CLEAN

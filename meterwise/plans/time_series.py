@@ -1,4 +1,8 @@
-"""Jobs that order, repair and resample each meter's readings."""
+"""Jobs that order, repair and resample each meter's readings.
+
+The resampling jobs average any ``column``, over the readings that have a number in all
+``measures``. For exports that lack some measures, name the ones they have.
+"""
 
 from collections.abc import Sequence
 
@@ -13,38 +17,47 @@ from meterwise.plans import inputs
 
 def forward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings with the holes in each measure filled by the meter's last known value."""
-    return ordering.forward_fill(inputs.dated(spark, data_dir), MEASURES)
+    readings = inputs.dated(spark, data_dir)
+    return ordering.forward_fill(readings, MEASURES, counted_on=inputs.raw(spark, data_dir))
 
 
-def trace_of(readings: DataFrame) -> DataFrame:
+def trace_of(readings: DataFrame, counted_on: DataFrame | None = None) -> DataFrame:
     """The active power of dated readings, numbered along each meter."""
     numbered = ordering.with_row_number(
-        readings.select(*METER, *TIME_ORDER, POWER), METER, TIME_ORDER
+        readings.select(*METER, *TIME_ORDER, POWER), METER, TIME_ORDER, counted_on=counted_on
     )
     return numbered.select(*METER, "seq", "reading_id", "ts", POWER)
 
 
 def consumption_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each meter's active power as an ordered line, nothing averaged or thinned out."""
-    return trace_of(inputs.dated(spark, data_dir))
+    return trace_of(inputs.dated(spark, data_dir), inputs.raw(spark, data_dir))
 
 
-def resample_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily mean power per meter: the series that forecasts are made from."""
-    return inputs.daily_series(spark, data_dir)
+def resample_daily(
+    spark: SparkSession, data_dir: str, column: str = POWER, measures: Sequence[str] = MEASURES
+) -> DataFrame:
+    """Daily means per meter; those of power are the series that forecasts are made from."""
+    return series.daily_means(inputs.clean(spark, data_dir, measures), column=column)
 
 
-def resample_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weekly and monthly mean power per meter, each bucket named by its last day."""
-    means = series.resample(inputs.clean(spark, data_dir), ("W", "ME"))
+def resample_calendar(
+    spark: SparkSession, data_dir: str, column: str = POWER, measures: Sequence[str] = MEASURES
+) -> DataFrame:
+    """Weekly and monthly means per meter, each bucket named by its last day."""
+    means = series.resample(inputs.clean(spark, data_dir, measures), ("W", "ME"), column=column)
     return means.withColumn("bucket", date_of("bucket"))
 
 
 def resample_fixed_width(
-    spark: SparkSession, data_dir: str, freqs: Sequence[str] = ("15min", "7h", "2D")
+    spark: SparkSession,
+    data_dir: str,
+    freqs: Sequence[str] = ("15min", "7h", "2D"),
+    column: str = POWER,
+    measures: Sequence[str] = MEASURES,
 ) -> DataFrame:
-    """Mean power per meter in buckets of any number of minutes, hours or days."""
-    return series.resample(inputs.clean(spark, data_dir), freqs)
+    """Means per meter in buckets of any number of minutes, hours or days."""
+    return series.resample(inputs.clean(spark, data_dir, measures), freqs, column=column)
 
 
 def chronological_split(

@@ -12,22 +12,28 @@ Exports have no quoting, and every file may order and delimit its columns differ
 out a single CSV reader for the lot.
 """
 
+import re
+import warnings
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterwise.functions.parsing import with_parsed
-from meterwise.sources.storage import checkpoint
+from meterwise.sources.storage import Location, checkpoint
 
 # The delimiters that exports use, in order of preference when a header leaves it open.
 DELIMITERS = (";", ",", "\t", "|")
 
-# An export's name carries its meter as the first run of digits, as in export_4100_2023-01-31.csv.
-METER_IN_FILE_NAME = r"(\d+)"
+# An export's name carries its meter as the first run of digits that is not part of a date, as in
+# export_4100_2023-01-31.csv or export_2023-01-31_4100.csv.
+METER_IN_FILE_NAME = r"^(?:\d{4}-\d\d-\d\d|\D)*+(\d+)"
 
 # Uploads above this size are dealt out to many tasks, so many lines at a time.
 LARGE_FILE_BYTES = 256 * 1024
 _CHUNK_LINES = 1_000
 
+# A name that Spark skips, other than markers such as _SUCCESS.
+_HIDDEN = re.compile(r"_.*\.\w+")
 _BYTE_ORDER_MARK = r"^\uFEFF"
 _FILE_COLUMNS = ("file_id", "meter_id", "landed_at", "delimiter", "names", "status")
 
@@ -59,9 +65,12 @@ def lines_of_folder(
 ) -> DataFrame:
     """The lines of all files in a folder. Files of any size are read in parallel pieces.
 
-    ``file_id`` is a hash of the file's address, and ``meter_id`` is taken from its name; it is 0
-    if the name has none, as with the export of a single household.
+    ``file_id`` is a hash of the file's address, and ``meter_id`` is the first group of
+    ``meter_pattern`` in its name. A name without one gives meter 0, which suits the export of a
+    single household. There is a warning for those, and for files that Spark skips for their '_'.
     """
+    if skipped := [name for name in Location(spark, folder).names() if _HIDDEN.fullmatch(name)]:
+        warnings.warn(f"{len(skipped)} file(s) such as {skipped[0]} are not read; rename them")
     text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
     # A task reads each piece of a file in order, so the running id counts the lines in a piece.
     lines = checkpoint(
@@ -94,6 +103,9 @@ def lines_of_folder(
     listing = spark.createDataFrame([(path,) for path in text.inputFiles()], "path string")
     name = F.url_decode(F.substring_index("path", "/", -1))
     meter = F.regexp_extract(name, meter_pattern, 1).try_cast("long")
+    n_unnamed, example = listing.where(meter.isNull()).agg(F.count("*"), F.min(name)).first()
+    if n_unnamed:
+        warnings.warn(f"{n_unnamed} file(s) such as {example} name no meter and count as meter 0")
     files = listing.select(
         _file_id(F.col("path")).alias("file_id"),
         F.coalesce(meter, F.lit(0)).alias("meter_id"),

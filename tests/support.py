@@ -35,6 +35,24 @@ def setting(spark, key, value):
             spark.conf.set(key, before)
 
 
+@contextmanager
+def executed_plans(spark):
+    """Gives a list that afterwards holds the final plan of every query that the block ran."""
+    store, plans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def executions() -> list:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        recent = store.executionsList(max(store.executionsCount() - 50, 0), 50)
+        return [recent.apply(place) for place in range(recent.size())]
+
+    earlier = {execution.executionId() for execution in executions()}
+    yield plans
+    for execution in executions():
+        if execution.executionId() not in earlier:
+            nodes = store.planGraph(execution.executionId()).allNodes()
+            plans.append([nodes.apply(place).desc() for place in range(nodes.size())])
+
+
 def as_table(table, rows) -> pa.Table:
     """Tuples as an Arrow table with the columns of one of the input tables."""
     columns = (column.split() for column in SCHEMAS[table].split(", "))

@@ -4,6 +4,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import DecisionTreeClassifier
 
 from meterwise.models.base import assembler
+from meterwise.models.logistic import fit_arrays
 from meterwise.operators.features import ENERGY
 from meterwise.operators.ordering import SPLIT_GROUP_ROWS
 from meterwise.plans import classification, labelling
@@ -12,6 +13,7 @@ from meterwise.plans.labelling_sql import (
     STRATIFIED_FOLDS_ORDERED,
     WEATHER_FEATURES,
 )
+from meterwise.plans.loading_sql import LOAD_CLEAN_FILES
 from meterwise.sources.outputs import current_run
 from meterwise.streaming.scoring import stream_scoring
 from tests import brute_force
@@ -161,3 +163,45 @@ def test_a_single_label_gives_no_model(spark, tmp_path):
     assert report == [(5, 2, 0, None, None)] * 2
     folds = classification.cross_validate_auc(spark, folder).orderBy("fold").collect()
     assert folds == [(fold, 7 - n, n, None, None) for fold, n in enumerate([2, 2, 1, 1, 1])]
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_a_fit_converges_despite_a_huge_spike(seed):
+    random = np.random.default_rng(seed)
+    x = random.normal(size=(40, 3))
+    y = (x[:, 0] + random.normal(size=40) > 0).astype(float)
+    x[0, seed % 3] = 1e8
+    fit = fit_arrays(brute_force.with_ones(x - x.mean(axis=0)), y)
+    uncentred = fit_arrays(brute_force.with_ones(x), y)
+    assert fit.done and fit.objective == pytest.approx(uncentred.objective, rel=1e-6)
+
+
+def test_a_fit_that_runs_out_of_iterations_is_reported(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr("meterwise.models.logistic.MAX_ITERATIONS", 1)
+    statuses = set(frame(classification.meter_logistic_models(spark, awkward_dir)).status)
+    assert "not_converged" in statuses
+    with pytest.warns(UserWarning, match="not converged"):
+        classification.logistic_regression(spark, awkward_dir)
+
+
+def test_uploads_are_scored_by_the_saved_classifiers(spark, small_dir, small, tmp_path):
+    scores = classification.saved_classifier_scoring(spark, small_dir, str(tmp_path))
+    scores = frame(scores, "file_id", "line_no")
+    lines = sql_frame(LOAD_CLEAN_FILES, small_dir, "file_id", "line_no")
+    times = lines.ts.dt
+    lines = lines.assign(hour=times.hour, day_of_week=times.weekday, month=times.month)
+    power, x = lines.global_active_power, lines[ENERGY.features].to_numpy(dtype=float)
+    is_high = power > sql_frame(HIGH_CONSUMPTION, small_dir, "ts").threshold[0]
+    np.testing.assert_array_equal(scores.label, is_high.astype(float).where(power.notna()))
+    complete = ~np.isnan(x).any(axis=1)
+    expected = probability(logistic(small.x, small.y), x[complete])
+    np.testing.assert_allclose(scores.logistic[complete], expected, atol=1e-7)
+    assert list(scores.random_forest.notna()) == list(scores.logistic.notna()) == list(complete)
+    known = scores.dropna()
+    aucs = [auc_by_pairs(known.label, known[name]) for name in ("random_forest", "logistic")]
+    assert aucs[0] >= aucs[1] - 0.02
+    incomplete = frame(current_run(spark, str(tmp_path / "scores")).read("incomplete_files"))
+    assert set(lines.file_id[~complete]) <= set(incomplete.file_id)
+
+    again = classification.score_exports(spark, str(tmp_path / "classifiers"), small_dir)
+    assert frame(again, "file_id", "line_no").equals(scores)

@@ -2,14 +2,21 @@
 
 import pytest
 
-from meterwise.plans import classification, exploration, forecasts, labelling, regression
+from meterwise.plans import (
+    classification,
+    exploration,
+    forecasts,
+    labelling,
+    model_search,
+    regression,
+)
 from tests.support import day, raw_reading, write_tables
 
 
 @pytest.fixture(scope="module")
 def unusable_dir(tmp_path_factory) -> str:
     readings = [raw_reading(1, 1, day(0), date_text="?"), raw_reading(2, 1, day(0), time_text=None)]
-    return write_tables(tmp_path_factory.mktemp("unusable"), meter_readings=readings)
+    return write_tables(tmp_path_factory.mktemp("unusable"), meter_readings=readings, meters=[])
 
 
 @pytest.mark.parametrize(
@@ -19,6 +26,7 @@ def unusable_dir(tmp_path_factory) -> str:
         classification.meter_logistic_models,
         forecasts.overall_backtest,
         labelling.stratified_split,
+        model_search.power_model_tuning,
         regression.boosted_regression,
         regression.decision_tree_regression,
         regression.knn_regression,

@@ -97,12 +97,15 @@ def test_backtest_winner_and_outlook_agree_with_the_single_models(spark, any_dir
     assert np.isfinite(ahead.forecast).all()
 
 
-def test_the_overall_series_is_backtested_like_a_single_meter(spark, any_dir):
-    readings = sql_frame(CLEAN, any_dir, "ts").set_index("ts")
-    means = readings.global_active_power.resample("D").mean().dropna()
-    result = frame(forecasts.overall_backtest(spark, any_dir), "seq")
-    expected = frame(backtest(spark, {"all": means}).days(), "seq")
-    assert list(result.pop("bucket")) == list(means.index)
+def test_each_regions_series_is_backtested_like_a_single_meter(spark, any_dir):
+    located = f"""SELECT ts, global_active_power, coalesce(respondent, '') AS region
+        FROM ({CLEAN}) LEFT JOIN meters USING (meter_id)"""
+    regions = sql_frame(located, any_dir, "ts").set_index("ts").groupby("region")
+    means = {name: own.global_active_power.resample("D").mean().dropna() for name, own in regions}
+    result = frame(forecasts.overall_backtest(spark, any_dir).fillna(""), "respondent", "seq")
+    expected = frame(backtest(spark, means).days(), "meter_id", "seq")
+    assert len(means) > 1 and list(result.pop("respondent")) == list(expected.meter_id)
+    assert list(result.pop("bucket")) == [time for own in means.values() for time in own.index]
     pd.testing.assert_frame_equal(result, expected[result.columns], rtol=1e-5)
 
 

@@ -27,6 +27,7 @@ JOBS = {
     loading.file_validation: loading_sql.FILE_VALIDATION,
     loading.load_clean_files: loading_sql.LOAD_CLEAN_FILES,
     loading.import_exports: loading_sql.IMPORT_EXPORTS,
+    loading.export_measure_series: loading_sql.EXPORT_MEASURE_SERIES,
     loading.clean_readings: loading_sql.CLEAN_READINGS,
     loading.dated_readings: loading_sql.DATED_READINGS,
     loading.rejected_readings: loading_sql.REJECTED_READINGS,

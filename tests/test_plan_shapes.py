@@ -4,7 +4,10 @@ import re
 
 import pytest
 
-from meterwise.plans import demand, evaluation, labelling, loading, time_series
+from meterwise.models.meter_logistic import fit_meter_models
+from meterwise.operators.ordering import SPLIT_GROUP_ROWS
+from meterwise.plans import demand, evaluation, inputs, labelling, loading, time_series
+from tests.support import day, executed_plans, raw_reading, setting, write_tables
 
 
 @pytest.fixture
@@ -52,3 +55,34 @@ def test_each_cell_is_parsed_in_one_place(plan_of):
 def test_filters_reach_the_scan(plan_of):
     plan = plan_of(evaluation.confusion_matrix)
     assert "PushedFilters: [IsNotNull(score), In(actual, [0,1])]" in plan
+
+
+@pytest.mark.parametrize(
+    "job", [time_series.forward_fill, time_series.consumption_trace, demand.demand_enrich]
+)
+def test_with_a_crowded_meter_each_reading_is_still_parsed_once(spark, small_dir, job):
+    with (
+        setting(spark, SPLIT_GROUP_ROWS, "400"),
+        setting(spark, "spark.sql.shuffle.partitions", "16"),
+        setting(spark, "spark.sql.maxMetadataStringLength", "2000"),
+        executed_plans(spark) as plans,
+    ):
+        job(spark, small_dir).collect()
+    scans = [step for plan in plans for step in plan if re.match("FileScan.*date_text", step)]
+    pushed = [re.search(r"PushedFilters: \[(.*?)\], R", scan)[1] for scan in scans]
+    crowded, ordinary = sorted(pushed, key=len)
+    assert "meter_id," in crowded and "Not(" not in crowded and "Not(" in ordinary
+
+
+def test_a_large_meter_is_never_shuffled_by_its_id(spark, tmp_path):
+    readings = [raw_reading(n, n % 40 if n % 3 else 99, day(n / 24), n % 7) for n in range(900)]
+    clean = inputs.clean(spark, write_tables(tmp_path, meter_readings=readings))
+    with (
+        setting(spark, SPLIT_GROUP_ROWS, "200"),
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+        executed_plans(spark) as plans,
+    ):
+        models = fit_meter_models(clean, max_lookup_rows=0)
+    passes = [" ".join(plan) for plan in plans if any("softplus" in step for step in plan)]
+    assert passes and not any("SortMergeJoin" in plan for plan in passes)
+    assert models.where("meter_id = 99").first()[1:3] == ("ok", 300)

@@ -3,7 +3,7 @@ from datetime import date
 import pytest
 
 from meterwise.operators.enrichment import FeedRequest
-from meterwise.plans import demand, loading
+from meterwise.plans import demand, loading, time_series
 from meterwise.plans.loading_sql import LOAD_CLEAN_FILES
 from meterwise.sources.outputs import current_run
 from tests import awkward
@@ -78,3 +78,47 @@ def test_enrichment_stops_if_the_feed_never_answered(spark, tmp_path):
     )
     with pytest.raises(ValueError, match="no response has status 200"):
         demand.demand_enrich(spark, folder)
+
+
+def test_text_after_a_good_document_spoils_the_response(spark, tmp_path):
+    good = awkward.payload(awkward.item("2023-01-01", 1))
+    endings = [" \n", ',"x":1', ',"x":null', ',"complete":true} junk', f',"payload":{good}', "}}"]
+    responses = [(number, day(0), 200, good + ending) for number, ending in enumerate(endings)]
+    folder = write_tables(tmp_path, demand_responses=responses)
+    assert [row.response_id for row in demand.demand_feed(spark, folder).collect()] == [0]
+    problems = frame(demand.demand_feed_problems(spark, folder))
+    assert list(problems.problem) == ["malformed_payload"] * 5
+
+
+def write_exports(folder, texts: dict[str, str]) -> str:
+    folder.mkdir()
+    for name, text in texts.items():
+        (folder / name).write_text(text)
+    return str(folder)
+
+
+VOLTAGE_ONLY = "Date;Time;Voltage;Extra\n1/1/2023;0:0:0;230;1\n1/1/2023;1:0:0;240;2\n"
+
+
+def test_exports_that_lack_measures_are_reported_and_can_be_analysed(spark, tmp_path):
+    doubled = VOLTAGE_ONLY.replace("Extra", "voltage")
+    exports = write_exports(tmp_path / "in", {"7.csv": VOLTAGE_ONLY, "8.csv": doubled})
+    with pytest.warns(UserWarning, match="1 file.* lack a measure"):
+        loading.import_exports(spark, exports, str(tmp_path / "out"))
+    run = current_run(spark, str(tmp_path / "out"))
+    assert run.read("refused_files").select("meter_id").collect() == [(8,)]
+    assert len(run.read("incomplete_files").first().absent) == 6
+    (daily,) = time_series.resample_daily(spark, run.folder.path, "voltage", ["voltage"]).collect()
+    assert (daily.meter_id, daily.n_readings, daily.mean_voltage) == (7, 2, 235)
+    hourly = frame(loading.export_measure_series(spark, exports, None, ["Extra"], "h"), "bucket")
+    assert list(zip(hourly.measure, hourly.mean_value)) == [("extra", 1), ("extra", 2)]
+
+
+def test_meters_come_from_file_names_and_doubtful_names_are_reported(spark, tmp_path):
+    names = ["export_2023-01-31_4100.csv", "export_4200_2023-01-31.csv", "home.csv", "_7.csv"]
+    exports = write_exports(tmp_path / "in", dict.fromkeys(names, VOLTAGE_ONLY))
+    with pytest.warns(UserWarning) as warned:
+        usual = frame(loading.file_validation(spark, exports), "meter_id")
+        own = frame(loading.file_validation(spark, exports, r"_(\d\d)00"), "meter_id")
+    assert list(usual.meter_id) == [0, 4100, 4200] and list(own.meter_id) == [0, 41, 42]
+    assert all(any(name in str(w.message) for w in warned) for name in ("home.csv", "_7.csv"))
