@@ -154,7 +154,8 @@ class _Screen:
             for batch in slices(batches):
                 words = Words(batch["text"], AT_PUNCTUATION)
                 found = {"n_words": words.counts, "sightings": shared.value.sightings(words)}
-                yield pa.record_batch({name: batch[name] for name in ("doc_id", "row_hash")} | found)
+                keys = {name: batch[name] for name in ("doc_id", "row_hash")}
+                yield pa.record_batch(keys | found)
 
         return id_and_text(docs, row_hash().alias("row_hash")).mapInArrow(screen, _SCREENED)
 

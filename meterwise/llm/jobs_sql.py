@@ -23,7 +23,8 @@ item_windows AS (
     WHERE width > 0
 ),
 doc_windows AS (
-    SELECT doc_id, unnest(places) AS place, unnest([words[p : p + width - 1] FOR p IN places]) AS passage
+    SELECT doc_id, unnest(places) AS place,
+        unnest([words[p : p + width - 1] FOR p IN places]) AS passage
     FROM (
         SELECT *, range(1, len(words) - width + 2) AS places
         FROM docs, (SELECT DISTINCT width FROM item_windows)

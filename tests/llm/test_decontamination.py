@@ -28,7 +28,8 @@ def by_brute_force(text: str | None, items: list[tuple], shingle: int, containme
         for first in range(len(item) - width + 1 if item else 0):
             for start in range(len(words) - width + 1):
                 same = [a == b for a, b in zip(item[first:], words[start : start + width])]
-                if sum(all(same[p : p + size]) for p in places) >= math.ceil(containment * len(places)):
+                n_shared = sum(all(same[place : place + size]) for place in places)
+                if n_shared >= math.ceil(containment * len(places)):
                     spans.add((start, start + width))
                     ids |= {str(item_id)} - {"None"}
     n_hit = len({at for span in spans for at in range(*span)})
@@ -45,7 +46,8 @@ def test_findings_equal_trying_every_window_at_every_place(spark, shingle, conta
     def passage() -> str:
         parts = chance.choice(items[:6])[1].split()
         text = " ".join(parts[chance.randint(0, 1) :])
-        return edited(chance, text, words, chance.randint(0, 1)).replace(" ", chance.choice(" ,\n_"))
+        text = edited(chance, text, words, chance.randint(0, 1))
+        return text.replace(" ", chance.choice(" ,\n_"))
 
     def around() -> str:
         return prose(chance, words, chance.randint(0, 6))

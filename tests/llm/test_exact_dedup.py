@@ -13,7 +13,7 @@ from tests.llm.corpora import ODD_ROWS, documents, passes_columns_through
 @pytest.mark.parametrize("keep, choose", [("smallest", min), ("largest", max)])
 def test_groups_are_whole_although_splitters_cut_them(spark, keep, choose):
     chance = random.Random(2)
-    texts = ["the crowded text"] * 300 + [f"one long common beginning {n % 150}" for n in range(500)]
+    texts = ["the crowded text"] * 300 + [f"a long common beginning {n % 150}" for n in range(500)]
     texts += ["x" * 100_000 + end for end in "aab"] + ["The crowded text", "the crowded text "]
     chance.shuffle(texts)
     rows = [*enumerate(texts), *ODD_ROWS, (None, "the crowded text")]
@@ -46,6 +46,7 @@ def test_ranges_are_ordered_and_of_similar_weight(spark):
     docs = documents(spark, [(n, "x" * 36) for n in range(3000)])
     keyed = docs.withColumn("key", F.lpad(F.col("doc_id").cast("string"), 4, "0"))
     splitters = sample_splitters(keyed, F.col("key"), 30_000, 100)
-    ranges = [row[1] for row in sorted(keyed.select("key", range_number("key", splitters)).collect())]
+    numbered = keyed.select("key", range_number("key", splitters))
+    ranges = [number for _, number in sorted(numbered.collect())]
     assert ranges == sorted(ranges) and set(ranges) == set(range(len(splitters) + 1))
     assert max(Counter(ranges).values()) < 600

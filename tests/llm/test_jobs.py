@@ -20,7 +20,8 @@ REPORTS = {
 
 
 def column_pairs(data_dir: str, table: str, *names: str) -> dict:
-    return dict(zip(*pq.read_table(f"{data_dir}/{table}.parquet", columns=names).to_pydict().values()))
+    rows = pq.read_table(f"{data_dir}/{table}.parquet", columns=list(names))
+    return dict(zip(*rows.to_pydict().values()))
 
 
 def checksum(ids: list[int]) -> int:
@@ -59,11 +60,12 @@ def test_shard_digests_are_those_of_the_texts(spark, small_dir, texts):
 
 def test_checksums_are_those_of_the_ids(spark, small_dir, texts):
     encode = library_encoder(jobs.BYTE_TOKENIZER)
-    stored = {row.doc_id: row.ids_crc32 for row in jobs.token_file_report(spark, small_dir).collect()}
+    stored = dict(jobs.token_file_report(spark, small_dir).select("doc_id", "ids_crc32").collect())
     assert stored == {doc_id: checksum(encode(text)) for doc_id, text in texts.items()}
     encode = library_encoder(jobs.WORD_TOKENIZER)
     for piece in jobs.packing_report(spark, small_dir).collect():
-        assert piece.ids_crc32 == checksum(encode(texts[piece.doc_id])[piece.start :][: piece.length])
+        ids = encode(texts[piece.doc_id])
+        assert piece.ids_crc32 == checksum(ids[piece.start : piece.start + piece.length])
 
 
 def test_each_stage_acts_on_what_the_one_before_has_kept(spark, small_dir, texts):

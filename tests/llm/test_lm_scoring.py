@@ -93,7 +93,8 @@ def test_scores_on_a_corpus(spark, encoder):
 
     # Neither the held-out texts nor the layout shape the model.
     again = scored(documents(spark, rows[::-1] + unseen[:1]).repartition(4))
-    assert all(row.score / row.n_subwords == pytest.approx(per_subword[row.doc_id]) for row in again)
+    for row in again:
+        assert row.score / row.n_subwords == pytest.approx(per_subword[row.doc_id])
 
 
 @pytest.mark.parametrize("rows", [[], [(1, "only held out")]])

@@ -14,7 +14,7 @@ from tests.llm.corpora import ODD_ROWS, documents, edited, passes_columns_throug
 def plain_fingerprint(text: str | None) -> int:
     words = (text or "").encode().lower().split()
     shingles = Counter(b" ".join(words[at : at + 3]) for at in range(max(len(words) - 2, 1)))
-    hashes = [(xxhash.xxh64_intdigest(shingle, 42), n) for shingle, n in shingles.items() if shingle]
+    hashes = [(xxhash.xxh64_intdigest(one, 42), n) for one, n in shingles.items() if one]
     return sum(1 << b for b in range(64) if sum(n if h >> b & 1 else -n for h, n in hashes) > 0)
 
 
@@ -74,7 +74,8 @@ def test_a_long_chain_and_a_star_each_end_at_their_least_node(spark):
 
 
 @pytest.mark.parametrize(
-    "rows, kept", [([(4, "a b c"), (2, "A  B c"), (3, "x y"), (7, None), (8, " ")], [2, 3, 7]), ([], [])]
+    "rows, kept",
+    [([(4, "a b c"), (2, "A  B c"), (3, "x y"), (7, None), (8, " ")], [2, 3, 7]), ([], [])],
 )
 def test_the_least_id_of_each_group_stays(spark, rows, kept):
     left = drop_near_duplicates(documents(spark, rows)).collect()
