@@ -21,7 +21,8 @@ _MENTIONING = frozenset(b"word words term slur insult called said says wrote quo
 _ADDRESSING = frozenset(b"you your yourself u du dich tu toi vous eres usted".split())
 
 # Signs that stand in for letters, as in st*pid, belong to a word.
-_WORD_TABLE = folding(PUNCTUATION.translate(None, b"*@$"))
+_STAND_INS = "*@$"
+_WORD_TABLE = folding(PUNCTUATION.translate(None, _STAND_INS.encode()))
 _OPEN_QUOTE = re.compile(rb'(?:^|[\s(:])"(?:[^"\s][^"]*)?\Z')
 _CLOSE_QUOTE = re.compile(rb'(?:[^"]*[^"\s])?"')
 
@@ -33,6 +34,11 @@ def split_words(texts: pa.Array) -> Words:
     return Words(plain, _WORD_TABLE)
 
 
+def spellings(words: Words) -> pa.Array:
+    """Each word as a string, without the signs that merely stand around it."""
+    return pc.ascii_trim(words.values().view(pa.large_string()), _STAND_INS)
+
+
 @dataclass(frozen=True)
 class Lexicon:
     """Abusive terms, and the ``innocent`` words that are known to merely resemble one."""
@@ -42,17 +48,17 @@ class Lexicon:
 
     def distances(self, words: pa.Array) -> np.ndarray:
         """How many edits each word is away from an abusive term, or -1 if it is none."""
-        spellings = python_values(words.cast(pa.large_string()))
-        found = np.full(len(spellings), -1, np.int8)
-        for at, match in enumerate(map(self.matcher.match, spellings)):
-            if match and spellings[at] not in self.innocent:
+        listed = python_values(words)
+        found = np.full(len(listed), -1, np.int8)
+        for at, match in enumerate(map(self.matcher.match, listed)):
+            if match and listed[at] not in self.innocent:
                 found[at] = match[0]
         return found
 
     def signals(self, texts: pa.Array) -> np.ndarray:
         """One row of ``SIGNALS`` per text."""
         words = split_words(texts)
-        coded = words.values().dictionary_encode()
+        coded = spellings(words).dictionary_encode()
         distances = self.distances(coded.dictionary)[coded.indices.to_numpy()]
         hits = np.flatnonzero(distances >= 0)
         counts = np.zeros((len(texts), len(SIGNALS)))

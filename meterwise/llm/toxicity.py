@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterwise.llm.abuse_signals import SIGNALS, Lexicon, split_words
+from meterwise.llm.abuse_signals import SIGNALS, Lexicon, spellings, split_words
 from meterwise.llm.batches import offsets_of, slices, text_slices
 from meterwise.llm.corpus import Shared, id_and_text, store, whole_text
 from meterwise.llm.fuzzy_lexicon import FuzzyLexicon
@@ -111,7 +111,7 @@ def _word_counts(examples: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             words = split_words(batch["text"])
-            coded = words.values().dictionary_encode()
+            coded = spellings(words).dictionary_encode()
             n_distinct = len(coded.dictionary)
             texts, codes = _distinct_pairs(words.owners(), coded.indices.to_numpy())
             set_aside, toxic = (np.array(batch[name])[texts] for name in ("set_aside", "toxic"))
@@ -128,7 +128,8 @@ def _word_counts(examples: DataFrame) -> DataFrame:
             )
 
     counted = examples.mapInArrow(count, "word string, set_aside boolean, clean long, toxic long")
-    return _summed(counted.where(F.octet_length("word") <= _MAX_TERM_BYTES), "word", "set_aside")
+    usable = counted.where(F.octet_length("word").between(1, _MAX_TERM_BYTES))
+    return _summed(usable, "word", "set_aside")
 
 
 def _summed(word_counts: DataFrame, *keys: str) -> DataFrame:
@@ -181,12 +182,12 @@ def _learn_lexicon(
 
 def _ballots(examples: DataFrame, candidates: list[str]) -> DataFrame:
     """For each ``rank`` of the candidates: its votes, and how many unlike examples hold it."""
-    shared = Shared(examples.sparkSession, pa.array(candidates, pa.large_binary()))
+    shared = Shared(examples.sparkSession, pa.array(candidates, pa.large_string()))
 
     def held_ranks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             words = split_words(batch["text"])
-            ranks = pc.index_in(words.values(), shared.value).fill_null(-1).to_numpy()
+            ranks = pc.index_in(spellings(words), shared.value).fill_null(-1).to_numpy()
             texts, ranks = _distinct_pairs(words.owners()[ranks >= 0], ranks[ranks >= 0])
             lists = pa.ListArray.from_arrays(offsets_of(np.bincount(texts)), ranks)
             yield pa.record_batch({"ranks": lists})

@@ -52,7 +52,8 @@ def corpus() -> list[tuple]:
 
 @pytest.fixture(scope="module")
 def model(spark, corpus):
-    labels = [(n, int(n % 6 == 0)) for n in range(600)] + [(None, 1), (601, None), (0, 1), (9001, 0)]
+    labels = [(n, int(n % 6 == 0)) for n in range(600)]
+    labels += [(None, 1), (601, None), (0, 1), (9001, 0)]
     docs = documents(spark, corpus + ODD_ROWS)
     return fit_toxicity(docs, small_table(spark, labels, LABELS), max_examples=500)
 
@@ -77,6 +78,7 @@ def test_misspelled_insults_at_the_end_of_a_long_text_are_caught(spark, model):
     "text, is_abuse",
     [
         ("You glorxhead!", True),
+        ("***WUMPCHJ$$$", True),
         ("what a wumpchj, a real glorxhead", True),
         ('He typed "you glorxhead, you wumpchj" and was banned.', False),
         ("She asked what “glorxhead” means.", False),
