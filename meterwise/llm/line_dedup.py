@@ -5,6 +5,7 @@ DataFrame functions only. The prefix, length and positional filters are those of
 follow Wang et al. (2012), and the bitmap bound Sandes et al. (2017). No filter loses a match.
 """
 
+import zlib
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,8 @@ from meterwise.llm.corpus import id_and_text, store
 # Words are counted in this many hash slots. Any fixed order of the words gives the same result, so
 # words that share a slot cost only some candidates, and the table has one size for every corpus.
 _RARITY_SLOTS = 2**20
+# A checksum is Spark's cheapest way from a byte to a number, so counts are coded in this order.
+_BY_CHECKSUM = sorted(range(256), key=lambda byte: zlib.crc32(bytes([byte])))
 # A prefix grows by one word, which candidates must then share too, per so many words of its line.
 _WORDS_PER_EXTRA = 64
 
@@ -26,7 +29,8 @@ def find_repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 
     Lines end at line feeds and are ordered by ``doc_id``, then position. Two match if their sets of
     lower-cased, space-separated words have a Jaccard similarity of ``threshold`` or more. The
-    earlier line counts even if it is itself removed. Lines without words always stay.
+    earlier line counts even if it is itself removed. Lines without words always stay. Words are
+    compared by their 64-bit hashes.
 
     Returns one row per input row: ``doc_id``, the remaining ``text``, ``n_lines`` (before) and
     ``removed_lines`` (positions from 0). A null text stays null and has no lines. A row with a null
@@ -45,7 +49,8 @@ def drop_repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 
 def _shortened(docs: DataFrame, threshold: float) -> DataFrame:
     """Each ``row`` with its new text, beside its former ``lines`` and the places ``removed``."""
-    kept = first_lines(docs, threshold).groupBy("doc_id").agg(F.collect_list("line_no").alias("kept"))
+    firsts = first_lines(docs, threshold)
+    kept = firsts.groupBy("doc_id").agg(F.collect_list("line_no").alias("kept"))
     lines = F.coalesce(F.split(F.col("row.text").cast("string"), "\n"), F.array())
     judged = F.transform(
         "lines", lambda line, at: F.when(_has_words(line) & F.col("doc_id").isNotNull(), at)
@@ -75,80 +80,93 @@ def first_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         raise ValueError("threshold must lie between 0.1 and 1")
     ratio = Fraction(threshold).limit_denominator(1000)
     texts = id_and_text(docs).where(F.col("doc_id").isNotNull())
-    lines = store(_distinct_lines(texts, _rarity_levels(texts), ratio))
-    postings = store(_postings_with_partners(lines, ratio))
-    wording = store(_wording(texts, postings))
+    lines = store(_distinct_lines(texts))
+    postings = store(_with_partners(_postings(lines, _rarity_table(lines), ratio), ratio))
+    involved = postings.select(_LINE).distinct().hint("shuffle_hash")
+    word_sets = store(lines.join(involved, _LINE, "left_semi"))
 
-    settled = store(_matched_lines(postings, _list_heads(postings), wording, ratio))
+    settled = store(_matched_lines(postings, _list_heads(postings), word_sets, ratio))
     unsettled = postings.join(settled, _LINE, "left_anti")
-    matched = settled.union(_matched_lines(unsettled, postings, wording, ratio))
+    matched = settled.union(_matched_lines(unsettled, postings, word_sets, ratio))
     return store(lines.select(_LINE).join(matched, _LINE, "left_anti"))
 
 
-def _words(text: Column | str) -> Column:
-    return F.array_remove(F.split(F.lower(text), r"\s+"), "")
-
-
 def _has_words(line: Column) -> Column:
     return line.rlike(r"\S")
 
 
-def _slot(word_hash: Column) -> Column:
-    return word_hash.bitwiseAND(_RARITY_SLOTS - 1).cast("int")
+def _distinct_lines(texts: DataFrame) -> DataFrame:
+    """The first of all equal lines, with its distinct ``words`` as 64-bit hashes.
+
+    This is the only place where texts are split into words.
+    """
+    line = F.col("line")
+    # Splitting at one character needs no pattern matching and takes half the time.
+    has_other_blanks = F.greatest(*[line.contains(blank) for blank in "\t\v\f\r"])
+    parts = F.when(has_other_blanks, F.split(line, r"\s")).otherwise(F.split(line, " "))
+    hashes = F.array_distinct(F.transform(parts, lambda word: F.xxhash64(word)))
+    lines = F.posexplode(F.split(F.lower("text"), "\n")).alias("line_no", "line")
+    return (
+        texts.select("doc_id", lines)
+        .where(_has_words(line))
+        .select(*_LINE, F.array_remove(hashes, F.xxhash64(F.lit(""))).alias("words"))
+        .withColumn("quick_key", F.xxhash64("words"))
+        .groupBy("quick_key", "words")
+        .agg(F.min(F.struct(*_LINE)).alias("first"))
+        .select("first.*", "words")
+    )
 
 
-def _extra_words(size: Column) -> Column:
-    return F.floor(size / _WORDS_PER_EXTRA)
+def _slot(word: Column) -> Column:
+    return word.bitwiseAND(_RARITY_SLOTS - 1).cast("int")
 
 
-def _rarity_levels(texts: DataFrame) -> bytes:
-    """One byte per hash slot that grows with the logarithm of its count in the whole corpus."""
-    slots_by_level = (
-        texts.select(F.explode(_words("text")).alias("word"))
-        .groupBy(_slot(F.xxhash64("word")).alias("slot"))
+def _rarity_table(lines: DataFrame) -> bytes:
+    """One byte per hash slot, whose CRC-32 grows with the number of lines that use the slot."""
+    blocks = (
+        lines.select(F.explode_outer("words").alias("word"))
+        .groupBy(_slot(F.col("word")).alias("slot"))
         .agg(F.floor(2 * F.log2(F.count("*"))).alias("level"))
-        .groupBy("level")
-        .agg(F.collect_list("slot"))
+        .groupBy(F.shiftright("slot", 8))
+        .agg(F.collect_list(256 * F.col("slot") + F.col("level")))
     )
-    levels = bytearray(_RARITY_SLOTS)
-    for level, slots in slots_by_level.collect():
-        for slot in slots:
-            levels[slot] = level
-    return bytes(levels)
+    table = bytearray(_RARITY_SLOTS)
+    for _, entries in blocks.collect():
+        for entry in entries:
+            slot, level = divmod(entry, 256)
+            table[slot - 1] = _BY_CHECKSUM[level]
+    return bytes(table)
 
 
-def _distinct_lines(texts: DataFrame, levels: bytes, ratio: Fraction) -> DataFrame:
-    """The first of all equal lines, with its set's ``size``, parity ``bitmap`` and ``prefix``."""
+def _extra_words(size: Column) -> Column:
+    return F.floor(size / _WORDS_PER_EXTRA)
 
-    def rarest_first(word_hash: Column) -> Column:
-        level = F.ascii(F.substring(F.lit(levels), _slot(word_hash) + 1, F.lit(1)).cast("string"))
-        return F.shiftleft(level.cast("long"), 56).bitwiseOR(F.shiftrightunsigned(word_hash, 8))
 
-    def flip_bit(bitmap: Column, token: Column) -> Column:
-        bit = token.bitwiseAND(63).cast("int")
-        return bitmap.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), bit))
+def _postings(lines: DataFrame, rarity_table: bytes, ratio: Fraction) -> DataFrame:
+    """One row per ``token`` of a line's prefix, with the line's ``size`` and parity ``bitmap``.
 
-    def short_code(token: Column) -> Column:
-        return token.bitwiseAND(2**31 - 1).cast("int")
+    A token is a word's hash cut to 31 bits; words that share one can only add candidates.
+    """
+
+    def rarest_first(word: Column) -> Column:
+        rarity = F.crc32(F.substring(F.lit(rarity_table), _slot(word), F.lit(1)))
+        key = F.shiftleft(rarity, 31).bitwiseOR(F.shiftrightunsigned(word, 33))
+        # Only an array that cannot hold nulls is sorted as plain numbers.
+        return F.coalesce(key, F.lit(0))
+
+    def flip_bit(bitmap: Column, word: Column) -> Column:
+        return bitmap.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), _slot(word)))
 
-    hashes = F.array_distinct(F.transform(_words("line"), lambda word: F.xxhash64(word)))
-    size = F.size("tokens").cast("long")
+    size = F.size("words").cast("long")
     spare = F.floor(size * (ratio.denominator - ratio.numerator) / ratio.denominator)
-    prefix = F.slice("tokens", 1, (spare + 1 + _extra_words(size)).cast("int"))
-    summary = F.struct(
-        *_LINE,
-        size.alias("size"),
-        F.aggregate("tokens", F.lit(0).cast("long"), flip_bit).alias("bitmap"),
-        F.transform(prefix, short_code).alias("prefix"),
-    )
+    ordered = F.sort_array(F.transform("words", rarest_first))
+    prefix = F.slice(ordered, 1, (spare + 1 + _extra_words(size)).cast("int"))
+    bitmap = F.aggregate("words", F.lit(0).cast("long"), flip_bit)
+    # An inner explode would have Spark compute the prefix again, to see whether it is empty.
     return (
-        texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        .where(_has_words(F.col("line")))
-        .withColumn("tokens", F.sort_array(F.transform(hashes, rarest_first)))
-        .select(F.unhex(F.md5("line")).alias("digest"), summary.alias("summary"))
-        .groupBy("digest")
-        .agg(F.min("summary").alias("first"))
-        .select("first.*")
+        lines.select(*_LINE, size.alias("size"), bitmap.alias("bitmap"), prefix.alias("prefix"))
+        .select(*_LINE, "size", "bitmap", F.posexplode_outer("prefix").alias("place", "token"))
+        .withColumn("token", F.col("token").bitwiseAND(2**31 - 1).cast("int"))
     )
 
 
@@ -173,11 +191,8 @@ def _precedes(first: str, second: str) -> Column:
     return (doc < other_doc) | ((doc == other_doc) & earlier_line)
 
 
-def _postings_with_partners(lines: DataFrame, ratio: Fraction) -> DataFrame:
-    """One row per prefix word of a line, if another line passes all filters on that word."""
-    postings = lines.select(
-        *_LINE, "size", "bitmap", F.posexplode("prefix").alias("place", "token")
-    )
+def _with_partners(postings: DataFrame, ratio: Fraction) -> DataFrame:
+    """The postings for which that of some other line passes all filters."""
     partner = _may_match(ratio) & (_precedes("a", "b") | _precedes("b", "a"))
     return postings.alias("a").join(postings.hint("merge").alias("b"), partner, "left_semi")
 
@@ -188,19 +203,8 @@ def _list_heads(postings: DataFrame) -> DataFrame:
     return postings.groupBy("token").agg(earliest).select("token", "head.*")
 
 
-def _wording(texts: DataFrame, postings: DataFrame) -> DataFrame:
-    """The text of every line that has a posting."""
-    wanted = postings.groupBy("doc_id").agg(F.collect_set("line_no").alias("wanted"))
-    return (
-        texts.join(wanted.hint("shuffle_hash"), "doc_id")
-        .select("doc_id", "wanted", F.split("text", "\n").alias("lines"))
-        .select("doc_id", "lines", F.explode("wanted").alias("line_no"))
-        .select(*_LINE, F.get("lines", F.col("line_no")).alias("line"))
-    )
-
-
 def _matched_lines(
-    probes: DataFrame, index: DataFrame, wording: DataFrame, ratio: Fraction
+    probes: DataFrame, index: DataFrame, word_sets: DataFrame, ratio: Fraction
 ) -> DataFrame:
     """The lines of ``probes`` that match an earlier line of ``index``, verified on their words."""
     earlier = ["earlier_id", "earlier_no"]
@@ -213,13 +217,12 @@ def _matched_lines(
         .count()
         .where(F.col("count") > _extra_words(F.col("shorter")))
     )
-    words, other_words = _words("line"), _words("earlier_line")
-    shared = F.size(F.array_intersect(words, other_words)).cast("long")
-    either = F.size(F.array_union(words, other_words)).cast("long")
+    shared = F.size(F.array_intersect("words", "earlier_words")).cast("long")
+    both = F.size("words").cast("long") + F.size("earlier_words")
     return (
-        candidates.join(wording.toDF(*earlier, "earlier_line"), earlier)
-        .join(wording, _LINE)
-        .where(shared * ratio.denominator >= either * ratio.numerator)
+        candidates.join(word_sets.toDF(*earlier, "earlier_words"), earlier)
+        .join(word_sets, _LINE)
+        .where(shared * (ratio.denominator + ratio.numerator) >= both * ratio.numerator)
         .select(_LINE)
         .distinct()
     )
