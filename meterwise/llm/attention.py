@@ -67,10 +67,11 @@ class AttentionModel:
         self._embedding_rows = np.minimum(ranks, architecture.n_embeddings - 1)
 
         width, window, stride = architecture.width, architecture.window, architecture.stride
-        self._causal_mask = np.tri(window, dtype=np.float32)[-stride:]
+        may_see = np.tri(window, dtype=np.float32)[-stride:].T
+        self._causal_mask = np.tile(may_see, _WINDOWS_PER_BATCH)
         self._shapes = {
-            "embedding": (architecture.n_embeddings, width),
-            "place": (window, width),
+            "embedding": (width, architecture.n_embeddings),
+            "place": (width, 1, window),
             "query": (width, width),
             # From a position's own input, what it attended to, and a constant.
             "output": (len(class_shares), 2 * width + 1),
@@ -90,7 +91,8 @@ class AttentionModel:
         padded = np.full(origins[-1], self.end_id, ids.dtype)
         for origin, start, size in zip(origins + lead, offsets, sizes):
             padded[origin : origin + size] = ids[start : start + size]
-        owners, skipped = np.repeat(np.arange(len(sizes)), n_windows), counting_up(n_windows) * stride
+        owners = np.repeat(np.arange(len(sizes)), n_windows)
+        skipped = counting_up(n_windows) * stride
         is_real = np.arange(stride) < (sizes[owners] - skipped)[:, None]
         rows = sliding_window_view(padded, window + 1)[origins[owners] + skipped]
         return Windows(rows, is_real, owners)
@@ -135,43 +137,47 @@ class AttentionModel:
         d_logits = step.odds
         d_logits *= worth / step.odds.sum(axis=0)
         d_logits.ravel()[step.picks] -= worth
-        of.output[:] = d_logits @ step.hidden
-        d_hidden = d_logits.T @ layers.output[:, :-1]
+        of.output[:] = d_logits @ step.hidden.T
+        d_own, d_attended = np.split(layers.output[:, :-1].T @ d_logits, 2)
+        own, attended = np.split(step.hidden[:-1], 2)
 
-        d_attended = d_hidden[:, width:].reshape(step.queries.shape)
-        d_scores = d_attended @ step.inputs.mT
-        d_scores -= np.einsum("wsk,wsk->ws", d_scores, step.attention)[..., None]
+        d_attended /= step.totals
+        d_scores = _per_window(step.inputs.transpose(2, 1, 0), d_attended)
+        d_scores -= (d_attended * attended).sum(axis=0)
         d_scores *= step.attention
-        d_queries = (d_scores @ step.inputs).reshape(-1, width)
-        of.query[:] = step.hidden[:, :width].T @ d_queries
-
-        d_inputs = step.attention.mT @ d_attended
-        d_inputs += d_scores.mT @ step.queries
-        d_own = d_hidden[:, :width] + d_queries @ layers.query.T.copy()
-        d_inputs[:, -stride:] += d_own.reshape(step.queries.shape)
-        of.place[:] = d_inputs.sum(axis=0)
-        for column, values in zip(of.embedding.T, d_inputs.reshape(step.rows.size, -1).T):
-            column[:] = np.bincount(step.rows.ravel(), values, len(column))
+        d_queries = _per_window(step.inputs, d_scores)
+        of.query[:] = d_queries @ own.T
+        d_own += layers.query.T @ d_queries
+
+        def to_inputs(amounts: np.ndarray, shares: np.ndarray) -> np.ndarray:
+            amounts, shares = (one.reshape(len(one), -1, stride) for one in (amounts, shares))
+            return _per_window(amounts, shares.transpose(2, 1, 0))
+
+        d_inputs = to_inputs(d_attended, step.attention) + to_inputs(step.queries, d_scores)
+        by_window = d_inputs.reshape(step.inputs.shape)
+        by_window[..., -stride:] += d_own.reshape(width, -1, stride)
+        of.place[:] = np.ones((1, len(ids)), weights.dtype) @ by_window
+        for sums, values in zip(of.embedding, d_inputs):
+            sums[:] = np.bincount(step.rows.ravel(), values, len(sums))
         return gradient
 
     def _forward(self, layers: SimpleNamespace, ids: np.ndarray) -> SimpleNamespace:
-        """All activations of a batch. ``odds`` has a row per class and a column per target."""
+        """All activations of a batch, with a column per target so that NumPy's loops are long."""
         width, stride = self.architecture.width, self.architecture.stride
-        step = SimpleNamespace(targets=ids[:, -stride:])
+        step, n_targets = SimpleNamespace(targets=ids[:, -stride:]), len(ids) * stride
         step.rows = self._embedding_rows.take(ids[:, :-1])
-        step.inputs = layers.embedding.take(step.rows, axis=0) + layers.place
-        hidden = np.ones((len(ids), stride, 2 * width + 1), step.inputs.dtype)
-        hidden[..., :width] = step.inputs[:, -stride:]
-        step.hidden = hidden.reshape(step.targets.size, -1)
-        step.queries = (step.hidden[:, :width] @ layers.query).reshape(-1, stride, width)
-
-        step.attention = _exp(step.queries @ step.inputs.mT)
-        step.attention *= self._causal_mask
-        step.attention *= 1 / np.einsum("wsk->ws", step.attention)[..., None]
-        np.matmul(step.attention, step.inputs, out=hidden[..., width:-1])
-
-        step.odds = _exp(layers.output @ step.hidden.T)
-        n_targets = step.targets.size
+        step.inputs = layers.embedding.take(step.rows, axis=1)
+        step.inputs += layers.place
+        step.hidden = np.ones((2 * width + 1, n_targets), step.inputs.dtype)
+        step.hidden[:width] = step.inputs[..., -stride:].reshape(width, n_targets)
+        step.queries = layers.query @ step.hidden[:width]
+
+        step.attention = _exp(_per_window(step.inputs.transpose(2, 1, 0), step.queries))
+        step.attention *= self._causal_mask[:, :n_targets]
+        step.totals = step.attention.sum(axis=0)
+        step.hidden[width:-1] = _per_window(step.inputs, step.attention) / step.totals
+
+        step.odds = _exp(layers.output @ step.hidden)
         step.picks = self._classes.take(step.targets).ravel() * n_targets + np.arange(n_targets)
         return step
 
@@ -184,6 +190,15 @@ class AttentionModel:
         return layers
 
 
+def _per_window(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """A matrix product for each window, which is the middle axis; the results side by side."""
+    n_rows, n_windows, n_inner = left.shape
+    right = right.reshape(n_inner, n_windows, -1)
+    products = np.empty((n_rows, n_windows, right.shape[2]), left.dtype)
+    np.matmul(left.swapaxes(0, 1), right.swapaxes(0, 1), out=products.swapaxes(0, 1))
+    return products.reshape(n_rows, -1)
+
+
 def _exp(scores: np.ndarray) -> np.ndarray:
     """The exponential to within 6%, written straight into the bits of a float (Schraudolph, 1999).
 

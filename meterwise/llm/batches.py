@@ -21,6 +21,7 @@ def slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[
         starts = np.flatnonzero(np.diff(filled // _SLICE_BYTES, prepend=-1))
         for start, end in pairwise([*starts, len(batch)]):
             yield batch.slice(start, end - start)
+        pa.default_memory_pool().release_unused()
 
 
 def text_slices(arrays: Iterable[pa.Array]) -> Iterator[pa.Array]:

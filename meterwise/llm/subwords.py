@@ -3,20 +3,23 @@
 import os
 import re
 from array import array
+from collections.abc import Callable
 from functools import cached_property
-from itertools import islice
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from meterwise.llm.batches import binary_array, flat_bytes, offsets_of, python_values
+from meterwise.llm.batches import binary_array, flat_bytes, python_values
+from meterwise.llm.words import WordTable, value_hashes
 
 END_ID = 2
 
-_CACHED_PIECES = 690_000
-_CACHED_PIECE_LENGTH = 32
+_CACHE_SLOT_BITS = 23
+_CACHED_PIECES = 1_500_000
+_CACHED_PIECE_BYTES = 32
 _PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 _PROBE = "Two  words, don't\n\n stop... Café  ß. 3.14 (a),b\tend. \n"
 
@@ -38,14 +41,13 @@ class SubwordEncoder:
 
     def __init__(self, tokenizer_path: str, end_id: int = END_ID):
         self._definition = Path(tokenizer_path).read_text(encoding="utf-8")
-        self._cache: dict[bytes, bytes] = {}
         self.end_id = end_id
         self.n_ids = max(end_id, *Tokenizer.from_str(self._definition).get_vocab().values()) + 1
         self.dtype = np.dtype("<u2" if self.n_ids <= 2**16 else "<u4")
 
     def __getstate__(self) -> dict:
         settings = ("_definition", "end_id", "n_ids", "dtype")
-        return {name: getattr(self, name) for name in settings} | {"_cache": {}}
+        return {name: getattr(self, name) for name in settings}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the offsets of each text's ids among them."""
@@ -62,6 +64,10 @@ class SubwordEncoder:
         tokenizer.no_padding()
         return tokenizer
 
+    @cached_property
+    def _cache(self) -> "_PieceCache":
+        return _PieceCache()
+
     @cached_property
     def _splits_words(self) -> bool:
         probe = pa.array([_PROBE])
@@ -90,34 +96,53 @@ class SubwordEncoder:
         is_cut = _word_ends(content)
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
-        pieces = binary_array(content, cuts).dictionary_encode()
-        known = pa.array(self._piece_ids(python_values(pieces.dictionary)), pa.large_binary())
-        ids, piece_offsets = flat_bytes(known.take(pieces.indices))
+        encoded = self._cache.ids_of(binary_array(content, cuts), self._piece_ids)
+        ids, piece_offsets = flat_bytes(encoded)
         return ids, piece_offsets[np.searchsorted(cuts, text_offsets)]
 
-    def _piece_ids(self, pieces: list[bytes]) -> list[bytes]:
-        found = list(map(self._cache.get, pieces))
-        missing = [at for at, ids in enumerate(found) if ids is None]
-        if len(self._cache) + len(missing) > _CACHED_PIECES:
-            # Frequent pieces were met early, so the newest entries are the least useful.
-            self._cache = dict(islice(self._cache.items(), _CACHED_PIECES * 2 // 3))
+    def _piece_ids(self, pieces: pa.Array) -> pa.Array:
         tokenize, spelling, code = self._tokenizer.model.tokenize, self._spelling, self.dtype.char
-        for at in missing:
-            piece = pieces[at].decode()
-            if _PLAIN_WORD.fullmatch(piece):
-                tokens = tokenize(piece.translate(spelling))
-                found[at] = array(code, [token.id for token in tokens]).tobytes()
-            else:
-                found[at] = self._text_ids(piece)
-            if len(piece) <= _CACHED_PIECE_LENGTH:
-                self._cache[pieces[at]] = found[at]
-        return found
+        encoded = [
+            array(code, [token.id for token in tokenize(piece.translate(spelling))]).tobytes()
+            if _PLAIN_WORD.fullmatch(piece)
+            else self._text_ids(piece)
+            for piece in python_values(pieces.cast(pa.large_string()))
+        ]
+        return pa.array(encoded, pa.large_binary())
 
     def _text_ids(self, text: str) -> bytes:
         ids = self._tokenizer.encode(text, add_special_tokens=False).ids
         return array(self.dtype.char, ids).tobytes()
 
 
+class _PieceCache:
+    """The ids of short pieces that were met before. When it is full, it starts afresh."""
+
+    def __init__(self):
+        self._clear()
+
+    def ids_of(self, pieces: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The ids of each piece, asking ``encode`` once for each distinct one that is new."""
+        if len(self._table) > _CACHED_PIECES:
+            self._clear()
+        numbers = self._table.numbers(pieces, value_hashes(pieces))
+        missing = np.flatnonzero(numbers == 0)
+        new = pieces.take(missing).dictionary_encode()
+        short = np.flatnonzero(np.asarray(pc.binary_length(new.dictionary)) <= _CACHED_PIECE_BYTES)
+        stays = np.zeros(len(new.dictionary), bool)
+        stays[short[self._table.enter(new.dictionary.take(short))]] = True
+
+        # The pieces that do not stay come last, and are cut off again.
+        order = np.argsort(~stays, kind="stable")
+        numbers[missing] = len(self._ids) + np.argsort(order)[new.indices.to_numpy()]
+        ids = pa.concat_arrays([self._ids, encode(new.dictionary.take(order))])
+        self._ids = ids[: 1 + len(self._table)]
+        return ids.take(numbers)
+
+    def _clear(self) -> None:
+        self._table, self._ids = WordTable(_CACHE_SLOT_BITS), pa.array([b""], pa.large_binary())
+
+
 def _word_ends(content: np.ndarray) -> np.ndarray:
     """For each offset, whether a blank follows anything but white space, or a stop a letter."""
     before, last, byte = content[:-2], content[1:-1], content[2:]

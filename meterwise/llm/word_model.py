@@ -2,17 +2,15 @@
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterwise.llm.batches import offsets_of, slices
 from meterwise.llm.corpus import store
-from meterwise.llm.words import AT_WHITESPACE, Words
+from meterwise.llm.words import AT_WHITESPACE, Words, WordTable
 
 # The columns that ``CommonWords.partial_scores`` gives and ``WordModel.complete`` consumes.
 PARTIAL_SCORES = "n_words long, n_common long, common_logs double, rare_words array<binary>"
@@ -22,21 +20,21 @@ _SMOOTHING = 0.5
 _PENDING_COUNTS = 1_000_000
 
 
-@dataclass(frozen=True)
 class CommonWords:
     """The most frequent words, with the log10 of their smoothed counts."""
 
-    words: pa.Array
-    logs: np.ndarray
+    def __init__(self, words: pa.Array, counts: np.ndarray):
+        self._table = WordTable(len(words).bit_length() + 2)
+        self._logs = np.append(0, np.log10(counts[self._table.enter(words)] + _SMOOTHING))
 
     def partial_scores(self, texts: pa.Array) -> dict:
         """What the common words add to each text's score, and the words that are left."""
         words = Words(texts, AT_WHITESPACE)
         values, owners = words.values(), words.owners()
-        places = pc.index_in(values, self.words).fill_null(len(self.words)).to_numpy()
-        rare = np.flatnonzero(places == len(self.words))
+        numbers = self._table.numbers(values, words.hashes())
+        rare = np.flatnonzero(numbers == 0)
         n_rare = np.bincount(owners[rare], minlength=len(texts))
-        logs = np.bincount(owners, np.append(self.logs, 0)[places], len(texts))
+        logs = np.bincount(owners, self._logs.take(numbers), len(texts))
         return {
             "n_words": words.counts,
             "n_common": words.counts - n_rare,
@@ -70,16 +68,14 @@ class WordModel:
             if n_words > max_common:
                 least_level, n_words = number + 1, n_words - n_at_level
         common = self._counts.where(level >= least_level).toArrow().sort_by([("n", "descending")])
-        self.common = CommonWords(
-            common["word"].cast(pa.large_binary()).combine_chunks(),
-            np.log10(common["n"].to_numpy() + _SMOOTHING),
-        )
+        words = common["word"].cast(pa.large_binary()).combine_chunks()
+        self.common = CommonWords(words, common["n"].to_numpy())
 
     def complete(self, partial: DataFrame, key: str) -> DataFrame:
         """For each ``key`` of the partial scores: ``n_tokens``, ``n_known`` and ``base_score``."""
         rare = (
             partial.select(key, F.explode("rare_words").alias("word"))
-            .join(self._counts, "word", "left")
+            .join(self._counts.hint("shuffle_hash"), "word", "left")
             .groupBy(key)
             .agg(
                 F.count("n").alias("n_rare_known"),

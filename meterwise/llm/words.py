@@ -2,8 +2,9 @@
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from meterwise.llm.batches import binary_array, counting_up, offsets_of, python_values
+from meterwise.llm.batches import binary_array, counting_up, flat_bytes, offsets_of, python_values
 
 _SPACE = ord(" ")
 _LOW_BYTES = np.array([2 ** (8 * n) - 1 for n in range(9)], np.uint64)
@@ -53,21 +54,62 @@ class Words:
         return b" ".join(self.content[self.starts[first] : self.ends[end - 1]].split())
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each whole word, taken eight bytes at a time."""
-        eights = np.ndarray(len(self.content) - 7, "<u8", self.content, strides=(1,))
-
-        def eight_at(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-            return eights[starts] & _LOW_BYTES[np.minimum(ends - starts, 8)]
-
-        hashes = _mixed(eight_at(self.starts, self.ends))
-        long = np.flatnonzero(self.ends - self.starts > 8)
-        starts, ends = self.starts[long], self.ends[long]
-        n_more = (ends - starts - 1) // 8
-        steps = counting_up(n_more) + 1
-        more = eight_at(np.repeat(starts, n_more) + 8 * steps, np.repeat(ends, n_more))
-        more = _mixed(more + steps.astype(np.uint64) * _GAMMA)
-        hashes[long] += np.add.reduceat(more, offsets_of(n_more)[:-1])
-        return hashes
+        """A 64-bit hash of each whole word."""
+        return span_hashes(self.content, self.starts, self.ends)
+
+
+class WordTable:
+    """Numbers distinct byte strings, and finds whole arrays of them again.
+
+    A word's hash picks one slot, and the word found there is compared in full. A word whose slot is
+    taken is turned away, so callers need another way for the words that are not found.
+    """
+
+    def __init__(self, slot_bits: int):
+        self._shift = np.uint64(64 - slot_bits)
+        self._slots = np.zeros(2**slot_bits, np.int32)
+        self._words = pa.array([b""], pa.large_binary())
+
+    def __len__(self) -> int:
+        return len(self._words) - 1
+
+    def numbers(self, words: pa.Array, hashes: np.ndarray) -> np.ndarray:
+        """Each word's number, counted from 1 in order of entry, or 0 if it is not in the table."""
+        numbers = self._slots.take((hashes >> self._shift).view(np.int64))
+        return numbers * np.asarray(pc.equal(self._words.take(numbers), words))
+
+    def enter(self, words: pa.Array) -> np.ndarray:
+        """Add distinct words, the earlier ones first. Returns the places of those that got in."""
+        slots = (value_hashes(words) >> self._shift).view(np.int64)
+        firsts = np.sort(np.unique(slots, return_index=True)[1])
+        admitted = firsts[self._slots[slots[firsts]] == 0]
+        self._slots[slots[admitted]] = len(self._words) + np.arange(len(admitted))
+        self._words = pa.concat_arrays([self._words, words.take(admitted)])
+        return admitted
+
+
+def value_hashes(values: pa.Array) -> np.ndarray:
+    """The :func:`span_hashes` of an array of strings or binaries."""
+    content, offsets = flat_bytes(values)
+    return span_hashes(content.tobytes() + bytes(8), offsets[:-1], offsets[1:])
+
+
+def span_hashes(content: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each span, taken eight bytes at a time. Eight more must follow the last."""
+    eights = np.ndarray(len(content) - 7, "<u8", content, strides=(1,))
+
+    def eight_at(firsts: np.ndarray, limits: np.ndarray) -> np.ndarray:
+        return eights[firsts] & _LOW_BYTES.take(limits - firsts, mode="clip")
+
+    hashes = _mixed(eight_at(starts, ends))
+    long = np.flatnonzero(ends - starts > 8)
+    starts, ends = starts[long], ends[long]
+    n_more = (ends - starts - 1) >> 3
+    steps = counting_up(n_more) + 1
+    more = eight_at(np.repeat(starts, n_more) + 8 * steps, np.repeat(ends, n_more))
+    more = _mixed(more + steps.astype(np.uint64) * _GAMMA)
+    hashes[long] += np.diff(more.cumsum()[n_more.cumsum() - 1], prepend=np.uint64(0))
+    return hashes
 
 
 def shingle_hashes(word_hashes: np.ndarray, size: int) -> np.ndarray:
