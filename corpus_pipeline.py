@@ -1,6 +1,6 @@
 """From raw documents to packed training sequences, in five stages.
 
-Each stage takes ``(spark, docs, data_dir)`` and works on all that the one before has kept. All but
+Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before has kept. All but
 the last return the columns of ``docs``, whatever those are. Null texts count as empty, an empty
 table stays empty, and each operator's docstring says what becomes of repeated rows and null ids.
 """
@@ -18,12 +18,12 @@ from meterwise.llm.subwords import SubwordEncoder, tokenizer_file
 from meterwise.llm.toxicity import drop_toxic, fit_toxicity
 
 
-def remove_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model trained on the folder's ``labels`` rejects."""
-    return drop_toxic(docs, fit_toxicity(docs, training_labels(spark, data_dir)))
+    return drop_toxic(docs, fit_toxicity(docs, training_labels(spark, sf_dir)))
 
 
-def remove_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the lines that nearly repeat an earlier one, and bring ``n_chars`` up to date.
 
     A document that loses all its lines stays with an empty text; the next stage keeps one of those.
@@ -34,17 +34,17 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -
     return shortened.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
-def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least id of each group of documents whose SimHashes are linked."""
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
-def remove_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that share ten consecutive words with the folder's ``benchmark``."""
-    return drop_contaminated(docs, read_corpus_table(spark, data_dir, "benchmark"))
+    return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
-def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The pieces of sequences of 4,096 ids, each with its ids and their checksum."""
     pieces = pack_sequences(docs, SubwordEncoder(tokenizer_file(WORD_TOKENIZER)))
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
