@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterwise.llm.corpus import id_and_text, store
+from meterwise.session import small_table
+from meterwise.sources.storage import broadcast_if_small, cached
 
 # Words are counted in this many hash slots. Any fixed order of the words gives the same result, so
 # words that share a slot cost only some candidates, and the table has one size for every corpus.
@@ -72,34 +74,29 @@ def first_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """The ``doc_id`` and ``line_no`` of the lines with words that match no earlier line.
 
     One match settles a line, so a large group of similar lines is never expanded into its pairs.
-    Equal lines are reduced to their first before any shuffle. A semi-join then keeps the postings
-    that have any possible partner. These try the earliest lines of their posting lists, which
-    settles nearly all of a group, and only the rest is joined with the whole lists.
+    Equal lines are reduced to their first, already before the shuffle. A semi-join then keeps the
+    postings that have any possible partner. These try the earliest lines of their posting lists,
+    which settles nearly all of a group, and only the rest is joined with the whole lists.
     """
     if not 0.1 <= threshold <= 1:
         raise ValueError("threshold must lie between 0.1 and 1")
     ratio = Fraction(threshold).limit_denominator(1000)
     texts = id_and_text(docs).where(F.col("doc_id").isNotNull())
-    lines = store(_distinct_lines(texts))
-    postings = store(_with_partners(_postings(lines, _rarity_table(lines), ratio), ratio))
-    involved = postings.select(_LINE).distinct().hint("shuffle_hash")
-    word_sets = store(lines.join(involved, _LINE, "left_semi"))
-
-    settled = store(_matched_lines(postings, _list_heads(postings), word_sets, ratio))
-    unsettled = postings.join(settled, _LINE, "left_anti")
-    matched = settled.union(_matched_lines(unsettled, postings, word_sets, ratio))
-    return store(lines.select(_LINE).join(matched, _LINE, "left_anti"))
+    with cached(_word_sets(texts)) as lines:
+        summaries = store(_distinct_summaries(lines, _rarity_table(lines), ratio))
+        postings = store(_with_partners(_postings(summaries, ratio), ratio))
+        settled = _matched_lines(postings, broadcast_if_small(_list_heads(postings)), lines, ratio)
+        unsettled = postings.join(broadcast_if_small(settled), _LINE, "left_anti")
+        matched = settled.union(_matched_lines(unsettled, postings, lines, ratio))
+    return summaries.select(_LINE).join(broadcast_if_small(matched), _LINE, "left_anti")
 
 
 def _has_words(line: Column) -> Column:
     return line.rlike(r"\S")
 
 
-def _distinct_lines(texts: DataFrame) -> DataFrame:
-    """The first of all equal lines, with its distinct ``words`` as 64-bit hashes.
-
-    This is the only place where texts are split into words.
-    """
+def _word_sets(texts: DataFrame) -> DataFrame:
+    """Each line that has ``words``, with the distinct ones as 64-bit hashes."""
     line = F.col("line")
     # Splitting at one character needs no pattern matching and takes half the time.
     has_other_blanks = F.greatest(*[line.contains(blank) for blank in "\t\v\f\r"])
@@ -110,10 +107,6 @@ def _distinct_lines(texts: DataFrame) -> DataFrame:
         texts.select("doc_id", lines)
         .where(_has_words(line))
         .select(*_LINE, F.array_remove(hashes, F.xxhash64(F.lit(""))).alias("words"))
-        .withColumn("quick_key", F.xxhash64("words"))
-        .groupBy("quick_key", "words")
-        .agg(F.min(F.struct(*_LINE)).alias("first"))
-        .select("first.*", "words")
     )
 
 
@@ -142,14 +135,14 @@ def _extra_words(size: Column) -> Column:
     return F.floor(size / _WORDS_PER_EXTRA)
 
 
-def _postings(lines: DataFrame, rarity_table: bytes, ratio: Fraction) -> DataFrame:
-    """One row per ``token`` of a line's prefix, with the line's ``size`` and parity ``bitmap``.
+def _distinct_summaries(lines: DataFrame, rarity_table: bytes, ratio: Fraction) -> DataFrame:
+    """The first of all equal lines, with its ``size``, parity ``bitmap`` and ``prefix``.
 
-    A token is a word's hash cut to 31 bits; words that share one can only add candidates.
+    The prefix holds 31 bits of each word's hash; words that share them can only add candidates.
     """
 
     def rarest_first(word: Column) -> Column:
-        rarity = F.crc32(F.substring(F.lit(rarity_table), _slot(word), F.lit(1)))
+        rarity = F.crc32(F.substring("rarities", _slot(word), F.lit(1)))
         key = F.shiftleft(rarity, 31).bitwiseOR(F.shiftrightunsigned(word, 33))
         # Only an array that cannot hold nulls is sorted as plain numbers.
         return F.coalesce(key, F.lit(0))
@@ -161,12 +154,43 @@ def _postings(lines: DataFrame, rarity_table: bytes, ratio: Fraction) -> DataFra
     spare = F.floor(size * (ratio.denominator - ratio.numerator) / ratio.denominator)
     ordered = F.sort_array(F.transform("words", rarest_first))
     prefix = F.slice(ordered, 1, (spare + 1 + _extra_words(size)).cast("int"))
-    bitmap = F.aggregate("words", F.lit(0).cast("long"), flip_bit)
-    # An inner explode would have Spark compute the prefix again, to see whether it is empty.
+    summary = F.struct(
+        *_LINE,
+        size.alias("size"),
+        F.aggregate("words", F.lit(0).cast("long"), flip_bit).alias("bitmap"),
+        F.transform(prefix, lambda key: key.bitwiseAND(2**31 - 1).cast("int")).alias("prefix"),
+    )
+    digest = [F.xxhash64(F.lit(half), "words").alias(half) for half in ("high", "low")]
+    # As a subquery the table stays out of the plan's text, of which Spark keeps many copies.
+    rarities = small_table(lines.sparkSession, [[rarity_table]], "rarities binary").scalar()
     return (
-        lines.select(*_LINE, size.alias("size"), bitmap.alias("bitmap"), prefix.alias("prefix"))
-        .select(*_LINE, "size", "bitmap", F.posexplode_outer("prefix").alias("place", "token"))
-        .withColumn("token", F.col("token").bitwiseAND(2**31 - 1).cast("int"))
+        lines.withColumn("rarities", rarities)
+        .select(*digest, summary.alias("summary"))
+        .groupBy("high", "low")
+        .agg(F.min("summary").alias("first"))
+        .select("first.*")
+    )
+
+
+def _postings(summaries: DataFrame, ratio: Fraction) -> DataFrame:
+    """One row per prefix word and band of sizes, which are hashed together into its ``token``.
+
+    Two lines meet in the band of the shorter one, so a line enters the bands of all sizes up to its
+    own that the length and positional filters leave for a partner.
+    """
+    part, whole, size = ratio.numerator, ratio.denominator, F.col("size")
+    shortest = F.ceil(size * part / whole)
+    longest = F.floor((size - F.col("place") + _extra_words(size)) * (whole + part) / part) - size
+    bands = F.sequence(*(F.floor(F.log2(n)) for n in (shortest, F.least(size, longest))))
+    columns = [*_LINE, "size", "bitmap", "place"]
+    return (
+        summaries.select("*", F.posexplode_outer("prefix").alias("place", "word"))
+        .select(*columns, "word", F.explode(bands).alias("band"))
+        # Columns that cannot be null spare the join a test on each of them for every pair.
+        .select(
+            *[F.coalesce(name, F.lit(0)).alias(name) for name in columns],
+            F.hash("word", "band").alias("token"),
+        )
     )
 
 
@@ -204,11 +228,11 @@ def _list_heads(postings: DataFrame) -> DataFrame:
 
 
 def _matched_lines(
-    probes: DataFrame, index: DataFrame, word_sets: DataFrame, ratio: Fraction
+    probes: DataFrame, index: DataFrame, lines: DataFrame, ratio: Fraction
 ) -> DataFrame:
     """The lines of ``probes`` that match an earlier line of ``index``, verified on their words."""
     earlier = ["earlier_id", "earlier_no"]
-    candidates = (
+    candidates = store(
         probes.alias("a")
         .join(index.alias("b"), _may_match(ratio) & _precedes("b", "a"))
         .select("a.doc_id", "a.line_no", "b.doc_id", "b.line_no", F.least("a.size", "b.size"))
@@ -217,9 +241,11 @@ def _matched_lines(
         .count()
         .where(F.col("count") > _extra_words(F.col("shorter")))
     )
+    involved = candidates.select(_LINE).union(candidates.select(earlier)).distinct()
+    word_sets = store(lines.join(broadcast_if_small(involved), _LINE, "left_semi"))
     shared = F.size(F.array_intersect("words", "earlier_words")).cast("long")
     both = F.size("words").cast("long") + F.size("earlier_words")
-    return (
+    return store(
         candidates.join(word_sets.toDF(*earlier, "earlier_words"), earlier)
         .join(word_sets, _LINE)
         .where(shared * (ratio.denominator + ratio.numerator) >= both * ratio.numerator)
