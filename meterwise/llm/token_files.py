@@ -57,7 +57,7 @@ def write_token_files(
     }
     (
         id_and_text(docs)
-        .repartitionByRange("doc_id")
+        .repartitionByRange("doc_id", row_hash())
         .sortWithinPartitions("doc_id", row_hash())
         .withColumn("part", F.spark_partition_id())
         .mapInArrow(encode, _SCHEMA)

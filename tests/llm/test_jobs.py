@@ -1,17 +1,20 @@
 """The reports on the sample tables, and the pipeline."""
 
+import re
 import zlib
 
 import duckdb
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+import xxhash
 
 import corpus_pipeline
 from meterwise.llm import jobs, jobs_sql
 from meterwise.llm.corpus import store
 from meterwise.session import small_table
 from tests.llm.corpora import ODD_ROWS, documents, library_encoder, passes_columns_through
+from tests.support import executed_plans
 
 REPORTS = {
     jobs.exact_duplicate_report: jobs_sql.EXACT_DUPLICATE_REPORT,
@@ -42,6 +45,40 @@ def test_a_report_equals_its_sql(spark, small_dir, job):
     assert sorted(map(tuple, job(spark, small_dir).collect())) == sorted(expected)
 
 
+@pytest.mark.parametrize(
+    "job", [jobs.secret_report, jobs.exact_duplicate_report, jobs.repeated_line_report]
+)
+def test_the_native_operators_run_no_python_and_no_cross_join(spark, small_dir, job):
+    with executed_plans(spark) as plans:
+        job(spark, small_dir).collect()
+    steps = {step.split()[0] for plan in plans for step in plan}
+    assert not [step for step in steps if re.search("Python|Pandas|Arrow|Cartesian|Nested", step)]
+    # The table of word rarities must be used where it lies, and not be copied into each row.
+    assert not [step for plan in plans for step in plan if "AS rarities" in step]
+
+
+def test_toxicity_does_not_depend_on_the_held_out_labels(spark, small_dir, texts, tmp_path):
+    def is_held_out(doc_id: int) -> bool:
+        return zlib.crc32(str(doc_id).encode()) % 5 == 0
+
+    labels = column_pairs(small_dir, "labels", "doc_id", "toxic")
+    flipped = [(doc_id, toxic ^ is_held_out(doc_id)) for doc_id, toxic in labels.items()]
+    flipped = small_table(spark, flipped, "doc_id long, toxic int")
+    flipped.write.parquet(f"{tmp_path}/labels.parquet")
+    documents(spark, texts.items()).write.parquet(f"{tmp_path}/documents.parquet")
+    report = sorted(jobs.toxicity_report(spark, small_dir).collect())
+    other = sorted(jobs.toxicity_report(spark, str(tmp_path)).collect())
+    assert [row.score for row in report] == pytest.approx([row.score for row in other])
+    assert [row[:2] for row in report] == [(n, is_held_out(n)) for n in sorted(texts)]
+    assert all(row.predicted == (row.score >= 0.5) for row in report)
+
+
+def test_fingerprints_are_reported_as_sixteen_hex_digits(spark, tmp_path):
+    documents(spark, [(1, None), (2, "One TWO")]).write.parquet(f"{tmp_path}/documents.parquet")
+    report = sorted(jobs.near_duplicate_report(spark, str(tmp_path)).collect())
+    assert report == [(1, "0" * 16, 1), (2, xxhash.xxh64_hexdigest(b"one two", 42), 2)]
+
+
 def test_secret_spans_point_at_secrets(spark, small_dir, texts):
     report = jobs.secret_report(spark, small_dir).where("spans != ''").collect()
     assert report
