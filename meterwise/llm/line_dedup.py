@@ -8,7 +8,7 @@ follow Wang et al. (2012), and the bitmap bound Sandes et al. (2017). No filter
 import zlib
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterwise.llm.corpus import id_and_text, store
@@ -22,6 +22,8 @@ _RARITY_SLOTS = 2**20
 _BY_CHECKSUM = sorted(range(256), key=lambda byte: zlib.crc32(bytes([byte])))
 # A prefix grows by one word, which candidates must then share too, per so many words of its line.
 _WORDS_PER_EXTRA = 64
+# A posting list of up to this many lines has too few pairs to be worth thinning first.
+_SHORT_LIST = 16
 
 _LINE = ["doc_id", "line_no"]
 
@@ -54,11 +56,12 @@ def _shortened(docs: DataFrame, threshold: float) -> DataFrame:
     firsts = first_lines(docs, threshold)
     kept = firsts.groupBy("doc_id").agg(F.collect_list("line_no").alias("kept"))
     lines = F.coalesce(F.split(F.col("row.text").cast("string"), "\n"), F.array())
-    judged = F.transform(
-        "lines", lambda line, at: F.when(_has_words(line) & F.col("doc_id").isNotNull(), at)
+    places = F.sequence(F.lit(0), F.size("lines") - 1)
+    removed = F.filter(
+        F.array_except(places, F.coalesce("kept", F.array())),
+        lambda at: F.col("doc_id").isNotNull() & F.get("lines", at).rlike(r"\S"),
     )
-    removed = F.array_except(F.array_compact(judged), F.coalesce("kept", F.array()))
-    left = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed")
+    left = F.array_except(places, "removed")
     rest = F.array_join(F.transform(left, lambda at: F.get("lines", at)), "\n")
     text = F.when(F.size("removed") > 0, rest).otherwise(F.col("row.text"))
     return (
@@ -75,14 +78,15 @@ def first_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 
     One match settles a line, so a large group of similar lines is never expanded into its pairs.
     Equal lines are reduced to their first, already before the shuffle. A semi-join then keeps the
-    postings that have any possible partner. These try the earliest lines of their posting lists,
+    postings that have any possible partner. These try the earliest lines of long posting lists,
     which settles nearly all of a group, and only the rest is joined with the whole lists.
     """
     if not 0.1 <= threshold <= 1:
         raise ValueError("threshold must lie between 0.1 and 1")
     ratio = Fraction(threshold).limit_denominator(1000)
     texts = id_and_text(docs).where(F.col("doc_id").isNotNull())
-    with cached(_word_sets(texts)) as lines:
+    with cached(_word_sets(texts)) as all_lines:
+        lines = all_lines.where(F.size("words") > 0)
         summaries = store(_distinct_summaries(lines, _rarity_table(lines), ratio))
         postings = store(_with_partners(_postings(summaries, ratio), ratio))
         settled = _matched_lines(postings, broadcast_if_small(_list_heads(postings)), lines, ratio)
@@ -91,23 +95,16 @@ def first_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     return summaries.select(_LINE).join(broadcast_if_small(matched), _LINE, "left_anti")
 
 
-def _has_words(line: Column) -> Column:
-    return line.rlike(r"\S")
-
-
 def _word_sets(texts: DataFrame) -> DataFrame:
-    """Each line that has ``words``, with the distinct ones as 64-bit hashes."""
+    """Each line with its distinct ``words``, as 64-bit hashes."""
     line = F.col("line")
     # Splitting at one character needs no pattern matching and takes half the time.
     has_other_blanks = F.greatest(*[line.contains(blank) for blank in "\t\v\f\r"])
     parts = F.when(has_other_blanks, F.split(line, r"\s")).otherwise(F.split(line, " "))
     hashes = F.array_distinct(F.transform(parts, lambda word: F.xxhash64(word)))
     lines = F.posexplode(F.split(F.lower("text"), "\n")).alias("line_no", "line")
-    return (
-        texts.select("doc_id", lines)
-        .where(_has_words(line))
-        .select(*_LINE, F.array_remove(hashes, F.xxhash64(F.lit(""))).alias("words"))
-    )
+    words = F.array_remove(hashes, F.xxhash64(F.lit(""))).alias("words")
+    return texts.select("doc_id", lines).select(*_LINE, words)
 
 
 def _slot(word: Column) -> Column:
@@ -141,34 +138,33 @@ def _distinct_summaries(lines: DataFrame, rarity_table: bytes, ratio: Fraction)
     The prefix holds 31 bits of each word's hash; words that share them can only add candidates.
     """
 
-    def rarest_first(word: Column) -> Column:
-        rarity = F.crc32(F.substring("rarities", _slot(word), F.lit(1)))
-        key = F.shiftleft(rarity, 31).bitwiseOR(F.shiftrightunsigned(word, 33))
-        # Only an array that cannot hold nulls is sorted as plain numbers.
-        return F.coalesce(key, F.lit(0))
+    def sort_keys(rarities: Column) -> Column:
+        def rarest_first(word: Column) -> Column:
+            rarity = F.crc32(F.substring(rarities, _slot(word), F.lit(1)))
+            return F.shiftleft(rarity, 31).bitwiseOR(F.shiftrightunsigned(word, 33))
+
+        return F.transform("words", rarest_first)
 
     def flip_bit(bitmap: Column, word: Column) -> Column:
         return bitmap.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), _slot(word)))
 
     size = F.size("words").cast("long")
     spare = F.floor(size * (ratio.denominator - ratio.numerator) / ratio.denominator)
-    ordered = F.sort_array(F.transform("words", rarest_first))
-    prefix = F.slice(ordered, 1, (spare + 1 + _extra_words(size)).cast("int"))
-    summary = F.struct(
-        *_LINE,
-        size.alias("size"),
-        F.aggregate("words", F.lit(0).cast("long"), flip_bit).alias("bitmap"),
-        F.transform(prefix, lambda key: key.bitwiseAND(2**31 - 1).cast("int")).alias("prefix"),
-    )
+    # From a table that cannot be null come keys that cannot be, which are sorted as plain numbers.
+    keys = F.transform(F.array(F.coalesce("rarities", F.lit(b""))), sort_keys)[0]
+    prefix = F.slice(F.sort_array(keys), 1, (spare + 1 + _extra_words(size)).cast("int"))
+    bitmap = F.aggregate("words", F.lit(0).cast("long"), flip_bit)
     digest = [F.xxhash64(F.lit(half), "words").alias(half) for half in ("high", "low")]
+    # Spark keeps only the first row of such a window in each task, before the shuffle.
+    copy_number = F.row_number().over(Window.partitionBy("high", "low").orderBy(*_LINE))
     # As a subquery the table stays out of the plan's text, of which Spark keeps many copies.
     rarities = small_table(lines.sparkSession, [[rarity_table]], "rarities binary").scalar()
     return (
         lines.withColumn("rarities", rarities)
-        .select(*digest, summary.alias("summary"))
-        .groupBy("high", "low")
-        .agg(F.min("summary").alias("first"))
-        .select("first.*")
+        .select(*_LINE, *digest, size.alias("size"), bitmap.alias("bitmap"), prefix.alias("prefix"))
+        .withColumn("copy", copy_number)
+        .where(F.col("copy") == 1)
+        .drop("high", "low", "copy")
     )
 
 
@@ -222,9 +218,12 @@ def _with_partners(postings: DataFrame, ratio: Fraction) -> DataFrame:
 
 
 def _list_heads(postings: DataFrame) -> DataFrame:
-    """The earliest posting of each word."""
+    """The earliest posting of each long list."""
+    sizes = postings.groupBy("token").count()
+    long_lists = broadcast_if_small(sizes.where(F.col("count") > _SHORT_LIST))
     earliest = F.min(F.struct(*_LINE, "size", "bitmap", "place")).alias("head")
-    return postings.groupBy("token").agg(earliest).select("token", "head.*")
+    heads = postings.join(long_lists, "token", "left_semi").groupBy("token").agg(earliest)
+    return heads.select("token", "head.*")
 
 
 def _matched_lines(
@@ -250,5 +249,4 @@ def _matched_lines(
         .join(word_sets, _LINE)
         .where(shared * (ratio.denominator + ratio.numerator) >= both * ratio.numerator)
         .select(_LINE)
-        .distinct()
-    )
+    ).distinct()
