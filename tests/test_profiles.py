@@ -122,7 +122,7 @@ def test_resampling_one_series_matches_pandas(spark):
     for freq in freqs:
         expected, found = flow.resample(freq).mean().dropna(), means[means.freq == freq]
         assert list(found.bucket) == list(expected.index.tz_localize(None))
-        np.testing.assert_allclose(found.mean_power, expected)
+        np.testing.assert_allclose(found.mean_flow, expected)
 
 
 @pytest.mark.parametrize("freq", ["0h", "2W", "QE", "h "])
