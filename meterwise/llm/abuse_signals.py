@@ -41,10 +41,14 @@ def spellings(words: Words) -> pa.Array:
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Abusive terms, and the ``innocent`` words that are known to merely resemble one."""
+    """Abusive terms, and the ``innocent`` words that are known to merely resemble one.
+
+    A ``tentative`` term rests on so little evidence that only its exact spelling counts.
+    """
 
     matcher: FuzzyLexicon
     innocent: frozenset[str] = frozenset()
+    tentative: frozenset[str] = frozenset()
 
     def distances(self, words: pa.Array) -> np.ndarray:
         """How many edits each word is away from an abusive term, or -1 if it is none."""
@@ -52,7 +56,8 @@ class Lexicon:
         found = np.full(len(listed), -1, np.int8)
         for at, match in enumerate(map(self.matcher.match, listed)):
             if match and listed[at] not in self.innocent:
-                found[at] = match[0]
+                edits, term = match
+                found[at] = -1 if edits and term in self.tentative else edits
         return found
 
     def signals(self, texts: pa.Array) -> np.ndarray:

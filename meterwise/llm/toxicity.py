@@ -163,12 +163,14 @@ def _learn_lexicon(
     (toxic_share,) = examples.agg((F.count_if("toxic") + 1) / (F.count("*") + 2)).first()
     ballots = _ballots(examples.where("toxic"), [word for word, _ in candidates])
     elected = [
-        candidates[rank].word
+        candidates[rank]
         for rank, n_votes, n_unlike in ballots.collect()
         if n_votes >= _MIN_SUPPORT
         or toxic_share ** min(n_unlike, candidates[rank].odds) <= _COINCIDENCE
     ]
-    matcher = FuzzyLexicon([*elected, *map(str.lower, known_terms)])
+    known = set(map(str.lower, known_terms))
+    matcher = FuzzyLexicon(known | {word for word, _ in elected})
+    tentative = frozenset(word for word, odds in elected if odds <= _MIN_SUPPORT) - known
     shared = Shared(examples.sparkSession, Lexicon(matcher))
 
     @F.arrow_udf("boolean")
@@ -177,7 +179,7 @@ def _learn_lexicon(
 
     innocent = counts.where((clean > toxic) & resembles_term("word"))
     most_common = innocent.orderBy(F.desc(clean), "word").limit(_MAX_INNOCENT).select("word")
-    return Lexicon(matcher, frozenset(word for (word,) in most_common.collect()))
+    return Lexicon(matcher, frozenset(word for (word,) in most_common.collect()), tentative)
 
 
 def _ballots(examples: DataFrame, candidates: list[str]) -> DataFrame:

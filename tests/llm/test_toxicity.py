@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from meterwise.llm.abuse_signals import Lexicon
 from meterwise.llm.fuzzy_lexicon import FuzzyLexicon, allowed_edits
 from meterwise.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
 from meterwise.session import small_table
@@ -36,6 +37,11 @@ def test_the_automaton_equals_comparing_with_every_term(terms, words):
         assert lexicon.match(word) == min(close, default=None)
 
 
+def test_a_tentative_term_counts_only_as_spelled():
+    lexicon = Lexicon(FuzzyLexicon(INSULTS), tentative=frozenset({"wumpchj"}))
+    assert lexicon.distances(pa.array(["wumpchj", "wumpch", "glorxhed"])).tolist() == [0, -1, 1]
+
+
 @pytest.fixture(scope="module")
 def corpus() -> list[tuple]:
     """Every sixth document has insults, and every seventh a harmless word that resembles one."""
