@@ -12,14 +12,13 @@ Exports have no quoting, and every file may order and delimit its columns differ
 out a single CSV reader for the lot.
 """
 
-import re
 import warnings
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterwise.functions.parsing import with_parsed
-from meterwise.sources.storage import Location, checkpoint
+from meterwise.sources.storage import Location, checkpoint, input_files
 
 # The delimiters that exports use, in order of preference when a header leaves it open.
 DELIMITERS = (";", ",", "\t", "|")
@@ -33,7 +32,7 @@ LARGE_FILE_BYTES = 256 * 1024
 _CHUNK_LINES = 1_000
 
 # A name that Spark skips, other than markers such as _SUCCESS.
-_HIDDEN = re.compile(r"_.*\.\w+")
+_HIDDEN = "_*.?*"
 _BYTE_ORDER_MARK = r"^\uFEFF"
 _FILE_COLUMNS = ("file_id", "meter_id", "landed_at", "delimiter", "names", "status")
 
@@ -69,7 +68,7 @@ def lines_of_folder(
     ``meter_pattern`` in its name. A name without one gives meter 0, which suits the export of a
     single household. There is a warning for those, and for files that Spark skips for their '_'.
     """
-    if skipped := [name for name in Location(spark, folder).names() if _HIDDEN.fullmatch(name)]:
+    if skipped := Location(spark, folder).names_like(_HIDDEN):
         warnings.warn(f"{len(skipped)} file(s) such as {skipped[0]} are not read; rename them")
     text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
     # A task reads each piece of a file in order, so the running id counts the lines in a piece.
@@ -100,7 +99,7 @@ def lines_of_folder(
         F.min_by("first_line", first_filled).alias("header"),
     )
     # Only the listing knows about files without a single byte.
-    listing = spark.createDataFrame([(path,) for path in text.inputFiles()], "path string")
+    listing = input_files(text)
     name = F.url_decode(F.substring_index("path", "/", -1))
     meter = F.regexp_extract(name, meter_pattern, 1).try_cast("long")
     n_unnamed, example = listing.where(meter.isNull()).agg(F.count("*"), F.min(name)).first()

@@ -38,6 +38,11 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
+    def names_like(self, pattern: str) -> list[str]:
+        """The sorted names in this folder that match a glob; the others never reach Python."""
+        found = self._fs.globStatus((self / pattern)._path) or []
+        return sorted(status.getPath().getName() for status in found)
+
     def version(self) -> str:
         """A file's modification time and size, one of which changes when it is rewritten."""
         status = self._fs.getFileStatus(self._path)
@@ -75,6 +80,17 @@ class Location:
             raise FileExistsError(self.path)
 
 
+def input_files(rows: DataFrame) -> DataFrame:
+    """The ``path`` of each file behind ``rows``, empty ones too.
+
+    The listing stays in the JVM, from which ``DataFrame.inputFiles`` would fetch it name by name.
+    """
+    spark = rows.sparkSession
+    paths = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(rows._jdf.inputFiles())
+    as_strings = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    return DataFrame(spark._jsparkSession.createDataset(paths, as_strings), spark).toDF("path")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``."""
     context = spark.sparkContext

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from meterwise.sources.outputs import Run, current_run, publish
-from meterwise.sources.storage import Location, output_folder
+from meterwise.sources.storage import Location, input_files, output_folder
 from meterwise.sources.stored_table import StoredTable, partition_days_for
 from meterwise.sources.tables import parsing_tasks, read_table, table_path
 
@@ -48,7 +48,7 @@ class StreamingJob:
         source = Location(self._spark, table_path(self._data_dir, table))
         path = source.path if source.is_folder() else self._landed(table, rows, source.version())
         self._partition_widths.append(partition_days_for(rows))
-        n_files = len(self._spark.read.schema(rows.schema).parquet(path).inputFiles())
+        n_files = input_files(self._spark.read.schema(rows.schema).parquet(path)).count()
         per_batch = min(math.ceil(n_files / self._n_batches), _MAX_FILES_PER_BATCH)
         reader = self._spark.readStream.schema(rows.schema)
         return reader.option("maxFilesPerTrigger", per_batch).parquet(path)
