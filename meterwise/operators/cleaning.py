@@ -32,6 +32,19 @@ def clean(raw: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
     return parsed.drop(*_TIME_CELLS).dropna(subset=["ts", *measures])
 
 
+def triaged(raw: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
+    """Every row typed. One that :func:`clean` drops also keeps its raw columns, in ``spoiled``.
+
+    A job that needs both kinds of rows thus parses the clean ones only once.
+    """
+    raw = _validated(raw, measures)
+    numbers = {name: to_number(name) for name in measures}
+    copied = raw.withColumn("spoiled", F.struct("*"))
+    parsed = with_parsed(copied, ts=to_timestamp(*_TIME_CELLS), **numbers)
+    has_gap = reduce(operator.or_, (F.isnull(name) for name in ("ts", *measures)))
+    return parsed.drop(*_TIME_CELLS).withColumn("spoiled", F.when(has_gap, F.col("spoiled")))
+
+
 def dated(raw: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
     """The readings with a valid timestamp ``ts``; a measure that is no number becomes null."""
     raw = _validated(raw, measures)

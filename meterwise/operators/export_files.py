@@ -62,7 +62,7 @@ def clean_lines(lines: DataFrame) -> DataFrame:
     A line needs the width of its header, a valid timestamp and a number in every other field,
     also in columns that are not kept. A measure that the file does not have is null.
     """
-    return _parsed(lines).dropna(subset="ts").select(*_LINE_COLUMNS, "ts", *MEASURES)
+    return readings_of(typed_lines(lines))
 
 
 def measure_values(lines: DataFrame, measures: Sequence[str] | None = None) -> DataFrame:
@@ -78,11 +78,22 @@ def measure_values(lines: DataFrame, measures: Sequence[str] | None = None) -> D
     return values.where(wanted).withColumn("value", F.col("cell").try_cast("double")).drop("cell")
 
 
-def load_ledger(lines: DataFrame) -> DataFrame:
-    """One row per file: how many lines :func:`clean_lines` loads and drops, and their time span."""
-    return _parsed(lines).groupBy("file_id", "meter_id", "status").agg(
+def typed_lines(lines: DataFrame) -> DataFrame:
+    """Every line without its text: its measures, and a ``ts`` only if it can be loaded."""
+    is_data = F.col("fields").isNotNull().alias("is_data")
+    return _parsed(lines).select(*_LINE_COLUMNS, "status", is_data, "ts", *MEASURES)
+
+
+def readings_of(typed: DataFrame) -> DataFrame:
+    """The readings among :func:`typed_lines`."""
+    return typed.dropna(subset="ts").select(*_LINE_COLUMNS, "ts", *MEASURES)
+
+
+def ledger_of(typed: DataFrame) -> DataFrame:
+    """Per file of :func:`typed_lines`: how many lines are loaded and dropped, and their times."""
+    return typed.groupBy("file_id", "meter_id", "status").agg(
         F.count("ts").alias("n_loaded"),
-        (F.count("fields") - F.count("ts")).alias("n_dropped"),
+        (F.count_if("is_data") - F.count("ts")).alias("n_dropped"),
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
     )

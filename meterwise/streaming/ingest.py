@@ -1,10 +1,12 @@
 """Streaming jobs that load and clean readings as they arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterwise.columns import MEASURES
 from meterwise.operators import cleaning, export_files
 from meterwise.sources.exports import lines_of_uploads
+from meterwise.sources.storage import cached
 from meterwise.streaming.runner import N_BATCHES, StreamingJob
 
 
@@ -17,15 +19,15 @@ def stream_file_ingest(
     """
     job = StreamingJob(spark, data_dir, output_dir, n_batches)
     uploads = job.source("reading_files")
-    all_lines = lines_of_uploads(uploads)
-    readings = job.table("clean_readings", export_files.clean_lines(all_lines), "ts")
-    ledger = job.table("ledger", export_files.load_ledger(all_lines), None)
+    all_lines = export_files.typed_lines(lines_of_uploads(uploads))
+    readings = job.table("clean_readings", export_files.readings_of(all_lines), "ts")
+    ledger = job.table("ledger", export_files.ledger_of(all_lines), None)
 
     def load(batch: str, files: DataFrame) -> None:
         # The ledger comes second, so it never speaks of readings that are not stored yet.
-        lines = lines_of_uploads(files)
-        readings.append(batch, export_files.clean_lines(lines))
-        ledger.append(batch, export_files.load_ledger(lines))
+        with cached(export_files.typed_lines(lines_of_uploads(files))) as typed:
+            readings.append(batch, export_files.readings_of(typed))
+            ledger.append(batch, export_files.ledger_of(typed))
 
     job.on_batch("ledger", uploads, load)
     job.run()
@@ -42,9 +44,17 @@ def stream_clean_readings(
     """
     job = StreamingJob(spark, data_dir, output_dir, n_batches)
     raw = job.source("meter_readings")
-    readings = cleaning.clean(raw).select("meter_id", "ts", *MEASURES)
-    table = job.table("clean_readings", readings, "ts")
-    job.on_batch("clean_readings", readings, table.append_new)
-    job.append("quarantine", cleaning.rejected(raw))
+    columns = ["meter_id", "ts", *MEASURES]
+    arrivals = cleaning.triaged(raw).select(*columns, "spoiled")
+    readings = job.table("clean_readings", arrivals.select(columns), "ts")
+    quarantine = job.table("quarantine", cleaning.rejected(raw), "received_at")
+    is_clean = F.col("spoiled").isNull()
+
+    def load(batch: str, rows: DataFrame) -> None:
+        with cached(rows):
+            quarantine.append(batch, cleaning.rejected(rows.where(~is_clean).select("spoiled.*")))
+            readings.append_new(batch, rows.where(is_clean).select(columns))
+
+    job.on_batch("clean_readings", arrivals, load)
     job.run()
-    return table.read()
+    return readings.read()

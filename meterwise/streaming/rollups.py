@@ -9,11 +9,12 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterwise.columns import MEASURES, POWER
+from meterwise.columns import POWER
 from meterwise.functions.clock import HOUR, date_of, floor_time
 from meterwise.operators import cleaning, metrics
 from meterwise.operators.revisions import DEMAND_VERSION
 from meterwise.sources.feed import feed_rows
+from meterwise.sources.storage import cached
 from meterwise.sources.stored_table import StoredTable
 from meterwise.sources.tables import read_table
 from meterwise.streaming.runner import N_BATCHES, StreamingJob
@@ -32,26 +33,29 @@ def stream_hourly_means(
     the order in which the stream happens to meet the rows.
     """
     job = StreamingJob(spark, data_dir, output_dir, n_batches)
-    raw = job.source("meter_readings")
+    readings = cleaning.clean(job.source("meter_readings"))
     delay = F.unix_micros("received_at") - F.unix_micros("ts")
     is_late = delay > lateness_hours * HOUR * 1_000_000
-    on_time = cleaning.clean(raw).where(~is_late).select(
-        "meter_id",
-        floor_time("ts", HOUR).alias("hour_start"),
-        F.lit(1).alias("n_readings"),
-        F.col(POWER).alias("total_power"),
-    )
+
+    def on_time(rows: DataFrame) -> DataFrame:
+        return rows.where(~is_late).select(
+            "meter_id",
+            floor_time("ts", HOUR).alias("hour_start"),
+            F.lit(1).alias("n_readings"),
+            F.col(POWER).alias("total_power"),
+        )
 
     def totals(rows: DataFrame) -> DataFrame:
         return rows.groupBy("meter_id", "hour_start").agg(*_power_totals())
 
     def add(batch: str, rows: DataFrame) -> None:
-        _add_totals(hours, batch, rows, totals)
+        with cached(rows):
+            late.append(batch, rows.where(is_late))
+            _add_totals(hours, batch, on_time(rows), totals)
 
-    hours = job.table("hourly_means", totals(on_time), "hour_start")
-    job.on_batch("hourly_means", on_time, add)
-    # In this order only the few late rows have their measures parsed a second time.
-    job.append("late_readings", cleaning.dated(raw).where(is_late).dropna(subset=list(MEASURES)))
+    late = job.table("late_readings", readings, "received_at")
+    hours = job.table("hourly_means", totals(on_time(readings)), "hour_start")
+    job.on_batch("hourly_means", readings, add)
     job.run()
     return hours.read().drop("total_power")
 

@@ -135,17 +135,21 @@ def test_the_classifier_outlives_a_restart(spark, awkward_dir, deliver, tmp_path
     assert len(list(output_dir.glob("classifier/run-*"))) == 1
 
 
-def test_streams_run_in_several_batches_and_fill_their_side_tables(spark, awkward_dir, tmp_path):
+def test_one_stream_runs_in_several_batches_and_fills_the_side_tables(spark, awkward_dir, tmp_path):
+    def stored(job: str, table: str):
+        return StoredTable.open(Location(spark, str(tmp_path / job / table))).read()
+
     ingest.stream_clean_readings(spark, awkward_dir, str(tmp_path / "clean"), n_batches=4)
     assert len(list(tmp_path.glob("clean/clean_readings/commits/*.json"))) == 4
-    quarantine = spark.read.parquet(str(tmp_path / "clean" / "quarantine"))
+    quarantine = stored("clean", "quarantine")
     rejected = f"SELECT reading_id, reason FROM ({loading_sql.REJECTED_READINGS})"
     assert_matches_sql(quarantine.select("reading_id", "reason"), rejected, awkward_dir)
 
     hours = frame(rollups.stream_hourly_means(spark, awkward_dir, str(tmp_path / "hours")))
-    n_late = spark.read.parquet(str(tmp_path / "hours" / "late_readings")).count()
+    n_late = stored("hours", "late_readings").count()
     assert 0 < n_late == run_sql(RECEIVED, awkward_dir).num_rows - hours.n_readings.sum()
 
     ingest.stream_file_ingest(spark, awkward_dir, str(tmp_path / "files"))
-    loaded = StoredTable.open(Location(spark, str(tmp_path / "files" / "clean_readings"))).read()
-    assert_matches_sql(loaded, loading_sql.LOAD_CLEAN_FILES, awkward_dir)
+    assert_matches_sql(stored("files", "clean_readings"), loading_sql.LOAD_CLEAN_FILES, awkward_dir)
+    streams = sorted(path.parts[-3] for path in tmp_path.glob("*/checkpoints/*"))
+    assert streams == ["clean", "files", "hours"]
