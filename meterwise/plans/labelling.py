@@ -10,18 +10,19 @@ from meterwise.operators.features import ENERGY, FeatureProfile
 from meterwise.operators.splits import N_FOLDS, TEST_SHARE
 from meterwise.plans import inputs
 from meterwise.session import SEED
-from meterwise.sources.storage import checkpoint
+from meterwise.sources.storage import checkpoint, scratch_table
 from meterwise.sources.tables import read_table
 
 
 def high_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean readings, labelled 1 where the power is above the mean of all of them."""
-    return features.with_high_consumption(inputs.clean(spark, data_dir))
+    # Stored first, or taking the mean would parse every cell a second time.
+    return features.with_high_consumption(scratch_table(inputs.clean(spark, data_dir)))
 
 
 def energy_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The label and the eight features that the energy models train on."""
-    return features.labelled_features(inputs.clean(spark, data_dir))
+    return features.training_table(inputs.clean(spark, data_dir))
 
 
 def weather_features(spark: SparkSession, data_dir: str) -> DataFrame:

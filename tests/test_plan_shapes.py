@@ -52,6 +52,13 @@ def test_each_cell_is_parsed_in_one_place(plan_of):
     assert plan_of(time_series.resample_daily).count("RLIKE(time_text") == 1
 
 
+@pytest.mark.parametrize("job", [labelling.high_consumption, labelling.energy_features])
+def test_the_threshold_and_the_labels_share_one_scan_of_the_raw_cells(spark, small_dir, job):
+    with executed_plans(spark) as plans:
+        job(spark, small_dir).collect()
+    assert sum(bool(re.match("FileScan.*date_text", step)) for plan in plans for step in plan) == 1
+
+
 def test_filters_reach_the_scan(plan_of):
     plan = plan_of(evaluation.confusion_matrix)
     assert "PushedFilters: [IsNotNull(score), In(actual, [0,1])]" in plan
