@@ -38,6 +38,12 @@ class FeatureProfile:
     def inputs(self) -> list[str]:
         return list(dict.fromkeys([self.target, *self.measures]))
 
+    def limited_to(self, measures: Sequence[str]) -> "FeatureProfile":
+        """The profile for a source that records only these ``measures``, the target among them."""
+        if self.target not in measures:
+            raise ValueError(f"the measures must include {self.target}, which gives the label")
+        return FeatureProfile(self.target, tuple(one for one in self.measures if one in measures))
+
 
 ENERGY = FeatureProfile(
     POWER, ("voltage", "global_intensity", "sub_metering_1", "sub_metering_2", "sub_metering_3")

@@ -1,4 +1,10 @@
-"""Jobs that train and validate classifiers of high consumption."""
+"""Jobs that train and validate classifiers of high consumption.
+
+Where a job takes ``measures``, a reading needs only those, and no others become features. That
+suits meters which do not record all seven.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
@@ -76,15 +82,18 @@ def threshold_holdout_report(
 
 
 def classification_holdout(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    measures: Sequence[str] = MEASURES,
 ) -> DataFrame:
     """Accuracy and AUC of the logistic model and the forest on a stratified hold-out.
 
     Writes this as ``holdout_report``, with ``holdout_scores`` and ``roc_curves``.
     """
-    split = splits.stratified_split(inputs.training_rows(spark, data_dir))
+    split = splits.stratified_split(inputs.training_rows(spark, data_dir, measures))
     with publish(spark, output_dir) as run:
-        return evaluate_holdout(run, split, ENERGY)
+        return evaluate_holdout(run, split, ENERGY.limited_to(measures))
 
 
 def weather_classification(
@@ -98,13 +107,18 @@ def weather_classification(
 
 
 def kfold_auc(
-    spark: SparkSession, data_dir: str, n_folds: int = N_FOLDS, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    n_folds: int = N_FOLDS,
+    seed: int = SEED,
+    measures: Sequence[str] = MEASURES,
 ) -> DataFrame:
     """The AUC of the scaled logistic model and the forest in each of the same shuffled folds.
 
     The folds are dealt from all readings, the hold-out's training and test rows together.
     """
-    return evaluate_folds(inputs.training_rows(spark, data_dir), n_folds, seed)
+    rows = inputs.training_rows(spark, data_dir, measures)
+    return evaluate_folds(rows, n_folds, seed, ENERGY.limited_to(measures))
 
 
 def cross_validate_auc(
@@ -122,7 +136,10 @@ def meter_logistic_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def saved_classifier_scoring(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    measures: Sequence[str] = MEASURES,
 ) -> DataFrame:
     """Train and save both classifiers, then score the uploaded export files with them as loaded.
 
@@ -130,22 +147,22 @@ def saved_classifier_scoring(
     They write to ``classifiers`` and ``scores`` in ``output_dir``.
     """
     folder = output_folder(spark, output_dir)
-    save_classifiers(inputs.clean(spark, data_dir), (folder / "classifiers").path)
+    save_classifiers(inputs.clean(spark, data_dir, measures), (folder / "classifiers").path)
     return score_exports(spark, (folder / "classifiers").path, data_dir, (folder / "scores").path)
 
 
 def save_classifiers(readings: DataFrame, model_dir: str) -> None:
     """Fit both classifiers on all clean ``readings``; they replace earlier ones in ``model_dir``.
 
-    A ``description`` beside them holds the features and the label's threshold. If the readings have
-    only one label, no model is saved.
+    They learn from whichever energy features the readings have. A ``description`` beside them holds
+    those and the label's threshold. If the readings have only one label, no model is saved.
     """
-    spark = readings.sparkSession
-    rows = scratch_table(readings.select("reading_id", "ts", *ENERGY.inputs))
+    spark, profile = readings.sparkSession, ENERGY.limited_to(readings.columns)
+    rows = scratch_table(readings.select("reading_id", "ts", *profile.inputs))
     (threshold,) = features.overall_mean(rows).first()
-    rows = features.labelled_features(rows, ENERGY, threshold)
-    estimators = classifiers.standard_classifiers(ENERGY.features)
-    description = [(list(estimators), ENERGY.features, threshold)]
+    rows = features.labelled_features(rows, profile, threshold)
+    estimators = classifiers.standard_classifiers(profile.features)
+    description = [(list(estimators), profile.features, threshold)]
     schema = "models array<string>, features array<string>, threshold double"
     with publish(spark, model_dir) as run:
         run.write("description", small_table(spark, description, schema))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from meterwise.columns import MEASURES
 from meterwise.operators import cleaning, features, series
 from meterwise.operators.enrichment import FeedRequest, carry_demand
-from meterwise.operators.features import FeatureProfile
+from meterwise.operators.features import ENERGY, FeatureProfile
 from meterwise.sources.exports import METER_IN_FILE_NAME, lines_of_folder, lines_of_uploads
 from meterwise.sources.feed import feed_rows, require_successful_response
 from meterwise.sources.storage import Location
@@ -53,9 +53,12 @@ def daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.daily_means(clean(spark, data_dir))
 
 
-def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The energy features and label of all clean readings, computed once."""
-    return features.training_table(clean(spark, data_dir).drop("meter_id"))
+def training_rows(
+    spark: SparkSession, data_dir: str, measures: Sequence[str] = MEASURES
+) -> DataFrame:
+    """The energy features and label of the readings that have all ``measures``, computed once."""
+    profile = ENERGY.limited_to(measures)
+    return features.training_table(clean(spark, data_dir, measures).drop("meter_id"), profile)
 
 
 def weather_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, FeatureProfile]:
