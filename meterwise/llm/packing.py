@@ -72,14 +72,27 @@ def pack_sequences(
     )
 
 
-def assemble_sequences(pieces: DataFrame) -> DataFrame:
-    """One row per sequence of :func:`pack_sequences`: ``doc_ids`` in order and unpadded ``ids``."""
+def assemble_sequences(pieces: DataFrame, pad_to: int = 0, pad_id: int = 0) -> DataFrame:
+    """One row per sequence of :func:`pack_sequences`, as a trainer reads it.
+
+    ``doc_ids`` are in order, and ``offsets`` tell where each begins, for masking attention between
+    documents. ``ids`` holds ``n_tokens`` real ids, then ``pad_id`` until there are ``pad_to``. A
+    longer sequence is never cut.
+    """
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda head, tail: F.concat(head, tail))
+    padding = np.array(pad_id, "<u4").tobytes()
+    n_bytes = (F.greatest("n_tokens", F.lit(pad_to)) * len(padding)).cast("int")
     return (
         pieces.groupBy("sequence_id")
-        .agg(in_order)
-        .select("sequence_id", F.col("pieces.doc_id").alias("doc_ids"), joined.alias("ids"))
+        .agg(in_order, F.sum("length").alias("n_tokens"))
+        .select(
+            "sequence_id",
+            F.col("pieces.doc_id").alias("doc_ids"),
+            F.col("pieces.offset").alias("offsets"),
+            "n_tokens",
+            F.rpad(joined, n_bytes, F.lit(padding)).alias("ids"),
+        )
     )
 
 

@@ -10,6 +10,7 @@ import pytest
 from meterwise.llm.bm25 import ShardIndex, TermStatistics
 from meterwise.llm.jobs import WORD_TOKENIZER
 from meterwise.llm.packing import assemble_sequences, pack_sequences, retrieval_order
+from meterwise.session import small_table
 from tests.llm.corpora import ODD_ROWS, documents, library_encoder, prose, vocabulary
 
 
@@ -57,6 +58,21 @@ def test_neighbours_in_a_sequence_share_their_topic(spark, encoder):
     assert Counter(len(row.ids) for row in sequences)[4 * 512] == len(sequences) - 1
 
 
+@pytest.mark.parametrize("pad_to, padding", [(4, [70_000]), (2, [])])
+def test_short_sequences_are_padded_and_long_ones_stay_whole(spark, pad_to, padding):
+    def packed(*ids: int) -> bytes:
+        return np.array(ids, "<u4").tobytes()
+
+    rows = [(0, 1, 3, 7, packed(5, 6, 2)), (0, 0, 1, None, packed(2))]
+    rows += [(1, 0, 3, 8, packed(9, 9, 2))]
+    schema = "sequence_id long, offset long, length long, doc_id long, ids binary"
+    sequences = assemble_sequences(small_table(spark, rows, schema), pad_to, pad_id=70_000)
+    assert sorted(sequences.collect()) == [
+        (0, [None, 7], [0, 1], 4, packed(2, 5, 6, 2)),
+        (1, [8], [0], 3, packed(9, 9, 2, *padding)),
+    ]
+
+
 def test_the_document_that_overflows_seeds_the_next_window(spark):
     texts = ["ant bee", "yak", "bee fox", "fox owl", "ant bee cow", "owl"]
     index = ShardIndex(pa.array(texts), TermStatistics.of(documents(spark, enumerate(texts))))
