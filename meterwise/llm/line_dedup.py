@@ -5,21 +5,20 @@ DataFrame functions only. The prefix, length and positional filters are those of
 follow Wang et al. (2012), and the bitmap bound Sandes et al. (2017). No filter loses a match.
 """
 
-import zlib
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterwise.llm.corpus import id_and_text, store
-from meterwise.session import small_table
 from meterwise.sources.storage import broadcast_if_small, cached
 
 # Words are counted in this many hash slots. Any fixed order of the words gives the same result, so
 # words that share a slot cost only some candidates, and the table has one size for every corpus.
 _RARITY_SLOTS = 2**20
-# A checksum is Spark's cheapest way from a byte to a number, so counts are coded in this order.
-_BY_CHECKSUM = sorted(range(256), key=lambda byte: zlib.crc32(bytes([byte])))
+# A word is sorted as one number: the level of its count, then so many bits of its hash.
+_HASH_BITS = 31
+_N_LEVELS = 128
 # A prefix grows by one word, which candidates must then share too, per so many words of its line.
 _WORDS_PER_EXTRA = 64
 # A posting list of up to this many lines has too few pairs to be worth thinning first.
@@ -111,28 +110,30 @@ def _slot(word: Column) -> Column:
     return word.bitwiseAND(_RARITY_SLOTS - 1).cast("int")
 
 
-def _rarity_table(lines: DataFrame) -> bytes:
-    """One byte per hash slot, whose CRC-32 grows with the number of lines that use the slot."""
-    blocks = (
+def _rarity_table(lines: DataFrame) -> DataFrame:
+    """One row with an array of a level per hash slot, which grows with the lines that use it.
+
+    Every slot is counted once more, so that the array has no gaps. Levels are stored as the high
+    bits of a sort key.
+    """
+    every_slot = lines.sparkSession.range(_RARITY_SLOTS)
+    level = F.floor(2 * F.log2(F.count("*")))
+    entries = (
         lines.select(F.explode_outer("words").alias("word"))
+        .union(every_slot)
         .groupBy(_slot(F.col("word")).alias("slot"))
-        .agg(F.floor(2 * F.log2(F.count("*"))).alias("level"))
-        .groupBy(F.shiftright("slot", 8))
-        .agg(F.collect_list(256 * F.col("slot") + F.col("level")))
+        .agg((F.col("slot") * _N_LEVELS + level).alias("entry"))
     )
-    table = bytearray(_RARITY_SLOTS)
-    for _, entries in blocks.collect():
-        for entry in entries:
-            slot, level = divmod(entry, 256)
-            table[slot - 1] = _BY_CHECKSUM[level]
-    return bytes(table)
+    by_slot = F.sort_array(F.collect_list("entry"))
+    levels = F.transform(by_slot, lambda entry: F.shiftleft(entry % _N_LEVELS, _HASH_BITS))
+    return store(entries.agg(levels.alias("levels")))
 
 
 def _extra_words(size: Column) -> Column:
     return F.floor(size / _WORDS_PER_EXTRA)
 
 
-def _distinct_summaries(lines: DataFrame, rarity_table: bytes, ratio: Fraction) -> DataFrame:
+def _distinct_summaries(lines: DataFrame, rarity_table: DataFrame, ratio: Fraction) -> DataFrame:
     """The first of all equal lines, with its ``size``, parity ``bitmap`` and ``prefix``.
 
     The prefix holds 31 bits of each word's hash; words that share them can only add candidates.
@@ -140,8 +141,9 @@ def _distinct_summaries(lines: DataFrame, rarity_table: bytes, ratio: Fraction)
 
     def sort_keys(rarities: Column) -> Column:
         def rarest_first(word: Column) -> Column:
-            rarity = F.crc32(F.substring(rarities, _slot(word), F.lit(1)))
-            return F.shiftleft(rarity, 31).bitwiseOR(F.shiftrightunsigned(word, 33))
+            # Keys that cannot be null are sorted as plain numbers, which is much faster.
+            level = F.coalesce(rarities[_slot(word)], F.lit(0))
+            return level.bitwiseOR(F.shiftrightunsigned(word, 64 - _HASH_BITS))
 
         return F.transform("words", rarest_first)
 
@@ -150,17 +152,15 @@ def _distinct_summaries(lines: DataFrame, rarity_table: bytes, ratio: Fraction)
 
     size = F.size("words").cast("long")
     spare = F.floor(size * (ratio.denominator - ratio.numerator) / ratio.denominator)
-    # From a table that cannot be null come keys that cannot be, which are sorted as plain numbers.
-    keys = F.transform(F.array(F.coalesce("rarities", F.lit(b""))), sort_keys)[0]
+    keys = F.transform(F.array("rarities"), sort_keys)[0]
     prefix = F.slice(F.sort_array(keys), 1, (spare + 1 + _extra_words(size)).cast("int"))
     bitmap = F.aggregate("words", F.lit(0).cast("long"), flip_bit)
     digest = [F.xxhash64(F.lit(half), "words").alias(half) for half in ("high", "low")]
     # Spark keeps only the first row of such a window in each task, before the shuffle.
     copy_number = F.row_number().over(Window.partitionBy("high", "low").orderBy(*_LINE))
     # As a subquery the table stays out of the plan's text, of which Spark keeps many copies.
-    rarities = small_table(lines.sparkSession, [[rarity_table]], "rarities binary").scalar()
     return (
-        lines.withColumn("rarities", rarities)
+        lines.withColumn("rarities", rarity_table.scalar())
         .select(*_LINE, *digest, size.alias("size"), bitmap.alias("bitmap"), prefix.alias("prefix"))
         .withColumn("copy", copy_number)
         .where(F.col("copy") == 1)
