@@ -113,16 +113,17 @@ def _slot(word: Column) -> Column:
 def _rarity_table(lines: DataFrame) -> DataFrame:
     """One row with an array of a level per hash slot, which grows with the lines that use it.
 
-    Every slot is counted once more, so that the array has no gaps. Levels are stored as the high
-    bits of a sort key.
+    Unused slots get level 0, so that the array has no gaps. Levels are stored as the high bits of a
+    sort key.
     """
-    every_slot = lines.sparkSession.range(_RARITY_SLOTS)
-    level = F.floor(2 * F.log2(F.count("*")))
+    every_slot = lines.sparkSession.range(_RARITY_SLOTS).withColumn("level", F.lit(0))
     entries = (
         lines.select(F.explode_outer("words").alias("word"))
-        .union(every_slot)
         .groupBy(_slot(F.col("word")).alias("slot"))
-        .agg((F.col("slot") * _N_LEVELS + level).alias("entry"))
+        .agg(F.floor(2 * F.log2(F.count("*"))).alias("level"))
+        .union(every_slot)
+        .groupBy("slot")
+        .agg((F.col("slot") * _N_LEVELS + F.max("level")).alias("entry"))
     )
     by_slot = F.sort_array(F.collect_list("entry"))
     levels = F.transform(by_slot, lambda entry: F.shiftleft(entry % _N_LEVELS, _HASH_BITS))
