@@ -41,7 +41,7 @@ def assembler(features: Sequence[str]) -> VectorAssembler:
 
 
 def in_stable_layout(
-    rows: DataFrame, features: Sequence[str], label: str, n_trees: int, n_folds: int = 1
+    rows: DataFrame, features: Sequence[str], label: str, n_trees: int
 ) -> DataFrame:
     """Spread rows over tasks for growing trees, in a layout that depends on content alone.
 
@@ -51,16 +51,15 @@ def in_stable_layout(
     the processor's cache.
 
     Every task ships a histogram per open node, so a small table gets no more tasks than growing
-    ``n_trees`` on it is worth. With ``n_folds``, whose fits run side by side and share the cores,
-    each partition holds one ``fold`` after the other.
+    ``n_trees`` on it is worth.
     """
     pulls = (F.try_divide(F.covar_pop(name, label), F.stddev_pop(name)) for name in features)
     n_rows, *strengths = rows.agg(F.count("*"), *(F.round(F.abs(p), 6) for p in pulls)).first()
     strength = {name: value or 0.0 for name, value in zip(features, strengths)}
-    leading = (["fold"] if n_folds > 1 else []) + sorted(features, key=strength.get, reverse=True)
+    leading = sorted(features, key=strength.get, reverse=True)
     order = list(dict.fromkeys([*leading, *rows.columns]))
 
-    worthwhile = min(1 + n_rows * n_trees // _TREE_ROWS_PER_TASK, math.ceil(_FIRST_TASKS / n_folds))
+    worthwhile = min(1 + n_rows * n_trees // _TREE_ROWS_PER_TASK, _FIRST_TASKS)
     n_tasks = max(worthwhile, math.ceil(n_rows / _FULL_TASK_ROWS))
     return rows.repartition(n_tasks, *rows.columns).sortWithinPartitions(*order)
 
@@ -99,13 +98,10 @@ class TreeEstimator(ColumnEstimator):
     maxDepth = param("maxDepth", "the greatest depth of a tree")
     seed = param("seed", "the random seed")
 
-    def _fit_with(
-        self, learner: Predictor, rows: DataFrame, laid_out: bool = False
-    ) -> PipelineModel:
+    def _fit_with(self, learner: Predictor, rows: DataFrame) -> PipelineModel:
         """Fit one of Spark's own tree learners, behind a stage that packs its feature vector."""
         features, label = self.getInputCols(), self.getLabelCol()
-        if not laid_out:
-            rows = in_stable_layout(rows, features, label, self.getOrDefault("numTrees"))
+        rows = in_stable_layout(rows, features, label, self.getOrDefault("numTrees"))
         packing = assembler(features)
         return PipelineModel([packing, learner.setLabelCol(label).fit(packing.transform(rows))])
 

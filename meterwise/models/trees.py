@@ -1,4 +1,4 @@
-"""Regression trees and forests: grown by Spark ML, then kept as a table of nodes.
+"""Regression trees and forests: grown on histograms, and kept as a table of nodes.
 
 The table form adds two things. Trees can be cut back by the least rows needed to split a node,
 which Spark's trees have no setting for. And since cutting back a greedy tree gives exactly the tree
@@ -10,7 +10,6 @@ A node table is a pandas frame whose size is set by depth and tree count, never
 """
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from dataclasses import replace
 
 import numpy as np
 import pandas as pd
@@ -20,10 +19,10 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterwise.models.base import FoldedData, TableModel, TreeEstimator, in_stable_layout, param
+from meterwise.models.base import FoldedData, TableModel, TreeEstimator, param
+from meterwise.models.forest_growth import Growth, grow_forest
 from meterwise.operators.splits import fold_sides
 from meterwise.session import SEED, side_by_side
-from meterwise.sources.storage import checkpoint, scratch_path
 
 _NODE_COLUMNS = ["tree", "level", "feature", "threshold", "left", "right", "value"]
 
@@ -108,7 +107,7 @@ class ForestRegressor(TreeEstimator):
 
     minSplitRows = param("minSplitRows", "the least rows that a node needs to be split")
     minLeafRows = param("minLeafRows", "the least rows in a leaf")
-    maxBins = param("maxBins", "the most thresholds tried per feature, plus one")
+    maxBins = param("maxBins", "the most thresholds tried per feature, plus one; up to 256")
     defaults = {
         "numTrees": 50,
         "maxDepth": 10,
@@ -118,10 +117,11 @@ class ForestRegressor(TreeEstimator):
         "seed": SEED,
     }
 
-    def grow(self, rows: DataFrame, laid_out: bool = False) -> PipelineModel:
+    def grow(self, rows: DataFrame) -> PipelineModel:
         """Spark's own model for these settings, ``minSplitRows`` aside.
 
-        A single tree is not bootstrapped. Rows already ``laid_out`` are not shuffled again.
+        A single tree is not bootstrapped. Spark stores figures for every row and tree, so a large
+        forest is better grown by ``fit``.
         """
         settings = self.settings()
         forest = RandomForestRegressor(
@@ -131,25 +131,20 @@ class ForestRegressor(TreeEstimator):
             minInstancesPerNode=settings["minLeafRows"],
             **{name: settings[name] for name in ("numTrees", "maxDepth", "maxBins", "seed")},
         )
-        return self._fit_with(forest, rows, laid_out)
-
-    def grow_nodes(self, rows: DataFrame, laid_out: bool = False) -> pd.DataFrame:
-        """The nodes of :meth:`grow`, each with its mean label, ``n_rows`` and split ``gain``."""
-        path = scratch_path(rows.sparkSession)
-        self.grow(rows, laid_out).stages[-1].save(path)
-        saved = rows.sparkSession.read.parquet(f"{path}/data").select("treeID", "nodeData.*")
-        nodes = saved.selectExpr(
-            "treeID AS tree",
-            "id",
-            "greatest(split.featureIndex, 0) AS feature",
-            "coalesce(get(split.leftCategoriesOrThreshold, 0), 0) AS threshold",
-            "greatest(leftChild - id, 0) AS left",
-            "greatest(rightChild - id, 0) AS right",
-            "prediction AS value",
-            "rawCount AS n_rows",
-            "gain",
+        return self._fit_with(forest, rows)
+
+    def grow_nodes(self, rows: DataFrame) -> pd.DataFrame:
+        """The nodes before :meth:`cut_back`, each with its mean label and ``n_rows``."""
+        features, settings = self.getInputCols(), self.settings()
+        growth = Growth(
+            n_trees=settings["numTrees"],
+            max_depth=settings["maxDepth"],
+            features_per_split=len(features),
+            seed=settings["seed"],
+            max_bins=settings["maxBins"],
+            min_leaf_rows=settings["minLeafRows"],
         )
-        return _linked(nodes.toArrow().to_pandas().sort_values(["tree", "id"], ignore_index=True))
+        return grow_forest(rows, features, self.getLabelCol(), growth)
 
     def cut_back(self, grown: pd.DataFrame) -> pd.DataFrame:
         """The node table for these settings, out of a forest at least as large and as deep."""
@@ -161,12 +156,11 @@ class ForestRegressor(TreeEstimator):
         return nodes.assign(
             left=np.where(stops, nodes.index, nodes["left"]),
             right=np.where(stops, nodes.index, nodes["right"]),
-            value=nodes["value"] / settings["numTrees"],
         )
 
-    def _fit(self, dataset: DataFrame) -> TreeEnsembleModel:
-        nodes = self.cut_back(self.grow_nodes(dataset))
-        return TreeEnsembleModel.of(dataset.sparkSession, nodes, self.getInputCols())
+    def _fit(self, dataset: DataFrame) -> ForestModel:
+        nodes, n_trees = self.cut_back(self.grow_nodes(dataset)), self.getOrDefault("numTrees")
+        return ForestModel.of(dataset.sparkSession, nodes, self.getInputCols(), numTrees=n_trees)
 
 
 class TreeRegressor(ForestRegressor):
@@ -181,9 +175,6 @@ class ForestValidator:
     def __init__(self, data: FoldedData, grid: Mapping[str, Sequence]):
         self._data = data
         self._largest = {name: max(grid[name]) for name in ("numTrees", "maxDepth") if name in grid}
-        n_trees = self._largest.get("numTrees", 1)
-        by_fold = in_stable_layout(data.rows, data.features, data.label, n_trees, data.n_folds)
-        self._rows = checkpoint(by_fold.select("fold", data.label, *data.features))
         self._grown = {}
 
     def fold_errors(self, candidates: Sequence[ForestRegressor]) -> list[list[float]]:
@@ -192,31 +183,21 @@ class ForestValidator:
 
         def nodes_of(trial: int, fold: int) -> pd.DataFrame:
             candidate = candidates[trial]
-            return candidate.cut_back(grown[candidate.getOrDefault("minLeafRows"), fold].value)
+            nodes = candidate.cut_back(grown[candidate.getOrDefault("minLeafRows"), fold].value)
+            return nodes.assign(value=nodes["value"] / candidate.getOrDefault("numTrees"))
 
-        return held_out_errors(replace(self._data, rows=self._rows), len(candidates), nodes_of)
+        return held_out_errors(self._data, len(candidates), nodes_of)
 
     def _grow_missing(self, candidates: Sequence[ForestRegressor]) -> None:
         """Only the least rows per leaf changes which splits are chosen, so only it costs a fit."""
-        spark = self._rows.sparkSession
+        spark = self._data.rows.sparkSession
         by_leaf = {candidate.getOrDefault("minLeafRows"): candidate for candidate in candidates}
         folds = range(self._data.n_folds)
         missing = [(leaf, f) for leaf in by_leaf for f in folds if (leaf, f) not in self._grown]
 
         def grow(key: tuple[int, int]):
-            candidate, (train, _) = by_leaf[key[0]], fold_sides(self._rows, key[1])
+            candidate, (train, _) = by_leaf[key[0]], fold_sides(self._data.rows, key[1])
             largest = candidate.copy({candidate.getParam(k): v for k, v in self._largest.items()})
-            return spark.sparkContext.broadcast(largest.grow_nodes(train, laid_out=True))
+            return spark.sparkContext.broadcast(largest.grow_nodes(train))
 
         self._grown.update(zip(missing, side_by_side(spark, grow, missing)))
-
-
-def _linked(nodes: pd.DataFrame) -> pd.DataFrame:
-    """Turn child offsets into row positions, and add each node's ``level``."""
-    left, right = ((nodes.index + nodes[side]).to_numpy() for side in ("left", "right"))
-    level = np.zeros(len(nodes), dtype=int)
-    frontier = np.flatnonzero(nodes["id"] == 0)
-    while len(parents := frontier[left[frontier] != frontier]):
-        frontier = np.append(left[parents], right[parents])
-        level[frontier] = level[parents[0]] + 1
-    return nodes.assign(left=left, right=right, level=level).drop(columns="id")

@@ -57,7 +57,7 @@ def decision_tree_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def random_forest_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out readings as predicted by a forest of 50 trees of depth 10."""
-    return _held_out(spark, data_dir, ForestRegressor(inputCols=ENERGY.features).grow)
+    return _held_out(spark, data_dir, ForestRegressor(inputCols=ENERGY.features).fit)
 
 
 def boosted_regression(spark: SparkSession, data_dir: str) -> DataFrame:
