@@ -1,7 +1,8 @@
 """Regular time series from irregular readings.
 
-A series has at most one row per time bucket, so its length is bounded by the calendar and not by
-the number of readings. That is what makes a plain window per meter safe in this module.
+A series of days has at most one row for each, so its length is bounded by the calendar and not by
+the number of readings. That is what makes a plain window per meter safe for it. Finer buckets can
+be as many as the readings, so they are never gathered by meter.
 """
 
 import math
@@ -15,6 +16,10 @@ from meterwise.columns import METER, POWER
 from meterwise.functions.clock import DAY, HOUR, MINUTE, date_of, floor_time, timestamp_on
 from meterwise.functions.numeric import clamp, mean
 from meterwise.operators.splits import TEST_SHARE, exact
+from meterwise.sources.storage import broadcast_if_small, scratch_table
+
+# A task adds up the buckets of about this many readings, if they are finer than days.
+TASK_ROWS = 250_000
 
 # Frequencies are spelled as in pandas: a multiple of one of these units, 'W' or 'ME'.
 _UNIT_SECONDS = {"min": MINUTE, "h": HOUR, "D": DAY}
@@ -48,20 +53,19 @@ def resample(
     Empty buckets have no row.
     """
     widths = [_width(freq) for freq in freqs]
-    slots = (
-        readings.where(F.col(column).isNotNull())
-        .groupBy(*keys, floor_time("ts", math.gcd(DAY, *widths)).alias("slot"))
-        .agg(
-            F.count("*").alias("n"),
-            F.sum(column).alias("total"),
-            F.min(column).alias("least"),
-            F.max(column).alias("greatest"),
-        )
+    slot_width = math.gcd(DAY, *widths)
+    values = readings.where(F.col(column).isNotNull()).select(
+        *keys, floor_time("ts", slot_width).alias("slot"), F.col(column).alias("_value")
     )
     # A width that divides a day lines up with every midnight, so it needs no origin of its own.
-    first_midnight = floor_time(F.min("slot").over(Window.partitionBy(*keys)), DAY)
-    aligned = all(DAY % width == 0 for width in widths)
-    slots = slots.withColumn("origin", F.lit(0) if aligned else F.unix_seconds(first_midnight))
+    if all(DAY % width == 0 for width in widths):
+        slots = _slot_totals(values, keys).withColumn("origin", F.lit(0))
+    elif slot_width == DAY:
+        first_day = F.min("slot").over(Window.partitionBy(*keys))
+        slots = _slot_totals(values, keys).withColumn("origin", F.unix_seconds(first_day))
+    else:
+        alone = {name: F.col("_value") for name in ("total", "least", "greatest")}
+        slots = _spread_with_origins(values, keys).withColumns({"n": F.lit(1), **alone})
     buckets = [F.struct(F.lit(freq).alias("freq"), _bucket(freq).alias("bucket")) for freq in freqs]
     average = clamp(F.sum("total") / F.sum("n"), F.min("least"), F.max("greatest"))
     return (
@@ -117,6 +121,35 @@ def has_whole_days(freq: str) -> bool:
     return _width(freq) % DAY == 0
 
 
+def _slot_totals(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return values.groupBy(*keys, "slot").agg(
+        F.count("*").alias("n"),
+        F.sum("_value").alias("total"),
+        F.min("_value").alias("least"),
+        F.max("_value").alias("greatest"),
+    )
+
+
+def _spread_with_origins(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The values with their key's first midnight as ``origin``, in tasks of a bounded size.
+
+    A key's day stays together within each input split, so that its buckets are reduced before they
+    are shuffled, while a crowded day is still shared among tasks.
+    """
+    values = scratch_table(values)
+    series = F.struct(F.lit(0), *keys)
+    first_midnight = F.unix_seconds(floor_time(F.min("slot"), DAY)).alias("origin")
+    origins = values.groupBy(*keys).agg(first_midnight).select(series.alias("_series"), "origin")
+    n_tasks = 2 + values.count() // TASK_ROWS
+    return (
+        values.withColumns({"_split": F.spark_partition_id(), "_series": series})
+        .join(broadcast_if_small(origins), "_series")
+        .drop("_series")
+        .repartition(n_tasks, *keys, date_of("slot"), "_split")
+        .drop("_split")
+    )
+
+
 def _width(freq: str) -> int:
     """The seconds in a bucket; weeks and months count as the whole days they are made of."""
     if freq in _CLOSING_DAY:
