@@ -40,7 +40,7 @@ def latest_demand(feed: DataFrame) -> DataFrame:
 
 def upsert_readings(table: StoredTable, batch: str, readings: DataFrame) -> None:
     """Merge clean readings into a table of current readings."""
-    table.merge(batch, readings, lambda stored, new: latest_readings(stored.unionByName(new)))
+    table.upsert(batch, readings, [*METER, "ts"], latest_readings)
 
 
 def upsert_demand(table: StoredTable, batch: str, feed: DataFrame) -> None:

@@ -2,13 +2,14 @@
 
 import json
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
 from meterwise.functions.clock import day_number
+from meterwise.session import SEED
 from meterwise.sources.storage import Location, cached
 
 _PARTITION = "first_day"
@@ -16,6 +17,10 @@ _WIDEST_PARTITION_DAYS = 64
 _SMALL_SPLITS = 8
 # Appends leave a partition in at most this many folders.
 MAX_PIECES = 32
+# A task that compares new rows with stored ones gets about this many of them.
+RANGE_ROWS = 250_000
+# A key that would fill such a task shows about this often in the sample that looks for it.
+_CROWD_SAMPLE = 100
 
 # The folders that make up each partition.
 Layout = dict[str, list[str]]
@@ -99,13 +104,24 @@ class StoredTable:
         self, batch: str, updates: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
     ) -> None:
         """Replace the partitions that ``updates`` touch by ``combine(stored rows, updates)``."""
-        if self.has_batch(batch):
-            return
-        with cached(updates):
-            touched = self._partitions_of(updates)
-            written = self._write(combine(self._read_partitions(touched), updates))
-        kept = {part: folders for part, folders in self._layout.items() if part not in touched}
-        self._commit(batch, kept | written, written)
+        self._replace(batch, updates, lambda stored: self._write(combine(stored, updates)))
+
+    def upsert(
+        self,
+        batch: str,
+        updates: DataFrame,
+        keys: Sequence[str],
+        reduce: Callable[[DataFrame], DataFrame],
+    ) -> None:
+        """Like :meth:`merge`, where ``reduce`` leaves one row of all those with the same ``keys``.
+
+        The keys must include the time column. Rows are shuffled once, to be reduced and written.
+        """
+
+        def write(stored: DataFrame) -> Layout:
+            return self._write_as_spread(self._reduced(stored, updates, keys, reduce))
+
+        self._replace(batch, updates, write)
 
     def superseded_paths(self) -> list[str]:
         """Folders that the current table no longer uses, for a retention job to remove."""
@@ -117,6 +133,39 @@ class StoredTable:
         }
         return sorted(present - set(self._paths(self._layout)))
 
+    def _replace(
+        self, batch: str, updates: DataFrame, write: Callable[[DataFrame], Layout]
+    ) -> None:
+        if self.has_batch(batch):
+            return
+        with cached(updates):
+            touched = self._partitions_of(updates)
+            written = write(self._read_partitions(touched))
+        kept = {part: folders for part, folders in self._layout.items() if part not in touched}
+        self._commit(batch, kept | written, written)
+
+    def _reduced(
+        self,
+        stored: DataFrame,
+        new: DataFrame,
+        keys: Sequence[str],
+        reduce: Callable[[DataFrame], DataFrame],
+    ) -> DataFrame:
+        """Stored and new rows, reduced in ranges of time that suit writing them as well.
+
+        A range cannot divide a key, so the few keys that would crowd one are reduced beforehand.
+        """
+        n_ranges = 1 + stored.unionByName(new).count() // RANGE_ROWS
+        if n_ranges > 1:
+            key, share = F.xxhash64(*keys), min(1.0, _CROWD_SAMPLE / RANGE_ROWS)
+            sizes = new.sample(share, SEED).groupBy(key.alias("key")).count()
+            crowded = sizes.where(F.col("count") > share * RANGE_ROWS).collect()
+            if crowded:
+                is_crowded = key.isin([row.key for row in crowded])
+                new = new.where(~is_crowded).unionByName(reduce(new.where(is_crowded)))
+        time_first = sorted(keys, key=lambda name: name != self._time_column)
+        return reduce(stored.unionByName(new).repartitionByRange(n_ranges, *time_first))
+
     def _partition(self) -> Column:
         if self._time_column is None:
             return F.lit("any")
@@ -144,10 +193,14 @@ class StoredTable:
         return self._read({part: self._layout[part] for part in stored})
 
     def _write(self, rows: DataFrame) -> Layout:
+        partitioned = rows.select(*self._schema.names, self._partition().alias(_PARTITION))
+        return self._write_as_spread(partitioned.hint("rebalance", _PARTITION))
+
+    def _write_as_spread(self, rows: DataFrame) -> Layout:
         name = uuid.uuid4().hex
         target = self._folder / "data" / name
         partitioned = rows.select(*self._schema.names, self._partition().alias(_PARTITION))
-        partitioned.hint("rebalance", _PARTITION).write.partitionBy(_PARTITION).parquet(target.path)
+        partitioned.write.partitionBy(_PARTITION).parquet(target.path)
         return {part: [name] for part in _partition_names(target)}
 
     def _compacted(self) -> Layout:
