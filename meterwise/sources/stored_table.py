@@ -88,17 +88,27 @@ class StoredTable:
     def append(self, batch: str, rows: DataFrame) -> DataFrame:
         """Add ``rows``. Returns what this batch added, now or when it was first applied."""
         if not self.has_batch(batch):
-            layout, written = self._compacted(), self._write(rows)
-            grown = {part: layout.get(part, []) + folders for part, folders in written.items()}
-            self._commit(batch, layout | grown, written)
+            self._add(batch, self._write(rows))
         return self._read(self._read_commit(batch)["written"])
 
     def append_new(self, batch: str, rows: DataFrame) -> DataFrame:
         """Like :meth:`append` for null-free rows, leaving out repeats and rows already stored."""
-        with cached(rows.distinct()) as distinct:
-            return self.append(
-                batch, distinct.join(self.read_around(distinct), distinct.columns, "left_anti")
-            )
+        if self.has_batch(batch):
+            return self._read(self._read_commit(batch)["written"])
+        columns = self._schema.names
+        keys = [name for name in (self._time_column, "_digest") if name]
+
+        def marked(side: DataFrame, is_stored: bool) -> DataFrame:
+            return side.withColumns({"_digest": F.hash(*columns), "_is_stored": F.lit(is_stored)})
+
+        def once(copies: DataFrame) -> DataFrame:
+            return copies.groupBy(*columns, "_digest").agg(F.max("_is_stored").alias("_is_stored"))
+
+        with cached(rows.select(columns)) as new:
+            stored = marked(self.read_around(new), True)
+            distinct = self._reduced(stored, marked(new, False), keys, once)
+            self._add(batch, self._write_as_spread(distinct.where(~F.col("_is_stored"))))
+        return self._read(self._read_commit(batch)["written"])
 
     def merge(
         self, batch: str, updates: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
@@ -133,6 +143,11 @@ class StoredTable:
         }
         return sorted(present - set(self._paths(self._layout)))
 
+    def _add(self, batch: str, written: Layout) -> None:
+        layout = self._compacted()
+        grown = {part: layout.get(part, []) + folders for part, folders in written.items()}
+        self._commit(batch, layout | grown, written)
+
     def _replace(
         self, batch: str, updates: DataFrame, write: Callable[[DataFrame], Layout]
     ) -> None:

@@ -32,3 +32,15 @@ def test_an_upsert_shuffles_its_rows_once(spark, tmp_path, readings, monkeypatch
     monkeypatch.setattr(stored_table, "RANGE_ROWS", 100)
     upsert_readings(table, "c", readings.where("reading_id > 300"))
     assert_same_rows(table.read(), latest_readings(readings))
+
+
+def test_new_rows_are_told_from_stored_ones_in_one_shuffle(spark, tmp_path, readings, monkeypatch):
+    rows = readings.selectExpr("meter_id", "ts", "IF(reading_id < 450, 0D, -0D) AS power")
+    table = StoredTable(Location(spark, str(tmp_path)), rows.schema, "ts")
+    table.append_new("a", rows.where("reading_id < 200"))
+    with executed_plans(spark) as plans:
+        table.append_new("b", rows.where("reading_id BETWEEN 100 AND 300"))
+    assert shuffles_before_writing(plans) == 1
+    monkeypatch.setattr(stored_table, "RANGE_ROWS", 100)
+    table.append_new("c", rows.where("reading_id > 300"))
+    assert_same_rows(table.read(), rows.distinct())
