@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from meterwise.functions.arrays import as_matrix, in_chunks
 from meterwise.models.boosting_steps import Binning
+from meterwise.models.routing import Router
 from meterwise.sources.storage import checkpoint, scratch_table
 
 BLOCK_CELLS = 2**16
@@ -37,8 +38,6 @@ _THRESHOLD_SAMPLE = 2**15
 # Cells of up to so many rows look their draws up among so many quantiles, which is much quicker.
 _TABLED_COUNTS = 16
 _QUANTILES = 2**14
-# On the first levels, testing all cells for each node is quicker than looking up each cell's node.
-_TOP_LEVELS = 4
 _ALL_LEFT = 255
 
 _SPLITS = (
@@ -71,16 +70,28 @@ class _Tree:
         self.n_rows, self.value = np.zeros(1), np.full(1, mean)
         self._open(np.zeros(1, np.intp))
 
+    def places(self) -> np.ndarray:
+        """Each node's place among the open ones, or -1."""
+        places = np.full(len(self.left), -1)
+        places[self.open] = np.arange(len(self.open))
+        return places
+
+    def children(self, first: int) -> np.ndarray:
+        """Each node's left and right child, if the root stands at the position ``first``."""
+        is_split = self.left != np.arange(len(self.left))
+        return first + np.column_stack([self.left, self.left + is_split])
+
     def add_to(
-        self, histograms: np.ndarray, bins: np.ndarray, amounts: np.ndarray, draws: np.ndarray
+        self,
+        histograms: np.ndarray,
+        bins: np.ndarray,
+        amounts: np.ndarray,
+        draws: np.ndarray,
+        places: np.ndarray,
     ) -> None:
         """Add a block's drawn cells to ``histograms``, shaped (choice, open node, bin)."""
-        n_cells, cells = bins.shape[1], np.flatnonzero(draws > 0)
-        places = np.full(len(self.left), -1)
-        places[self.open] = np.arange(len(self.open))
-        places = places.take(self._reached(bins, cells))
-        in_open = np.flatnonzero(places >= 0)
-        cells, places = cells.take(in_open), places.take(in_open)
+        n_cells, cells = bins.shape[1], np.flatnonzero((draws > 0) & (places >= 0))
+        places = places.take(cells)
         amounts, starts = amounts.take(cells) * draws.take(cells), places * histograms.shape[2]
         for histogram, features in zip(histograms, self.choices.T):
             if (features == features[0]).all():
@@ -112,15 +123,15 @@ class _Tree:
 
     def nodes(self, thresholds: np.ndarray, first: int) -> pd.DataFrame:
         """The tree as a part of a node table that begins at the position ``first``."""
-        is_split = self.left != np.arange(len(self.left))
+        left, right = self.children(first).T
         return pd.DataFrame(
             {
                 "tree": self.number,
                 "level": self.level,
                 "feature": self.feature,
                 "threshold": thresholds[self.feature, self.last_left],
-                "left": first + self.left,
-                "right": first + self.left + is_split,
+                "left": left,
+                "right": right,
                 "value": self.value,
                 "n_rows": self.n_rows,
             }
@@ -131,17 +142,6 @@ class _Tree:
         shuffled = random.random((len(nodes), self._width)).argsort()
         self.open, self.choices = nodes, np.sort(shuffled[:, : self._growth.features_per_split])
 
-    def _reached(self, bins: np.ndarray, cells: np.ndarray) -> np.ndarray:
-        at = np.zeros(bins.shape[1], np.uint8)
-        for node, left in enumerate(self.left[self.level < _TOP_LEVELS].tolist()):
-            if left != node:
-                goes_right = (bins[self.feature[node]] > self.last_left[node]).view(np.uint8)
-                at += (at == node).view(np.uint8) * (goes_right + (left - node))
-        at, starts = at.take(cells).astype(np.intp), self.feature * bins.shape[1]
-        for _ in range(_TOP_LEVELS, self.level[-1]):
-            at = self.left.take(at) + (bins.take(starts.take(at) + cells) > self.last_left.take(at))
-        return at
-
 
 def grow_forest(
     rows: DataFrame, features: Sequence[str], label: str, growth: Growth
@@ -233,14 +233,15 @@ def _best_splits(
     def histograms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = {number: np.zeros(shape, complex) for number, shape in shapes.items()}
         quantiles, task = _poisson_quantiles(), -1
+        router, places = _router(trees), np.concatenate([tree.places() for tree in trees])
         for row in in_chunks(batches, 1):
             task, block, bins, labels, counts = (column[0].as_py() for column in row.columns)
             counts, amounts = np.frombuffer(counts, np.int64), 1 + 1j * np.frombuffer(labels)
             bins = np.frombuffer(bins, np.uint8).reshape(-1, len(counts))
             seeds = [[growth.seed % 2**64, 1, tree.number, task, block] for tree in trees]
             samples = _bootstraps(counts, seeds, quantiles) if growth.n_trees > 1 else [counts]
-            for tree, draws in zip(trees, samples):
-                tree.add_to(totals[tree.number], bins, amounts, draws)
+            for tree, draws, leaves in zip(trees, samples, router.leaves(bins)):
+                tree.add_to(totals[tree.number], bins, amounts, draws, places.take(leaves))
         for number, total in totals.items():
             slots = np.flatnonzero(total.real > 0).astype(np.int32)
             filled = {"slots": [slots.tobytes()], "sums": [total.take(slots).tobytes()]}
@@ -260,6 +261,16 @@ def _best_splits(
     return by_tree.applyInArrow(choose, _SPLITS).toArrow().to_pandas()
 
 
+def _router(trees: Sequence[_Tree]) -> Router:
+    """Routes bins through the levels grown so far, with the trees' nodes numbered in a row."""
+    firsts = np.cumsum([0, *(len(tree.left) for tree in trees)])
+    parts = [
+        (tree.level, tree.feature, tree.last_left, tree.children(first))
+        for tree, first in zip(trees, firsts)
+    ]
+    return Router(*map(np.concatenate, zip(*parts)))
+
+
 def _best_of(histograms: np.ndarray, min_leaf_rows: int) -> dict[str, np.ndarray]:
     """Each node's best split. Where none gains anything, all rows go left."""
     _, n_nodes, n_bins = histograms.shape
