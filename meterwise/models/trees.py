@@ -22,28 +22,37 @@ from pyspark.sql import functions as F
 from meterwise.functions.arrays import in_chunks
 from meterwise.models.base import FoldedData, TableModel, TreeEstimator, param
 from meterwise.models.forest_growth import Growth, grow_forest
+from meterwise.models.routing import Router
 from meterwise.operators.splits import fold_sides
 from meterwise.session import SEED, side_by_side
 
 _NODE_COLUMNS = ["tree", "level", "feature", "threshold", "left", "right", "value"]
 # Node tables are made ready once for so many held-out rows, whatever the size of Arrow's batches.
 _SCORED_ROWS = 2**17
+# So many rows go down the trees together, which keeps them in the processor's cache.
+_ROUTED_ROWS = 2**15
+
+
+def predictor(nodes: pd.DataFrame) -> Callable[[np.ndarray], np.ndarray]:
+    """:func:`predict` for one node table, which is made ready once for any number of calls."""
+    splits = (nodes[name].to_numpy() for name in ("level", "feature", "threshold"))
+    router = Router(*splits, nodes[["left", "right"]].to_numpy(dtype=np.intp))
+    value = nodes["value"].to_numpy()
+
+    def leaf_sums(x: np.ndarray) -> np.ndarray:
+        total = np.zeros(len(x))
+        for start in range(0, len(x), _ROUTED_ROWS):
+            rows = slice(start, start + _ROUTED_ROWS)
+            for leaves in router.leaves(np.ascontiguousarray(x[rows].T)):
+                total[rows] += value.take(leaves)
+        return total
+
+    return leaf_sums
 
 
 def predict(nodes: pd.DataFrame, x: np.ndarray) -> np.ndarray:
     """The prediction of a node table for each row of ``x``."""
-    feature, threshold, value = (nodes[c].to_numpy() for c in ("feature", "threshold", "value"))
-    children = nodes[["left", "right"]].to_numpy(dtype=np.intp).ravel()
-    splits = nodes[nodes["left"] != nodes["right"]]
-    depth = splits["level"].max() + 1 if len(splits) else 0
-    cells, row_starts = np.ravel(x), np.arange(len(x)) * x.shape[1]
-    total = np.zeros(len(x))
-    for root in np.flatnonzero(nodes["level"] == 0):
-        at = np.full(len(x), root)
-        for _ in range(depth):
-            at = children[2 * at + (cells[row_starts + feature[at]] > threshold[at])]
-        total += value[at]
-    return total
+    return predictor(nodes)(x)
 
 
 def held_out_errors(
@@ -55,7 +64,7 @@ def held_out_errors(
     def squared_errors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in in_chunks(batches, _SCORED_ROWS):
             for fold, rows in chunk.to_pandas().groupby("fold"):
-                x, y = np.ascontiguousarray(rows[features], float), rows[label].to_numpy()
+                x, y = rows[features].to_numpy(dtype=float), rows[label].to_numpy()
                 sums = [np.sum((predict(nodes_of(n, fold), x) - y) ** 2) for n in range(n_trials)]
                 found = {"trial": range(n_trials), "fold": int(fold), "n": len(y), "sse": sums}
                 yield pa.RecordBatch.from_pandas(pd.DataFrame(found))
@@ -84,11 +93,11 @@ class TreeEnsembleModel(TableModel):
         return dataset.withColumn(self.getPredictionCol(), self._leaf_sum())
 
     def _leaf_sum(self) -> Column:
-        nodes = self.table.toArrow().sort_by("node").to_pandas()
+        leaf_sums = predictor(self.table.toArrow().sort_by("node").to_pandas())
 
         @F.pandas_udf("double")
         def prediction(features: pd.DataFrame) -> pd.Series:
-            return pd.Series(predict(nodes, features.to_numpy(dtype=float)))
+            return pd.Series(leaf_sums(features.to_numpy(dtype=float)))
 
         # Otherwise Spark would copy the call into each later filter, and walk the trees again.
         return prediction.asNondeterministic()(F.struct(*self.getInputCols()))
