Hold a bounded share of meter_describe in each task

Symptom: A task of meter_describe held up to 201 MB for 5.7 million readings, and more as the table grew, so large tables spilled.
Evidence: Values repeat little within a meter. The 11.0 million value counts were built in one hash table per input split, then shuffled twice and sorted in a fixed number of tasks.
Fix: Shuffle the parsed readings once by meter, to tasks whose number grows with the table, and count and rank them there. Crowded meters are still counted before their shuffle.
Effect: at 1 GB of input CPU 1570 -> 1053 s, shuffle 4.53 -> 1.36 GB, spill 1.40 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 74 -> 33 s, peak JVM execution memory of a task 839 -> 353 MB; at 6 GB of input CPU 7845 -> 4772 s, shuffle 31.47 -> 7.88 GB, spill 8.60 -> 0.00 GB, read 2.81 -> 2.81 GB, longest task 66 -> 32 s, peak JVM execution memory of a task 839 -> 537 MB; with hot keys, at 1 GB of input CPU 1640 -> 952 s, shuffle 4.02 -> 1.13 GB, spill 1.13 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 109 -> 31 s, peak JVM execution memory of a task 839 -> 303 MB.

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterwise.functions.numeric import TOLERANCE, clamp, is_finite, mean
-from meterwise.operators.ordering import with_running
+from meterwise.operators.ordering import in_whole_groups, with_running
 from meterwise.sources.storage import checkpoint
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -24,10 +24,17 @@ DENSITY_POINTS = 200
 _LEAST_DENSITY = 1e-12
 # This many bandwidths away a Gaussian kernel is exactly 0 in double precision.
 _KERNEL_REACH = 39
+# A task that summarizes whole groups gets about this many cells, all of which may be distinct.
+_TASK_CELLS = 500_000
 
 
-def value_counts(rows: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
-    """The ``weight`` (number of rows) of each ``value`` of each ``variable``, null included."""
+def value_counts(
+    rows: DataFrame, columns: Sequence[str], keys: Sequence[str] = (), in_place: bool = False
+) -> DataFrame:
+    """The ``weight`` (number of rows) of each ``value`` of each ``variable``, null included.
+
+    The counts are stored for several readers, unless they are to be summarized ``in_place``.
+    """
     cells = rows.select(*keys, F.posexplode(_as_doubles(columns)).alias("place", "value"))
     counted = cells.groupBy(*keys, "place", "value").agg(F.count("*").alias("weight"))
     if not keys:
@@ -35,13 +42,15 @@ def value_counts(rows: DataFrame, columns: Sequence[str], keys: Sequence[str] =
         listed = rows.sparkSession.range(len(columns), numPartitions=1)
         counted = counted.union(listed.selectExpr("int(id)", "NULL", "0"))
     variable = F.lit(list(columns))[F.col("place")].alias("variable")
-    return checkpoint(counted.select(*keys, variable, "value", "weight"))
+    counts = counted.select(*keys, variable, "value", "weight")
+    return counts if in_place else checkpoint(counts)
 
 
-def summarize(counts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def summarize(counts: DataFrame, keys: Sequence[str] = (), in_place: bool = False) -> DataFrame:
     """``n_rows`` and the exact :data:`STATISTICS` per key and variable of some value counts.
 
     Quartiles interpolate linearly, and ``std`` is the sample deviation. Only finite values count.
+    ``in_place`` says that each key already fits one task, which spares the search for crowded ones.
     """
     groups = [*keys, "variable"]
     value = F.when(is_finite("value"), F.col("value"))
@@ -52,6 +61,7 @@ def summarize(counts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         ["value"],
         sum_before={"below": weight},
         total={"n": weight, "total": weight * value},
+        largest_group=0 if in_place else None,
     )
     n = F.col("n")
     average = F.try_divide(F.col("total"), n)
@@ -76,6 +86,20 @@ def summarize(counts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def summarize_groups(rows: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> DataFrame:
+    """:func:`summarize` of the :func:`value_counts` of each group of ``keys``.
+
+    Values repeat little within a small group, so the counts can outnumber the rows. It is therefore
+    the rows that are shuffled, and a task counts and ranks a bounded share of them in one go.
+    """
+    needed = rows.select(*keys, *(name for name in columns if name not in keys))
+    ordinary, crowded = in_whole_groups(needed, keys, len(columns), _TASK_CELLS)
+    summary = summarize(value_counts(ordinary, columns, keys, in_place=True), keys, in_place=True)
+    if crowded is None:
+        return summary
+    return summary.unionByName(summarize(value_counts(crowded, columns, keys), keys))
+
+
 def summarize_approx(rows: DataFrame, columns: Sequence[str], accuracy: int = 5_000) -> DataFrame:
     """:data:`STATISTICS` in one pass, the quartiles off by at most ``1 / accuracy`` in rank."""
     summaries = [

@@ -6,9 +6,10 @@ therefore cut into consecutive blocks: the window runs inside each block, and a
 summaries supplies what came before. All other groups take the plain window and its one shuffle.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -19,6 +20,8 @@ from meterwise.sources.storage import checkpoint, scratch_table
 # Session setting: a group with no more rows than this is never worth splitting.
 SPLIT_GROUP_ROWS = "spark.meterwise.splitGroupRows"
 _DEFAULT_SPLIT_GROUP_ROWS = 100_000
+# Tasks never average more than this many times the size that was asked for.
+_MAX_OVERFILL = 5
 
 
 def split_group_rows(rows: DataFrame) -> int:
@@ -94,6 +97,35 @@ def forward_fill(
     )
 
 
+def in_whole_groups(
+    rows: DataFrame, keys: Sequence[str], row_cells: int, task_cells: int
+) -> tuple[DataFrame, DataFrame | None]:
+    """The ordinary groups of ``keys``, each whole in one task, and the crowded ones if any are.
+
+    Each row weighs as the ``row_cells`` that it will be unpivoted to. The tasks grow in number with
+    the table, aiming at ``task_cells`` each, and aggregates and windows within a group then need
+    no shuffle. Crowded groups stay spread as they were.
+    """
+    size = Observation()
+    rows = checkpoint(rows.observe(size, (F.count("*") * row_cells).alias("cells")))
+    n_tasks = _shuffle_width(rows.sparkSession, math.ceil(size.get["cells"] / task_cells))
+    cells = rows.select(*keys, F.explode(F.array_repeat(F.lit(0), row_cells)).alias("_cell"))
+    is_crowded = _crowded(cells, keys)
+    if is_crowded is None:
+        return rows.repartition(n_tasks, *keys), None
+    return rows.where(~is_crowded).repartition(n_tasks, *keys), rows.where(is_crowded)
+
+
+def _shuffle_width(spark: SparkSession, wanted: int) -> int:
+    """How many tasks to shuffle to, if ``wanted`` would suit the receiving side.
+
+    Beyond its bypass threshold, Spark has each sending task hold and sort its whole output. That is
+    only worth it once the receiving tasks would be several times too full.
+    """
+    unsorted = int(spark.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    return max(shuffle_partitions(spark), min(wanted, unsorted), math.ceil(wanted / _MAX_OVERFILL))
+
+
 def _crowded(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """The condition that a row's group is crowded, or ``None`` if no group is.
 

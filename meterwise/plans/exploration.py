@@ -12,6 +12,7 @@ from meterwise.operators.distributions import (
     Distributions,
     summarize,
     summarize_approx,
+    summarize_groups,
     value_counts,
 )
 from meterwise.operators.enrichment import FeedRequest
@@ -57,7 +58,7 @@ def enriched_overview(
 
 def meter_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact statistics of every measure for each meter on its own."""
-    summary = summarize(value_counts(inputs.dated(spark, data_dir), MEASURES, METER), METER)
+    summary = summarize_groups(inputs.dated(spark, data_dir), MEASURES, METER)
     return summary.select(*METER, F.col("variable").alias("measure"), *STATISTICS)
 
 
