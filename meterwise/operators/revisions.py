Plan each batch of readings_upsert in one pass

Symptom: readings_upsert ran 19 scans in 34 stages to merge three batches, and read 13.3 million rows.
Evidence: Before its one shuffle, each batch was counted, sampled for crowded keys and sampled again for range bounds. New rows were read five times from the cache, and stored rows three times.
Fix: One pass counts the rows of each day and finds the crowded keys, and the ranges follow from those counts. The reduce function of StoredTable.upsert now also takes the columns to group by.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1269 -> 1286 s, shuffle 4.01 -> 4.01 GB, spill 0.00 -> 0.00 GB, read 20.26 -> 12.74 GB, longest task 16 -> 20 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 6053 -> 5931 s, shuffle 23.68 -> 24.08 GB, spill 21.65 -> 22.27 GB, read 106.53 -> 68.52 GB, longest task 42 -> 38 s, peak JVM execution memory of a task 537 -> 570 MB; with hot keys, at 1 GB of input CPU 1080 -> 1106 s, shuffle 3.59 -> 3.59 GB, spill 0.00 -> 0.00 GB, read 20.17 -> 12.64 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -15,6 +15,7 @@ from meterwise.operators.series import daily_means
 from meterwise.sources.storage import cached
 from meterwise.sources.stored_table import StoredTable
 
+READING_KEY = (*METER, "ts")
 # Of two rows with the same key, the one that is greater in these columns is the newer.
 READING_VERSION = ("received_at", "reading_id")
 DEMAND_VERSION = ("fetched_at", "response_id", "item_no")
@@ -27,9 +28,9 @@ def latest(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> Data
     return newest.select(*keys, "newest.*").select(*rows.columns)
 
 
-def latest_readings(readings: DataFrame) -> DataFrame:
+def latest_readings(readings: DataFrame, keys: Sequence[str] = READING_KEY) -> DataFrame:
     """One reading per meter and time: the last one received."""
-    return latest(readings, [*METER, "ts"], READING_VERSION)
+    return latest(readings, keys, READING_VERSION)
 
 
 def latest_demand(feed: DataFrame) -> DataFrame:
@@ -40,7 +41,7 @@ def latest_demand(feed: DataFrame) -> DataFrame:
 
 def upsert_readings(table: StoredTable, batch: str, readings: DataFrame) -> None:
     """Merge clean readings into a table of current readings."""
-    table.upsert(batch, readings, [*METER, "ts"], latest_readings)
+    table.upsert(batch, readings, READING_KEY, latest_readings)
 
 
 def upsert_demand(table: StoredTable, batch: str, feed: DataFrame) -> None:

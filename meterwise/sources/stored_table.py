@@ -3,13 +3,14 @@
 import json
 import uuid
 from collections.abc import Callable, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
 from meterwise.functions.clock import day_number
-from meterwise.session import SEED
+from meterwise.session import SEED, small_table
 from meterwise.sources.storage import Location, cached
 
 _PARTITION = "first_day"
@@ -24,6 +25,8 @@ _CROWD_SAMPLE = 100
 
 # The folders that make up each partition.
 Layout = dict[str, list[str]]
+# From rows and the columns to group them by, to one row of each group.
+Reduce = Callable[[DataFrame, Sequence[str]], DataFrame]
 
 
 def partition_days_for(source: DataFrame) -> int:
@@ -101,8 +104,9 @@ class StoredTable:
         def marked(side: DataFrame, is_stored: bool) -> DataFrame:
             return side.withColumns({"_digest": F.hash(*columns), "_is_stored": F.lit(is_stored)})
 
-        def once(copies: DataFrame) -> DataFrame:
-            return copies.groupBy(*columns, "_digest").agg(F.max("_is_stored").alias("_is_stored"))
+        def once(copies: DataFrame, by: Sequence[str]) -> DataFrame:
+            equal = copies.groupBy(*dict.fromkeys([*columns, *by]))
+            return equal.agg(F.max("_is_stored").alias("_is_stored"))
 
         with cached(rows.select(columns)) as new:
             stored = marked(self.read_around(new), True)
@@ -116,13 +120,7 @@ class StoredTable:
         """Replace the partitions that ``updates`` touch by ``combine(stored rows, updates)``."""
         self._replace(batch, updates, lambda stored: self._write(combine(stored, updates)))
 
-    def upsert(
-        self,
-        batch: str,
-        updates: DataFrame,
-        keys: Sequence[str],
-        reduce: Callable[[DataFrame], DataFrame],
-    ) -> None:
+    def upsert(self, batch: str, updates: DataFrame, keys: Sequence[str], reduce: Reduce) -> None:
         """Like :meth:`merge`, where ``reduce`` leaves one row of all those with the same ``keys``.
 
         The keys must include the time column. Rows are shuffled once, to be reduced and written.
@@ -160,32 +158,63 @@ class StoredTable:
         self._commit(batch, kept | written, written)
 
     def _reduced(
-        self,
-        stored: DataFrame,
-        new: DataFrame,
-        keys: Sequence[str],
-        reduce: Callable[[DataFrame], DataFrame],
+        self, stored: DataFrame, new: DataFrame, keys: Sequence[str], reduce: Reduce
     ) -> DataFrame:
         """Stored and new rows, reduced in ranges of time that suit writing them as well.
 
         A range cannot divide a key, so the few keys that would crowd one are reduced beforehand.
         """
-        n_ranges = 1 + stored.unionByName(new).count() // RANGE_ROWS
-        if n_ranges > 1:
-            key, share = F.xxhash64(*keys), min(1.0, _CROWD_SAMPLE / RANGE_ROWS)
-            sizes = new.sample(share, SEED).groupBy(key.alias("key")).count()
-            crowded = sizes.where(F.col("count") > share * RANGE_ROWS).collect()
-            if crowded:
-                is_crowded = key.isin([row.key for row in crowded])
-                new = new.where(~is_crowded).unionByName(reduce(new.where(is_crowded)))
-        time_first = sorted(keys, key=lambda name: name != self._time_column)
-        return reduce(stored.unionByName(new).repartitionByRange(n_ranges, *time_first))
+        key = F.xxhash64(*keys)
+        sizes, crowded = self._census(stored.unionByName(new), key)
+        if crowded:
+            is_crowded = key.isin(crowded)
+            new = new.where(~is_crowded).unionByName(reduce(new.where(is_crowded), keys))
+        return reduce(self._in_ranges(stored.unionByName(new), key, sizes), [*keys, "_range"])
+
+    def _census(self, rows: DataFrame, key: Column) -> tuple[dict[int, int], list[int]]:
+        """In one pass, the number of rows of each day, and the keys that would fill a range."""
+        share = min(1.0, _CROWD_SAMPLE / RANGE_ROWS)
+        drawn = F.when(F.rand(SEED) < share, key)
+        is_crowded = F.col("key").isNotNull() & (F.col("n") > share * RANGE_ROWS)
+        counts = (
+            rows.select(self._range_day().alias("day"), drawn.alias("key"))
+            .groupingSets([["day"], ["key"]], "day", "key")
+            .agg(F.count("*").alias("n"), (F.grouping("day") == 0).alias("is_day"))
+            .where(F.col("is_day") | is_crowded)
+            .collect()
+        )
+        sizes = dict(sorted((row.day, row.n) for row in counts if row.is_day))
+        return sizes, [row.key for row in counts if not row.is_day]
+
+    def _in_ranges(self, rows: DataFrame, key: Column, sizes: dict[int, int]) -> DataFrame:
+        """Give each row a ``_range``, and each range a task.
+
+        The days are laid end to end and cut into equal ranges; within its day, a row is placed by
+        its hashed ``key``. Spark's range partitioning would read all rows again to find bounds.
+        """
+        n_rows = sum(sizes.values())
+        n_ranges = 1 + n_rows // RANGE_ROWS
+        spans = zip(sizes, accumulate(sizes.values(), initial=0), sizes.values())
+        lookup = small_table(rows.sparkSession, spans, "_day int, _start long, _size long")
+        place = F.col("_start") + F.pmod(key, F.col("_size"))
+        return (
+            rows.join(F.broadcast(lookup), self._range_day() == F.col("_day"), "left")
+            .select(*rows.columns, (place * n_ranges / max(n_rows, 1)).cast("int").alias("_range"))
+            .repartitionById(n_ranges, "_range")
+        )
+
+    def _day(self) -> Column:
+        is_date = isinstance(self._schema[self._time_column].dataType, DateType)
+        return F.unix_date(self._time_column) if is_date else day_number(self._time_column)
+
+    def _range_day(self) -> Column:
+        """The day that places a row in a range. Rows without a time go with day 0."""
+        return F.lit(0) if self._time_column is None else F.coalesce(self._day(), F.lit(0))
 
     def _partition(self) -> Column:
         if self._time_column is None:
             return F.lit("any")
-        is_date = isinstance(self._schema[self._time_column].dataType, DateType)
-        day = F.unix_date(self._time_column) if is_date else day_number(self._time_column)
+        day = self._day()
         return F.date_from_unix_date(day - F.pmod(day, self._partition_days)).cast("string")
 
     def _partitions_of(self, rows: DataFrame) -> set[str]:

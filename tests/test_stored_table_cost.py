@@ -1,10 +1,12 @@
 import pytest
+from pyspark.sql import functions as F
 
 from meterwise.operators.revisions import latest_readings, upsert_readings
 from meterwise.sources import stored_table
 from meterwise.sources.storage import Location
 from meterwise.sources.stored_table import StoredTable
-from tests.support import assert_same_rows, executed_plans
+from tests.support import assert_same_rows, day, executed_plans
+from tests.task_figures import stages_run
 
 
 @pytest.fixture
@@ -44,3 +46,26 @@ def test_new_rows_are_told_from_stored_ones_in_one_shuffle(spark, tmp_path, read
     monkeypatch.setattr(stored_table, "RANGE_ROWS", 100)
     table.append_new("c", rows.where("reading_id > 300"))
     assert_same_rows(table.read(), rows.distinct())
+
+
+def test_an_upsert_plans_its_ranges_in_one_pass(spark, tmp_path, readings, monkeypatch):
+    monkeypatch.setattr(stored_table, "RANGE_ROWS", 100)
+    table = StoredTable(Location(spark, str(tmp_path)), readings.schema, "ts")
+    one_moment = readings.withColumns({"meter_id": F.col("reading_id"), "ts": F.lit(day(0))})
+    upsert_readings(table, "a", one_moment)
+    resent = spark.createDataFrame(one_moment.take(1), readings.schema)
+    with stages_run(spark) as stages:
+        upsert_readings(table, "b", resent)
+    assert sum(stage.inputRecords() for stage in stages) < 2.1 * 900
+    sizes = [n for _, n in table.read().groupBy("_metadata.file_path").count().collect()]
+    assert sum(sizes) == 900 and len(sizes) == 10 and max(sizes) < 130
+
+
+def test_null_keys_copies_and_empty_batches_are_merged(spark, tmp_path, readings, monkeypatch):
+    monkeypatch.setattr(stored_table, "RANGE_ROWS", 100)
+    rows = readings.withColumn("meter_id", F.nullif("meter_id", F.lit(1)))
+    undated = rows.withColumn("ts", F.lit(None).cast("timestamp"))
+    table = StoredTable(Location(spark, str(tmp_path)), undated.schema, "ts")
+    for batch, part in enumerate([rows.limit(0), rows.union(undated), rows.union(rows)]):
+        upsert_readings(table, str(batch), part)
+    assert_same_rows(table.read(), latest_readings(rows.union(undated)))
